@@ -1,0 +1,27 @@
+"""Finding the jobs by name."""
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from settlemill import models, plans, streaming
+
+
+def jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every public function of the job packages whose first parameters are ``spark`` and ``data_dir``."""
+    modules = [
+        importlib.import_module(found.name)
+        for package in (plans, streaming, models)
+        for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+    ]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }

@@ -38,6 +38,11 @@ def month_of(day: str) -> str:
     return f"substring(cast({day} AS string), 1, 7)"
 
 
+def epoch_micros(time: str) -> str:
+    """A zoneless timestamp as microseconds since 1970."""
+    return f"(({time} - TIMESTAMP_NTZ '1970-01-01') div INTERVAL '0.000001' SECOND)"
+
+
 def is_period(value: str) -> str:
     """Whether the text is a month between 190001 and 299912."""
     return matches(value, "(19|2[0-9])[0-9]{2}(0[1-9]|1[0-2])")

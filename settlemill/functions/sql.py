@@ -1,6 +1,7 @@
 """Glue between SQL text and the DataFrame API."""
 
 from collections.abc import Iterable
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,11 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def moment(time: datetime) -> str:
+    """The SQL literal for a timestamp without a zone."""
+    return f"TIMESTAMP_NTZ '{time.isoformat(' ')}'"
+
+
 def one_of(value: str, options: Iterable[str]) -> str:
     """Whether ``value`` equals one of the given texts."""
     listed = ", ".join(map(literal, options))

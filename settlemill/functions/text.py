@@ -53,3 +53,8 @@ def text_between(value: str, opening: str, closing: str) -> str:
     pattern = rf"\{opening}([^\{opening}\{closing}]*)"
     apostrophe = literal("'")
     return f"replace(regexp_extract({value}, {literal(pattern)}, 1), {apostrophe})"
+
+
+def has_line_break(value: str) -> str:
+    """Whether the text holds a carriage return or a line feed; false for null."""
+    return rf"coalesce(contains({value}, '\r') OR contains({value}, '\n'), false)"

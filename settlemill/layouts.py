@@ -124,6 +124,7 @@ STATED_TOTALS = tuple(field.name for field in _stated_totals(1))
 
 # The positions below are those of the feed's interchange format.
 _OUTCOME = [Field("result", 338, 2, CODE), *_adjacent(340, 3, CODE, *_numbered("diag", 3))]
+OUTCOME_FIELDS = tuple(field.name for field in _OUTCOME)
 _ROUTING = [
     *_adjacent(1, 2, CODE, "service", "operation", "origin_type"),
     Field("origin_entity", 7, 3, CODE),

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from settlemill.functions.sql import derive, named
+from settlemill.storage import materialize
 
 BLOCK_LINES_SETTING = "spark.settlemill.blockLines"
 DEFAULT_BLOCK_LINES = 16384
@@ -32,14 +33,19 @@ def in_blocks(lines: DataFrame) -> DataFrame:
 def number_within_file(rows: DataFrame, name: str, then_by: Sequence[str] = ()) -> DataFrame:
     """Add a gap-free running number per file, in the order of ``id`` and ``then_by``. Reads ``rows`` twice."""
     blocks = in_blocks(rows)
-    offsets = (
-        blocks.groupBy(BLOCK_KEY)
-        .count()
-        .selectExpr(*BLOCK_KEY, f"coalesce(sum(count) OVER {EARLIER_BLOCKS}, 0) AS _offset")
+    numbered = _with_place(blocks, then_by).join(_offsets(blocks), BLOCK_KEY)
+    return numbered.selectExpr(*rows.columns, f"_offset + _place AS {name}")
+
+
+def first_lines(lines: DataFrame, count: int) -> DataFrame:
+    """The first ``count`` lines of each file, with ``row_no``. Later blocks are dropped before any sorting."""
+    blocks = in_blocks(lines)
+    leading = blocks.join(materialize(_offsets(blocks).where(f"_offset < {count}")), BLOCK_KEY)
+    return (
+        _with_place(leading)
+        .where(f"_place <= {count} AND _offset + _place <= {count}")
+        .selectExpr(*lines.columns, "_offset + _place AS row_no")
     )
-    order = ", ".join(["id", *then_by])
-    numbered = derive(blocks, _place=f"row_number() OVER (PARTITION BY file_name, block ORDER BY {order})")
-    return numbered.join(offsets, BLOCK_KEY).selectExpr(*rows.columns, f"_offset + _place AS {name}")
 
 
 def with_previous(lines: DataFrame, *columns: str) -> DataFrame:
@@ -52,6 +58,17 @@ def with_next(lines: DataFrame, *columns: str) -> DataFrame:
     return _with_neighbour(lines, columns, "next", shift="lead", nearest="min_by")
 
 
+def _offsets(blocks: DataFrame) -> DataFrame:
+    """The number of a file's rows before each block."""
+    before = f"coalesce(sum(count) OVER {EARLIER_BLOCKS}, 0)"
+    return blocks.groupBy(BLOCK_KEY).count().selectExpr(*BLOCK_KEY, f"{before} AS _offset")
+
+
+def _with_place(blocks: DataFrame, then_by: Sequence[str] = ()) -> DataFrame:
+    order = ", ".join(["id", *then_by])
+    return derive(blocks, _place=f"row_number() OVER (PARTITION BY file_name, block ORDER BY {order})")
+
+
 def _with_neighbour(lines: DataFrame, columns: Sequence[str], name: str, shift: str, nearest: str) -> DataFrame:
     blocks = in_blocks(lines)
     line = f"struct({', '.join(columns)})"

@@ -22,17 +22,26 @@ from settlemill.layouts import BANK_HEADER, EMPLOYER_HEADER, HEADER_TYPES, LAYOU
 from settlemill.operators.blocks import BLOCK_KEY, EARLIER_BLOCKS, in_blocks
 from settlemill.operators.records import slice_of, value_of
 
-IS_ACCEPTED = "transfer_date IS NOT NULL"
+IS_ACCEPTED = "(transfer_date IS NOT NULL)"
+SETTLEMENT_KEY = ["file_name", "lot_no", "group_no"]
 
 _BLOCKS_SO_FAR = "(PARTITION BY file_name ORDER BY block ROWS UNBOUNDED PRECEDING)"
 _LINES_SO_FAR = "(PARTITION BY file_name, block ORDER BY id ROWS UNBOUNDED PRECEDING)"
 _OPENING_LOT_HEADER = f"if(count(id) = count(*), min_by(if(tp_mov = '{LOT_HEADER}', resto, NULL), id), NULL)"
 
 
-def file_headers(lines: DataFrame, /, **aggregates: str) -> DataFrame:
-    """One row per file with ``transfer_date`` (null unless accepted), ``day_seq`` and further aggregates."""
-    files = lines.groupBy("file_name").agg(*named(_header=_OPENING_LOT_HEADER, **aggregates))
-    return derive(files, **_file_values("_header")).drop("_header")
+def file_headers(lines: DataFrame) -> DataFrame:
+    """One row per file with its number of ``lines``, ``transfer_date`` (null unless accepted) and ``day_seq``.
+
+    The header's text is a grouping key at first, because as an aggregate it would make Spark sort every line.
+    """
+    by_header = lines.groupBy("file_name", *named(header=f"if(tp_mov = '{LOT_HEADER}', resto, NULL)")).agg(
+        *named(lines="count(*)", numbered="count(id)", first_id="min(id)")
+    )
+    files = by_header.groupBy("file_name").agg(
+        *named(lines="sum(lines)", opening="if(sum(numbered) = sum(lines), min_by(header, first_id), NULL)")
+    )
+    return derive(files, **_file_values("opening")).drop("opening")
 
 
 def block_openings(lines: DataFrame) -> DataFrame:

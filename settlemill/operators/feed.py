@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -29,7 +30,7 @@ class Feed:
     @cached_property
     def headers(self) -> DataFrame:
         """``file_name``, ``transfer_date`` and ``day_seq`` of every feed file, accepted or not."""
-        return file_headers(self.lines)
+        return file_headers(self.lines).drop("lines")
 
     @cached_property
     def files(self) -> DataFrame:
@@ -58,6 +59,12 @@ class Feed:
         needed = lines.where(f"_wanted OR {one_of('tp_mov', HEADER_TYPES)}")
         return carry_down(needed, self._openings).where("_wanted").drop("_wanted", "row_no")
 
+    def with_stored_openings(self) -> Self:
+        """Make the first pass over the lines now and store its small result, for several views to share."""
+        self._openings = self.scratch.keep(block_openings(self.lines))
+        self.headers = self._openings.where("lines_before = 0").select("file_name", "transfer_date", "day_seq")
+        return self
+
     @cached_property
     def _openings(self) -> DataFrame:
         return block_openings(self.lines)
@@ -78,8 +85,7 @@ class StoredFeed(Feed):
     ):
         super().__init__(lines, scratch)
         self._choose = choose
-        self._openings = self.scratch.keep(block_openings(self.lines))
-        self.headers = self._openings.where("lines_before = 0").select("file_name", "transfer_date", "day_seq")
+        self.with_stored_openings()
         accepted = self.headers.where(IS_ACCEPTED)
         self.files = self.scratch.keep(choose(accepted)) if choose else accepted
         self._stored = self.scratch.keep(self._carry_chosen_files(), "tp_mov")

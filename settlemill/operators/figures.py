@@ -5,7 +5,7 @@ likewise ``pension`` and ``pension_extra``. Per file and record type they are su
 number is called ``cases``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -19,15 +19,16 @@ from settlemill.layouts import (
     PAYMENT_TYPES,
     RECORD_TYPES,
     SETTLEMENT_TYPES,
-    SLOT,
     SUMMARY,
     TOTAL_TYPES,
     VALIDATION,
     WORKER,
 )
 from settlemill.operators.feed import Feed
+from settlemill.operators.joins import union_all
 from settlemill.operators.payments import CAN_MATCH, PAY_KEY, keyed_records
-from settlemill.operators.records import by_record_type, field_slice, slot_texts, value_of
+from settlemill.operators.records import by_record_type, decode, field_slice, slot_values
+from settlemill.sources.schemas import Columns, typed
 
 FIGURES = ("main", "extra", "pension", "pension_extra")
 FIGURE_KEY = ["file_name", "transfer_date", "record_type"]
@@ -68,11 +69,21 @@ def record_figures(record_types: Sequence[str]) -> dict[str, str]:
     }
 
 
-def row_figures(record_type: str) -> dict[str, str]:
-    """SQL for the four figures of the decoded rows of a record type."""
-    return {
-        figure: f"cast({' + '.join(_addends(record_type, figure)) or '0'} AS {AMOUNT})" for figure in FIGURES
-    }
+def figure_inputs(record_type: str) -> Columns:
+    """The columns of a record type's target table that ``sum_figures`` reads."""
+    addends = (name for figure in FIGURES for name in _addends(record_type, figure))
+    return {"file_name": "string", "transfer_date": "date", "record_type": "string", **typed(AMOUNT, *addends)}
+
+
+def sum_figures(loaded: Mapping[str, DataFrame]) -> DataFrame:
+    """``cases`` and figures per file and record type, from the target table of each given record type."""
+
+    def figures(record_type: str, rows: DataFrame) -> DataFrame:
+        sums = {figure: " + ".join(_addends(record_type, figure)) or "0" for figure in FIGURES}
+        return rows.selectExpr(*FIGURE_KEY, *(f"cast({sql} AS {AMOUNT}) AS {name}" for name, sql in sums.items()))
+
+    all_rows = union_all(figures(record_type, rows) for record_type, rows in loaded.items())
+    return all_rows.groupBy(FIGURE_KEY).agg(*named(cases="count(*)", **totals(*FIGURES)))
 
 
 def loaded_figures(feed: Feed, record_types: Sequence[str] = RECORD_TYPES) -> DataFrame:
@@ -82,6 +93,9 @@ def loaded_figures(feed: Feed, record_types: Sequence[str] = RECORD_TYPES) -> Da
     records of each settlement inside their block, which needs no further shuffle, and multiplies the sums by
     the number of payments. The largest settlement thus reaches the window as a few rows per block.
     """
+    if not set(record_types) & set(SETTLEMENT_TYPES):
+        records = decode(feed.records(record_types), {"record_type": "tp_mov", **record_figures(record_types)})
+        return records.groupBy(FIGURE_KEY).agg(*named(cases="count(*)", **totals(*FIGURES)))
     needed = sorted({*record_types, *PAYMENT_TYPES})
     rows = by_record_type({tp_mov: _complete_slots() if tp_mov == INCIDENCE else "1" for tp_mov in needed})
     sums = (
@@ -106,5 +120,5 @@ def _addends(record_type: str, figure: str) -> Sequence[str]:
 
 def _complete_slots() -> str:
     """The number of an incidence record's slots that have both a worker and a movement type."""
-    filled = " AND ".join(f"{value_of('slot', SLOT[name])} IS NOT NULL" for name in ("nss", "movement_type"))
-    return f"size(filter({slot_texts()}, slot -> trim(slot) != '' AND {filled}))"
+    slots = slot_values("nss", "movement_type")
+    return f"size(filter({slots}, slot -> slot.nss IS NOT NULL AND slot.movement_type IS NOT NULL))"

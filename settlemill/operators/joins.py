@@ -1,6 +1,7 @@
-"""Joining rows to a summary of themselves without letting a hot key stall one task."""
+"""Combining tables without letting a hot key stall one task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,3 +18,8 @@ def attach(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str =
     renamed = {key: f"_summary_{key}" for key in keys}
     same_key = " AND ".join(f"{key} <=> {other}" for key, other in renamed.items())
     return rows.join(summary.withColumnsRenamed(renamed), F.expr(same_key), how).drop(*renamed.values())
+
+
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """All rows of all tables. Columns are matched by name, and those that a table lacks are null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

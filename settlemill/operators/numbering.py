@@ -14,10 +14,11 @@ def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> Da
 
     The rows are sorted into ranges and stored, because range boundaries are sampled and would differ between
     two evaluations. A row's number is then its place in its range plus the sizes of the ranges before. Only
-    those sizes, one row per shuffle partition, meet in a single task. Rows that tie in ``order`` share a range,
-    so end ``order`` with a column that spreads them if there can be very many.
+    those sizes, one row per shuffle partition, meet in a single task. Rows that tie in ``order`` go by the
+    partition they come from, so that very many of them do not all fall into one range.
     """
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    order = [*order, "_source"]
+    ranges = derive(rows, _source="spark_partition_id()").repartitionByRange(*order).sortWithinPartitions(*order)
     ranges = materialize(derive(ranges, _range="spark_partition_id()", _place="monotonically_increasing_id()"))
     shifts = (
         ranges.groupBy("_range")

@@ -11,11 +11,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from settlemill.functions.numbers import whole_number
-from settlemill.functions.sql import derive, one_of
+from settlemill.functions.sql import derive, named, one_of
 from settlemill.functions.text import cleaned
 from settlemill.layouts import INCIDENCE, LAYOUTS, PAYMENT_TYPES, SUMMARY, VALIDATION, WORKER
 from settlemill.operators.feed import Feed
-from settlemill.operators.records import by_record_type, fields, slice_of
+from settlemill.operators.joins import attach
+from settlemill.operators.records import by_record_type, fields, slice_of, unpack_slots
 
 PAY_KEY = ["file_name", "bank", "group_no", "payer", "folio_no"]
 CAN_MATCH = "(bank IS NOT NULL AND payer IS NOT NULL)"
@@ -36,11 +37,11 @@ def keyed_records(feed: Feed, record_types: Sequence[str], columns: Mapping[str,
 
 
 def matchable_payments(feed: Feed, *field_names: str) -> DataFrame:
-    """``PAY_KEY``, ``payment_id``, ``payment_type`` and the named fields of payments that can pay something."""
+    """``PAY_KEY``, the id, block and type, and the named fields of the payments that can pay something."""
     return (
         keyed_records(feed, PAYMENT_TYPES, fields(PAYMENT_TYPES, *field_names) if field_names else None)
         .where(CAN_MATCH)
-        .selectExpr(*PAY_KEY, "id AS payment_id", "tp_mov AS payment_type", *field_names)
+        .selectExpr(*PAY_KEY, "id AS payment_id", "block AS payment_block", "tp_mov AS payment_type", *field_names)
     )
 
 
@@ -50,12 +51,31 @@ def per_payment(records: DataFrame, feed: Feed) -> DataFrame:
     Both sides come straight from a shuffle, so adaptive execution splits a very large settlement over many
     tasks and hands each of them its payments.
     """
-    return records.join(matchable_payments(feed, "pay_date").drop("payment_type"), PAY_KEY)
+    return records.join(matchable_payments(feed, "pay_date").drop("payment_block", "payment_type"), PAY_KEY)
 
 
-def only_paid(records: DataFrame, feed: Feed) -> DataFrame:
+def paid_records(feed: Feed, record_types: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
     """The keyed records that at least one payment pays, each once."""
-    return records.join(matchable_payments(feed), PAY_KEY, "left_semi")
+    return keyed_records(feed, record_types, columns).join(matchable_payments(feed), PAY_KEY, "left_semi")
+
+
+def paid_movements(feed: Feed, movement_type: str) -> DataFrame:
+    """The slots of one movement type on paid incidence records, with their ``employer``."""
+    records = paid_records(feed, [INCIDENCE], fields([INCIDENCE], "employer"))
+    return unpack_slots(records).where(f"movement_type = '{movement_type}'")
+
+
+def with_payment_totals(
+    feed: Feed, record_type: str, columns: Mapping[str, str], aggregates: Mapping[str, str]
+) -> DataFrame:
+    """Each record of a type once, with ``aggregates`` over the payments that pay it, null if there are none.
+
+    Records and payments are carried down together, and ``columns`` are decoded on both.
+    """
+    lines = keyed_records(feed, [record_type, *PAYMENT_TYPES], columns)
+    lines = feed.scratch.keep(lines.select(*PAY_KEY, "id", "tp_mov", *columns))
+    payments = lines.where(f"tp_mov != '{record_type}' AND {CAN_MATCH}").groupBy(PAY_KEY).agg(*named(**aggregates))
+    return attach(lines.where(f"tp_mov = '{record_type}'"), payments, PAY_KEY, "left")
 
 
 def _raw(record_type: str, name: str) -> str:

@@ -12,11 +12,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from settlemill.functions.sql import derive, one_of
-from settlemill.layouts import FIRST_SLOT_START, LAYOUTS, SLOT, SLOT_COUNT, SLOT_LENGTH, Field
+from settlemill.layouts import FIRST_SLOT_START, LAYOUTS, RECORD_LENGTH, SLOT, SLOT_COUNT, SLOT_LENGTH, Field
 
 # Walking up to this position is cheaper than making the image, which Spark prunes if no field needs it.
 SHORT_WALK = 48
 
+# The image cut or filled with spaces to the record length, for use in ``decode``.
+PADDED_IMAGE = f"rpad(coalesce(_image, X''), {RECORD_LENGTH}, X'20')"
+
 
 def field_slice(field: Field) -> str:
     """SQL for the raw characters of a field, for use in ``decode``."""
@@ -72,16 +75,16 @@ def decode(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return derive(imaged, **columns).drop("_is_ascii", "_image")
 
 
-def slot_texts() -> str:
-    """SQL for the array of an incidence record's slots, for use in ``decode``."""
-    starts = (FIRST_SLOT_START + place * SLOT_LENGTH for place in range(SLOT_COUNT))
-    return f"array({', '.join(_text_slice(start, SLOT_LENGTH) for start in starts)})"
+def slot_values(*names: str) -> str:
+    """SQL for an array with a struct of the named fields per slot that is not blank, for use in ``decode``."""
+    values = ", ".join(f"{value_of('text', SLOT[name])} AS {name}" for name in names)
+    return f"transform(filter({_slot_texts()}, text -> trim(text) != ''), text -> struct({values}))"
 
 
 def unpack_slots(incidence_lines: DataFrame) -> DataFrame:
     """One row per slot that names a worker, with ``slot_no`` from 1 and the slot's fields."""
     slots = (
-        decode(incidence_lines, {"_slots": slot_texts()})
+        decode(incidence_lines, {"_slots": _slot_texts()})
         .selectExpr("*", "posexplode(_slots) AS (_place, _slot)")
         .where("trim(_slot) != ''")
     )
@@ -89,6 +92,11 @@ def unpack_slots(incidence_lines: DataFrame) -> DataFrame:
     return derive(slots, slot_no="_place + 1", **values).where("nss IS NOT NULL").drop("_slots", "_place", "_slot")
 
 
+def _slot_texts() -> str:
+    starts = (FIRST_SLOT_START + place * SLOT_LENGTH for place in range(SLOT_COUNT))
+    return f"array({', '.join(_text_slice(start, SLOT_LENGTH) for start in starts)})"
+
+
 def _image_slice(start: int, length: int) -> str:
     return f"cast(substring(_image, {start}, {length}) AS string)"
 

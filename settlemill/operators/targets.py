@@ -24,12 +24,13 @@ _ORIGIN = f"'{FEED_ORIGIN}' AS origin"
 
 @dataclass(frozen=True)
 class Target:
-    """A target table: the record types it takes, how its rows are built, and whether they pass staging."""
+    """A target table: its record types, how its rows are built, whether they pass staging, and what it refuses."""
 
     table: str
     record_types: tuple[str, ...]
     build: Callable[[Feed, tuple[str, ...]], DataFrame]
     staged: bool = True
+    refused: Callable[[Feed], DataFrame] | None = None
 
     def rows(self, feed: Feed) -> DataFrame:
         """The rows that ``feed`` gives this table."""
@@ -91,7 +92,7 @@ LOT_HEADERS = Target("lot_headers", (layouts.LOT_HEADER,), _envelope_rows, stage
 BANK_HEADERS = Target("bank_headers", (layouts.BANK_HEADER,), _envelope_rows, staged=False)
 EMPLOYER_HEADERS = Target("employer_headers", (layouts.EMPLOYER_HEADER,), _settlement_rows)
 WORKER_DETAILS = Target("worker_details", (layouts.WORKER,), _settlement_rows)
-INCIDENCES = Target("incidences", (layouts.INCIDENCE,), _incidence_rows)
+INCIDENCES = Target("incidences", (layouts.INCIDENCE,), _incidence_rows, refused=incomplete_slots)
 EMPLOYER_SUMMARIES = Target("employer_summaries", (layouts.SUMMARY,), _settlement_rows)
 VALIDATIONS = Target("validations", (layouts.VALIDATION,), _settlement_rows)
 PAYMENTS = Target("payments", layouts.PAYMENT_TYPES, _payment_rows)

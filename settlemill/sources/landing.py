@@ -1,4 +1,8 @@
-"""The caret-delimited feed and control files in a landing folder."""
+"""The caret-delimited feed and control files in a landing folder.
+
+Names that begin with a dot or an underscore are files in transit and are not seen. A file that is too large for
+one writer may go on under the same name in ``continued/1``, ``continued/2`` and so on.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,7 +10,11 @@ from settlemill import storage
 from settlemill.functions.names import CONTROL_ENDINGS, FEED_ENDINGS
 from settlemill.functions.numbers import converted
 from settlemill.functions.sql import derive, literal
-from settlemill.sources.schemas import CONTROL_FIELDS, TABLES, ddl, typed
+from settlemill.sources.schemas import CONTROL_FIELDS, TABLES, ddl, no_rows, typed
+
+FEED_FOLDER = "feed"
+CONTROL_FOLDER = "control"
+CONTINUED_FOLDER = "continued"
 
 # Spark reports a file's name in URI form, where a plus sign is itself and not a space.
 SOURCE_FILE_NAME = (
@@ -21,10 +29,19 @@ ANY_FILE_AGE = "36500d"
 class NoFeedFilesError(FileNotFoundError):
     """A landing folder holds nothing to load, which usually means that the transfer failed."""
 
+    def __init__(self, folder: str):
+        super().__init__(f"no file in {folder} ends in {' or '.join(FEED_ENDINGS)} and holds a line")
+
+
+def with_continuations(folder: str) -> str:
+    """The path pattern for a folder and the folders in which its files go on."""
+    return f"{folder.rstrip('/')}{{,/{CONTINUED_FOLDER}/*}}"
+
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_name`` of every non-empty file in a folder. No file is opened."""
-    return spark.read.format("binaryFile").load(folder).selectExpr(f"{SOURCE_FILE_NAME} AS file_name")
+    files = spark.read.format("binaryFile").load(with_continuations(folder))
+    return files.selectExpr(f"{SOURCE_FILE_NAME} AS file_name").distinct()
 
 
 def read_feed_files(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> DataFrame:
@@ -34,29 +51,30 @@ def read_feed_files(spark: SparkSession, folder: str, encoding: str = "UTF-8") -
     why the files are read as text and not as CSV. Empty fields and unreadable ids are null, and blank lines
     are skipped. Large files are split over many tasks. ``encoding`` is UTF-8 or ISO-8859-1.
     """
-    if storage.exists(spark, folder):
-        text = spark.read.text(folder, pathGlobFilter=_ending_in(FEED_ENDINGS))
-        if not text.isEmpty():
-            return _split_feed_lines(text, encoding)
-    raise NoFeedFilesError(f"no file in {folder} ends in {' or '.join(FEED_ENDINGS)} and holds a line")
+    text = spark.read.text(with_continuations(folder), pathGlobFilter=_ending_in(FEED_ENDINGS))
+    return _split_feed_lines(text, encoding)
 
 
 def watch_feed_files(
     spark: SparkSession, folder: str, encoding: str = "UTF-8", files_per_increment: int | None = None
 ) -> DataFrame:
-    """``read_feed_files`` as a stream. Files must appear whole; an increment never holds part of a file."""
+    """``read_feed_files`` as a stream. Files must appear whole; an increment then never holds part of one.
+
+    Leave ``files_per_increment`` unset for a folder with continued files, whose pieces it could separate.
+    """
     reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
     if files_per_increment:
         reader = reader.option("maxFilesPerTrigger", files_per_increment)
-    return _split_feed_lines(reader.text(folder, pathGlobFilter=_ending_in(FEED_ENDINGS)), encoding)
+    text = reader.text(with_continuations(folder), pathGlobFilter=_ending_in(FEED_ENDINGS))
+    return _split_feed_lines(text, encoding)
 
 
 def read_control_files(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> DataFrame:
     """``control_file`` and the seven raw fields of every control line; no rows if the folder is missing."""
     if not storage.exists(spark, folder):
-        return spark.createDataFrame([], ddl(TABLES["control_figures"]))
+        return no_rows(spark, TABLES["control_figures"])
     return spark.read.csv(
-        folder,
+        with_continuations(folder),
         schema=ddl(typed("string", *CONTROL_FIELDS)),
         sep="^",
         quote="",
@@ -70,12 +88,13 @@ def _ending_in(endings: tuple[str, ...]) -> str:
 
 
 def _split_feed_lines(text: DataFrame, encoding: str) -> DataFrame:
+    """The declared three columns of a feed file, taken by position."""
     line = "value" if encoding.upper() == "UTF-8" else f"decode(cast(value AS binary), {literal(encoding)})"
     lines = text.where("trim(value) != ''").selectExpr(f"{SOURCE_FILE_NAME} AS file_name", f"{line} AS line")
     lines = derive(lines, number="substring_index(line, '^', 1)", head="substring_index(line, '^', 2)")
     return lines.selectExpr(
         "file_name",
-        f"{converted('number', ' *-?[0-9]+ *', 'bigint')} AS id",
-        "nullif(substring(head, length(number) + 2), '') AS tp_mov",
-        "nullif(cast(substring(cast(line AS binary), octet_length(head) + 2) AS string), '') AS resto",
-    )
+        converted("number", " *-?[0-9]+ *", "bigint"),
+        "nullif(substring(head, length(number) + 2), '')",
+        "nullif(cast(substring(cast(line AS binary), octet_length(head) + 2) AS string), '')",
+    ).toDF(*TABLES["feed_lines"])

@@ -1,5 +1,7 @@
 """The columns of the files and tables that the jobs read."""
 
+from pyspark.sql import DataFrame, SparkSession
+
 from settlemill.functions.numbers import AMOUNT, RATE
 from settlemill.layouts import ACCOUNT_AMOUNTS, BRANCHES
 
@@ -31,6 +33,12 @@ def ddl(columns: Columns) -> str:
     return ", ".join(f"`{name}` {data_type}" for name, data_type in columns.items())
 
 
+def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
+    """An empty table whose columns are all nullable."""
+    nulls = (f"cast(NULL AS {data_type}) AS `{name}`" for name, data_type in columns.items())
+    return spark.range(0).selectExpr(*nulls)
+
+
 _SETTLEMENT = typed("string", "employer", "period", "folio", "bank")
 _LOAD = {"transfer_date": "date", "day_seq": "string", "file_name": "string", "processed_at": "timestamp_ntz"}
 

@@ -9,26 +9,39 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from settlemill.functions.sql import derive, named
-from settlemill.sources.landing import SOURCE_FILE_NAME
+from settlemill.functions.text import has_line_break
+from settlemill.sources.landing import SOURCE_FILE_NAME, with_continuations
 from settlemill.sources.schemas import STAGED_FIELDS, ddl, typed
+from settlemill.storage import materialize
 
+_FORMAT = {"sep": "|", "quote": "", "header": True}
 
-def read_staged_files(spark: SparkSession, path: str, columns: Sequence[str] = STAGED_FIELDS) -> DataFrame:
+
+def header_names(spark: SparkSession, path: str) -> list[str]:
+    """The column names in the header of a staged file, or of any one in a folder of them."""
+    return spark.read.csv(with_continuations(path), **_FORMAT).columns
+
+
+def read_staged_files(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """``staged_file`` and the text ``columns`` of every row of a staged file, or of a folder of them."""
-    rows = spark.read.csv(path, schema=ddl(typed("string", *columns)), sep="|", quote="", header=True)
+    rows = spark.read.csv(with_continuations(path), schema=ddl(typed("string", *columns)), **_FORMAT)
     return rows.select(*named(staged_file=SOURCE_FILE_NAME, **{name: _field(f"`{name}`") for name in columns}))
 
 
-def split_staged_lines(lines: DataFrame, columns: Sequence[str] = STAGED_FIELDS) -> DataFrame:
-    """The same rows, with ``line_no``, from files kept as a table of ``staged_file``, ``line_no`` and ``line``.
+def staged_body(lines: DataFrame) -> DataFrame:
+    """The lines that are rows, of files kept as a table of ``staged_file``, ``line_no`` and ``line``.
 
     Each file's first line is its header. Blank lines and lines that hold a line break are not rows.
     """
-    headers = lines.groupBy("staged_file").agg(*named(line_no="min(line_no)"))
-    body = lines.where(r"trim(line) != '' AND NOT contains(line, '\r') AND NOT contains(line, '\n')")
-    rows = derive(body.join(headers, headers.columns, "left_anti"), parts="split(line, '[|]')")
+    headers = materialize(lines.groupBy("staged_file").agg(*named(line_no="min(line_no)")))
+    filled = lines.where(f"trim(line) != '' AND NOT {has_line_break('line')}")
+    return filled.join(headers, headers.columns, "left_anti")
+
+
+def split_staged_lines(lines: DataFrame, columns: Sequence[str] = STAGED_FIELDS) -> DataFrame:
+    """What ``read_staged_files`` gives, and ``line_no``, from files kept as a table of lines."""
     values = {name: _field(f"get(parts, {place})") for place, name in enumerate(columns)}
-    return rows.select("staged_file", "line_no", *named(**values))
+    return derive(staged_body(lines), parts="split(line, '[|]')").select("staged_file", "line_no", *named(**values))
 
 
 def _field(text: str) -> str:

@@ -35,12 +35,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder that is known to hold few entries; none if the folder is missing."""
+def holds_data(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder holds anything but the hidden markers and work folders of Spark's writers."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
-        return []
-    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+        return False
+    entries = file_system.listStatusIterator(location)
+    while entries.hasNext():
+        if not entries.next().getPath().getName().startswith(("_", ".")):
+            return True
+    return False
 
 
 def make_folder(spark: SparkSession, path: str) -> str:
