@@ -27,7 +27,7 @@ SETTLEMENT_KEY = ["file_name", "lot_no", "group_no"]
 
 _BLOCKS_SO_FAR = "(PARTITION BY file_name ORDER BY block ROWS UNBOUNDED PRECEDING)"
 _LINES_SO_FAR = "(PARTITION BY file_name, block ORDER BY id ROWS UNBOUNDED PRECEDING)"
-_OPENING_LOT_HEADER = f"if(count(id) = count(*), min_by(if(tp_mov = '{LOT_HEADER}', resto, NULL), id), NULL)"
+_LOT_HEADER_TEXT = f"if(tp_mov = '{LOT_HEADER}', resto, NULL)"
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -35,7 +35,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
     The header's text is a grouping key at first, because as an aggregate it would make Spark sort every line.
     """
-    by_header = lines.groupBy("file_name", *named(header=f"if(tp_mov = '{LOT_HEADER}', resto, NULL)")).agg(
+    by_header = lines.groupBy("file_name", *named(header=_LOT_HEADER_TEXT)).agg(
         *named(lines="count(*)", numbered="count(id)", first_id="min(id)")
     )
     files = by_header.groupBy("file_name").agg(
@@ -46,32 +46,12 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 def block_openings(lines: DataFrame) -> DataFrame:
     """One row per block with its file's header values and the carried values in force where it begins."""
-    header_line = f"if({one_of('tp_mov', HEADER_TYPES)}, struct(id, tp_mov, _bank, _folio), NULL)"
-    blocks = (
-        _with_changes(in_blocks(lines))
-        .groupBy(BLOCK_KEY)
-        .agg(*named(lines="count(*)", first_line=_OPENING_LOT_HEADER, headers=f"collect_list({header_line})"))
-    )
     blocks = derive(
-        blocks,
-        lots=f"filter(headers, line -> line.tp_mov = '{LOT_HEADER}').id",
-        employers=f"filter(headers, line -> line.tp_mov = '{EMPLOYER_HEADER}').id",
-    ).selectExpr(
-        *BLOCK_KEY,
-        "lines",
-        "first_line",
-        "size(lots) AS lot_count",
-        "size(employers) AS employer_count",
-        "if(size(lots) > 0, size(filter(employers, id -> id < array_max(lots))), NULL) AS employers_closed",
-        "array_max(filter(headers, line -> line._bank IS NOT NULL))._bank AS last_bank",
-        "array_max(filter(headers, line -> line._folio IS NOT NULL))._folio AS last_folio",
-    )
-    blocks = derive(
-        blocks,
+        _block_effects(lines),
         header=f"first(first_line) OVER {_BLOCKS_SO_FAR}",
         lines_before=f"coalesce(sum(lines) OVER {EARLIER_BLOCKS}, 0)",
-        lots_before=f"coalesce(sum(lot_count) OVER {EARLIER_BLOCKS}, 0)",
-        employers_before=f"coalesce(sum(employer_count) OVER {EARLIER_BLOCKS}, 0)",
+        lots_before=f"coalesce(sum(lots) OVER {EARLIER_BLOCKS}, 0)",
+        employers_before=f"coalesce(sum(employers) OVER {EARLIER_BLOCKS}, 0)",
         open_bank=f"last(last_bank, true) OVER {EARLIER_BLOCKS}",
         open_folio=f"last(last_folio, true) OVER {EARLIER_BLOCKS}",
     )
@@ -114,6 +94,32 @@ def carry_down(lines: DataFrame, openings: DataFrame) -> DataFrame:
     )
 
 
+def _block_effects(lines: DataFrame) -> DataFrame:
+    """What each block does to the carried values. Lines without a number form a block that sorts first.
+
+    ``employers_closed`` counts the employer headers before the block's last lot header, if it has one.
+    """
+    marks = derive(
+        _with_changes(in_blocks(lines)),
+        _header=_LOT_HEADER_TEXT,
+        _lot_id=f"if(tp_mov = '{LOT_HEADER}', id, NULL)",
+        _employer_id=f"if(tp_mov = '{EMPLOYER_HEADER}', id, NULL)",
+    )
+    blocks = marks.groupBy(BLOCK_KEY).agg(
+        *named(
+            lines="count(*)",
+            first_line="min_by(_header, id)",
+            lots="count(_lot_id)",
+            employers="count(_employer_id)",
+            last_bank="max_by(_bank, if(_bank IS NULL, NULL, id))",
+            last_folio="max_by(_folio, if(_folio IS NULL, NULL, id))",
+            last_lot="max(_lot_id)",
+            employer_ids="collect_list(_employer_id)",
+        )
+    )
+    return derive(blocks, employers_closed="if(lots > 0, size(filter(employer_ids, id -> id < last_lot)), NULL)")
+
+
 def _with_changes(lines: DataFrame) -> DataFrame:
     """What each line does to the carried bank and folio: null keeps the value, empty text clears it."""
 

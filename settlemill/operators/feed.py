@@ -26,22 +26,30 @@ class Feed:
     def __init__(self, lines: DataFrame, scratch: Scratch | None = None):
         self.lines = lines.where(is_feed_name("file_name"))
         self.scratch = scratch or Scratch(lines.sparkSession)
+        self._openings: DataFrame | None = None
 
     @cached_property
     def headers(self) -> DataFrame:
         """``file_name``, ``transfer_date`` and ``day_seq`` of every feed file, accepted or not."""
-        return file_headers(self.lines).drop("lines")
+        files = file_headers(self.lines) if self._openings is None else self._openings.where("lines_before = 0")
+        return files.select("file_name", "transfer_date", "day_seq")
 
     @cached_property
     def files(self) -> DataFrame:
         """The ``headers`` of the files whose records this feed gives."""
         return self.headers.where(IS_ACCEPTED)
 
-    @cached_property
+    @property
     def rejected_files(self) -> DataFrame:
         """The ``file_name`` of feed files that are not accepted."""
         return self.headers.where(f"NOT {IS_ACCEPTED}").select("file_name")
 
+    def shared(self) -> Self:
+        """Make the carry-down's first pass now and store its small result, so that several views share it."""
+        if self._openings is None:
+            self._openings = self.scratch.keep(block_openings(self.lines))
+        return self
+
     def records(self, record_types: Sequence[str]) -> DataFrame:
         """Lines of the given types with their file's header values, for work that does not depend on order."""
         return attach(self.lines.where(one_of("tp_mov", record_types)), self.files, ["file_name"])
@@ -57,24 +65,15 @@ class Feed:
         wanted = f"{one_of('tp_mov', record_types)} AND ({where})"
         lines = derive(decode(self.lines, columns), _wanted=wanted)
         needed = lines.where(f"_wanted OR {one_of('tp_mov', HEADER_TYPES)}")
-        return carry_down(needed, self._openings).where("_wanted").drop("_wanted", "row_no")
-
-    def with_stored_openings(self) -> Self:
-        """Make the first pass over the lines now and store its small result, for several views to share."""
-        self._openings = self.scratch.keep(block_openings(self.lines))
-        self.headers = self._openings.where("lines_before = 0").select("file_name", "transfer_date", "day_seq")
-        return self
-
-    @cached_property
-    def _openings(self) -> DataFrame:
-        return block_openings(self.lines)
+        openings = block_openings(self.lines) if self._openings is None else self._openings
+        return carry_down(needed, openings).where("_wanted").drop("_wanted", "row_no")
 
 
 class StoredFeed(Feed):
     """A feed that is carried down once and stored by record type, for jobs that need many types.
 
     However many views are taken, the lines are scanned twice. ``choose`` narrows the accepted files to those
-    that are to be loaded.
+    that are to be loaded; the lines of the others are dropped before they are sorted.
     """
 
     def __init__(
@@ -84,11 +83,12 @@ class StoredFeed(Feed):
         choose: Callable[[DataFrame], DataFrame] | None = None,
     ):
         super().__init__(lines, scratch)
-        self._choose = choose
-        self.with_stored_openings()
-        accepted = self.headers.where(IS_ACCEPTED)
-        self.files = self.scratch.keep(choose(accepted)) if choose else accepted
-        self._stored = self.scratch.keep(self._carry_chosen_files(), "tp_mov")
+        self.shared()
+        blocks = in_blocks(self.lines.where(one_of("tp_mov", RECORD_TYPES)))
+        if choose:
+            self.files = self.scratch.keep(choose(self.files))
+            blocks = blocks.join(self._openings.join(self.files, "file_name", "left_semi"), BLOCK_KEY, "left_semi")
+        self._stored = self.scratch.keep(carry_down(blocks, self._openings).drop("row_no"), "tp_mov")
 
     def records(self, record_types: Sequence[str]) -> DataFrame:
         return self._stored.where(one_of("tp_mov", record_types))
@@ -97,10 +97,3 @@ class StoredFeed(Feed):
         self, record_types: Sequence[str], columns: Mapping[str, str] | None = None, where: str = "true"
     ) -> DataFrame:
         return decode(self.records(record_types), columns).where(where)
-
-    def _carry_chosen_files(self) -> DataFrame:
-        lines = in_blocks(self.lines.where(one_of("tp_mov", RECORD_TYPES)))
-        if self._choose:
-            chosen_blocks = self._openings.join(self.files, "file_name", "left_semi")
-            lines = lines.join(chosen_blocks, BLOCK_KEY, "left_semi")
-        return carry_down(lines, self._openings).drop("row_no")

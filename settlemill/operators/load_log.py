@@ -21,6 +21,11 @@ def done_loads(log: DataFrame) -> DataFrame:
     return log.where(f"cve_tabladm = {FEED_PROCESS} AND cve_estatuscarga = {DONE}")
 
 
+def logged_at(log: DataFrame, run_time: datetime) -> DataFrame:
+    """The rows that the run which started at ``run_time`` has added to the log."""
+    return done_loads(log).where(f"fec_carga_dm = {moment(run_time)}")
+
+
 def with_log_key(files: DataFrame) -> DataFrame:
     """Rows that have ``file_name`` and ``transfer_date``, with the columns by which the log knows their file."""
     return derive(files, nom_archivo=stem("file_name"), fec_archivo="transfer_date")

@@ -45,18 +45,20 @@ def matchable_payments(feed: Feed, *field_names: str) -> DataFrame:
     )
 
 
-def per_payment(records: DataFrame, feed: Feed) -> DataFrame:
+def per_payment(feed: Feed, record_types: Sequence[str]) -> DataFrame:
     """Keyed records once per payment that pays them, with ``payment_id`` and ``pay_date``.
 
     Both sides come straight from a shuffle, so adaptive execution splits a very large settlement over many
     tasks and hands each of them its payments.
     """
-    return records.join(matchable_payments(feed, "pay_date").drop("payment_block", "payment_type"), PAY_KEY)
+    payments = matchable_payments(feed.shared(), "pay_date").select(*PAY_KEY, "payment_id", "pay_date")
+    return keyed_records(feed, record_types).join(payments, PAY_KEY)
 
 
 def paid_records(feed: Feed, record_types: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
     """The keyed records that at least one payment pays, each once."""
-    return keyed_records(feed, record_types, columns).join(matchable_payments(feed), PAY_KEY, "left_semi")
+    payments = matchable_payments(feed.shared())
+    return keyed_records(feed, record_types, columns).join(payments, PAY_KEY, "left_semi")
 
 
 def paid_movements(feed: Feed, movement_type: str) -> DataFrame:

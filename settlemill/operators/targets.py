@@ -9,7 +9,7 @@ from settlemill import layouts
 from settlemill.functions.numbers import AMOUNT
 from settlemill.operators.blocks import number_within_file
 from settlemill.operators.feed import Feed
-from settlemill.operators.payments import keyed_records, per_payment
+from settlemill.operators.payments import per_payment
 from settlemill.operators.records import decode, fields, unpack_slots
 
 # The targets are shared with other sources. This is the feed's origin code, and the columns for fines, which
@@ -63,7 +63,7 @@ def _settlement_rows(feed: Feed, record_types: tuple[str, ...]) -> DataFrame:
     columns = fields(record_types)
     folio = [] if "folio" in columns else ["carried_folio AS folio"]
     fines = [f"cast(0 AS {AMOUNT}) AS {fine}" for fine in FINES if layouts.SUMMARY in record_types]
-    return decode(per_payment(keyed_records(feed, record_types), feed), columns).selectExpr(
+    return decode(per_payment(feed, record_types), columns).selectExpr(
         *_LINE, "payment_id", *_DELIVERY, "bank", *folio, *columns, "pay_date", *fines, _ORIGIN
     )
 
@@ -71,7 +71,7 @@ def _settlement_rows(feed: Feed, record_types: tuple[str, ...]) -> DataFrame:
 def _incidence_rows(feed: Feed, record_types: tuple[str, ...]) -> DataFrame:
     """One row per complete slot and payment, numbered within the file."""
     columns = fields(record_types)
-    records = decode(per_payment(keyed_records(feed, record_types), feed), columns)
+    records = decode(per_payment(feed, record_types), columns)
     slots = feed.scratch.keep(unpack_slots(records).where("movement_type IS NOT NULL").drop("resto"))
     return number_within_file(slots, "sequence_no", then_by=["slot_no", "payment_id"]).selectExpr(
         *_LINE,

@@ -61,7 +61,7 @@ def worker_latest_upsert(spark: SparkSession, data_dir: str, output: str | None
     ledger, jobs = warehouse.current("job_ledger"), warehouse.table("current_jobs")
     history = read_table(spark, data_dir, "worker_history").where(_IS_JOB)
     ledger.seed(_latest_jobs(derive(history, from_feed="false", left_on="cast(NULL AS date)")))
-    merge_jobs(ledger, read_feed(spark, data_dir).with_stored_openings())
+    merge_jobs(ledger, read_feed(spark, data_dir))
     jobs.overwrite(
         ledger.read()
         .where(f"period IS NOT NULL AND (left_on IS NULL OR left_on < {period_start('period')})")

@@ -38,7 +38,7 @@ def settlement_documents(spark: SparkSession, data_dir: str, output: str | None
     A document is a single row, which has to fit a task's memory: some ten million workers at most. Where a
     settlement can be larger, ``settlement_document_parts`` exports the same content in rows of bounded size.
     """
-    feed = read_feed(spark, data_dir).with_stored_openings()
+    feed = read_feed(spark, data_dir).shared()
     workers = _worker_parts(feed).groupBy(SETTLEMENT_KEY).agg(*named(main="sum(main)", workers=_joined("workers")))
     payments = _payment_parts(feed).groupBy(PAY_KEY).agg(*named(payments=_joined("payments")))
     documents = _headers(feed).join(payments, PAY_KEY, "left").join(workers, SETTLEMENT_KEY, "left")
@@ -50,7 +50,7 @@ def settlement_document_parts(spark: SparkSession, data_dir: str, output: str |
 
     Every part repeats the settlement's header. In ascending ``part``, the lists add up to the whole document.
     """
-    feed = read_feed(spark, data_dir).with_stored_openings()
+    feed = read_feed(spark, data_dir).shared()
     headers = feed.scratch.keep(_headers(feed).drop("resto"))
     payments = _payment_parts(feed).join(headers.select(*PAY_KEY, "lot_no"), PAY_KEY)
     part_key = [*SETTLEMENT_KEY, "block"]

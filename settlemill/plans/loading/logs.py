@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from settlemill.concurrency import concurrently
 from settlemill.functions.dates import month_of
-from settlemill.functions.sql import derive, moment, named, one_of
+from settlemill.functions.sql import derive, named, one_of
 from settlemill.operators.figures import COUNTED_TYPES, loaded_figures
 from settlemill.operators.joins import attach
-from settlemill.operators.load_log import LOG_KEY, done_loads, log_rows, not_logged, with_log_key
+from settlemill.operators.load_log import LOG_KEY, done_loads, log_rows, logged_at, not_logged, with_log_key
 from settlemill.operators.steps import HAS_FAILED, audit_rows, with_message, with_outcome
 from settlemill.sinks.audit import AUDIT_TABLE
 from settlemill.sinks.warehouse import HISTORY_LAYER, STAGING_LAYER, Warehouse
@@ -45,7 +45,7 @@ def load_log_append(spark: SparkSession, data_dir: str, output: str | None = Non
     log.seed(read_table(spark, data_dir, "load_log"))
     figures = loaded_figures(read_feed(spark, data_dir), COUNTED_TYPES)
     log.append(log_rows(not_logged(figures, log.read()), warehouse.run_time))
-    return done_loads(log.read()).where(f"fec_carga_dm = {moment(warehouse.run_time)}").drop("fec_carga_dm")
+    return logged_at(log.read(), warehouse.run_time).drop("fec_carga_dm")
 
 
 def audit_trail_append(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

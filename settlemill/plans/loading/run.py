@@ -13,16 +13,18 @@ from settlemill.operators.carry import IS_ACCEPTED
 from settlemill.operators.control import check_figures, control_entries
 from settlemill.operators.feed import StoredFeed
 from settlemill.operators.figures import COUNTED_CASES
-from settlemill.operators.load_log import log_rows, not_logged
+from settlemill.operators.load_log import log_rows, logged_at, not_logged
 from settlemill.plans.loading.targets import load_all_targets
 from settlemill.plans.reconciliation.control import record_control_lines
 from settlemill.plans.reconciliation.figures import CHECKS, record_status, write_comparison
 from settlemill.sinks.audit import AuditedWarehouse
-from settlemill.sinks.warehouse import Warehouse
+from settlemill.sinks.warehouse import BY_RUN_DATE, Warehouse
 from settlemill.sources.landing import CONTROL_FOLDER, FEED_FOLDER, list_files, read_control_files, read_feed_files
 from settlemill.sources.tables import read_table
 from settlemill.storage import Scratch
 
+FIGURES_TABLE = "loaded_figures"
+
 
 def load_landing_folder(
     spark: SparkSession,
@@ -50,6 +52,7 @@ def load_landing_folder(
         raise ValueError("trial_lines is only for trial runs, which have no output")
     feed_folder = f"{landing}/{FEED_FOLDER}"
     lines = read_feed_files(spark, feed_folder, encoding)
+    control = read_control_files(spark, f"{landing}/{CONTROL_FOLDER}", encoding)
     if trial_lines:
         lines = first_lines(lines, trial_lines).drop("row_no")
 
@@ -58,7 +61,7 @@ def load_landing_folder(
         feed, entries, landed = concurrently(
             spark,
             lambda: StoredFeed(lines, scratch, pending),
-            lambda: _take_in_control(read_control_files(spark, f"{landing}/{CONTROL_FOLDER}", encoding), warehouse, scratch),
+            lambda: _take_in_control(control, warehouse, scratch),
             lambda: scratch.keep(list_files(spark, feed_folder)),
         )
         if feed.headers.isEmpty():
@@ -74,7 +77,7 @@ def load_landing_folder(
     return outcomes
 
 
-def load_feed(feed: StoredFeed, warehouse: AuditedWarehouse) -> DataFrame:
+def load_feed(feed: StoredFeed, warehouse: AuditedWarehouse, staged: bool = True) -> DataFrame:
     """Load a feed's files into all targets and log them; return the figures of all files loaded so far.
 
     The log is written last. A file whose load stopped is thus not logged, and the next run replaces whatever it
@@ -82,13 +85,12 @@ def load_feed(feed: StoredFeed, warehouse: AuditedWarehouse) -> DataFrame:
     """
     figures, _ = concurrently(
         warehouse.spark,
-        lambda: feed.scratch.keep(load_all_targets(feed, warehouse)),
+        lambda: warehouse.record(FIGURES_TABLE, feed.files, load_all_targets(feed, warehouse, staged)),
         lambda: warehouse.report_rejected(feed.rejected_files),
     )
-    all_figures = warehouse.deliver("loaded_figures", feed.files, figures, staged=False)
     log = warehouse.load_log()
-    log.append(log_rows(figures, warehouse.run_time).exceptAll(log.read()))
-    return all_figures.read().select(figures.columns)
+    log.append(log_rows(figures, warehouse.run_time).exceptAll(logged_at(log.read(), warehouse.run_time)))
+    return warehouse.history(FIGURES_TABLE, dict(figures.dtypes), BY_RUN_DATE).read()
 
 
 def settlement_load_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

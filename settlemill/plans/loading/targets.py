@@ -8,15 +8,16 @@ from settlemill.concurrency import concurrently
 from settlemill.functions.sql import derive
 from settlemill.operators import targets
 from settlemill.operators.feed import Feed
-from settlemill.operators.figures import figure_inputs, sum_figures
+from settlemill.operators.figures import figure_inputs, loaded_figures, sum_figures
 from settlemill.operators.targets import TARGETS, Target
 from settlemill.sinks.audit import AuditedWarehouse
 from settlemill.sinks.tables import HistoryTable
 from settlemill.sinks.warehouse import BY_TRANSFER_MONTH, Warehouse
 from settlemill.sources.tables import read_feed
+from settlemill.storage import Scratch
 
 
-def load_target(target: Target, feed: Feed, warehouse: Warehouse) -> HistoryTable:
+def load_target(target: Target, feed: Feed, warehouse: Warehouse, staged: bool = True) -> HistoryTable:
     """Put the feed's rows into a target's history in place of any earlier rows of the same files.
 
     Rows are stamped with ``load_date``, the day they are booked on, which is their file's transfer date, and with
@@ -25,7 +26,7 @@ def load_target(target: Target, feed: Feed, warehouse: Warehouse) -> HistoryTabl
 
     def load() -> HistoryTable:
         rows = derive(target.rows(feed), load_date="transfer_date")
-        return warehouse.deliver(target.table, feed.files, rows, target.staged)
+        return warehouse.deliver(target.table, feed.files, rows, staged and target.staged)
 
     def hold_back() -> None:
         warehouse.record(f"{target.table}_quarantine", feed.files, target.refused(feed))
@@ -33,9 +34,14 @@ def load_target(target: Target, feed: Feed, warehouse: Warehouse) -> HistoryTabl
     return concurrently(warehouse.spark, load, hold_back)[0] if target.refused else load()
 
 
-def load_all_targets(feed: Feed, warehouse: Warehouse) -> DataFrame:
-    """Load all eleven targets, and return the figures per file and record type of the rows as written."""
-    concurrently(warehouse.spark, *(partial(load_target, target, feed, warehouse) for target in TARGETS))
+def load_all_targets(feed: Feed, warehouse: Warehouse, staged: bool = True) -> DataFrame:
+    """Load all eleven targets, and return the figures of the loaded rows per file and record type.
+
+    A staged load takes them from the tables as written, so that a reconciliation also vouches for the writes.
+    """
+    concurrently(warehouse.spark, *(partial(load_target, target, feed, warehouse, staged) for target in TARGETS))
+    if not staged:
+        return loaded_figures(feed)
 
     def written(target: Target) -> DataFrame:
         columns = figure_inputs(target.record_types[0])
@@ -112,6 +118,6 @@ def load_lot_totals(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def _load_alone(target: Target, spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
     """Load one target whatever the load log says, and return the new rows from history without their stamps."""
-    with AuditedWarehouse(spark, output, "target-load") as warehouse:
-        history = load_target(target, read_feed(spark, data_dir), warehouse)
+    with AuditedWarehouse(spark, output, "target-load") as warehouse, Scratch(spark) as scratch:
+        history = load_target(target, read_feed(spark, data_dir, scratch), warehouse)
     return warehouse.of_this_run(history.read()).drop("load_date", "processed_at", *BY_TRANSFER_MONTH)

@@ -5,6 +5,23 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# No job depends on these, but they suit the work.
+RECOMMENDED = {
+    "spark.ui.enabled": "false",
+    "spark.sql.adaptive.enabled": "true",
+    # Split a hot key's partition even where that costs the next step a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM only interprets larger methods, which is what a whole layout would be decoded in.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A load generates a few hundred classes, and a stream needs the same ones for every increment.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
+
+def new_session(name: str) -> SparkSession:
+    """A session with the ``RECOMMENDED`` settings. Master, memory and catalogue are left to ``spark-submit``."""
+    return SparkSession.builder.appName(name).config(map=RECOMMENDED).getOrCreate()
+
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:

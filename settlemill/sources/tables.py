@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from settlemill.operators.feed import Feed
 from settlemill.sources.schemas import TABLES, ddl
+from settlemill.storage import Scratch
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -11,9 +12,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_feed(spark: SparkSession, data_dir: str) -> Feed:
+def read_feed(spark: SparkSession, data_dir: str, scratch: Scratch | None = None) -> Feed:
     """The feed whose lines are kept in the table ``feed_lines``."""
-    return Feed(read_table(spark, data_dir, "feed_lines"))
+    return Feed(read_table(spark, data_dir, "feed_lines"), scratch)
 
 
 def watch_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -35,7 +35,7 @@ def start_feed_ingest(lines: DataFrame, warehouse: Warehouse, every: str | None
         run = AuditedWarehouse(spark, warehouse.root, "feed-ingest", _run_time(run_times, increment))
         with run, Scratch(spark) as scratch:
             logged_by_others = run.load_log().read().join(run_times.read(), "fec_carga_dm", "left_anti")
-            load_feed(StoredFeed(arrived, scratch, partial(not_logged, log=logged_by_others)), run)
+            load_feed(StoredFeed(arrived, scratch, partial(not_logged, log=logged_by_others)), run, staged=False)
 
     listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
     return start(lines, "append", load, progress, every, listing)
