@@ -23,7 +23,7 @@ FITS_A_LINE = (
 # The files have no quoting, so a stored field's line breaks and carets travel as Unicode non-characters. These
 # keep the field's length, and are no more a digit or a space than what they stand for.
 _SEPARATORS = "\r\n^"
-_STAND_INS = "﷐﷑﷒"
+_STAND_INS = "\ufdd0\ufdd1\ufdd2"
 
 
 def write_feed_files(lines: DataFrame, folder: str) -> None:
@@ -46,8 +46,12 @@ def as_stored(control: DataFrame) -> DataFrame:
 
 
 def write_staged_files(lines: DataFrame, folder: str) -> None:
-    """Lay staged lines out as one file per ``staged_file``: the standard header, then its rows in order."""
-    body = staged_body(lines).selectExpr("staged_file AS name", "line_no", "line AS text")
+    """Lay staged lines out as one file per ``staged_file``: the standard header, then its rows in order.
+
+    A row of one field gets its closing pipe, so that it is not taken for a blank line if the field is a tab.
+    """
+    text = "if(contains(line, '|'), line, concat(line, '|'))"
+    body = staged_body(lines).selectExpr("staged_file AS name", "line_no", f"{text} AS text")
     write_named_files(body, folder, header="|".join(STAGED_FIELDS))
 
 

@@ -4,6 +4,8 @@ Names that begin with a dot or an underscore are files in transit and are not se
 one writer may go on under the same name in ``continued/1``, ``continued/2`` and so on.
 """
 
+import posixpath
+
 from pyspark.sql import DataFrame, SparkSession
 
 from settlemill import storage
@@ -16,11 +18,8 @@ FEED_FOLDER = "feed"
 CONTROL_FOLDER = "control"
 CONTINUED_FOLDER = "continued"
 
-# Spark reports a file's name in URI form, where a plus sign is itself and not a space.
-SOURCE_FILE_NAME = (
-    "if(contains(_metadata.file_name, '%'), url_decode(replace(_metadata.file_name, '+', '%2B')), "
-    "_metadata.file_name)"
-)
+# Spark's CSV reader cannot do without a quote character, so files without quoting get a Unicode non-character.
+NO_QUOTING = {"quote": "\ufdef", "escape": "\ufdef"}
 
 # A file stream ignores files much older than the newest it has seen, but deliveries can be months late.
 ANY_FILE_AGE = "36500d"
@@ -33,6 +32,12 @@ class NoFeedFilesError(FileNotFoundError):
         super().__init__(f"no file in {folder} ends in {' or '.join(FEED_ENDINGS)} and holds a line")
 
 
+def source_file(part: str = "name") -> str:
+    """SQL for the ``name`` or ``path`` of a row's file. Spark has them in URI form, where a plus sign is itself."""
+    encoded = f"_metadata.file_{part}"
+    return f"if(contains({encoded}, '%'), url_decode(replace({encoded}, '+', '%2B')), {encoded})"
+
+
 def with_continuations(folder: str) -> str:
     """The path pattern for a folder and the folders in which its files go on."""
     return f"{folder.rstrip('/')}{{,/{CONTINUED_FOLDER}/*}}"
@@ -41,7 +46,7 @@ def with_continuations(folder: str) -> str:
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_name`` of every non-empty file in a folder. No file is opened."""
     files = spark.read.format("binaryFile").load(with_continuations(folder))
-    return files.selectExpr(f"{SOURCE_FILE_NAME} AS file_name").distinct()
+    return files.selectExpr(f"{source_file()} AS file_name").distinct()
 
 
 def read_feed_files(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> DataFrame:
@@ -61,12 +66,18 @@ def watch_feed_files(
     """``read_feed_files`` as a stream. Files must appear whole; an increment then never holds part of one.
 
     Leave ``files_per_increment`` unset for a folder with continued files, whose pieces it could separate.
+
+    The folder is listed recursively, and other subfolders are then filtered out, because without that option
+    Spark reads the files of an increment twice as soon as one of them has a bracket in its name.
     """
     reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
     if files_per_increment:
         reader = reader.option("maxFilesPerTrigger", files_per_increment)
-    text = reader.text(with_continuations(folder), pathGlobFilter=_ending_in(FEED_ENDINGS))
-    return _split_feed_lines(text, encoding)
+    text = reader.text(folder, pathGlobFilter=_ending_in(FEED_ENDINGS), recursiveFileLookup=True)
+    path, own = source_file("path"), f"/{posixpath.basename(folder.rstrip('/'))}/"
+    directly_inside = f"endswith({path}, concat({literal(own)}, {source_file()}))"
+    continued = f"contains({path}, {literal(f'{own}{CONTINUED_FOLDER}/')})"
+    return _split_feed_lines(text.where(f"{directly_inside} OR {continued}"), encoding)
 
 
 def read_control_files(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> DataFrame:
@@ -77,10 +88,10 @@ def read_control_files(spark: SparkSession, folder: str, encoding: str = "UTF-8"
         with_continuations(folder),
         schema=ddl(typed("string", *CONTROL_FIELDS)),
         sep="^",
-        quote="",
         encoding=encoding,
         pathGlobFilter=_ending_in(CONTROL_ENDINGS),
-    ).selectExpr(f"{SOURCE_FILE_NAME} AS control_file", *CONTROL_FIELDS)
+        **NO_QUOTING,
+    ).selectExpr(f"{source_file()} AS control_file", *CONTROL_FIELDS)
 
 
 def _ending_in(endings: tuple[str, ...]) -> str:
@@ -90,7 +101,7 @@ def _ending_in(endings: tuple[str, ...]) -> str:
 def _split_feed_lines(text: DataFrame, encoding: str) -> DataFrame:
     """The declared three columns of a feed file, taken by position."""
     line = "value" if encoding.upper() == "UTF-8" else f"decode(cast(value AS binary), {literal(encoding)})"
-    lines = text.where("trim(value) != ''").selectExpr(f"{SOURCE_FILE_NAME} AS file_name", f"{line} AS line")
+    lines = text.where("trim(value) != ''").selectExpr(f"{source_file()} AS file_name", f"{line} AS line")
     lines = derive(lines, number="substring_index(line, '^', 1)", head="substring_index(line, '^', 2)")
     return lines.selectExpr(
         "file_name",

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from settlemill.functions.sql import derive, named
 from settlemill.functions.text import has_line_break
-from settlemill.sources.landing import SOURCE_FILE_NAME, with_continuations
+from settlemill.sources.landing import NO_QUOTING, source_file, with_continuations
 from settlemill.sources.schemas import STAGED_FIELDS, ddl, typed
 from settlemill.storage import materialize
 
-_FORMAT = {"sep": "|", "quote": "", "header": True}
+_FORMAT = {"sep": "|", "header": True, **NO_QUOTING}
 
 
 def header_names(spark: SparkSession, path: str) -> list[str]:
@@ -25,7 +25,7 @@ def header_names(spark: SparkSession, path: str) -> list[str]:
 def read_staged_files(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
     """``staged_file`` and the text ``columns`` of every row of a staged file, or of a folder of them."""
     rows = spark.read.csv(with_continuations(path), schema=ddl(typed("string", *columns)), **_FORMAT)
-    return rows.select(*named(staged_file=SOURCE_FILE_NAME, **{name: _field(f"`{name}`") for name in columns}))
+    return rows.select(*named(staged_file=source_file(), **{name: _field(f"`{name}`") for name in columns}))
 
 
 def staged_body(lines: DataFrame) -> DataFrame:

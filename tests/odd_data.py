@@ -25,7 +25,7 @@ FILE_NAMES = (
 EMPLOYERS = ("A0000001101", "A0000001101", "B0000002102", "Ñ0000003103", "C00004", "D000_005?05", "")
 DAYS = (20240116, 20240116, 20240229, 20241231, 15821010, 10101)
 STRAY = "  000119+-.eE?$_\\|,\"}@^\t\r\n\x00\x7f ٣１ñ\U0001f600"
-TEXTS = (None, "", " ", "0 0", "a", "a", "a ", "A", "b", "c", "ñ", "￿", "\U0001f600", '"', '""', 'x|"y\\', "p\r\nq\r", "\t")
+TEXTS = (None, "", " ", "0 0", "a", "a", "a ", "A", "b", "c", "ñ", "\uffff", "\U0001f600", '"', '""', 'x|"y\\', "p\r\nq\r", "\t")
 PERIODS = (None, "202313", "202301\n", "189912", "202211", "202212", "202301", "202302", "202304", "202309", "202312")
 NUMBERS = (None, "", "0", "0.00", " 1", " 1", "2 ", "002", "3", "1,234.5", "-0.00", "1.234", "1e2", "+1", "1^2", '"1"', "1\n")
 START = datetime(2024, 3, 10)
