@@ -1,13 +1,12 @@
 """How likely an employer is to pay a coming period late.
 
-Each employer is taken to have its own chance of being late, drawn from a beta distribution that is common to all.
-That distribution is fitted by maximum likelihood, and an employer's prediction is its posterior mean: its own
-record, pulled towards the overall share the more, the shorter that record is.
+Each employer is taken to have its own chance of being late. How those chances are spread over the employers is
+fitted by expectation maximisation, without assuming a shape: most are nearly always punctual and a few nearly
+never. An employer's prediction is its expected chance given its record, so a short record counts for less.
 """
 
-from dataclasses import dataclass
-
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from settlemill.functions.dates import due_date
@@ -18,16 +17,12 @@ from settlemill.sinks.warehouse import Warehouse
 from settlemill.sources.tables import read_table
 from settlemill.storage import materialize
 
-# The weights, in periods, that the overall share may get against an employer's own record.
-PRIOR_WEIGHTS = np.geomspace(0.01, 1000, 101)
-
+# The chances of being late that the model tells apart.
+CHANCES = np.linspace(0.01, 0.99, 50)
+FITTING_STEPS = 200
 
-@dataclass(frozen=True)
-class Prior:
-    """The overall share of late periods, and as how many periods of an employer's own it counts."""
-
-    share: float
-    weight: float
+# Imagined employers, spread evenly over the chances, that keep a fit to few employers from ruling any out.
+IMAGINED_EMPLOYERS = 2
 
 
 def payment_cases(payments: DataFrame) -> DataFrame:
@@ -43,35 +38,34 @@ def payment_cases(payments: DataFrame) -> DataFrame:
 def train(cases: DataFrame) -> DataFrame:
     """``p_late`` per employer, beside its plain share as ``p_baseline``. The row without employer is for new ones."""
     records = cases.groupBy("employer").agg(*named(periods="count(*)", late="count_if(late)"))
-    prior = fit_prior(np.array(records.groupBy("periods", "late").count().collect(), dtype=np.int64).reshape(-1, 3))
-    known = records.selectExpr(
-        "employer",
-        f"(late + {prior.share * prior.weight}D) / (periods + {prior.weight}D) AS p_late",
-        "late / periods AS p_baseline",
-    )
-    return union_all([known, cases.sparkSession.sql(f"SELECT {prior.share}D AS p_late, {prior.share}D AS p_baseline")])
+    histogram = records.groupBy("periods", "late").count().toArrow()
+    periods, late, employers = (column.to_numpy() for column in histogram.columns)
+    prior = fit_prior(periods, late, employers)
+    by_record = histogram.append_column("p_late", pa.array(posterior(prior, periods, late) @ CHANCES))
 
+    spark = cases.sparkSession
+    known = records.join(spark.createDataFrame(by_record).hint("broadcast"), ["periods", "late"])
+    overall_share = late @ employers / max(periods @ employers, 1)
+    new = spark.sql(f"SELECT {prior @ CHANCES}D AS p_late, {overall_share}D AS p_baseline")
+    return union_all([known.selectExpr("employer", "p_late", "late / periods AS p_baseline"), new])
 
-def fit_prior(histogram: np.ndarray) -> Prior:
-    """The most likely prior, given how many employers have each number of periods and of late ones.
 
-    The calendar bounds the size of that histogram, whatever the number of employers.
-    """
-    periods, late, employers = histogram.T
-    share = float((late @ employers + 0.5) / (periods @ employers + 1))
-
-    def log_rising(start: float, steps: np.ndarray) -> np.ndarray:
-        return np.append(0, np.log(start + np.arange(steps.max(initial=0))).cumsum())[steps]
+def fit_prior(periods: np.ndarray, late: np.ndarray, employers: np.ndarray) -> np.ndarray:
+    """The share of employers with each of the ``CHANCES``, given how many have each record of late periods.
 
-    def log_likelihood(weight: float) -> float:
-        outcomes = log_rising(weight * share, late) + log_rising(weight * (1 - share), periods - late)
-        return (outcomes - log_rising(weight, periods)) @ employers
+    The calendar bounds the number of different records, whatever the number of employers.
+    """
+    even = prior = np.full(len(CHANCES), 1 / len(CHANCES))
+    for _ in range(FITTING_STEPS):
+        counts = employers @ posterior(prior, periods, late) + IMAGINED_EMPLOYERS * even
+        prior = counts / counts.sum()
+    return prior
 
-    def plausibility(weight: float) -> float:
-        """The second term decides for a moderate weight when records are too short to tell."""
-        return log_likelihood(weight) + np.log(weight / (1 + weight) ** 2)
 
-    return Prior(share, float(max(PRIOR_WEIGHTS, key=plausibility)))
+def posterior(prior: np.ndarray, periods: np.ndarray, late: np.ndarray) -> np.ndarray:
+    """For each record, how probable each of the ``CHANCES`` is."""
+    log_weights = np.log(prior) + np.outer(late, np.log(CHANCES)) + np.outer(periods - late, np.log1p(-CHANCES))
+    return np.exp(log_weights - np.logaddexp.reduce(log_weights, axis=1, keepdims=True))
 
 
 def score(cases: DataFrame, model: DataFrame) -> DataFrame:

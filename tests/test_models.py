@@ -11,7 +11,7 @@ import pytest
 
 from settlemill.models.collection_forecast import daily_collection_forecast, day_shares
 from settlemill.models.contribution_anomalies import contribution_anomaly_scores
-from settlemill.models.late_payment import fit_prior, late_payment_model
+from settlemill.models.late_payment import CHANCES, fit_prior, late_payment_model
 from settlemill.models.layout_drift import feed_layout_drift
 from tests.support import bag, stored, write_tables
 
@@ -32,9 +32,10 @@ def test_late_payments_are_predicted_better_than_by_plain_shares(spark, sample_d
 
 def test_the_prior_of_simulated_employers_is_recovered():
     chance = np.random.default_rng(0)
-    counts = Counter(chance.binomial(12, chance.beta(1, 4, 20_000)).tolist())
-    prior = fit_prior(np.array([(12, late, employers) for late, employers in counts.items()]))
-    assert (prior.share, prior.weight) == pytest.approx((0.2, 5), rel=0.15)
+    late, employers = np.unique(chance.binomial(12, [0.05] * 8000 + [0.7] * 2000), return_counts=True)
+    prior = fit_prior(np.full_like(late, 12), late, employers)
+    near = [prior[abs(CHANCES - kind) < 0.12].sum() for kind in (0.05, 0.7)]
+    assert near == pytest.approx([0.8, 0.2], abs=0.03)
 
 
 def test_the_forecast_beats_the_daily_mean(spark, sample_data, tmp_path):
