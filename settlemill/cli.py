@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from settlemill.catalogue import jobs
+from settlemill.plans.loading.landing import restore_month
 from settlemill.plans.loading.run import load_landing_folder
 from settlemill.plans.loading.staged import stage_files
 from settlemill.settings import new_session
@@ -22,6 +23,7 @@ NEEDS_ATTENTION = 3
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run a command, in a session of its own unless one is given, and return its exit code."""
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("settlemill").setLevel(logging.INFO)
     arguments = _parser().parse_args(argv)
     if arguments.command == "list":
         for name, job in sorted(jobs().items()):
@@ -54,9 +56,20 @@ def _parser() -> argparse.ArgumentParser:
     stage = commands.add_parser("stage", help="overwrite a catalogue table with pipe-delimited files")
     for name in ("path", "database", "table"):
         stage.add_argument(name)
-    stage.add_argument("--location", help="the folder in which the database keeps its tables")
+    stage.add_argument("--location", help="the folder for the table's files")
     stage.set_defaults(run=_stage)
 
+    publish = commands.add_parser("publish", help="make a warehouse's tables known to the catalogue, for SQL")
+    publish.add_argument("output", help="the root of the warehouse")
+    publish.add_argument("name", help="the databases will be lt_NAME for staging and te_NAME for history")
+    publish.set_defaults(run=_publish)
+
+    restore = commands.add_parser("restore", help="put a month's archived files back into a landing folder")
+    restore.add_argument("output", help="the root of the warehouse")
+    restore.add_argument("month", help="the transfer month, as yyyy-MM")
+    restore.add_argument("landing")
+    restore.set_defaults(run=_restore)
+
     job = commands.add_parser("job", help="run a job on a folder of Parquet tables")
     job.add_argument("name", choices=sorted(jobs()), metavar="name")
     job.add_argument("data_dir")
@@ -91,6 +104,14 @@ def _stage(spark: SparkSession, arguments: argparse.Namespace) -> None:
     print(f"{table.count()} rows in {arguments.database}.{arguments.table}")
 
 
+def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    print(*Warehouse(spark, arguments.output).publish(arguments.name), sep="\n")
+
+
+def _restore(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    restore_month(Warehouse(spark, arguments.output), arguments.month, arguments.landing)
+
+
 def _job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = jobs()[arguments.name]
     result = job(spark, arguments.data_dir, **_parameters(job, arguments.options))

@@ -12,6 +12,11 @@ def literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def identifier(name: str) -> str:
+    """The quoted form of the name of a column, table or database."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def moment(time: datetime) -> str:
     """The SQL literal for a timestamp without a zone."""
     return f"TIMESTAMP_NTZ '{time.isoformat(' ')}'"
@@ -31,7 +36,7 @@ def matches(value: str, pattern: str) -> str:
 
 def named(**expressions: str) -> list[Column]:
     """Aliased columns for ``select`` and ``agg``."""
-    return [F.expr(f"{sql} AS `{name}`") for name, sql in expressions.items()]
+    return [F.expr(f"{sql} AS {identifier(name)}") for name, sql in expressions.items()]
 
 
 def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:

@@ -78,7 +78,7 @@ def daily_collection_forecast(
     days = forecast(daily, date.fromisoformat(f"{month}-01")).join(daily, ["bank", "pay_date"], "left")
     days = days.selectExpr("bank", "pay_date", "coalesce(payments, 0) AS actual", "forecast", "baseline")
     errors = {f"{name}_squared_error": f"sum(pow({name} - actual, 2))" for name in ("forecast", "baseline")}
-    Warehouse(spark, output).table("collection_forecast_quality").overwrite(days.agg(*named(**errors)))
+    Warehouse(spark, output).report("collection_forecast_quality", days.agg(*named(**errors)))
     return days.drop("baseline")
 
 

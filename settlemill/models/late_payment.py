@@ -109,5 +109,5 @@ def late_payment_model(
     model = warehouse.table("late_payment_model")
     model.overwrite(train(cases.where(cases.period < first_scored_period)))
     scored = score(cases.where(cases.period >= first_scored_period), model.read())
-    warehouse.table("late_payment_quality").overwrite(quality(scored))
+    warehouse.report("late_payment_quality", quality(scored))
     return scored.select("employer", "period", "late", "p_late")

@@ -89,7 +89,7 @@ def layout_drift(feed: Feed) -> DataFrame:
         .groupingSets([["file_name", "bank"], ["file_name"], ["bank"]], "file_name", "bank")
         .agg(
             *named(
-                level="CASE 1 WHEN grouping(bank) THEN 'file' WHEN grouping(file_name) THEN 'bank' ELSE 'file_bank' END",
+                level="if(grouping(bank) = 1, 'file', if(grouping(file_name) = 1, 'bank', 'file_bank'))",
                 records="sum(records)",
                 shifted_records="sum(shifted_records)",
                 drifted_types="array_join(sort_array(collect_set(if(drift IS NULL, NULL, tp_mov))), ' ')",

@@ -17,8 +17,8 @@ begins, and ``carry_down`` continues from them inside the block.
 
 from pyspark.sql import DataFrame
 
-from settlemill.functions.sql import derive, named, one_of
-from settlemill.layouts import BANK_HEADER, EMPLOYER_HEADER, HEADER_TYPES, LAYOUTS, LOT_HEADER
+from settlemill.functions.sql import derive, named
+from settlemill.layouts import BANK_HEADER, EMPLOYER_HEADER, LAYOUTS, LOT_HEADER
 from settlemill.operators.blocks import BLOCK_KEY, EARLIER_BLOCKS, in_blocks
 from settlemill.operators.records import slice_of, value_of
 
@@ -55,13 +55,15 @@ def block_openings(lines: DataFrame) -> DataFrame:
         open_bank=f"last(last_bank, true) OVER {EARLIER_BLOCKS}",
         open_folio=f"last(last_folio, true) OVER {EARLIER_BLOCKS}",
     )
-    in_earlier_lots = f"coalesce(max(employers_before + employers_closed) OVER {EARLIER_BLOCKS}, 0)"
+    before_last_lot = "employers_before + try_element_at(employers_at_lot, -1)"
+    in_earlier_lots = f"coalesce(max({before_last_lot}) OVER {EARLIER_BLOCKS}, 0)"
     return blocks.select(
         *BLOCK_KEY,
         "lines_before",
         "lots_before",
         "open_bank",
         "open_folio",
+        "employers_at_lot",
         *named(open_group=f"employers_before - {in_earlier_lots}", **_file_values("header")),
     )
 
@@ -81,14 +83,13 @@ def carry_down(lines: DataFrame, openings: DataFrame) -> DataFrame:
         _last_bank=f"last(_bank, true) OVER {_LINES_SO_FAR}",
         _last_folio=f"last(_folio, true) OVER {_LINES_SO_FAR}",
     )
-    running = derive(running, _closed=f"max(if(tp_mov = '{LOT_HEADER}', _employers, NULL)) OVER {_LINES_SO_FAR}")
     return running.join(openings.where(IS_ACCEPTED), BLOCK_KEY).selectExpr(
         *blocks.columns,
         "transfer_date",
         "day_seq",
         "lines_before + _lines AS row_no",
         "lots_before + _lots AS lot_no",
-        "coalesce(_employers - _closed, open_group + _employers) AS group_no",
+        "_employers + if(_lots = 0, open_group, -get(employers_at_lot, int(_lots) - 1)) AS group_no",
         "nullif(coalesce(_last_bank, open_bank), '') AS bank",
         "nullif(coalesce(_last_folio, open_folio), '') AS carried_folio",
     )
@@ -97,27 +98,30 @@ def carry_down(lines: DataFrame, openings: DataFrame) -> DataFrame:
 def _block_effects(lines: DataFrame) -> DataFrame:
     """What each block does to the carried values. Lines without a number form a block that sorts first.
 
-    ``employers_closed`` counts the employer headers before the block's last lot header, if it has one.
+    ``employers_at_lot`` has, for each lot header of the block, the number of employer headers before it. A block's
+    other lines all fall into one group of the first aggregation, so that only header lines are ever sorted.
     """
-    marks = derive(
-        _with_changes(in_blocks(lines)),
-        _header=_LOT_HEADER_TEXT,
-        _lot_id=f"if(tp_mov = '{LOT_HEADER}', id, NULL)",
-        _employer_id=f"if(tp_mov = '{EMPLOYER_HEADER}', id, NULL)",
+    header = f"if(tp_mov IN ('{LOT_HEADER}', '{EMPLOYER_HEADER}'), id, NULL)"
+    marks = (
+        derive(_with_changes(in_blocks(lines)), header_id=header, opens_lot=f"tp_mov = '{LOT_HEADER}'")
+        .groupBy(*BLOCK_KEY, "header_id", "opens_lot", "_bank", "_folio", *named(lot_header=_LOT_HEADER_TEXT))
+        .agg(*named(lines="count(*)", first_id="min(id)", last_id="max(id)"))
     )
     blocks = marks.groupBy(BLOCK_KEY).agg(
         *named(
-            lines="count(*)",
-            first_line="min_by(_header, id)",
-            lots="count(_lot_id)",
-            employers="count(_employer_id)",
-            last_bank="max_by(_bank, if(_bank IS NULL, NULL, id))",
-            last_folio="max_by(_folio, if(_folio IS NULL, NULL, id))",
-            last_lot="max(_lot_id)",
-            employer_ids="collect_list(_employer_id)",
+            lines="sum(lines)",
+            first_line="min_by(lot_header, first_id)",
+            last_bank="max_by(_bank, if(_bank IS NULL, NULL, last_id))",
+            last_folio="max_by(_folio, if(_folio IS NULL, NULL, last_id))",
+            headers="sort_array(collect_list(if(header_id IS NULL, NULL, struct(header_id, opens_lot))))",
         )
     )
-    return derive(blocks, employers_closed="if(lots > 0, size(filter(employer_ids, id -> id < last_lot)), NULL)")
+    return derive(
+        derive(blocks, lot_places="array_compact(transform(headers, (line, n) -> if(line.opens_lot, n, NULL)))"),
+        lots="size(lot_places)",
+        employers="size(headers) - size(lot_places)",
+        employers_at_lot="transform(lot_places, (place, earlier_lots) -> place - earlier_lots)",
+    )
 
 
 def _with_changes(lines: DataFrame) -> DataFrame:

@@ -15,6 +15,9 @@ NUMBERS = ("cases", *FIGURES)
 SIDE_BY_SIDE = [f"{side}_{number}" for number in NUMBERS for side in ("loaded", "control")]
 JOINED_LINE = f"concat({', '.join(CONTROL_FIELDS)})"
 
+# The two checks of a load, and the numbers that each compares.
+CHECKS = {"count": ("cases",), "amount": ("main", "pension")}
+
 
 def record_type_of(type_code: str) -> str:
     """The two digits that follow the four-character service prefix of a control line's type code."""
@@ -89,8 +92,8 @@ def check_figures(figures: DataFrame, entries: DataFrame) -> DataFrame:
     checked = attach(
         with_control_stem(as_loaded(figures)), entries.select("control_stem").distinct(), ["control_stem"]
     )
-    checked = _confirm(checked, entries, "count_confirmed", "cases")
-    checked = _confirm(checked, entries, "amount_confirmed", "main", "pension")
+    for check, numbers in CHECKS.items():
+        checked = _confirm(checked, entries, f"{check}_confirmed", *numbers)
     return checked.selectExpr(
         *FIGURE_KEY,
         "loaded_cases",

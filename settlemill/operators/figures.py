@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from settlemill.functions.numbers import AMOUNT, scaled, total, totals, whole_number
+from settlemill.functions.numbers import AMOUNT, TOTAL, scaled, total, totals, whole_number
 from settlemill.functions.sql import derive, named, one_of
 from settlemill.layouts import (
     BRANCHES,
@@ -31,7 +31,9 @@ from settlemill.operators.records import by_record_type, decode, field_slice, sl
 from settlemill.sources.schemas import Columns, typed
 
 FIGURES = ("main", "extra", "pension", "pension_extra")
-FIGURE_KEY = ["file_name", "transfer_date", "record_type"]
+_KEY_COLUMNS = {"file_name": "string", "transfer_date": "date", "record_type": "string"}
+FIGURE_KEY = list(_KEY_COLUMNS)
+FIGURE_COLUMNS = {**_KEY_COLUMNS, "cases": "bigint", **typed(TOTAL, *FIGURES)}
 
 # The fields that add up to each figure of a record type. A figure that is not listed is 0.
 ADDENDS = {
@@ -72,7 +74,7 @@ def record_figures(record_types: Sequence[str]) -> dict[str, str]:
 def figure_inputs(record_type: str) -> Columns:
     """The columns of a record type's target table that ``sum_figures`` reads."""
     addends = (name for figure in FIGURES for name in _addends(record_type, figure))
-    return {"file_name": "string", "transfer_date": "date", "record_type": "string", **typed(AMOUNT, *addends)}
+    return {**_KEY_COLUMNS, **typed(AMOUNT, *addends)}
 
 
 def sum_figures(loaded: Mapping[str, DataFrame]) -> DataFrame:
@@ -87,15 +89,25 @@ def sum_figures(loaded: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def loaded_figures(feed: Feed, record_types: Sequence[str] = RECORD_TYPES) -> DataFrame:
-    """``cases`` and figures per file and record type, as a load of ``feed`` would produce them.
-
-    A settlement record is loaded once per payment. Rather than joining records to payments, this sums the
-    records of each settlement inside their block, which needs no further shuffle, and multiplies the sums by
-    the number of payments. The largest settlement thus reaches the window as a few rows per block.
-    """
+    """``cases`` and figures per file and record type, as a load of ``feed`` would produce them."""
     if not set(record_types) & set(SETTLEMENT_TYPES):
         records = decode(feed.records(record_types), {"record_type": "tp_mov", **record_figures(record_types)})
         return records.groupBy(FIGURE_KEY).agg(*named(cases="count(*)", **totals(*FIGURES)))
+    return (
+        settlement_sums(feed, record_types)
+        .where("cases * times > 0")
+        .groupBy(FIGURE_KEY)
+        .agg(*named(cases="sum(cases * times)", **{figure: total(f"{figure} * times") for figure in FIGURES}))
+    )
+
+
+def settlement_sums(feed: Feed, record_types: Sequence[str]) -> DataFrame:
+    """``cases`` and figures per settlement, block and record type, and how many ``times`` those rows are loaded.
+
+    A settlement record is loaded once per payment. Rather than joining records to payments, this sums the
+    records of each settlement inside their block, which needs no further shuffle, and then counts its payments.
+    The largest settlement thus reaches the window as a few rows per block.
+    """
     needed = sorted({*record_types, *PAYMENT_TYPES})
     rows = by_record_type({tp_mov: _complete_slots() if tp_mov == INCIDENCE else "1" for tp_mov in needed})
     sums = (
@@ -106,12 +118,8 @@ def loaded_figures(feed: Feed, record_types: Sequence[str] = RECORD_TYPES) -> Da
     )
     paying = f"if({one_of('record_type', PAYMENT_TYPES)} AND {CAN_MATCH}, cases, 0)"
     payments = f"sum({paying}) OVER (PARTITION BY {', '.join(PAY_KEY)})"
-    return (
-        derive(sums, times=f"if({one_of('record_type', SETTLEMENT_TYPES)}, {payments}, 1)")
-        .where(f"cases * times > 0 AND {one_of('record_type', record_types)}")
-        .groupBy(FIGURE_KEY)
-        .agg(*named(cases="sum(cases * times)", **{figure: total(f"{figure} * times") for figure in FIGURES}))
-    )
+    times = f"if({one_of('record_type', SETTLEMENT_TYPES)}, {payments}, 1)"
+    return derive(sums, times=times).where(one_of("record_type", record_types))
 
 
 def _addends(record_type: str, figure: str) -> Sequence[str]:

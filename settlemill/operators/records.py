@@ -64,6 +64,11 @@ def fields(record_types: Sequence[str], *names: str) -> dict[str, str]:
     }
 
 
+def only_on(record_types: Sequence[str], columns: Mapping[str, str]) -> dict[str, str]:
+    """``columns`` on lines of the given types, and null on the lines that are read along with them."""
+    return {name: f"if({one_of('tp_mov', record_types)}, {sql}, NULL)" for name, sql in columns.items()}
+
+
 def decode(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Add ``columns``, built from ``fields``, ``field_value`` or ``field_slice``, to feed lines."""
     if not columns:

@@ -73,9 +73,12 @@ def worker_latest_upsert(spark: SparkSession, data_dir: str, output: str | None
 def merge_jobs(ledger: Table, feed: Feed) -> None:
     """Enter a feed's worker records and leavings into the job ledger."""
     workers = paid_records(feed, [WORKER], fields([WORKER], *JOB_KEY, "period", "salary")).where(_IS_JOB)
-    leavings = paid_movements(feed, LEAVING).where(f"movement_date != DATE '{OPEN_END}'")
-    entries = [ledger.read(), derive(workers, from_feed="true"), leavings.selectExpr(*JOB_KEY, "movement_date AS left_on")]
-    ledger.replace_partitions(_latest_jobs(union_all(entries)))
+    leavings = (
+        paid_movements(feed, LEAVING)
+        .where(f"movement_date != DATE '{OPEN_END}'")
+        .selectExpr(*JOB_KEY, "movement_date AS left_on")
+    )
+    ledger.replace_partitions(_latest_jobs(union_all([ledger.read(), derive(workers, from_feed="true"), leavings])))
 
 
 def _current_employers(candidates: DataFrame) -> DataFrame:

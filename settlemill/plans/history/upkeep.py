@@ -12,7 +12,7 @@ from settlemill.operators.joins import union_all
 from settlemill.operators.numbering import number_rows
 from settlemill.sinks.delimited import export_per_file, read_export
 from settlemill.sinks.warehouse import Warehouse
-from settlemill.sources.tables import read_table
+from settlemill.sources.tables import read_as_stored, read_table
 
 NUMBERING_ORDER = ("transfer_date", "file_name", "processed_at", "employer", "nss", "period", "folio")
 PROFILED_TABLES = ("employer_history", "worker_history", "payment_history", "load_log")
@@ -62,7 +62,7 @@ def profile(rows: DataFrame, table_name: str) -> DataFrame:
 
 def history_table_profile(spark: SparkSession, data_dir: str, tables: Sequence[str] = PROFILED_TABLES) -> DataFrame:
     """The size, schema and null counts of the history tables and the load log."""
-    return union_all(profile(read_table(spark, data_dir, name), name) for name in tables)
+    return union_all(profile(read_as_stored(spark, data_dir, name), name) for name in tables)
 
 
 def history_pipe_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from settlemill.functions.numbers import AMOUNT, TOTAL
-from settlemill.functions.sql import derive, named
+from settlemill.functions.numbers import TOTAL
+from settlemill.functions.sql import named
 from settlemill.layouts import EMPLOYER_HEADER, INCIDENCE, OUTCOME_FIELDS, SLOT, WORKER
 from settlemill.operators.carry import SETTLEMENT_KEY, block_openings, carry_down
 from settlemill.operators.feed import Feed
@@ -15,6 +15,13 @@ from settlemill.sinks.warehouse import Warehouse
 from settlemill.sources.schemas import TABLES
 from settlemill.sources.tables import read_feed
 
+_HEADER = ("file_name", "id", "employer", "period", "folio", "bank", "transfer_date")
+_CONTENT = (
+    f"cast(coalesce(main, 0) AS {TOTAL}) AS main_total",
+    "coalesce(workers, array()) AS workers",
+    "coalesce(payments, array()) AS payments",
+)
+
 
 def feed_carry_down(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the accepted files with its row number and the header values in force at it."""
@@ -63,14 +70,6 @@ def settlement_document_parts(spark: SparkSession, data_dir: str, output: str |
     return _export(documents, Warehouse(spark, output), "settlement_document_parts")
 
 
-_HEADER = ("file_name", "id", "employer", "period", "folio", "bank", "transfer_date")
-_CONTENT = (
-    f"cast(coalesce(main, 0) AS {TOTAL}) AS main_total",
-    "coalesce(workers, array()) AS workers",
-    "coalesce(payments, array()) AS payments",
-)
-
-
 def _headers(feed: Feed) -> DataFrame:
     return keyed_records(feed, [EMPLOYER_HEADER], fields([EMPLOYER_HEADER], "employer", "period", "folio"))
 

@@ -12,7 +12,7 @@ from settlemill.operators.carry import IS_ACCEPTED, file_headers
 from settlemill.operators.joins import attach
 from settlemill.operators.records import value_of
 from settlemill.sinks.warehouse import Warehouse
-from settlemill.sources.landing import NoFeedFilesError, read_feed_files
+from settlemill.sources.landing import FEED_FOLDER, NoFeedFilesError, read_feed_files
 from settlemill.sources.tables import read_feed, read_table
 from settlemill.storage import Scratch, materialize
 
@@ -88,7 +88,9 @@ def landing_name_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     key = ["folder", "normal_name"]
     collisions = files.groupBy(key).agg(*named(same_name="count(*)", first_arrival="min(arrival)"))
-    return attach(files, collisions, key).selectExpr("file_name", *key, "same_name", "arrival = first_arrival AS is_first")
+    return attach(files, collisions, key).selectExpr(
+        "file_name", *key, "same_name", "arrival = first_arrival AS is_first"
+    )
 
 
 def feed_monthly_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -110,3 +112,9 @@ def feed_monthly_archive(spark: SparkSession, data_dir: str, output: str | None
             )
         )
     )
+
+
+def restore_month(warehouse: Warehouse, month: str, landing: str) -> None:
+    """Put the archived files of a transfer month (``yyyy-MM``) back into a landing folder, to be loaded again."""
+    archive = warehouse.history(ARCHIVE_TABLE, partition=BY_BACKUP_MONTH).read()
+    replay.write_feed_files(archive.where(archive.backup_month == month), f"{landing}/{FEED_FOLDER}")

@@ -1,7 +1,5 @@
 """The books of the loads: the load log and the audit trail."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,15 +7,13 @@ from settlemill.concurrency import concurrently
 from settlemill.functions.dates import month_of
 from settlemill.functions.sql import derive, named, one_of
 from settlemill.operators.figures import COUNTED_TYPES, loaded_figures
-from settlemill.operators.joins import attach
+from settlemill.operators.joins import attach, union_all
 from settlemill.operators.load_log import LOG_KEY, done_loads, log_rows, logged_at, not_logged, with_log_key
 from settlemill.operators.steps import HAS_FAILED, audit_rows, with_message, with_outcome
 from settlemill.sinks.audit import AUDIT_TABLE
 from settlemill.sinks.warehouse import HISTORY_LAYER, STAGING_LAYER, Warehouse
 from settlemill.sources.tables import read_feed, read_table
 
-logger = logging.getLogger(__name__)
-
 
 def already_loaded_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per accepted file, how often it and its transfer date have been loaded, and whether it is still pending."""
@@ -51,21 +47,19 @@ def load_log_append(spark: SparkSession, data_dir: str, output: str | None = Non
 def audit_trail_append(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append raw step outcomes to the audit table, each once, and return their rows from that table.
 
-    A step is refused unless it names a staging or history table and a known error code. How many were is logged
-    and added to the table ``audit_refusals``.
+    A step is refused unless it names a staging or history table and a known error code. The table
+    ``audit_refusals`` is told how many were.
     """
     warehouse = Warehouse(spark, output)
     steps = read_table(spark, data_dir, "step_results")
-    known = with_message(with_outcome(steps), read_table(spark, data_dir, "error_codes")).where("message IS NOT NULL")
-    accepted = audit_rows(known).where(f"table_name IS NOT NULL AND {one_of('layer', (STAGING_LAYER, HISTORY_LAYER))}")
-
-    def report_refused() -> None:
-        refused = steps.count() - accepted.count()
-        logger.log(logging.WARNING if refused else logging.INFO, "%d steps were refused an audit row", refused)
-        warehouse.table("audit_refusals").append(warehouse.stamped(spark.sql(f"SELECT {refused}L AS refused_steps")))
+    rows = with_message(with_outcome(steps), read_table(spark, data_dir, "error_codes"))
+    rows = audit_rows(rows.where("message IS NOT NULL"))
+    accepted = rows.where(f"table_name IS NOT NULL AND {one_of('layer', (STAGING_LAYER, HISTORY_LAYER))}")
+    tally = union_all([steps.selectExpr("true AS reported"), accepted.selectExpr("true AS accepted")])
+    refused = tally.selectExpr("count(reported) - count(accepted) AS refused_steps")
 
     audit = warehouse.table(AUDIT_TABLE)
-    concurrently(spark, lambda: audit.append_new(accepted, ["id"]), report_refused)
+    concurrently(spark, lambda: audit.append_new(accepted, ["id"]), lambda: warehouse.report("audit_refusals", refused))
     return audit.read().join(steps, "id", "left_semi").drop("file_name")
 
 

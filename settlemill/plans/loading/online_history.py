@@ -32,23 +32,23 @@ def settlement_load_restart(spark: SparkSession, data_dir: str, output: str | No
     """
     with AuditedWarehouse(spark, output, "settlement-restart") as warehouse:
         log = warehouse.load_log()
-        histories = {name: warehouse.history(name) for name in ONLINE_TARGETS}
+        histories = {name: warehouse.history(name, TABLES[name]) for name in ONLINE_TARGETS}
         tables = {**histories, "load_log": log}
-        concurrently(spark, *(partial(table.seed, read_table(spark, data_dir, name)) for name, table in tables.items()))
+        concurrently(spark, *(partial(tables[name].seed, read_table(spark, data_dir, name)) for name in tables))
 
         def pending(files: DataFrame) -> DataFrame:
             stored = union_all(table.read().select("file_name") for table in histories.values()).distinct()
             return not_logged(files, log.read()).join(derive(stored, left_rows="true"), "file_name", "left")
 
         feed = StoredFeed(read_table(spark, data_dir, "feed_lines"), choose=pending)
-        workers, payments, figures = concurrently(
-            spark,
-            lambda: _load_online("worker_history", feed, warehouse),
-            lambda: _load_online("payment_history", feed, warehouse),
-            lambda: feed.scratch.keep(log_rows(loaded_figures(feed, COUNTED_TYPES), warehouse.run_time)),
-        )
-        log.append(figures)
-    return _restart_summary(feed, workers, payments)
+        if not feed.files.isEmpty():
+            new_log_rows, *_ = concurrently(
+                spark,
+                lambda: feed.scratch.keep(log_rows(loaded_figures(feed, COUNTED_TYPES), warehouse.run_time)),
+                *(partial(_load_online, name, feed, warehouse) for name in ONLINE_TARGETS),
+            )
+            log.append(new_log_rows)
+    return _restart_summary(feed, histories["worker_history"].read(), histories["payment_history"].read())
 
 
 def payment_history_reload(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -10,13 +10,13 @@ from settlemill.functions.names import is_feed_name
 from settlemill.functions.sql import named
 from settlemill.operators.blocks import first_lines
 from settlemill.operators.carry import IS_ACCEPTED
-from settlemill.operators.control import check_figures, control_entries
+from settlemill.operators.control import CHECKS, check_figures, control_entries
 from settlemill.operators.feed import StoredFeed
-from settlemill.operators.figures import COUNTED_CASES
+from settlemill.operators.figures import COUNTED_CASES, FIGURE_COLUMNS
 from settlemill.operators.load_log import log_rows, logged_at, not_logged
 from settlemill.plans.loading.targets import load_all_targets
 from settlemill.plans.reconciliation.control import record_control_lines
-from settlemill.plans.reconciliation.figures import CHECKS, record_status, write_comparison
+from settlemill.plans.reconciliation.figures import record_status, write_comparison
 from settlemill.sinks.audit import AuditedWarehouse
 from settlemill.sinks.warehouse import BY_RUN_DATE, Warehouse
 from settlemill.sources.landing import CONTROL_FOLDER, FEED_FOLDER, list_files, read_control_files, read_feed_files
@@ -66,7 +66,10 @@ def load_landing_folder(
         )
         if feed.headers.isEmpty():
             warehouse.report_missing_input(feed_folder)
-        figures = load_feed(feed, warehouse).join(feed.headers, ["file_name", "transfer_date"], "left_semi")
+        load_feed(feed, warehouse)
+
+        all_figures = warehouse.history(FIGURES_TABLE, FIGURE_COLUMNS, BY_RUN_DATE).read()
+        figures = all_figures.join(feed.headers, ["file_name", "transfer_date"], "left_semi")
         checked = scratch.keep(check_figures(figures, entries))
         outcomes, *_ = concurrently(
             spark,
@@ -77,20 +80,21 @@ def load_landing_folder(
     return outcomes
 
 
-def load_feed(feed: StoredFeed, warehouse: AuditedWarehouse, staged: bool = True) -> DataFrame:
-    """Load a feed's files into all targets and log them; return the figures of all files loaded so far.
+def load_feed(feed: StoredFeed, warehouse: AuditedWarehouse, staged: bool = True) -> None:
+    """Load a feed's files into all targets, keep their figures, and log them.
 
     The log is written last. A file whose load stopped is thus not logged, and the next run replaces whatever it
     left. The figures are kept so that a file can be reconciled when its control file comes, days later.
     """
-    figures, _ = concurrently(
-        warehouse.spark,
-        lambda: warehouse.record(FIGURES_TABLE, feed.files, load_all_targets(feed, warehouse, staged)),
-        lambda: warehouse.report_rejected(feed.rejected_files),
-    )
-    log = warehouse.load_log()
-    log.append(log_rows(figures, warehouse.run_time).exceptAll(logged_at(log.read(), warehouse.run_time)))
-    return warehouse.history(FIGURES_TABLE, dict(figures.dtypes), BY_RUN_DATE).read()
+
+    def load() -> None:
+        if feed.files.isEmpty():
+            return
+        figures = warehouse.record(FIGURES_TABLE, feed.files, load_all_targets(feed, warehouse, staged))
+        log = warehouse.load_log()
+        log.append(log_rows(figures, warehouse.run_time).exceptAll(logged_at(log.read(), warehouse.run_time)))
+
+    concurrently(warehouse.spark, load, lambda: warehouse.report_rejected(feed.rejected_files))
 
 
 def settlement_load_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

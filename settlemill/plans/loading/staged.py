@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from settlemill import replay
 from settlemill.concurrency import concurrently
-from settlemill.functions.sql import derive, literal, named
+from settlemill.functions.sql import derive, identifier, literal, named
 from settlemill.functions.text import trimmed
 from settlemill.operators.joins import union_all
 from settlemill.sinks.warehouse import Warehouse
 from settlemill.sources.declared import convert_text, declared_columns
 from settlemill.sources.schemas import STAGED_FIELDS, no_rows
-from settlemill.sources.staged import header_names, read_staged_files, split_staged_lines
+from settlemill.sources.staged import read_staged_files, split_staged_lines
 from settlemill.sources.tables import read_table
-from settlemill.storage import Scratch
+from settlemill.storage import Scratch, qualified
 
 INCIDENCE_DECLARATION = {"nss": "varchar", "employer": "VARCHAR2", "days": "int", "salary": "dob"}
 
@@ -32,14 +32,13 @@ def stage_files(
 ) -> DataFrame:
     """Overwrite a table of the session's catalogue with the staged file, or folder of files, at ``path``.
 
-    Without ``columns``, the names come from the header. ``location`` is the folder in which the database keeps
-    its tables; without it, the catalogue decides.
+    Without ``columns``, the names come from the header. ``location`` is the folder for the table's files; without
+    it, the catalogue decides.
     """
-    rows = read_staged_files(spark, path, columns or header_names(spark, path))
-    placement = f" LOCATION {literal(location)}" if location else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}{placement}")
-    name = f"{_quoted(database)}.{_quoted(table)}"
-    writer = rows.write.option("path", f"{location}/{table}") if location else rows.write
+    rows = read_staged_files(spark, path, columns)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)}")
+    name = f"{identifier(database)}.{identifier(table)}"
+    writer = rows.write.option("path", qualified(spark, location)) if location else rows.write
     writer.saveAsTable(name, "parquet", "overwrite")
     return spark.table(name)
 
@@ -49,13 +48,13 @@ def staged_file_to_table(
     data_dir: str,
     output: str | None = None,
     database: str = "lt_replay",
-    table: str = "staged_incidences",
+    table: str = "staged_rows",
 ) -> DataFrame:
     """Replay stored staged lines as files, load them into a named staging table, and return that table."""
     with Scratch(spark) as scratch:
         folder = scratch.new_path()
         replay.write_staged_files(read_table(spark, data_dir, "staged_lines"), folder)
-        return stage_files(spark, folder, database, table, STAGED_FIELDS, Warehouse(spark, output).staging(database).path)
+        return stage_files(spark, folder, database, table, STAGED_FIELDS, Warehouse(spark, output).staging(table).path)
 
 
 def staged_typed_table(
@@ -92,10 +91,6 @@ def staging_to_history_not_null(spark: SparkSession, data_dir: str, output: str
     )
     tables = {"staged_rows": staged, "history_rows": kept, "quarantined_rows": held_back}
     counts = {name: f"count_if(held_in = '{name}')" for name in tables}
-    missing = {name: f"count_if(held_in = 'quarantined_rows' AND {column} IS NULL)" for name, column in REQUIRED.items()}
+    missing = {name: f"count_if(held_in = 'quarantined_rows' AND {REQUIRED[name]} IS NULL)" for name in REQUIRED}
     written = union_all(derive(table, held_in=literal(name)) for name, table in tables.items())
     return written.groupBy("staged_file").agg(*named(**counts, **missing))
-
-
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"

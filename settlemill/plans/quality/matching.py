@@ -2,52 +2,47 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from settlemill.functions.sql import derive, named, one_of
+from settlemill.functions.sql import derive, named
 from settlemill.layouts import ABSENCE, EMPLOYER_HEADER, INCIDENCE, PAYMENT_TYPES, SETTLEMENT_TYPES, SICK_LEAVE, WORKER
 from settlemill.operators.carry import SETTLEMENT_KEY
 from settlemill.operators.figures import record_figures
 from settlemill.operators.joins import attach
 from settlemill.operators.payments import CAN_MATCH, PAY_KEY, keyed_records
-from settlemill.operators.records import by_record_type, fields, slot_values
+from settlemill.operators.records import by_record_type, decode, fields, only_on, slot_values
 from settlemill.sinks.warehouse import Warehouse
 from settlemill.sources.tables import read_feed
 from settlemill.storage import materialize
 
-_IS_PAYMENT = one_of("tp_mov", PAYMENT_TYPES)
-
 
 def unpaid_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Quarantine the settlement records that the load drops because no payment pays them, and list them.
+    """List the settlement records that the load drops because no payment pays them, and quarantine them whole.
 
     ``reason`` names the first part of the match that fails: ``no_bank``, ``no_payment``, ``employer`` or ``folio``.
     """
-    feed = read_feed(spark, data_dir)
-    figures = record_figures(SETTLEMENT_TYPES)
-    columns = {**fields(SETTLEMENT_TYPES, "employer"), "main": figures["main"], "pension": figures["pension"]}
-    lines = keyed_records(feed, [*SETTLEMENT_TYPES, *PAYMENT_TYPES], columns)
-    lines = materialize(lines.select(*PAY_KEY, "id", "tp_mov", *columns))
-    payments = lines.where(_IS_PAYMENT)
-
-    unpaid = lines.where(f"NOT {_IS_PAYMENT}").join(payments, PAY_KEY, "left_anti")
-    for flag, key in {"group_paid": PAY_KEY[:-2], "employer_paid": PAY_KEY[:-1]}.items():
+    feed = read_feed(spark, data_dir).shared()
+    payments = materialize(keyed_records(feed, PAYMENT_TYPES).select(PAY_KEY))
+    unpaid = keyed_records(feed, SETTLEMENT_TYPES).join(payments, PAY_KEY, "left_anti")
+    group = ["file_name", "bank", "group_no"]
+    for flag, key in {"group_paid": group, "employer_paid": [*group, "payer"]}.items():
         unpaid = attach(unpaid, derive(payments.select(key).dropna().distinct(), **{flag: "true"}), key, "left")
     reason = """CASE
         WHEN bank IS NULL THEN 'no_bank'
         WHEN group_paid IS NULL THEN 'no_payment'
         WHEN employer_paid IS NULL THEN 'employer'
         ELSE 'folio' END"""
-    listed = unpaid.selectExpr(
-        "file_name", "id", "tp_mov AS record_type", "bank", "group_no", "employer", f"{reason} AS reason", "main", "pension"
+    columns = {"record_type": "tp_mov", **fields(SETTLEMENT_TYPES, "employer"), **record_figures(SETTLEMENT_TYPES)}
+    listed = decode(unpaid, {**columns, "reason": reason}).select(
+        "file_name", "id", "record_type", "bank", "group_no", "employer", "reason", "main", "pension", "resto"
     )
-    return Warehouse(spark, output).record("unpaid_quarantine", feed.lines, listed)
+    return Warehouse(spark, output).record("unpaid_quarantine", feed.files, listed).drop("resto")
 
 
 def payment_match_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments that settle nothing (``orphan``), or share a settlement and so multiply its rows (``shared``)."""
     own = {"payment_id": "id", "record_type": "tp_mov", **fields(PAYMENT_TYPES, "employer", "folio", "main_amount")}
-    columns = {name: f"if({_IS_PAYMENT}, {sql}, NULL)" for name, sql in own.items()}
+    types = [EMPLOYER_HEADER, WORKER, *PAYMENT_TYPES]
     lines = materialize(
-        keyed_records(read_feed(spark, data_dir), [EMPLOYER_HEADER, WORKER, *PAYMENT_TYPES], columns)
+        keyed_records(read_feed(spark, data_dir), types, only_on(PAYMENT_TYPES, own))
         .groupBy(*PAY_KEY, "block", *own)
         .agg(*named(headers=f"count_if(tp_mov = '{EMPLOYER_HEADER}')", workers=f"count_if(tp_mov = '{WORKER}')"))
     )

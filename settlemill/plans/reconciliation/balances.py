@@ -7,14 +7,19 @@ it meets the other, so a settlement of any size costs no more than its share of
 from pyspark.sql import DataFrame, SparkSession
 
 from settlemill.functions.numbers import TOTAL, added, total, totals
-from settlemill.functions.sql import derive, named
+from settlemill.functions.sql import derive, named, one_of
 from settlemill.layouts import (
     ACCOUNT_AMOUNTS,
+    BANK_HEADER,
     BANK_TOTAL,
+    ELECTRONIC_PAYMENT,
+    EMPLOYER_HEADER,
     LAYOUTS,
     LOT_TOTAL,
+    PAPER_PAYMENT,
     PAY_DATE_TOTAL,
     PAYMENT_TYPES,
+    RECORD_TYPES,
     STATED_TOTALS,
     SUMMARY,
     TOTAL_TYPES,
@@ -25,19 +30,28 @@ from settlemill.operators.carry import SETTLEMENT_KEY
 from settlemill.operators.figures import FIGURES, record_figures
 from settlemill.operators.joins import attach
 from settlemill.operators.payments import with_payment_totals
-from settlemill.operators.records import by_record_type, field_value, fields
+from settlemill.operators.records import by_record_type, field_value, fields, only_on
 from settlemill.sources.tables import read_feed
 from settlemill.storage import materialize
 
+# The record types that each count of a lot total counts.
+LOT_COUNTS = {
+    "record_count": RECORD_TYPES,
+    "settlement_count": (EMPLOYER_HEADER,),
+    "electronic_count": (ELECTRONIC_PAYMENT,),
+    "paper_count": (PAPER_PAYMENT,),
+    "bank_count": (BANK_HEADER,),
+    "bank_total_count": (BANK_TOTAL,),
+}
+
 
 def worker_vs_summary_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each employer summary less the sum of its settlement's worker records, figure by figure."""
     types = [WORKER, SUMMARY]
     own = {"summary_id": "id", **fields([SUMMARY], "employer", "period")}
-    columns = {name: f"if(tp_mov = '{SUMMARY}', {sql}, NULL)" for name, sql in own.items()}
     sums = materialize(
         read_feed(spark, data_dir)
-        .carried(types, {**columns, **record_figures(types)})
+        .carried(types, {**only_on([SUMMARY], own), **record_figures(types)})
         .groupBy(*SETTLEMENT_KEY, "block", *own)
         .agg(*named(records="count(*)", **totals(*FIGURES)))
     )
@@ -144,5 +158,26 @@ def trailer_rollup_check(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lot_count_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The record counts of lot totals that differ from what their lot holds, which shows lost and doubled lines.
+
+    This needs no control file. ``stated`` is null where the count is unreadable, or the lot is cut off before its
+    total. Of several totals in one lot, the last is taken.
+    """
+    counts = ", ".join(
+        f"struct('{name}' AS field, max_by({name}, if(tp_mov = '{LOT_TOTAL}', id, NULL)) AS stated, "
+        f"count_if({one_of('tp_mov', counted)}) AS found)"
+        for name, counted in LOT_COUNTS.items()
+    )
+    return (
+        read_feed(spark, data_dir)
+        .carried(RECORD_TYPES, only_on([LOT_TOTAL], fields([LOT_TOTAL], *LOT_COUNTS)))
+        .groupBy("file_name", "lot_no")
+        .agg(*named(counts=f"array({counts})"))
+        .selectExpr("file_name", "lot_no", "inline(counts)")
+        .where("NOT (stated <=> found)")
+    )
+
+
 def _claim(payment_type: str, count: str, main: str, pension: str) -> str:
     return f"struct({payment_type} AS payment_type, {count} AS count, {main} AS main, {pension} AS pension)"

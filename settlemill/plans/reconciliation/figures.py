@@ -6,6 +6,7 @@ from settlemill.functions.numbers import totals
 from settlemill.functions.sql import derive, named
 from settlemill.layouts import INCIDENCE, LOT_HEADER, RECORD_TYPES, TOTAL_TYPES
 from settlemill.operators.control import (
+    CHECKS,
     NUMBERS,
     SIDE_BY_SIDE,
     as_loaded,
@@ -14,23 +15,23 @@ from settlemill.operators.control import (
     side_by_side,
     with_control_stem,
 )
-from settlemill.operators.figures import COUNTED_CASES, COUNTED_TYPES, FIGURES, loaded_figures
+from settlemill.operators.figures import (
+    COUNTED_CASES,
+    COUNTED_TYPES,
+    FIGURE_KEY,
+    FIGURES,
+    loaded_figures,
+    settlement_sums,
+)
 from settlemill.sinks.delimited import write_reports
 from settlemill.sinks.warehouse import Warehouse
 from settlemill.sources.tables import read_feed, read_table
 from settlemill.storage import materialize
 
-CHECKS = ("count", "amount")
-
 
 def record_status(checked: DataFrame, check: str, warehouse: Warehouse) -> DataFrame:
     """Record whether each checked file passed one of the ``CHECKS``, and which record types did not."""
-    files = checked.groupBy("file_name", "transfer_date").agg(
-        *named(
-            status=f"if(any({check}_mismatch), 'failed', 'passed')",
-            failed_types=f"sort_array(collect_set(if({check}_mismatch, record_type, NULL)))",
-        )
-    )
+    files = checked.groupBy("file_name", "transfer_date").agg(*named(**_verdict(check)))
     return warehouse.record(f"{check}_status", checked, files)
 
 
@@ -49,8 +50,7 @@ def reconciliation_report(spark: SparkSession, data_dir: str, output: str | None
 
 def reconcile_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The record types whose number of loaded rows no control entry confirms. Records a status per file."""
-    unconfirmed = _unconfirmed("count", COUNTED_TYPES, spark, data_dir, output)
-    return unconfirmed.select("file_name", "record_type", "loaded_cases")
+    return _unconfirmed(_checked(spark, data_dir, COUNTED_TYPES), "count", Warehouse(spark, output))
 
 
 def reconcile_amounts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -58,8 +58,34 @@ def reconcile_amounts(spark: SparkSession, data_dir: str, output: str | None = N
 
     Lot headers are counted along so that a file without any totals gets its status too.
     """
-    unconfirmed = _unconfirmed("amount", (LOT_HEADER, *TOTAL_TYPES), spark, data_dir, output)
-    return unconfirmed.select("file_name", "record_type", "loaded_main", "loaded_pension")
+    return _unconfirmed(_checked(spark, data_dir, (LOT_HEADER, *TOTAL_TYPES)), "amount", Warehouse(spark, output))
+
+
+def reconciliation_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The notice for whoever runs the loads: per checked file, which of the two checks failed, and on which types."""
+    verdicts = {f"{check}_{name}": sql for check in CHECKS for name, sql in _verdict(check).items()}
+    return _checked(spark, data_dir, COUNTED_TYPES).groupBy("file_name", "transfer_date").agg(*named(**verdicts))
+
+
+def record_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why a file's loaded rows are not its records: per record type, what the payment match drops and repeats.
+
+    ``sent`` counts the records, or for incidences their complete slots. Less ``dropped_unpaid`` and plus
+    ``added_by_payments``, that is ``loaded``. This is the first place to look when a count is not confirmed.
+    """
+    return (
+        settlement_sums(read_feed(spark, data_dir), RECORD_TYPES)
+        .groupBy("file_name", "record_type")
+        .agg(
+            *named(
+                sent="sum(cases)",
+                dropped_unpaid="sum(if(times = 0, cases, 0))",
+                added_by_payments="sum(cases * greatest(times - 1, 0))",
+                loaded="sum(cases * times)",
+            )
+        )
+        .where("sent > 0")
+    )
 
 
 def reconciliation_two_way(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,10 +134,20 @@ def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return control_entries(read_table(spark, data_dir, "control_figures"))
 
 
-def _unconfirmed(
-    check: str, record_types: tuple[str, ...], spark: SparkSession, data_dir: str, output: str | None
-) -> DataFrame:
-    figures = loaded_figures(read_feed(spark, data_dir), record_types)
-    checked = materialize(check_figures(figures, _entries(spark, data_dir)))
-    record_status(checked, check, Warehouse(spark, output))
-    return checked.where(f"{check}_mismatch")
+def _checked(spark: SparkSession, data_dir: str, record_types: tuple[str, ...]) -> DataFrame:
+    return check_figures(loaded_figures(read_feed(spark, data_dir), record_types), _entries(spark, data_dir))
+
+
+def _verdict(check: str) -> dict[str, str]:
+    return {
+        "status": f"if(any({check}_mismatch), 'failed', 'passed')",
+        "failed_types": f"sort_array(collect_set(if({check}_mismatch, record_type, NULL)))",
+    }
+
+
+def _unconfirmed(checked: DataFrame, check: str, warehouse: Warehouse) -> DataFrame:
+    """Only the check's own numbers are kept, so that checking counts decodes no amounts."""
+    numbers = [f"loaded_{number}" for number in CHECKS[check]]
+    checked = materialize(checked.select(*FIGURE_KEY, *numbers, f"{check}_mismatch"))
+    record_status(checked, check, warehouse)
+    return checked.where(f"{check}_mismatch").select("file_name", "record_type", *numbers)

@@ -41,7 +41,7 @@ def approx_distinct_workers(spark: SparkSession, data_dir: str, output: str | No
         .groupingSets([key, key[:2], key[:1]], *key)
         .agg(
             *named(
-                level="CASE 0 WHEN grouping(bank) THEN 'bank' WHEN grouping(period) THEN 'period' ELSE 'year' END",
+                level="if(grouping(bank) = 0, 'bank', if(grouping(period) = 0, 'period', 'year'))",
                 input_rows="sum(input_rows)",
                 workers="hll_sketch_estimate(hll_union_agg(sketch))",
             )

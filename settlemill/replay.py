@@ -62,10 +62,10 @@ def in_any_order(rows: DataFrame, together: str, increments: int = INCREMENTS) -
 
 
 def in_order_of(rows: DataFrame, number: str, increments: int = INCREMENTS) -> Iterator[DataFrame]:
-    """All rows, split into increments of similar size by ascending ``number``. Ties share an increment."""
-    shares = ", ".join(str((increment + 1) / increments) for increment in range(increments))
-    ends = rows.selectExpr(f"percentile_approx({number}, array({shares}), 100)").first()[0] or []
-    for end in sorted(set(ends[:-1])):
+    """All rows, split into increments by equal ranges of the ascending whole ``number``."""
+    least, greatest = rows.selectExpr(f"coalesce(min({number}), 0)", f"coalesce(max({number}), 0)").first()
+    for increment in range(1, increments):
+        end = least + (greatest - least) * increment // increments
         yield rows.where(f"{number} <= {end}")
         rows = rows.where(f"{number} > {end}")
     yield rows

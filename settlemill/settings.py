@@ -23,6 +23,11 @@ def new_session(name: str) -> SparkSession:
     return SparkSession.builder.appName(name).config(map=RECOMMENDED).getOrCreate()
 
 
+def few_listing_tasks(spark: SparkSession) -> dict[str, int]:
+    """Settings under which Spark lists thousands of paths in a task per core, rather than a task per path."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply settings for the length of a ``with`` block."""

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from settlemill.functions.sql import derive, named
-from settlemill.settings import overridden
+from settlemill.settings import few_listing_tasks, overridden
 from settlemill.sources.schemas import ddl, typed
 
-ROWS_PER_DATA_FILE = 10_000_000
+ROWS_PER_DATA_FILE = 1_000_000
 
 # Fields that hold a pipe, a quote or a line break are quoted, and quotes in them are doubled.
 _FORMAT = {"sep": "|", "quote": '"', "escape": '"', "lineSep": "\n"}
@@ -35,8 +35,7 @@ def export_per_file(rows: DataFrame, folder: str, rows_per_data_file: int = ROWS
 
 def read_export(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
     """The rows that ``export_per_file`` wrote, all ``columns`` as text."""
-    listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
-    with overridden(spark, listing_tasks):
+    with overridden(spark, few_listing_tasks(spark)):
         rows = spark.read.csv(folder, ddl(typed("string", *columns)), header=True, multiLine=True, **_FORMAT)
     return rows.select(*columns)
 

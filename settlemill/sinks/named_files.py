@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame
 from settlemill import storage
 from settlemill.functions.sql import matches
 from settlemill.shipping import ship_with_tasks
-from settlemill.sources.landing import CONTINUED_FOLDER
+from settlemill.sources.delimited import CONTINUED_FOLDER
 
 ship_with_tasks(__name__)
 
-LINES_PER_PIECE = 4_000_000
+# About 45 MB of feed lines.
+LINES_PER_PIECE = 125_000
 
 
 def write_named_files(

@@ -44,7 +44,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether a write has left files."""
-        return storage.holds_data(self.spark, self.path)
+        return any(storage.visible_names(self.spark, self.path))
 
     def read(self) -> DataFrame:
         """The rows as they are now, in ``columns``. The result is void once any of them are overwritten."""

@@ -6,18 +6,22 @@
     history/<table>    everything that is kept: targets, quarantines, logs, master tables, models
     exports/<name>     text files for people and other systems
     progress/<stream>  how far each stream has come
+    inbox/<table>      what has been replayed into the streams
 """
 
+import logging
 from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from settlemill.functions.dates import month_of
-from settlemill.functions.sql import derive, moment
+from settlemill.functions.sql import derive, identifier, literal, moment
 from settlemill.sinks.tables import HistoryTable, Table, Write, utc_now
 from settlemill.sources.schemas import TABLES, Columns
-from settlemill.storage import Scratch
+from settlemill.storage import Scratch, qualified, visible_names
+
+logger = logging.getLogger(__name__)
 
 # The codes by which the audit table knows the two layers.
 STAGING_LAYER = "lt"
@@ -99,7 +103,34 @@ class Warehouse:
         """Keep what this run found about ``files`` in place of earlier findings, and return it as written."""
         findings = self.history(name, partition=BY_RUN_DATE, source=source)
         findings.replace_files(files, self.stamped(rows))
-        return self.of_this_run(findings.read()).select(rows.columns)
+        of_this_day = findings.read().where(f"run_date = DATE '{self.run_time.date()}'")
+        return self.of_this_run(of_this_day).select(rows.columns)
+
+    def report(self, name: str, measures: DataFrame) -> None:
+        """Append a row or two on how this run went to a table of them, and to the application's log."""
+        table = self.table(name)
+        table.append(self.stamped(measures))
+        if logger.isEnabledFor(logging.INFO):
+            for row in self.of_this_run(table.read()).select(measures.columns).collect():
+                logger.info("%s: %s", name, row.asDict())
+
+    def publish(self, name: str) -> list[str]:
+        """Enter the tables into the catalogue, in the databases ``lt_<name>`` and ``te_<name>``, and list them.
+
+        The entries only point to the tables' folders. Publish again after a load to make new partitions known.
+        """
+        published = []
+        for layer, folder in ((STAGING_LAYER, f"{self.root}/staging"), (HISTORY_LAYER, f"{self.root}/history")):
+            database = identifier(f"{layer}_{name}")
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+            for table in visible_names(self.spark, folder):
+                entry, path = f"{database}.{identifier(table)}", qualified(self.spark, f"{folder}/{table}")
+                first_child = next(visible_names(self.spark, path), None)
+                if first_child:
+                    self.spark.sql(f"CREATE TABLE IF NOT EXISTS {entry} USING parquet LOCATION {literal(path)}")
+                    self.spark.sql(f"{'REPAIR' if '=' in first_child else 'REFRESH'} TABLE {entry}")
+                    published.append(f"{layer}_{name}.{table}")
+        return sorted(published)
 
     def _recorder(self, layer: str, name: str) -> Callable[[Write], None]:
         return lambda write: self.writes.append((f"{layer}.{name}", write))

@@ -1 +1 @@
-"""Readers for landed files and stored tables. Every schema is declared; nothing is inferred."""
+"""Readers for landed files and stored tables. Types are declared, never guessed from the data."""

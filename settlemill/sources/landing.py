@@ -1,8 +1,4 @@
-"""The caret-delimited feed and control files in a landing folder.
-
-Names that begin with a dot or an underscore are files in transit and are not seen. A file that is too large for
-one writer may go on under the same name in ``continued/1``, ``continued/2`` and so on.
-"""
+"""The caret-delimited feed and control files in a landing folder."""
 
 import posixpath
 
@@ -12,14 +8,11 @@ from settlemill import storage
 from settlemill.functions.names import CONTROL_ENDINGS, FEED_ENDINGS
 from settlemill.functions.numbers import converted
 from settlemill.functions.sql import derive, literal
-from settlemill.sources.schemas import CONTROL_FIELDS, TABLES, ddl, no_rows, typed
+from settlemill.sources.delimited import CONTINUED_FOLDER, ending_in, read_delimited, source_file, with_continuations
+from settlemill.sources.schemas import CONTROL_FIELDS, TABLES, no_rows
 
 FEED_FOLDER = "feed"
 CONTROL_FOLDER = "control"
-CONTINUED_FOLDER = "continued"
-
-# Spark's CSV reader cannot do without a quote character, so files without quoting get a Unicode non-character.
-NO_QUOTING = {"quote": "\ufdef", "escape": "\ufdef"}
 
 # A file stream ignores files much older than the newest it has seen, but deliveries can be months late.
 ANY_FILE_AGE = "36500d"
@@ -32,17 +25,6 @@ class NoFeedFilesError(FileNotFoundError):
         super().__init__(f"no file in {folder} ends in {' or '.join(FEED_ENDINGS)} and holds a line")
 
 
-def source_file(part: str = "name") -> str:
-    """SQL for the ``name`` or ``path`` of a row's file. Spark has them in URI form, where a plus sign is itself."""
-    encoded = f"_metadata.file_{part}"
-    return f"if(contains({encoded}, '%'), url_decode(replace({encoded}, '+', '%2B')), {encoded})"
-
-
-def with_continuations(folder: str) -> str:
-    """The path pattern for a folder and the folders in which its files go on."""
-    return f"{folder.rstrip('/')}{{,/{CONTINUED_FOLDER}/*}}"
-
-
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_name`` of every non-empty file in a folder. No file is opened."""
     files = spark.read.format("binaryFile").load(with_continuations(folder))
@@ -56,7 +38,7 @@ def read_feed_files(spark: SparkSession, folder: str, encoding: str = "UTF-8") -
     why the files are read as text and not as CSV. Empty fields and unreadable ids are null, and blank lines
     are skipped. Large files are split over many tasks. ``encoding`` is UTF-8 or ISO-8859-1.
     """
-    text = spark.read.text(with_continuations(folder), pathGlobFilter=_ending_in(FEED_ENDINGS))
+    text = spark.read.text(with_continuations(folder), pathGlobFilter=ending_in(FEED_ENDINGS))
     return _split_feed_lines(text, encoding)
 
 
@@ -73,7 +55,7 @@ def watch_feed_files(
     reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
     if files_per_increment:
         reader = reader.option("maxFilesPerTrigger", files_per_increment)
-    text = reader.text(folder, pathGlobFilter=_ending_in(FEED_ENDINGS), recursiveFileLookup=True)
+    text = reader.text(folder, pathGlobFilter=ending_in(FEED_ENDINGS), recursiveFileLookup=True)
     path, own = source_file("path"), f"/{posixpath.basename(folder.rstrip('/'))}/"
     directly_inside = f"endswith({path}, concat({literal(own)}, {source_file()}))"
     continued = f"contains({path}, {literal(f'{own}{CONTINUED_FOLDER}/')})"
@@ -84,18 +66,9 @@ def read_control_files(spark: SparkSession, folder: str, encoding: str = "UTF-8"
     """``control_file`` and the seven raw fields of every control line; no rows if the folder is missing."""
     if not storage.exists(spark, folder):
         return no_rows(spark, TABLES["control_figures"])
-    return spark.read.csv(
-        with_continuations(folder),
-        schema=ddl(typed("string", *CONTROL_FIELDS)),
-        sep="^",
-        encoding=encoding,
-        pathGlobFilter=_ending_in(CONTROL_ENDINGS),
-        **NO_QUOTING,
-    ).selectExpr(f"{source_file()} AS control_file", *CONTROL_FIELDS)
-
-
-def _ending_in(endings: tuple[str, ...]) -> str:
-    return "*{" + ",".join(endings) + "}"
+    return read_delimited(
+        spark, folder, "control_file", CONTROL_FIELDS, delimiter="^", encoding=encoding, endings=CONTROL_ENDINGS
+    )
 
 
 def _split_feed_lines(text: DataFrame, encoding: str) -> DataFrame:

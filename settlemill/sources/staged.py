@@ -8,24 +8,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from settlemill.functions.sql import derive, named
+from settlemill.functions.sql import derive, identifier, named
 from settlemill.functions.text import has_line_break
-from settlemill.sources.landing import NO_QUOTING, source_file, with_continuations
-from settlemill.sources.schemas import STAGED_FIELDS, ddl, typed
+from settlemill.sources.delimited import read_delimited
+from settlemill.sources.schemas import STAGED_FIELDS
 from settlemill.storage import materialize
 
-_FORMAT = {"sep": "|", "header": True, **NO_QUOTING}
 
-
-def header_names(spark: SparkSession, path: str) -> list[str]:
-    """The column names in the header of a staged file, or of any one in a folder of them."""
-    return spark.read.csv(with_continuations(path), **_FORMAT).columns
-
-
-def read_staged_files(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """``staged_file`` and the text ``columns`` of every row of a staged file, or of a folder of them."""
-    rows = spark.read.csv(with_continuations(path), schema=ddl(typed("string", *columns)), **_FORMAT)
-    return rows.select(*named(staged_file=source_file(), **{name: _field(f"`{name}`") for name in columns}))
+def read_staged_files(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """``staged_file`` and the text ``columns``, by default those of the header, of a staged file or folder."""
+    rows = read_delimited(spark, path, "staged_file", columns, delimiter="|", header=True)
+    return derive(rows, **{name: _field(identifier(name)) for name in rows.columns[1:]})
 
 
 def staged_body(lines: DataFrame) -> DataFrame:

@@ -12,11 +12,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Any table of the folder, with the schema that its files have."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
 def read_feed(spark: SparkSession, data_dir: str, scratch: Scratch | None = None) -> Feed:
     """The feed whose lines are kept in the table ``feed_lines``."""
     return Feed(read_table(spark, data_dir, "feed_lines"), scratch)
 
 
 def watch_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The stream of rows of table ``name`` that arrive in ``folder`` as Parquet files."""
-    return spark.readStream.schema(ddl(TABLES[name])).parquet(folder)
+    """The stream of rows of table ``name`` that arrive in or below ``folder`` as Parquet files."""
+    return spark.readStream.schema(ddl(TABLES[name])).parquet(folder, recursiveFileLookup=True)

@@ -4,6 +4,7 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,16 +36,21 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def holds_data(spark: SparkSession, folder: str) -> bool:
-    """Whether a folder holds anything but the hidden markers and work folders of Spark's writers."""
+def visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names in a folder, if it exists, without the hidden markers and work folders of Spark's writers."""
     file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return False
-    entries = file_system.listStatusIterator(location)
-    while entries.hasNext():
-        if not entries.next().getPath().getName().startswith(("_", ".")):
-            return True
-    return False
+    if file_system.exists(location):
+        entries = file_system.listStatusIterator(location)
+        while entries.hasNext():
+            name = entries.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                yield name
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
 
 
 def make_folder(spark: SparkSession, path: str) -> str:

@@ -23,6 +23,12 @@ LISTING_DISORDER = "1 minute"
 # The longest pause between two failures of one burst.
 BURST_GAP = "30 minutes"
 
+_MERGED = {
+    "first_at": "min(first_at)",
+    "last_at": "max(last_at)",
+    "failures": "sum(failures)",
+    "first_id": "min(first_id)",
+}
 _IS_FEED_FILE = f"folder = '{FEED_FOLDER}' AND {is_feed_name('file_name')}"
 
 
@@ -32,7 +38,8 @@ def start_control_arrival(listing: DataFrame, warehouse: Warehouse, every: str |
     Time moves on with every arrival of either kind, so waits also run out while no control file comes at all.
     The state holds only the arrivals of the last ``CONTROL_WAIT``.
     """
-    listing = derive(listing, at=f"timestamp_micros({epoch_micros('arrived_at')})").withWatermark("at", LISTING_DISORDER)
+    event_time = f"timestamp_micros({epoch_micros('arrived_at')})"
+    listing = derive(listing, at=event_time).withWatermark("at", LISTING_DISORDER)
     controls = listing.where(f"folder = '{CONTROL_FOLDER}'").selectExpr(
         "file_name AS control_file", "arrived_at AS control_arrived_at", "at AS control_at"
     )
@@ -75,8 +82,9 @@ def start_failure_bursts(steps: DataFrame, warehouse: Warehouse, every: str | No
     slices = (
         with_outcome(steps)
         .where(HAS_FAILED)
-        .groupBy("process_name", F.window("started_at", BURST_GAP))
-        .agg(*named(first_at="min(started_at)", last_at="max(started_at)", failures="count(*)", first_id="min(id)"))
+        .select("process_name", *named(first_at="started_at", last_at="started_at", failures="1", first_id="id"))
+        .groupBy("process_name", F.window("first_at", BURST_GAP))
+        .agg(*named(**_MERGED))
     )
 
     def write(all_slices: DataFrame, increment: int) -> None:
@@ -131,6 +139,6 @@ def _merge_slices(slices: DataFrame) -> DataFrame:
     return (
         derive(slices, burst=f"count_if(continues IS NOT TRUE) OVER ({in_order})")
         .groupBy("process_name", "burst")
-        .agg(*named(first_at="min(first_at)", last_at="max(last_at)", failures="sum(failures)", first_id="min(first_id)"))
+        .agg(*named(**_MERGED))
         .drop("burst")
     )

@@ -12,6 +12,7 @@ from settlemill.operators.feed import StoredFeed
 from settlemill.operators.load_log import not_logged
 from settlemill.plans.loading.run import load_feed
 from settlemill.plans.loading.targets import figures_in_history
+from settlemill.settings import few_listing_tasks, overridden
 from settlemill.sinks.audit import AuditedWarehouse
 from settlemill.sinks.tables import Table, utc_now
 from settlemill.sinks.warehouse import Warehouse
@@ -37,8 +38,7 @@ def start_feed_ingest(lines: DataFrame, warehouse: Warehouse, every: str | None
             logged_by_others = run.load_log().read().join(run_times.read(), "fec_carga_dm", "left_anti")
             load_feed(StoredFeed(arrived, scratch, partial(not_logged, log=logged_by_others)), run, staged=False)
 
-    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
-    return start(lines, "append", load, progress, every, listing)
+    return start(lines, "append", load, progress, every)
 
 
 def stream_feed_ingest(
@@ -50,7 +50,8 @@ def stream_feed_ingest(
     folder = f"{warehouse.root}/inbox/feed"
     for files in replay.in_any_order(read_table(spark, data_dir, "feed_lines"), "file_name", increments):
         replay.write_feed_files(files, folder)
-        start_feed_ingest(watch_feed_files(spark, folder), warehouse).awaitTermination()
+        with overridden(spark, few_listing_tasks(spark)):
+            start_feed_ingest(watch_feed_files(spark, folder), warehouse).awaitTermination()
     return figures_in_history(warehouse).select("file_name", "record_type", "transfer_date", "cases", "main", "pension")
 
 

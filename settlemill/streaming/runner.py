@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from settlemill.settings import overridden
+from settlemill.sinks.tables import Table
 from settlemill.sinks.warehouse import Warehouse
 from settlemill.sources.tables import watch_table
 
@@ -40,8 +41,11 @@ def replay_through(
     table: str,
     warehouse: Warehouse,
 ) -> None:
-    """Let the increments of a table arrive in the query's inbox one by one, and run it until it has caught up."""
-    inbox = f"{warehouse.root}/inbox/{table}"
-    for rows in increments:
-        rows.write.parquet(inbox, "append")
-        start_query(watch_table(warehouse.spark, inbox, table), warehouse).awaitTermination()
+    """Let the increments of a table arrive in the query's inbox one by one, and run it until it has caught up.
+
+    An increment that an earlier replay into this warehouse has delivered does not arrive a second time.
+    """
+    spark, inbox = warehouse.spark, f"{warehouse.root}/inbox/{table}"
+    for number, rows in enumerate(increments):
+        Table(spark, f"{inbox}/{number}").seed(rows)
+        start_query(watch_table(spark, inbox, table), warehouse).awaitTermination()

@@ -25,9 +25,11 @@ FILE_NAMES = (
 EMPLOYERS = ("A0000001101", "A0000001101", "B0000002102", "Ñ0000003103", "C00004", "D000_005?05", "")
 DAYS = (20240116, 20240116, 20240229, 20241231, 15821010, 10101)
 STRAY = "  000119+-.eE?$_\\|,\"}@^\t\r\n\x00\x7f ٣１ñ\U0001f600"
-TEXTS = (None, "", " ", "0 0", "a", "a", "a ", "A", "b", "c", "ñ", "\uffff", "\U0001f600", '"', '""', 'x|"y\\', "p\r\nq\r", "\t")
+TEXTS = (None, "", " ", "0 0", "a", "a", "a ", "A", "b", "c")
+TEXTS += ("ñ", "\uffff", "\U0001f600", '"', '""', 'x|"y\\', "p\r\nq\r", "\t")
 PERIODS = (None, "202313", "202301\n", "189912", "202211", "202212", "202301", "202302", "202304", "202309", "202312")
-NUMBERS = (None, "", "0", "0.00", " 1", " 1", "2 ", "002", "3", "1,234.5", "-0.00", "1.234", "1e2", "+1", "1^2", '"1"', "1\n")
+NUMBERS = (None, "", "0", "0.00", " 1", " 1", "2 ", "002", "3", "1,234.5", "-0.00")
+NUMBERS += ("1.234", "1e2", "+1", "1^2", '"1"', "1\n")
 START = datetime(2024, 3, 10)
 
 
@@ -79,7 +81,8 @@ def _settlement(chance: random.Random) -> list[Line]:
         }
 
     lines = [_record(chance, "02", **owner, folio=folio)]
-    lines += [_record(chance, "03", **owner, nss=chance.choice((1, 2, "a", "a,", ""))) for _ in range(chance.randrange(9))]
+    for _ in range(chance.randrange(9)):
+        lines.append(_record(chance, "03", **owner, nss=chance.choice((1, 2, "a", "a,", ""))))
     lines += [incidence(employer, *(slot() for _ in range(chance.randrange(8)))) for _ in range(chance.randrange(3))]
     lines += [_record(chance, record_type, **owner, folio=folio) for record_type in ("05", "06")]
     for _ in range(chance.choice((0, 1, 1, 1, 2, 3))):
@@ -152,7 +155,8 @@ def _landing_files(chance: random.Random) -> list[tuple]:
 
 
 def _staged_lines(chance: random.Random) -> list[tuple]:
-    values = ("", " ", '""', '"a', "\\", "None", " 007 ", "+5", "1.5e3", "1.", "NaN", "9999999999", "ñ", "#", "\x00", "\t")
+    values = ("", " ", '""', '"a', "\\", "None", " 007 ", "+5", "1.5e3", "1.", "NaN", "9999999999")
+    values += ("ñ", "#", "\x00", "\t")
     rows = []
     for name in FILE_NAMES[:9]:
         for number in chance.sample(range(-3, 60), chance.choice((1, 15, 25))):
@@ -197,7 +201,8 @@ def _load_log(chance: random.Random) -> list[dict]:
 
 
 def _step_results(chance: random.Random) -> list[tuple]:
-    errors = (None, "", "free", "('a', '[2.2]')", "('b', '[2.2]')", "('', '[0]')", "[x(y", "(é(z[9[", "([", "('" + "ñ" * 200 + "[x]")
+    errors = (None, "", "free", "('a', '[2.2]')", "('b', '[2.2]')", "('', '[0]')")
+    errors += ("[x(y", "(é(z[9[", "([", "('" + "ñ" * 200 + "[x]")
     tables = (None, "lt", "lt.", "l.t", "lt_a.b", "lt_a.b", "te_a.b.c", "LT_a.b")
     steps = []
     for _ in range(200):

@@ -155,4 +155,4 @@ def assert_as_defined(job: Callable, data_dir: str, result: DataFrame | pa.Table
     for ours, theirs in zip(found.schema, expected.schema, strict=True):
         assert pa.types.is_nested(ours.type) or ours.type == theirs.type, f"{ours} is defined as {theirs}"
     surplus, missing = bag(found) - bag(expected), bag(expected) - bag(found)
-    assert not surplus and not missing, f"surplus {sorted(surplus, key=str)[:3]}, missing {sorted(missing, key=str)[:3]}"
+    assert not surplus and not missing, f"surplus {list(surplus)[:3]}, missing {list(missing)[:3]}"

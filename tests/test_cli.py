@@ -3,7 +3,7 @@
 import pytest
 
 from settlemill.cli import main
-from tests.support import stored
+from tests.support import land, lot, numbered, stored, write_tables
 
 
 def test_list(capsys):
@@ -25,3 +25,21 @@ def test_staging_overwrites_a_table_and_names_its_columns_by_the_header(spark, t
         assert main(["stage", str(file), "lt_test", "notes"], spark) == 0
     rows = spark.table("lt_test.notes").select("code", "note").collect()
     assert sorted(rows) == [("007", ' "a" '), ("8", None), ("9", None)]
+
+
+def test_published_tables_can_be_queried_and_follow_later_loads(spark, tmp_path, capsys):
+    for day in (20240116, 20240216):
+        data = write_tables(tmp_path / str(day), feed_lines=numbered(f"{day}.csv", lot(day)))
+        main(["job", "load_lot_totals", data, f"output={tmp_path}/out"], spark)
+        main(["publish", f"{tmp_path}/out", "test"], spark)
+    assert capsys.readouterr().out.split()[-3:] == ["lt_test.lot_totals", "te_test.audit", "te_test.lot_totals"]
+    assert [spark.table(f"{layer}_test.lot_totals").count() for layer in ("lt", "te")] == [1, 2]
+
+
+def test_an_archived_month_is_restored_byte_for_byte(spark, tmp_path):
+    lines = numbered("año 1.csv", lot(name="PEÑA")) + numbered("later.csv", lot(20240216))
+    main(["job", "feed_monthly_archive", write_tables(tmp_path, feed_lines=lines), f"output={tmp_path}/out"], spark)
+    main(["restore", f"{tmp_path}/out", "2024-01", f"{tmp_path}/again ñ"], spark)
+    land(tmp_path, "año 1.csv", lot(name="PEÑA"))
+    (restored,) = tmp_path.glob("again ñ/feed/*")
+    assert restored.read_bytes() == (tmp_path / "feed" / restored.name).read_bytes()

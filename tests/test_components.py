@@ -15,7 +15,8 @@ def chain():
 
 def hub_and_scatter():
     chance = random.Random(3)
-    return [(member, -1) for member in range(500, 900)] + [(chance.randrange(520), chance.randrange(400)) for _ in range(450)]
+    scatter = [(chance.randrange(520), chance.randrange(400)) for _ in range(450)]
+    return [(member, -1) for member in range(500, 900)] + scatter
 
 
 def flood_fill(links):

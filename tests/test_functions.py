@@ -39,7 +39,8 @@ CASES = {
     "rate": (lambda value: numbers.implied_decimal(value, 6, numbers.RATE), {"1234567891": Decimal("1234.567891")}),
     "base62_amount": (
         numbers.base62_amount,
-        {"00A": Decimal("0.10"), "010": Decimal("0.62"), "zzz": Decimal("2383.27"), "zz": 0, " 1z": 0, "ñ00": 0, None: 0},
+        {"00A": Decimal("0.10"), "010": Decimal("0.62"), "zzz": Decimal("2383.27")}
+        | dict.fromkeys(("zz", " 1z", "ñ00", None), 0),
     ),
     "printed_count": (numbers.printed_count, {" 1,008 ": 1008, "0": 0, "9" * 16: None, "1.0": None, "-1": None}),
     "printed_amount": (
@@ -55,7 +56,10 @@ CASES = {
         dates.movement_date,
         {"20240105": date(2024, 1, 5), "20240230": None, **dict.fromkeys((None, "00000000", "yyyymmdd"), date.max)},
     ),
-    "is_period": (dates.is_period, {"190001": True, "299912": True, "189912": False, "202313": False, "202301\n": False}),
+    "is_period": (
+        dates.is_period,
+        {"190001": True, "299912": True, "189912": False, "202313": False, "202301\n": False},
+    ),
     "next_period": (lambda value: dates.period_of(f"{dates.month_number(value)} + 1"), {"202312": "202401"}),
     "due_date": (dates.due_date, {"202312": date(2024, 1, 17), "202402": date(2024, 3, 17)}),
     "stem": (names.stem, {"a.v2.csv": "a", "a": "a", ".csv": ""}),

@@ -66,7 +66,11 @@ def test_all_targets_are_written_and_stamped(days):
 
 def test_loaded_files_are_logged_with_their_record_totals(days):
     logged = sorted((row["nom_archivo"], row["fec_archivo"], row["reg_totales"]) for row in days[0].history["load_log"])
-    assert logged == [("early", date(2024, 2, 16), 11), ("good", date(2024, 1, 16), 11), ("short", date(2024, 1, 16), 10)]
+    assert logged == [
+        ("early", date(2024, 2, 16), 11),
+        ("good", date(2024, 1, 16), 11),
+        ("short", date(2024, 1, 16), 10),
+    ]
 
 
 def test_writes_and_rejected_files_are_audited(days):

@@ -53,7 +53,10 @@ def test_a_due_day_on_a_weekend_moves_the_peak_to_the_friday():
 
 def test_predictions_do_not_look_at_the_held_out_data(spark, sample_data, tmp_path):
     payments = sample_rows(sample_data, "sf0.01", "payment_history")
-    moved = [row | {"pay_date": date(2030, 1, 1)} if row["pay_date"] and (row["period"] or "") >= "202309" else row for row in payments]
+    moved = [
+        row | {"pay_date": date(2030, 1, 1)} if row["pay_date"] and (row["period"] or "") >= "202309" else row
+        for row in payments
+    ]
     cut = [row for row in payments if row["pay_date"] and row["pay_date"] < date(2023, 12, 1)]
     for job, outcome, changed in ((late_payment_model, "late", moved), (daily_collection_forecast, "actual", cut)):
         other = write_tables(tmp_path / outcome, payment_history=changed)

@@ -43,7 +43,8 @@ def carried_by_loop(lines):
 @pytest.fixture(params=[1, 4, 30, 10_000])
 def lines(request, spark):
     shuffled = random.Random(1).sample(random_lines(), 450)
-    return session_with(spark, {BLOCK_LINES_SETTING: request.param}).createDataFrame(arrow_table("feed_lines", shuffled))
+    session = session_with(spark, {BLOCK_LINES_SETTING: request.param})
+    return session.createDataFrame(arrow_table("feed_lines", shuffled))
 
 
 def test_carry_down(lines):
@@ -54,8 +55,8 @@ def test_carry_down(lines):
 
 def test_neighbours(lines):
     pairs = Counter((a[0], a[1], b[1]) for file in by_file(random_lines()) for a, b in pairwise(file))
-    assert bag(with_next(lines, "id").select("file_name", "id", "next.id").toDF("f", "a", "b").dropna()) == pairs
-    assert bag(with_previous(lines, "id").select("file_name", "previous.id", "id").toDF("f", "a", "b").dropna()) == pairs
+    assert bag(with_next(lines, "id").selectExpr("file_name", "id", "next.id AS after").dropna()) == pairs
+    assert bag(with_previous(lines, "id").selectExpr("file_name", "previous.id AS before", "id").dropna()) == pairs
 
 
 def test_first_lines(lines):

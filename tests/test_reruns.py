@@ -27,6 +27,7 @@ WRITING_JOBS = (
     "staged_file_to_table",
     "staged_typed_table",
     "staging_to_history_not_null",
+    "stream_daily_collections",
     "unpaid_records",
 )
 

@@ -62,7 +62,8 @@ def test_a_long_file_is_written_in_pieces_and_read_as_one(spark, tmp_path):
     (tmp_path / "done").mkdir()
     (tmp_path / "done/a b.csv").write_text("1^00^not landed\n")
     assert (tmp_path / "continued/2/a b.csv").read_text() == "".join(f'{n}^03^"x^\n' for n in range(20, 26))
-    assert sorted(read_feed_files(spark, str(tmp_path)).collect()) == [("a b.csv", n, "03", '"x^') for n in range(1, 26)]
+    read = read_feed_files(spark, str(tmp_path)).collect()
+    assert sorted(read) == [("a b.csv", n, "03", '"x^') for n in range(1, 26)]
 
 
 def test_a_file_name_cannot_leave_its_folder(spark, tmp_path):

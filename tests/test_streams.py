@@ -9,9 +9,9 @@ from pyspark.errors import StreamingQueryException
 from settlemill.cli import main
 from settlemill.sinks.tables import Table
 from settlemill.sinks.warehouse import Warehouse
+from settlemill.sources.tables import watch_table
 from settlemill.streaming.alerts import start_control_arrival, start_failure_bursts
 from settlemill.streaming.payments import start_payment_dedupe
-from settlemill.streaming.runner import replay_through
 from tests.support import arrow_table, land, lot, stored
 
 NOON = datetime(2024, 1, 1, 12)
@@ -20,8 +20,9 @@ NOON = datetime(2024, 1, 1, 12)
 @pytest.fixture
 def arrive(spark, tmp_path):
     def run(start_query, table, *rows):
-        increment = spark.createDataFrame(arrow_table(table, rows))
-        replay_through(start_query, [increment], table, Warehouse(spark, str(tmp_path)))
+        inbox = str(tmp_path / "inbox")
+        spark.createDataFrame(arrow_table(table, rows)).write.parquet(inbox, "append")
+        start_query(watch_table(spark, inbox, table), Warehouse(spark, str(tmp_path))).awaitTermination()
 
     return run
 
@@ -82,4 +83,5 @@ def test_a_late_report_joins_two_bursts(arrive, tmp_path):
     arrive(start_failure_bursts, "step_results", failure(1, 60), failure(2, 0))
     assert [row["failures"] for row in stored(tmp_path / "history")] == [1, 1]
     arrive(start_failure_bursts, "step_results", failure(3, 30))
-    assert [(row["first_at"], row["failures"], row["first_id"]) for row in stored(tmp_path / "history")] == [(NOON, 3, 1)]
+    (burst,) = stored(tmp_path / "history")
+    assert (burst["first_at"], burst["failures"], burst["first_id"]) == (NOON, 3, 1)
