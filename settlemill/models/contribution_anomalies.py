@@ -1,9 +1,10 @@
 """Which worker rows to audit first.
 
 A worker's main contribution is close to linear in a few products of salary, days and the employer's risk premium.
-The rates are learnt by least squares on relative errors, fitted again without the rows that the last fit finds
+The rates are learnt by least squares on relative errors, and fitted again without the rows that the last fit finds
 far off, so that the errors sought do not bend the model. A row's score is how far it is off, in either direction,
-in units of the usual deviation.
+in units of the usual deviation. Rows that lack an input get a typical value for it, and are measured against the
+wider deviation that is usual for such rows.
 """
 
 from dataclasses import dataclass
@@ -26,6 +27,9 @@ from settlemill.storage import materialize
 FITS = 3
 OUTLIER_SCORE = 5
 
+# The rate on salaries may change at these quantiles of the salaries.
+BEND_QUANTILES = (0.25, 0.35, 0.5, 0.8)
+
 # Added to both amounts before they are compared, so that a few cents on a tiny contribution do not stand out.
 SMALL_AMOUNT = 50
 
@@ -36,20 +40,16 @@ LEAST_SPREAD = 0.01
 MEDIAN_TO_SIGMA = 1.4826
 
 IDENTITY = ("file_name", "employer", "period", "folio", "nss")
-SHOWN = ("salary", "days", "sick_days", "absent_days", "risk_premium", "contribution")
-
-_INSURED = "greatest(double(days) - coalesce(sick_days, 0), 0)"
-_WORKED = f"greatest({_INSURED} - coalesce(absent_days, 0), 0)"
-_SALARY = "greatest(double(salary), 0)"
-_AMOUNT = "greatest(double(contribution), 0)"
+INPUTS = ("salary", "days", "sick_days", "absent_days", "risk_premium")
 
 
 @dataclass(frozen=True)
 class Model:
-    """The rate of each term, given as SQL, and the usual size of the logarithm of actual over expected."""
+    """The rate of each term, given as SQL, and the usual deviation of rows with and without all inputs."""
 
     rates: dict[str, float]
     spread: float = LEAST_SPREAD
+    incomplete_spread: float = LEAST_SPREAD
 
     @property
     def expected(self) -> str:
@@ -59,70 +59,86 @@ class Model:
     @property
     def deviation(self) -> str:
         """SQL for how far a row is off. Ten times too much counts as much as a tenth."""
-        return f"abs(ln(({_AMOUNT} + {SMALL_AMOUNT}) / ({self.expected} + {SMALL_AMOUNT})))"
+        return f"abs(ln((amount + {SMALL_AMOUNT}) / ({self.expected} + {SMALL_AMOUNT})))"
 
     @property
     def score(self) -> str:
         """SQL for the deviation in units of the usual one."""
-        return f"{self.deviation} / {self.spread}D"
+        return f"{self.deviation} / if(complete, {self.spread}D, {self.incomplete_spread}D)"
 
 
 def contribution_rows(workers: DataFrame, employers: DataFrame) -> DataFrame:
-    """The standing worker rows with their main ``contribution`` and their employer's premium for the period."""
-    key = ["employer", "period"]
+    """The standing worker rows with their main ``contribution`` and the premium their employer states in that file."""
+    key = ["file_name", "employer"]
     premiums = (
         employers.where("risk_premium > 0 AND employer IS NOT NULL")
         .groupBy(key)
         .agg(*named(risk_premium="max(struct(processed_at, risk_premium)).risk_premium"))
     )
     rows = derive(standing_rows(workers), contribution=f"cast({added(*BRANCHES)} AS {TOTAL})")
-    return attach(rows, premiums, key, "left").select(*IDENTITY, *SHOWN)
-
-
-def fit(rows: DataFrame) -> Model:
-    """Learn the rates. Each fit is one aggregation, which yields the normal equations."""
-    bends = rows.selectExpr(f"percentile_approx({_SALARY}, array(0.2, 0.35, 0.5, 0.8), 1000)").first()[0] or []
-    terms = [
-        _INSURED,
-        f"{_SALARY} * {_INSURED}",
-        f"{_SALARY} * {_WORKED}",
-        f"{_SALARY} * {_WORKED} * coalesce(double(risk_premium), 0)",
-        f"{_SALARY} * {_WORKED} * if(risk_premium IS NULL, 1, 0)",
-        *(f"greatest({_SALARY} - {bend}D, 0) * {_INSURED}" for bend in sorted(set(bends))),
-    ]
-    rates = _least_squares(rows, terms)
-    for _ in range(FITS - 1):
-        model = _with_spread(rates, rows)
-        rates = _least_squares(rows.where(f"{model.score} < {OUTLIER_SCORE}"), terms)
-    return _with_spread(rates, rows)
+    return attach(rows, premiums, key, "left").select(*IDENTITY, *INPUTS, "contribution")
+
+
+def with_features(rows: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The rows with the quantities that contributions are charged on, and the model's terms in those."""
+    quantiles = ", ".join(map(str, (0.02, *BEND_QUANTILES)))
+    typical = rows.selectExpr(
+        *(f"coalesce(percentile_approx(double({name}), 0.5, 100), 0) AS {name}" for name in INPUTS),
+        f"coalesce(percentile_approx(double(salary), array({quantiles}), 1000), array(0D)) AS cuts",
+    ).first()
+    known = {name: f"greatest(coalesce(double({name}), {typical[name]}D), 0)" for name in INPUTS}
+    features = derive(
+        rows,
+        complete=" AND ".join(f"{name} IS NOT NULL" for name in INPUTS),
+        amount="greatest(double(contribution), 0)",
+        wage=known["salary"],
+        premium=known["risk_premium"],
+        insured_days=f"greatest({known['days']} - {known['sick_days']}, 0)",
+        worked_days=f"greatest({known['days']} - {known['sick_days']} - {known['absent_days']}, 0)",
+    )
+    least_wage, *bends = typical.cuts
+    terms = ["insured_days", "wage * insured_days", "wage * worked_days", "wage * worked_days * premium"]
+    terms += [f"greatest(wage - {bend}D, 0) * insured_days" for bend in sorted(set(bends) - {least_wage})]
+    return features, terms
+
+
+def fit(features: DataFrame, terms: list[str]) -> Model:
+    """Learn the rates from complete rows with a salary. Each fit is one aggregation into the normal equations."""
+    trusted = "true"
+    for _ in range(FITS):
+        rates = _least_squares(features.where(f"complete AND wage > 0 AND {trusted}"), terms)
+        model = Model(rates, *_spreads(features, Model(rates).deviation))
+        trusted = f"{model.score} < {OUTLIER_SCORE}"
+    return model
 
 
 def contribution_anomaly_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Every standing worker row with its ``expected`` contribution, its ``score`` and its ``audit_rank`` from 1.
 
-    ``finding`` is null for unremarkable rows. The learnt rates are saved in the table ``contribution_rates``.
+    ``finding`` is null for unremarkable rows. The learnt formula is reported to the table ``contribution_model``.
     """
     history = (read_table(spark, data_dir, name) for name in ("worker_history", "employer_history"))
     rows = materialize(contribution_rows(*history))
-    model = fit(rows)
-    rates = ", ".join(f"'{term}', {rate}D" for term, rate in model.rates.items())
-    Warehouse(spark, output).table("contribution_rates").overwrite(
-        spark.sql(f"SELECT explode(map({rates})) AS (term, rate), {model.spread}D AS spread")
+    features, terms = with_features(rows)
+    model = fit(features, terms)
+    Warehouse(spark, output).report(
+        "contribution_model", spark.sql("SELECT ? AS formula, ? AS spread", [model.expected, model.spread])
+    )
+    scored = features.select(
+        *rows.columns, *named(expected=f"try_cast({model.expected} AS {AMOUNT})", score=f"round({model.score}, 2)")
     )
     finding = f"""CASE
         WHEN score < {OUTLIER_SCORE} THEN NULL
-        WHEN {_SALARY} = 0 THEN 'no_salary'
-        WHEN days IS NULL THEN 'no_days'
+        WHEN salary <= 0 THEN 'zero_salary'
         WHEN contribution > expected THEN 'too_high'
         ELSE 'too_low' END"""
-    scored = derive(rows, expected=f"try_cast({model.expected} AS {AMOUNT})", score=f"round({model.score}, 2)")
-    return number_rows(derive(scored, finding=finding), [F.desc("score"), *IDENTITY, *SHOWN], "audit_rank")
+    return number_rows(derive(scored, finding=finding), [F.desc("score"), *rows.columns], "audit_rank")
 
 
-def _least_squares(rows: DataFrame, terms: list[str]) -> dict[str, float]:
-    """Rows are scaled by their size, which the insured pay also bounds, so that no wrong amount weighs much."""
-    size = f"({_AMOUNT} + 0.1 * {_SALARY} * {_INSURED} + {SMALL_AMOUNT})"
-    scaled = rows.selectExpr(*(f"{sql} / {size} AS x{place}" for place, sql in enumerate([*terms, _AMOUNT])))
+def _least_squares(features: DataFrame, terms: list[str]) -> dict[str, float]:
+    """Rows are scaled by their size, in which the insured pay also counts, so that no wrong amount weighs much."""
+    size = f"(amount + 0.1 * wage * insured_days + {SMALL_AMOUNT})"
+    scaled = features.selectExpr(*(f"{sql} / {size} AS x{place}" for place, sql in enumerate([*terms, "amount"])))
     pairs = combinations_with_replacement(scaled.columns, 2)
     sums = scaled.selectExpr(f"array({', '.join(f'coalesce(sum({a} * {b}), 0)' for a, b in pairs)})").first()[0]
     moments = np.zeros((len(terms) + 1,) * 2)
@@ -132,6 +148,6 @@ def _least_squares(rows: DataFrame, terms: list[str]) -> dict[str, float]:
     return dict(zip(terms, rates.tolist(), strict=True))
 
 
-def _with_spread(rates: dict[str, float], rows: DataFrame) -> Model:
-    median = rows.selectExpr(f"percentile_approx({Model(rates).deviation}, 0.5, 100)").first()[0] or 0
-    return Model(rates, max(MEDIAN_TO_SIGMA * median, LEAST_SPREAD))
+def _spreads(features: DataFrame, deviation: str) -> list[float]:
+    medians = (f"percentile_approx(if({rows}, {deviation}, NULL), 0.5, 100)" for rows in ("complete", "NOT complete"))
+    return [max(MEDIAN_TO_SIGMA * (median or 0), LEAST_SPREAD) for median in features.selectExpr(*medians).first()]

@@ -32,7 +32,8 @@ SHIFT_EVIDENCE = 12
 DRIFT_SHARE = 0.5
 DRIFT_RECORDS = 2
 
-# No class of character is taken to be rarer than this at any position.
+# A class of character is out of place where it is rarer than the first, and never taken to be rarer than the second.
+OUT_OF_PLACE = 0.03
 LEAST_FREQUENCY = 0.002
 
 SPACE, ZERO, DIGIT, OTHER = CLASSES = range(4)
@@ -147,6 +148,9 @@ def _best_shifts(profile: np.ndarray, types: pa.Array, images: pa.Array) -> pa.S
 
 
 def _gains(profile: np.ndarray, shift: int) -> np.ndarray:
-    """How much more likely each class is at each position if it belongs ``shift`` places further left."""
-    home = np.clip(np.arange(RECORD_LENGTH) - shift, 0, RECORD_LENGTH - 1)
-    return (profile[home] - profile).ravel()
+    """How much more likely each class is at each position if it belongs ``shift`` places further left.
+
+    What is still out of place there counts against the shift, so that a blanked or cut-off end is not taken for one.
+    """
+    at_home = profile[np.clip(np.arange(RECORD_LENGTH) - shift, 0, RECORD_LENGTH - 1)]
+    return (at_home - profile + np.where(at_home < np.log(OUT_OF_PLACE), at_home, 0)).ravel()

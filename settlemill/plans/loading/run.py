@@ -12,19 +12,17 @@ from settlemill.operators.blocks import first_lines
 from settlemill.operators.carry import IS_ACCEPTED
 from settlemill.operators.control import CHECKS, check_figures, control_entries
 from settlemill.operators.feed import StoredFeed
-from settlemill.operators.figures import COUNTED_CASES, FIGURE_COLUMNS
+from settlemill.operators.figures import COUNTED_CASES
 from settlemill.operators.load_log import log_rows, logged_at, not_logged
-from settlemill.plans.loading.targets import load_all_targets
+from settlemill.plans.loading.targets import kept_figures, load_all_targets
 from settlemill.plans.reconciliation.control import record_control_lines
 from settlemill.plans.reconciliation.figures import record_status, write_comparison
 from settlemill.sinks.audit import AuditedWarehouse
-from settlemill.sinks.warehouse import BY_RUN_DATE, Warehouse
+from settlemill.sinks.warehouse import Warehouse
 from settlemill.sources.landing import CONTROL_FOLDER, FEED_FOLDER, list_files, read_control_files, read_feed_files
 from settlemill.sources.tables import read_table
 from settlemill.storage import Scratch
 
-FIGURES_TABLE = "loaded_figures"
-
 
 def load_landing_folder(
     spark: SparkSession,
@@ -68,8 +66,7 @@ def load_landing_folder(
             warehouse.report_missing_input(feed_folder)
         load_feed(feed, warehouse)
 
-        all_figures = warehouse.history(FIGURES_TABLE, FIGURE_COLUMNS, BY_RUN_DATE).read()
-        figures = all_figures.join(feed.headers, ["file_name", "transfer_date"], "left_semi")
+        figures = kept_figures(warehouse).join(feed.headers, ["file_name", "transfer_date"], "left_semi")
         checked = scratch.keep(check_figures(figures, entries))
         outcomes, *_ = concurrently(
             spark,
@@ -81,16 +78,16 @@ def load_landing_folder(
 
 
 def load_feed(feed: StoredFeed, warehouse: AuditedWarehouse, staged: bool = True) -> None:
-    """Load a feed's files into all targets, keep their figures, and log them.
+    """Load a feed's files into all targets and log them, and report the files that it rejects.
 
     The log is written last. A file whose load stopped is thus not logged, and the next run replaces whatever it
-    left. The figures are kept so that a file can be reconciled when its control file comes, days later.
+    left. A second attempt with the same run time finds its log rows and does not add them again.
     """
 
     def load() -> None:
         if feed.files.isEmpty():
             return
-        figures = warehouse.record(FIGURES_TABLE, feed.files, load_all_targets(feed, warehouse, staged))
+        figures = load_all_targets(feed, warehouse, staged)
         log = warehouse.load_log()
         log.append(log_rows(figures, warehouse.run_time).exceptAll(logged_at(log.read(), warehouse.run_time)))
 

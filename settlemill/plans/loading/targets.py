@@ -8,17 +8,33 @@ from settlemill.concurrency import concurrently
 from settlemill.functions.sql import derive
 from settlemill.operators import targets
 from settlemill.operators.feed import Feed
-from settlemill.operators.figures import figure_inputs, loaded_figures, sum_figures
+from settlemill.operators.figures import FIGURE_COLUMNS, figure_inputs, loaded_figures, sum_figures
 from settlemill.operators.targets import TARGETS, Target
 from settlemill.sinks.audit import AuditedWarehouse
 from settlemill.sinks.tables import HistoryTable
-from settlemill.sinks.warehouse import BY_TRANSFER_MONTH, Warehouse
+from settlemill.sinks.warehouse import BY_RUN_DATE, BY_TRANSFER_MONTH, Warehouse
 from settlemill.sources.tables import read_feed
 from settlemill.storage import Scratch
 
+FIGURES_TABLE = "loaded_figures"
 
-def load_target(target: Target, feed: Feed, warehouse: Warehouse, staged: bool = True) -> HistoryTable:
-    """Put the feed's rows into a target's history in place of any earlier rows of the same files.
+
+def start_load(files: DataFrame, warehouse: Warehouse) -> bool:
+    """Note that ``files`` are about to be loaded, and tell whether a load has started on any of them before.
+
+    Only then can the targets hold rows of them, so a load of new files need not look at the history at all.
+    """
+    started = warehouse.table("started_loads", {"file_name": "string"})
+    names = files.select("file_name").distinct()
+    again = started.exists() and not names.join(started.read(), "file_name", "left_semi").isEmpty()
+    started.append_new(names, ["file_name"])
+    return again
+
+
+def load_target(
+    target: Target, feed: Feed, warehouse: Warehouse, replaced: DataFrame | None, staged: bool = True
+) -> HistoryTable:
+    """Put the feed's rows into a target's history, in place of the earlier rows of the ``replaced`` files.
 
     Rows are stamped with ``load_date``, the day they are booked on, which is their file's transfer date, and with
     ``processed_at``. What the table cannot take goes to a quarantine table beside it.
@@ -26,31 +42,32 @@ def load_target(target: Target, feed: Feed, warehouse: Warehouse, staged: bool =
 
     def load() -> HistoryTable:
         rows = derive(target.rows(feed), load_date="transfer_date")
-        return warehouse.deliver(target.table, feed.files, rows, staged and target.staged)
+        return warehouse.deliver(target.table, replaced, rows, staged and target.staged)
 
     def hold_back() -> None:
-        warehouse.record(f"{target.table}_quarantine", feed.files, target.refused(feed))
+        warehouse.record(f"{target.table}_quarantine", replaced, target.refused(feed))
 
     return concurrently(warehouse.spark, load, hold_back)[0] if target.refused else load()
 
 
 def load_all_targets(feed: Feed, warehouse: Warehouse, staged: bool = True) -> DataFrame:
-    """Load all eleven targets, and return the figures of the loaded rows per file and record type.
+    """Load all eleven targets; keep and return the figures of the loaded rows per file and record type.
 
-    A staged load takes them from the tables as written, so that a reconciliation also vouches for the writes.
+    A staged load takes the figures from the tables as written, so that a reconciliation also vouches for the
+    writes. They are kept so that a file can be reconciled when its control file comes, days later.
     """
-    concurrently(warehouse.spark, *(partial(load_target, target, feed, warehouse, staged) for target in TARGETS))
+    replaced = feed.files if start_load(feed.files, warehouse) else None
+    loads = [partial(load_target, target, feed, warehouse, replaced, staged) for target in TARGETS]
+    keep = partial(warehouse.record, FIGURES_TABLE, replaced)
     if not staged:
-        return loaded_figures(feed)
+        return concurrently(warehouse.spark, lambda: keep(loaded_figures(feed)), *loads)[0]
+    concurrently(warehouse.spark, *loads)
+    return keep(_figures_as_written(warehouse))
 
-    def written(target: Target) -> DataFrame:
-        columns = figure_inputs(target.record_types[0])
-        if target.staged:
-            return warehouse.staging(target.table, columns).read()
-        history = warehouse.history(target.table, {**columns, "processed_at": "timestamp_ntz"})
-        return warehouse.of_this_run(history.read())
 
-    return sum_figures({target.record_types[0]: written(target) for target in TARGETS})
+def kept_figures(warehouse: Warehouse) -> DataFrame:
+    """The figures that ``load_all_targets`` has kept of each file."""
+    return warehouse.history(FIGURES_TABLE, FIGURE_COLUMNS, BY_RUN_DATE).read()
 
 
 def figures_in_history(warehouse: Warehouse) -> DataFrame:
@@ -119,5 +136,17 @@ def load_lot_totals(spark: SparkSession, data_dir: str, output: str | None = Non
 def _load_alone(target: Target, spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
     """Load one target whatever the load log says, and return the new rows from history without their stamps."""
     with AuditedWarehouse(spark, output, "target-load") as warehouse, Scratch(spark) as scratch:
-        history = load_target(target, read_feed(spark, data_dir, scratch), warehouse)
+        feed = read_feed(spark, data_dir, scratch)
+        history = load_target(target, feed, warehouse, feed.files if start_load(feed.lines, warehouse) else None)
     return warehouse.of_this_run(history.read()).drop("load_date", "processed_at", *BY_TRANSFER_MONTH)
+
+
+def _figures_as_written(warehouse: Warehouse) -> DataFrame:
+    def written(target: Target) -> DataFrame:
+        columns = figure_inputs(target.record_types[0])
+        if target.staged:
+            return warehouse.staging(target.table, columns).read()
+        history = warehouse.history(target.table, {**columns, "processed_at": "timestamp_ntz"})
+        return warehouse.of_this_run(history.read())
+
+    return sum_figures({target.record_types[0]: written(target) for target in TARGETS})

@@ -104,17 +104,19 @@ class HistoryTable(Table):
 
     source: str = "file_name"
 
-    def replace_files(self, files: DataFrame, rows: DataFrame) -> None:
+    def replace_files(self, files: DataFrame | None, rows: DataFrame) -> None:
         """Make ``rows`` the only rows of ``files``, leaving those of all other files as they are.
 
-        For new files this is a plain append, after a scan of the ``source`` column. Only partitions that hold
-        earlier rows of the files are rewritten. A run that stops half-way is put right by the next.
+        A scan of the ``source`` column finds the partitions with earlier rows of the files, and only those are
+        rewritten. A caller who knows that there are none passes None. A run that stops half-way is put right by
+        the next.
         """
-        if self.exists():
+        if files is not None and self.exists():
             self._remove(files.select(self.source).distinct())
         self.append(rows)
 
     def _remove(self, files: DataFrame) -> None:
+        """One row per affected partition is collected, so at most one per month or day of the calendar."""
         (partition,) = self.partition
         stored = self.spark.read.parquet(self.path)
         affected = (

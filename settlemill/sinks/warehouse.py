@@ -88,7 +88,7 @@ class Warehouse:
         """The rows that this run stamped."""
         return rows.where(f"processed_at = {moment(self.run_time)}")
 
-    def deliver(self, name: str, files: DataFrame, rows: DataFrame, staged: bool = True) -> HistoryTable:
+    def deliver(self, name: str, files: DataFrame | None, rows: DataFrame, staged: bool = True) -> HistoryTable:
         """Stamp the rows of ``files`` and pass them through the staging table into the history table ``name``."""
         rows = self.stamped(rows)
         if staged:
@@ -99,7 +99,7 @@ class Warehouse:
         history.replace_files(files, rows)
         return history
 
-    def record(self, name: str, files: DataFrame, rows: DataFrame, source: str = "file_name") -> DataFrame:
+    def record(self, name: str, files: DataFrame | None, rows: DataFrame, source: str = "file_name") -> DataFrame:
         """Keep what this run found about ``files`` in place of earlier findings, and return it as written."""
         findings = self.history(name, partition=BY_RUN_DATE, source=source)
         findings.replace_files(files, self.stamped(rows))

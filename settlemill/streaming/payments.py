@@ -13,18 +13,10 @@ from settlemill.sinks.tables import Table
 from settlemill.sinks.warehouse import Warehouse
 from settlemill.sources.schemas import TABLES, typed
 from settlemill.sources.tables import read_table
-from settlemill.streaming.runner import replay_through, small_state, start
+from settlemill.streaming.runner import large_state, replay_through, small_state, start
 
 PAYMENT_IDENTITY = ("employer", "period", "folio", "bank", "record_type", "pay_date", *ACCOUNT_AMOUNTS)
 
-# Every payment is remembered for good, so that state lives on the executors' disks and is saved by its changes.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def start_daily_collections(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Keep a table of the payments' number and amounts per pay date and type current.
@@ -67,7 +59,8 @@ def start_payment_dedupe(payments: DataFrame, warehouse: Warehouse, every: str |
     def write(seen: DataFrame, increment: int) -> None:
         _distinct_payments(warehouse, increment).replace_partitions(seen.where("is_new").drop("is_new"))
 
-    return start(first_seen, "update", write, warehouse.progress_folder("payment_dedupe"), every, _STATE_ON_DISK)
+    progress = warehouse.progress_folder("payment_dedupe")
+    return start(first_seen, "update", write, progress, every, large_state(warehouse.spark))
 
 
 def stream_payment_dedupe(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -11,10 +11,25 @@ from settlemill.sinks.tables import Table
 from settlemill.sinks.warehouse import Warehouse
 from settlemill.sources.tables import watch_table
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STORE = "spark.sql.streaming.stateStore"
+
 
 def small_state(spark: SparkSession) -> dict[str, int]:
     """Settings for a state that is tiny beside its input. Each state partition costs files on every increment."""
-    return {"spark.sql.shuffle.partitions": max(2, math.isqrt(spark.sparkContext.defaultParallelism))}
+    return {_PARTITIONS: max(2, math.isqrt(spark.sparkContext.defaultParallelism))}
+
+
+def large_state(spark: SparkSession) -> dict[str, object]:
+    """Settings for a state that grows for good: it lives on the executors' disks and is saved by its changes.
+
+    Unless the session says otherwise it has a partition per core. That number is fixed when a stream first starts.
+    """
+    return {
+        _PARTITIONS: spark.conf.get(_PARTITIONS, None) or spark.sparkContext.defaultParallelism,
+        f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    }
 
 
 def start(
