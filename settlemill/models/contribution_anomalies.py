@@ -33,6 +33,9 @@ BEND_QUANTILES = (0.25, 0.35, 0.5, 0.8)
 # Added to both amounts before they are compared, so that a few cents on a tiny contribution do not stand out.
 SMALL_AMOUNT = 50
 
+# About what share of the insured pay a contribution is. It only serves to weigh the rows.
+ROUGH_RATE = 0.1
+
 # The usual relative deviation is never taken to be less than this.
 LEAST_SPREAD = 0.01
 
@@ -61,10 +64,15 @@ class Model:
         """SQL for how far a row is off. Ten times too much counts as much as a tenth."""
         return f"abs(ln((amount + {SMALL_AMOUNT}) / ({self.expected} + {SMALL_AMOUNT})))"
 
+    @property
+    def usual_deviation(self) -> str:
+        """SQL for how far rows like this one are usually off."""
+        return f"if(complete, {self.spread}D, {self.incomplete_spread}D)"
+
     @property
     def score(self) -> str:
         """SQL for the deviation in units of the usual one."""
-        return f"{self.deviation} / if(complete, {self.spread}D, {self.incomplete_spread}D)"
+        return f"{self.deviation} / {self.usual_deviation}"
 
 
 def contribution_rows(workers: DataFrame, employers: DataFrame) -> DataFrame:
@@ -103,10 +111,10 @@ def with_features(rows: DataFrame) -> tuple[DataFrame, list[str]]:
 
 
 def fit(features: DataFrame, terms: list[str]) -> Model:
-    """Learn the rates from complete rows with a salary. Each fit is one aggregation into the normal equations."""
-    trusted = "true"
+    """Learn the rates from the rows that have a salary. Each fit is one aggregation into the normal equations."""
+    model, trusted = Model({}), "true"
     for _ in range(FITS):
-        rates = _least_squares(features.where(f"complete AND wage > 0 AND {trusted}"), terms)
+        rates = _least_squares(features.where(f"wage > 0 AND {trusted}"), terms, model.usual_deviation)
         model = Model(rates, *_spreads(features, Model(rates).deviation))
         trusted = f"{model.score} < {OUTLIER_SCORE}"
     return model
@@ -135,9 +143,9 @@ def contribution_anomaly_scores(spark: SparkSession, data_dir: str, output: str
     return number_rows(derive(scored, finding=finding), [F.desc("score"), *rows.columns], "audit_rank")
 
 
-def _least_squares(features: DataFrame, terms: list[str]) -> dict[str, float]:
+def _least_squares(features: DataFrame, terms: list[str], usual_deviation: str) -> dict[str, float]:
     """Rows are scaled by their size, in which the insured pay also counts, so that no wrong amount weighs much."""
-    size = f"(amount + 0.1 * wage * insured_days + {SMALL_AMOUNT})"
+    size = f"((amount + {ROUGH_RATE} * wage * insured_days + {SMALL_AMOUNT}) * {usual_deviation})"
     scaled = features.selectExpr(*(f"{sql} / {size} AS x{place}" for place, sql in enumerate([*terms, "amount"])))
     pairs = combinations_with_replacement(scaled.columns, 2)
     sums = scaled.selectExpr(f"array({', '.join(f'coalesce(sum({a} * {b}), 0)' for a, b in pairs)})").first()[0]

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from settlemill.functions.names import stem
 from settlemill.functions.sql import derive, moment, named
 from settlemill.operators.figures import COUNTED_CASES
+from settlemill.operators.joins import attach
 from settlemill.sources.schemas import TABLES
 
 # The log's codes for this feed's process and for a finished load.
@@ -33,7 +34,8 @@ def with_log_key(files: DataFrame) -> DataFrame:
 
 def not_logged(files: DataFrame, log: DataFrame) -> DataFrame:
     """The rows of files that the log does not show as loaded."""
-    return with_log_key(files).join(done_loads(log), LOG_KEY, "left_anti").drop(*LOG_KEY)
+    logged = done_loads(log).select(LOG_KEY).distinct()
+    return attach(with_log_key(files), logged, LOG_KEY, "left_anti").drop(*LOG_KEY)
 
 
 def log_rows(figures: DataFrame, run_time: datetime) -> DataFrame:

@@ -55,9 +55,14 @@ def per_payment(feed: Feed, record_types: Sequence[str]) -> DataFrame:
     return keyed_records(feed, record_types).join(payments, PAY_KEY)
 
 
+def paid_keys(feed: Feed) -> DataFrame:
+    """The ``PAY_KEY`` of all payments. Copies are merged within their block, which needs no shuffle."""
+    return keyed_records(feed, PAYMENT_TYPES).groupBy(*PAY_KEY, "block").count().select(PAY_KEY)
+
+
 def paid_records(feed: Feed, record_types: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
     """The keyed records that at least one payment pays, each once."""
-    payments = matchable_payments(feed.shared())
+    payments = paid_keys(feed.shared())
     return keyed_records(feed, record_types, columns).join(payments, PAY_KEY, "left_semi")
 
 

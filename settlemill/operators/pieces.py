@@ -1,0 +1,18 @@
+"""Splitting the few groups that are too large for the single task that writes a file."""
+
+from pyspark.sql import DataFrame
+
+from settlemill.functions.sql import identifier, named
+
+
+def with_piece(rows: DataFrame, key: str, rows_per_piece: int) -> DataFrame:
+    """Add ``piece``: 0 in groups of up to ``rows_per_piece`` rows, and spread over as many as needed in others.
+
+    There is at most one oversized group per that many rows, which bounds the list of them that is broadcast. A
+    row's partition counts towards its piece so that even identical rows are spread.
+    """
+    oversized = rows.groupBy(key).agg(*named(pieces=f"ceil(count(*) / {rows_per_piece})")).where("pieces > 1")
+    spread = f"xxhash64({', '.join(map(identifier, rows.columns))}, spark_partition_id())"
+    return rows.join(oversized.hint("broadcast"), key, "left").select(
+        *rows.columns, *named(piece=f"if(pieces IS NULL, 0, pmod({spread}, pieces))")
+    )

@@ -34,7 +34,7 @@ def worker_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
     )
     roots = cluster_roots(facts.where("person_id IS NOT NULL"), "nss", ["person_id"])
-    facts = derive(facts.join(roots, "nss", "left"), main_nss="coalesce(root, nss)")
+    facts = derive(attach(facts, roots, ["nss"], "left"), main_nss="coalesce(root, nss)")
     persons = facts.groupBy("main_nss").agg(
         *named(
             nss_count="count(DISTINCT nss)",

@@ -83,7 +83,8 @@ def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_feed(spark, data_dir)
     files = materialize(_repeated_deliveries(materialize(feed.files), read_table(spark, data_dir, "landing_files")))
     content = ["original_name", "tp_mov", "resto"]
-    held = materialize(feed.lines.join(files, "file_name").groupBy("file_name", *content).agg(*named(times="count(*)")))
+    lines = attach(feed.lines, files, ["file_name"])
+    held = materialize(lines.groupBy("file_name", *content).agg(*named(times="count(*)")))
     originals = held.where("file_name = original_name").selectExpr(*content, "times AS original_times")
     copies = (
         attach(held.where("file_name != original_name"), originals, content, "left")

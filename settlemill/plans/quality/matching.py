@@ -7,7 +7,7 @@ from settlemill.layouts import ABSENCE, EMPLOYER_HEADER, INCIDENCE, PAYMENT_TYPE
 from settlemill.operators.carry import SETTLEMENT_KEY
 from settlemill.operators.figures import record_figures
 from settlemill.operators.joins import attach
-from settlemill.operators.payments import CAN_MATCH, PAY_KEY, keyed_records
+from settlemill.operators.payments import CAN_MATCH, PAY_KEY, keyed_records, paid_keys
 from settlemill.operators.records import by_record_type, decode, fields, only_on, slot_values
 from settlemill.sinks.warehouse import Warehouse
 from settlemill.sources.tables import read_feed
@@ -20,7 +20,7 @@ def unpaid_records(spark: SparkSession, data_dir: str, output: str | None = None
     ``reason`` names the first part of the match that fails: ``no_bank``, ``no_payment``, ``employer`` or ``folio``.
     """
     feed = read_feed(spark, data_dir).shared()
-    payments = materialize(keyed_records(feed, PAYMENT_TYPES).select(PAY_KEY))
+    payments = materialize(paid_keys(feed))
     unpaid = keyed_records(feed, SETTLEMENT_TYPES).join(payments, PAY_KEY, "left_anti")
     group = ["file_name", "bank", "group_no"]
     for flag, key in {"group_paid": group, "employer_paid": [*group, "payer"]}.items():

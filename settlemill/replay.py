@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 
 from settlemill.functions.sql import derive, literal
 from settlemill.functions.text import has_line_break
-from settlemill.sinks.named_files import write_named_files
+from settlemill.operators.pieces import with_piece
+from settlemill.sinks.named_files import LINES_PER_PIECE, write_named_files
 from settlemill.sources.schemas import CONTROL_FIELDS, STAGED_FIELDS
 from settlemill.sources.staged import staged_body
 
@@ -35,7 +36,9 @@ def write_feed_files(lines: DataFrame, folder: str) -> None:
 def write_control_files(control: DataFrame, folder: str) -> None:
     """Lay control figures out as one caret-delimited file per ``control_file``."""
     text = f"concat_ws('^', {', '.join(map(_field, CONTROL_FIELDS))})"
-    write_named_files(control.selectExpr("control_file AS name", "0 AS line_no", f"{text} AS text"), folder)
+    lines = with_piece(control, "control_file", LINES_PER_PIECE)
+    lines = lines.selectExpr("control_file AS name", f"piece * {LINES_PER_PIECE} AS line_no", f"{text} AS text")
+    write_named_files(lines, folder)
 
 
 def as_stored(control: DataFrame) -> DataFrame:

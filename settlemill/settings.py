@@ -7,20 +7,26 @@ from pyspark.sql import SparkSession
 
 # No job depends on these, but they suit the work.
 RECOMMENDED = {
-    "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
     # Split a hot key's partition even where that costs the next step a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Records compress tenfold and are costly to decode, so even a small partition is worth a task.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The JVM only interprets larger methods, which is what a whole layout would be decoded in.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # A load generates a few hundred classes, and a stream needs the same ones for every increment.
-    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Plans are long, and Spark writes them out again after every stage.
+    "spark.sql.ui.explainMode": "simple",
 }
 
+# A load generates a few hundred classes, and a stream needs the same ones for every increment.
+_AT_STARTUP = {"spark.sql.codegen.cache.maxEntries": "2000", "spark.ui.enabled": "false"}
 
-def new_session(name: str) -> SparkSession:
-    """A session with the ``RECOMMENDED`` settings. Master, memory and catalogue are left to ``spark-submit``."""
-    return SparkSession.builder.appName(name).config(map=RECOMMENDED).getOrCreate()
+
+def new_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with ``settings``, and with the ``RECOMMENDED`` ones that these and ``spark-submit`` leave open."""
+    spark = SparkSession.builder.appName(name).config(map={**_AT_STARTUP, **(settings or {})}).getOrCreate()
+    for setting, value in RECOMMENDED.items():
+        spark.conf.set(setting, spark.conf.get(setting, value))
+    return spark
 
 
 def few_listing_tasks(spark: SparkSession) -> dict[str, int]:

@@ -1,10 +1,13 @@
-"""Pipe-delimited exports with one folder, and in it one data file, per loaded file."""
+"""Pipe-delimited exports with a folder per loaded file.
+
+A folder holds one data file. That has a single writer, so more than ``ROWS_PER_DATA_FILE`` rows get several.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from settlemill.functions.sql import derive, named
+from settlemill.operators.pieces import with_piece
 from settlemill.settings import few_listing_tasks, overridden
 from settlemill.sources.schemas import ddl, typed
 
@@ -15,20 +18,9 @@ _FORMAT = {"sep": "|", "quote": '"', "escape": '"', "lineSep": "\n"}
 
 
 def export_per_file(rows: DataFrame, folder: str, rows_per_data_file: int = ROWS_PER_DATA_FILE) -> None:
-    """Replace the export in ``folder`` by ``rows``, grouped by ``file_name``, each data file with a header.
-
-    A data file has a single writer, so a load of more than ``rows_per_data_file`` rows is spread over several.
-    There is at most one such load per that many rows, which bounds the list of them that is broadcast.
-    """
-    oversized = (
-        rows.groupBy("file_name")
-        .agg(*named(_pieces=f"ceil(count(*) / {rows_per_data_file})"))
-        .where("_pieces > 1")
-        .hint("broadcast")
-    )
-    piece = f"pmod(xxhash64({', '.join(rows.columns)}) % _pieces + spark_partition_id(), _pieces)"
-    pieces = derive(rows.join(oversized, "file_name", "left"), _piece=piece).repartition("file_name", "_piece")
-    pieces.select(rows.columns).write.partitionBy("file_name").option("partitionOverwriteMode", "static").csv(
+    """Replace the export in ``folder`` by ``rows``, grouped by ``file_name``, each data file with a header."""
+    writer = _by_file(rows, rows_per_data_file).write.partitionBy("file_name")
+    writer.option("partitionOverwriteMode", "static").csv(
         folder, "overwrite", header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_FORMAT
     )
 
@@ -41,8 +33,14 @@ def read_export(spark: SparkSession, folder: str, columns: Sequence[str]) -> Dat
 
 
 def write_reports(lines: DataFrame, folder: str) -> None:
-    """Write a short header-less report per ``file_name``, sorted by its columns, in place of an earlier one."""
+    """Write a header-less report per ``file_name``, sorted by its columns, in place of an earlier one."""
     others = [name for name in lines.columns if name != "file_name"]
-    ordered = lines.repartition(lines.sparkSession.sparkContext.defaultParallelism, "file_name")
-    writer = ordered.sortWithinPartitions("file_name", *others).write.partitionBy("file_name")
+    ordered = _by_file(lines, ROWS_PER_DATA_FILE).sortWithinPartitions("file_name", *others)
+    writer = ordered.write.partitionBy("file_name")
     writer.option("partitionOverwriteMode", "dynamic").csv(folder, "overwrite", **_FORMAT)
+
+
+def _by_file(rows: DataFrame, rows_per_data_file: int) -> DataFrame:
+    """The number of tasks is stated, or Spark would leave thousands of tiny files to a single one."""
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return with_piece(rows, "file_name", rows_per_data_file).repartition(tasks, "file_name", "piece").drop("piece")

@@ -17,9 +17,8 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
 from settlemill import storage
-from settlemill.functions.sql import matches
 from settlemill.shipping import ship_with_tasks
-from settlemill.sources.delimited import CONTINUED_FOLDER
+from settlemill.sources.delimited import CONTINUED_FOLDER, stored_name
 
 ship_with_tasks(__name__)
 
@@ -36,10 +35,9 @@ def write_named_files(
     folder's continuation folders. Each piece starts with ``header``, if there is one.
     """
     uri = storage.make_folder(lines.sparkSession, folder)
-    name = f"if({matches('name', '[^/._][^/]*')}, name, raise_error(concat('not a visible file name: ', name)))"
     piece = f"greatest(line_no div {lines_per_piece}, 0)"
     placed = lines.selectExpr(
-        f"concat(if({piece} = 0, '', concat('{CONTINUED_FOLDER}/', {piece}, '/')), {name}) AS path",
+        f"concat(if({piece} = 0, '', concat('{CONTINUED_FOLDER}/', {piece}, '/')), {stored_name('name')}) AS path",
         "line_no",
         r"cast(concat(text, '\n') AS binary) AS content",
     )

@@ -1,5 +1,6 @@
 """Parquet tables and the ways in which jobs write them. One job at a time may write a table."""
 
+import secrets
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
@@ -83,7 +84,7 @@ class Table:
         write, counter = Write(), Observation()
         try:
             writer = rows.observe(counter, *named(row_count="count(*)")).write.partitionBy(*self.partition)
-            writer.option("partitionOverwriteMode", partitions).parquet(self.path, mode)
+            writer.options(partitionOverwriteMode=partitions, **_own_work_folder()).parquet(self.path, mode)
             write.row_count = counter.get["row_count"]
             self.columns = dict(rows.dtypes)
         except Exception as error:
@@ -136,3 +137,8 @@ class HistoryTable(Table):
         for value in emptied:
             nothing = no_rows(self.spark, dict(stored.drop(partition).dtypes))
             nothing.write.parquet(f"{self.path}/{partition}={value}", "overwrite")
+
+
+def _own_work_folder() -> dict[str, int]:
+    """By default all writes to a folder share a work folder, so one would also commit what a killed one left there."""
+    return {"mapreduce.job.application.attempt.id": secrets.randbits(31)}

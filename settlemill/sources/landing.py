@@ -8,7 +8,14 @@ from settlemill import storage
 from settlemill.functions.names import CONTROL_ENDINGS, FEED_ENDINGS
 from settlemill.functions.numbers import converted
 from settlemill.functions.sql import derive, literal
-from settlemill.sources.delimited import CONTINUED_FOLDER, ending_in, read_delimited, source_file, with_continuations
+from settlemill.sources.delimited import (
+    CONTINUED_FOLDER,
+    ending_in,
+    read_delimited,
+    source_file,
+    source_name,
+    with_continuations,
+)
 from settlemill.sources.schemas import CONTROL_FIELDS, TABLES, no_rows
 
 FEED_FOLDER = "feed"
@@ -28,7 +35,7 @@ class NoFeedFilesError(FileNotFoundError):
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_name`` of every non-empty file in a folder. No file is opened."""
     files = spark.read.format("binaryFile").load(with_continuations(folder))
-    return files.selectExpr(f"{source_file()} AS file_name").distinct()
+    return files.selectExpr(f"{source_name()} AS file_name").distinct()
 
 
 def read_feed_files(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> DataFrame:
@@ -36,8 +43,11 @@ def read_feed_files(spark: SparkSession, folder: str, encoding: str = "UTF-8") -
 
     Everything after the second caret is the record, in which carets, quotes and backslashes are data; that is
     why the files are read as text and not as CSV. Empty fields and unreadable ids are null, and blank lines
-    are skipped. Large files are split over many tasks. ``encoding`` is UTF-8 or ISO-8859-1.
+    are skipped. Large files are split over many tasks. ``encoding`` is UTF-8 or ISO-8859-1. A line that is not
+    valid UTF-8 is read as the latter in any case, since a miscounted letter would shift every field behind it.
     """
+    if not storage.exists(spark, folder):
+        raise NoFeedFilesError(folder)
     text = spark.read.text(with_continuations(folder), pathGlobFilter=ending_in(FEED_ENDINGS))
     return _split_feed_lines(text, encoding)
 
@@ -57,7 +67,7 @@ def watch_feed_files(
         reader = reader.option("maxFilesPerTrigger", files_per_increment)
     text = reader.text(folder, pathGlobFilter=ending_in(FEED_ENDINGS), recursiveFileLookup=True)
     path, own = source_file("path"), f"/{posixpath.basename(folder.rstrip('/'))}/"
-    directly_inside = f"endswith({path}, concat({literal(own)}, {source_file()}))"
+    directly_inside = f"endswith({path}, concat({literal(own)}, {source_file('name')}))"
     continued = f"contains({path}, {literal(f'{own}{CONTINUED_FOLDER}/')})"
     return _split_feed_lines(text.where(f"{directly_inside} OR {continued}"), encoding)
 
@@ -73,8 +83,9 @@ def read_control_files(spark: SparkSession, folder: str, encoding: str = "UTF-8"
 
 def _split_feed_lines(text: DataFrame, encoding: str) -> DataFrame:
     """The declared three columns of a feed file, taken by position."""
-    line = "value" if encoding.upper() == "UTF-8" else f"decode(cast(value AS binary), {literal(encoding)})"
-    lines = text.where("trim(value) != ''").selectExpr(f"{source_file()} AS file_name", f"{line} AS line")
+    latin = "decode(cast(value AS binary), 'ISO-8859-1')"
+    line = {"UTF-8": f"if(is_valid_utf8(value), value, {latin})", "ISO-8859-1": latin}[encoding.upper()]
+    lines = text.where("trim(value) != ''").selectExpr(f"{source_name()} AS file_name", f"{line} AS line")
     lines = derive(lines, number="substring_index(line, '^', 1)", head="substring_index(line, '^', 2)")
     return lines.selectExpr(
         "file_name",

@@ -6,6 +6,8 @@ from pyspark.sql import SparkSession
 
 from tests import odd_data
 
+QUICK_TO_WARM_UP = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -13,9 +15,11 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_TO_WARM_UP)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
+        .config("spark.sql.ui.explainMode", "simple")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalogue")))
         .getOrCreate()

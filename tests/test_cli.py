@@ -32,7 +32,8 @@ def test_published_tables_can_be_queried_and_follow_later_loads(spark, tmp_path,
         data = write_tables(tmp_path / str(day), feed_lines=numbered(f"{day}.csv", lot(day)))
         main(["job", "load_lot_totals", data, f"output={tmp_path}/out"], spark)
         main(["publish", f"{tmp_path}/out", "test"], spark)
-    assert capsys.readouterr().out.split()[-3:] == ["lt_test.lot_totals", "te_test.audit", "te_test.lot_totals"]
+    published = capsys.readouterr().out.split()[-4:]
+    assert published == ["lt_test.lot_totals", "te_test.audit", "te_test.lot_totals", "te_test.started_loads"]
     assert [spark.table(f"{layer}_test.lot_totals").count() for layer in ("lt", "te")] == [1, 2]
 
 

@@ -12,11 +12,11 @@ from tests.support import bag, query, session_with
 
 def test_parts_are_bounded_and_add_up_to_the_documents(spark, odd_tables):
     parts = settlement_document_parts(session_with(spark, {BLOCK_LINES_SETTING: 3}), odd_tables)
-    parts = parts.orderBy("file_name", "id", "part").drop("part").toArrow().to_pylist()
-    documents = []
+    table = parts.orderBy("file_name", "id", "part").drop("part").toArrow()
+    parts, documents = table.to_pylist(), []
     for _, (document, *others) in groupby(parts, key=lambda part: (part["file_name"], part["id"])):
         for part in others:
             document = document | {name: document[name] + part[name] for name in ("main_total", "workers", "payments")}
         documents.append(document)
     assert max(len(part["workers"]) for part in parts) <= 5 < max(len(whole["workers"]) for whole in documents)
-    assert bag(pa.Table.from_pylist(documents)) == bag(query(odd_tables, definition(settlement_documents)))
+    assert bag(pa.Table.from_pylist(documents, table.schema)) == bag(query(odd_tables, definition(settlement_documents)))

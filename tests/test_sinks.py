@@ -66,9 +66,19 @@ def test_a_long_file_is_written_in_pieces_and_read_as_one(spark, tmp_path):
     assert sorted(read) == [("a b.csv", n, "03", '"x^') for n in range(1, 26)]
 
 
-def test_a_file_name_cannot_leave_its_folder(spark, tmp_path):
-    with pytest.raises(Exception, match="not a visible file name"):
-        write_named_files(spark.sql("SELECT '../a.csv' AS name, 1 AS line_no, 'x' AS text"), str(tmp_path / "in"))
+def test_names_that_a_folder_cannot_hold_stay_inside_it_and_come_back(spark, tmp_path):
+    names = ["../a.csv", ".csv", "_a +%.csv", "c:/a.csv"]
+    lines = spark.createDataFrame(pa.table({"name": names})).selectExpr("name", "1 AS line_no", "'1^00^x' AS text")
+    write_named_files(lines, str(tmp_path / "in"))
+    assert {file.parent for file in tmp_path.rglob("*.csv")} == {tmp_path / "in"}
+    assert sorted(row.file_name for row in read_feed_files(spark, str(tmp_path / "in")).collect()) == names
+
+
+def test_what_a_killed_write_left_behind_is_not_committed_by_the_next(spark, tmp_path):
+    table = Warehouse(spark, str(tmp_path)).table("t")
+    spark.range(5).write.parquet(f"{table.path}/_temporary/0/task_202401010000_0001_m_000000")
+    table.append(spark.range(5))
+    assert table.read().count() == 5
 
 
 def test_scratch_space_lies_in_the_shared_folder_and_is_given_back(spark):
