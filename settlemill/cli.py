@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -13,7 +14,7 @@ from settlemill.plans.loading.run import load_landing_folder
 from settlemill.plans.loading.staged import stage_files
 from settlemill.settings import new_session
 from settlemill.sinks.warehouse import Warehouse
-from settlemill.sources.landing import FEED_FOLDER, watch_feed_files
+from settlemill.sources.landing import FEED_FOLDER, NoFeedFilesError, watch_feed_files
 from settlemill.streaming.feed_ingest import start_feed_ingest
 
 # The exit code of a load that ran to its end, but found no feed file or one that was rejected or not confirmed.
@@ -29,7 +30,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         for name, job in sorted(jobs().items()):
             print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
         return 0
-    return arguments.run(spark or new_session(f"settlemill {arguments.command}"), arguments) or 0
+    try:
+        return arguments.run(spark or new_session(f"settlemill {arguments.command}"), arguments) or 0
+    except NoFeedFilesError as error:
+        print(error, file=sys.stderr)
+        return NEEDS_ATTENTION
 
 
 def _parser() -> argparse.ArgumentParser:

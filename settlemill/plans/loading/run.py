@@ -19,7 +19,14 @@ from settlemill.plans.reconciliation.control import record_control_lines
 from settlemill.plans.reconciliation.figures import record_status, write_comparison
 from settlemill.sinks.audit import AuditedWarehouse
 from settlemill.sinks.warehouse import Warehouse
-from settlemill.sources.landing import CONTROL_FOLDER, FEED_FOLDER, list_files, read_control_files, read_feed_files
+from settlemill.sources.landing import (
+    CONTROL_FOLDER,
+    FEED_FOLDER,
+    NoFeedFilesError,
+    list_files,
+    read_control_files,
+    read_feed_files,
+)
 from settlemill.sources.tables import read_table
 from settlemill.storage import Scratch
 
@@ -49,12 +56,11 @@ def load_landing_folder(
     if trial_lines and output:
         raise ValueError("trial_lines is only for trial runs, which have no output")
     feed_folder = f"{landing}/{FEED_FOLDER}"
-    lines = read_feed_files(spark, feed_folder, encoding)
-    control = read_control_files(spark, f"{landing}/{CONTROL_FOLDER}", encoding)
-    if trial_lines:
-        lines = first_lines(lines, trial_lines).drop("row_no")
-
     with AuditedWarehouse(spark, output, "settlement-load") as warehouse, Scratch(spark) as scratch:
+        lines = read_feed_files(spark, feed_folder, encoding)
+        if trial_lines:
+            lines = first_lines(lines, trial_lines).drop("row_no")
+        control = read_control_files(spark, f"{landing}/{CONTROL_FOLDER}", encoding)
         pending = None if reload else partial(not_logged, log=warehouse.load_log().read())
         feed, entries, landed = concurrently(
             spark,
@@ -63,7 +69,7 @@ def load_landing_folder(
             lambda: scratch.keep(list_files(spark, feed_folder)),
         )
         if feed.headers.isEmpty():
-            warehouse.report_missing_input(feed_folder)
+            warehouse.report_missing_input(NoFeedFilesError(feed_folder))
         load_feed(feed, warehouse)
 
         figures = kept_figures(warehouse).join(feed.headers, ["file_name", "transfer_date"], "left_semi")

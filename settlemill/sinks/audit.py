@@ -37,15 +37,17 @@ class AuditedWarehouse(Warehouse):
     def __enter__(self) -> "AuditedWarehouse":
         return self
 
-    def __exit__(self, *exception) -> None:
+    def __exit__(self, error_type, error, traceback) -> None:
+        if isinstance(error, NoFeedFilesError):
+            self.report_missing_input(error)
         steps = [_step(table, write) for table, write in self.writes if not table.endswith(f".{AUDIT_TABLE}")]
         if steps:
             rows = self.spark.createDataFrame(pa.Table.from_pylist(steps), _WRITE_COLUMNS)
             self.table(AUDIT_TABLE).append(self._audit_rows(rows).coalesce(1))
 
-    def report_missing_input(self, folder: str) -> None:
+    def report_missing_input(self, error: NoFeedFilesError) -> None:
         """Note that a landing folder held nothing to load."""
-        self.writes.append((_INPUT_TABLE, Write(ended_at=utc_now(), row_count=0, error=NoFeedFilesError(folder))))
+        self.writes.append((_INPUT_TABLE, Write(ended_at=utc_now(), row_count=0, error=error)))
 
     def report_rejected(self, files: DataFrame) -> None:
         """Append a row per rejected ``file_name``, unless an earlier run has reported it."""

@@ -7,8 +7,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from settlemill.functions.sql import derive
 from settlemill.operators.pieces import with_piece
 from settlemill.settings import few_listing_tasks, overridden
+from settlemill.sources.files import original_name, stored_name
 from settlemill.sources.schemas import ddl, typed
 
 ROWS_PER_DATA_FILE = 1_000_000
@@ -29,7 +31,7 @@ def read_export(spark: SparkSession, folder: str, columns: Sequence[str]) -> Dat
     """The rows that ``export_per_file`` wrote, all ``columns`` as text."""
     with overridden(spark, few_listing_tasks(spark)):
         rows = spark.read.csv(folder, ddl(typed("string", *columns)), header=True, multiLine=True, **_FORMAT)
-    return rows.select(*columns)
+    return derive(rows, file_name=original_name("file_name")).select(*columns)
 
 
 def write_reports(lines: DataFrame, folder: str) -> None:
@@ -43,4 +45,5 @@ def write_reports(lines: DataFrame, folder: str) -> None:
 def _by_file(rows: DataFrame, rows_per_data_file: int) -> DataFrame:
     """The number of tasks is stated, or Spark would leave thousands of tiny files to a single one."""
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return with_piece(rows, "file_name", rows_per_data_file).repartition(tasks, "file_name", "piece").drop("piece")
+    pieces = with_piece(rows, "file_name", rows_per_data_file).repartition(tasks, "file_name", "piece")
+    return derive(pieces, file_name=stored_name(rows.sparkSession, "file_name")).drop("piece")

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 
 from settlemill import storage
 from settlemill.shipping import ship_with_tasks
-from settlemill.sources.delimited import CONTINUED_FOLDER, stored_name
+from settlemill.sources.files import CONTINUED_FOLDER, stored_name
 
 ship_with_tasks(__name__)
 
@@ -35,9 +35,10 @@ def write_named_files(
     folder's continuation folders. Each piece starts with ``header``, if there is one.
     """
     uri = storage.make_folder(lines.sparkSession, folder)
+    name = stored_name(lines.sparkSession, "name")
     piece = f"greatest(line_no div {lines_per_piece}, 0)"
     placed = lines.selectExpr(
-        f"concat(if({piece} = 0, '', concat('{CONTINUED_FOLDER}/', {piece}, '/')), {stored_name('name')}) AS path",
+        f"concat(if({piece} = 0, '', concat('{CONTINUED_FOLDER}/', {piece}, '/')), {name}) AS path",
         "line_no",
         r"cast(concat(text, '\n') AS binary) AS content",
     )

@@ -1,52 +1,16 @@
-"""Delimited text files, and the names of the files that rows come from.
-
-Names that begin with a dot or an underscore are files in transit and are not seen; to be read, such a name
-is URL-encoded behind the prefix ``escaped~``. A file that is too large for one writer may go on under the same name
-in the subfolders ``continued/1``, ``continued/2`` and so on.
-"""
+"""Text files with one delimiter and no quoting."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from settlemill.functions.sql import matches
+from settlemill.sources.files import SOURCE_NAME, ending_in, input_paths
 from settlemill.sources.schemas import ddl, typed
 
-CONTINUED_FOLDER = "continued"
-ESCAPED = "escaped~"
-
 # Spark's CSV reader cannot do without a quote character, so it is given a Unicode non-character.
 _NO_QUOTING = {"quote": "\ufdef", "escape": "\ufdef"}
 
 
-def stored_name(name: str) -> str:
-    """SQL for the name under which to write a file so that Spark can see and open it."""
-    return f"if({matches(name, '[^._/:][^/:]*')}, {name}, concat('{ESCAPED}', url_encode({name})))"
-
-
-def source_file(part: str) -> str:
-    """SQL for the ``name`` or ``path`` of a row's file. Spark has them in URI form, where a plus sign is itself."""
-    encoded = f"_metadata.file_{part}"
-    return f"if(contains({encoded}, '%'), url_decode(replace({encoded}, '+', '%2B')), {encoded})"
-
-
-def source_name() -> str:
-    """SQL for the name of a row's file, as it was before ``stored_name``."""
-    name = source_file("name")
-    unescaped = f"if(startswith({name}, '{ESCAPED}'), try_url_decode(substring({name}, {len(ESCAPED) + 1})), NULL)"
-    return f"coalesce({unescaped}, {name})"
-
-
-def with_continuations(folder: str) -> str:
-    """The path pattern for a folder and the folders in which its files go on."""
-    return f"{folder.rstrip('/')}{{,/{CONTINUED_FOLDER}/*}}"
-
-
-def ending_in(endings: Sequence[str]) -> str:
-    """The pattern for file names with one of the given endings; for any name if none is given."""
-    return "*{" + ",".join(endings) + "}"
-
-
 def read_delimited(
     spark: SparkSession,
     path: str,
@@ -64,5 +28,5 @@ def read_delimited(
     """
     reader = spark.read.schema(ddl(typed("string", *columns))) if columns else spark.read
     options = {"sep": delimiter, "header": header, "encoding": encoding, "pathGlobFilter": ending_in(endings)}
-    lines = reader.csv(with_continuations(path), **options, **_NO_QUOTING)
-    return lines.selectExpr(f"{source_name()} AS {file_column}", "*")
+    lines = reader.csv(input_paths(spark, path), **options, **_NO_QUOTING)
+    return lines.selectExpr(f"{SOURCE_NAME} AS {file_column}", "*")

@@ -8,13 +8,14 @@ from settlemill import storage
 from settlemill.functions.names import CONTROL_ENDINGS, FEED_ENDINGS
 from settlemill.functions.numbers import converted
 from settlemill.functions.sql import derive, literal
-from settlemill.sources.delimited import (
+from settlemill.sources.delimited import read_delimited
+from settlemill.sources.files import (
     CONTINUED_FOLDER,
+    SOURCE_NAME,
+    check_all_visible,
     ending_in,
-    read_delimited,
+    input_paths,
     source_file,
-    source_name,
-    with_continuations,
 )
 from settlemill.sources.schemas import CONTROL_FIELDS, TABLES, no_rows
 
@@ -34,8 +35,8 @@ class NoFeedFilesError(FileNotFoundError):
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_name`` of every non-empty file in a folder. No file is opened."""
-    files = spark.read.format("binaryFile").load(with_continuations(folder))
-    return files.selectExpr(f"{source_name()} AS file_name").distinct()
+    files = spark.read.format("binaryFile").load(input_paths(spark, folder))
+    return files.selectExpr(f"{SOURCE_NAME} AS file_name").distinct()
 
 
 def read_feed_files(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> DataFrame:
@@ -48,7 +49,7 @@ def read_feed_files(spark: SparkSession, folder: str, encoding: str = "UTF-8") -
     """
     if not storage.exists(spark, folder):
         raise NoFeedFilesError(folder)
-    text = spark.read.text(with_continuations(folder), pathGlobFilter=ending_in(FEED_ENDINGS))
+    text = spark.read.text(input_paths(spark, folder), pathGlobFilter=ending_in(FEED_ENDINGS))
     return _split_feed_lines(text, encoding)
 
 
@@ -62,6 +63,7 @@ def watch_feed_files(
     The folder is listed recursively, and other subfolders are then filtered out, because without that option
     Spark reads the files of an increment twice as soon as one of them has a bracket in its name.
     """
+    check_all_visible(spark, folder)
     reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
     if files_per_increment:
         reader = reader.option("maxFilesPerTrigger", files_per_increment)
@@ -85,7 +87,7 @@ def _split_feed_lines(text: DataFrame, encoding: str) -> DataFrame:
     """The declared three columns of a feed file, taken by position."""
     latin = "decode(cast(value AS binary), 'ISO-8859-1')"
     line = {"UTF-8": f"if(is_valid_utf8(value), value, {latin})", "ISO-8859-1": latin}[encoding.upper()]
-    lines = text.where("trim(value) != ''").selectExpr(f"{source_name()} AS file_name", f"{line} AS line")
+    lines = text.where("trim(value) != ''").selectExpr(f"{SOURCE_NAME} AS file_name", f"{line} AS line")
     lines = derive(lines, number="substring_index(line, '^', 1)", head="substring_index(line, '^', 2)")
     return lines.selectExpr(
         "file_name",

@@ -53,6 +53,11 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def has_unicode_names(spark: SparkSession) -> bool:
+    """Whether the JVM can name local files in any alphabet, which depends on the locale it was started in."""
+    return spark._jvm.java.lang.System.getProperty("sun.jnu.encoding") == "UTF-8"
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
     """Create a folder unless it exists, and return its full URI."""
     file_system, location = _locate(spark, path)

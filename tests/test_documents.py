@@ -4,10 +4,9 @@ from itertools import groupby
 
 import pyarrow as pa
 
-from settlemill.definitions import definition
 from settlemill.operators.blocks import BLOCK_LINES_SETTING
 from settlemill.plans.loading.enriched import settlement_document_parts, settlement_documents
-from tests.support import bag, query, session_with
+from tests.support import assert_as_defined, session_with
 
 
 def test_parts_are_bounded_and_add_up_to_the_documents(spark, odd_tables):
@@ -19,4 +18,4 @@ def test_parts_are_bounded_and_add_up_to_the_documents(spark, odd_tables):
             document = document | {name: document[name] + part[name] for name in ("main_total", "workers", "payments")}
         documents.append(document)
     assert max(len(part["workers"]) for part in parts) <= 5 < max(len(whole["workers"]) for whole in documents)
-    assert bag(pa.Table.from_pylist(documents, table.schema)) == bag(query(odd_tables, definition(settlement_documents)))
+    assert_as_defined(settlement_documents, odd_tables, pa.Table.from_pylist(documents, table.schema))

@@ -2,7 +2,9 @@
 
 import pytest
 
+from settlemill import replay, storage
 from settlemill.sources.landing import NoFeedFilesError, read_control_files, read_feed_files
+from tests.support import arrow_table
 
 
 def test_feed_lines_survive_marks_line_ends_and_stray_encodings(spark, tmp_path):
@@ -30,3 +32,13 @@ def test_a_missing_feed_folder_is_an_error_but_control_files_may_come_later(spar
     with pytest.raises(NoFeedFilesError):
         read_feed_files(spark, str(tmp_path / "feed"))
     assert read_control_files(spark, str(tmp_path / "control")).isEmpty()
+
+
+def test_accented_names_are_never_skipped_in_silence(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(storage, "has_unicode_names", lambda spark: False)
+    lines = [("año.csv", 1, "00", "x")]
+    replay.write_feed_files(spark.createDataFrame(arrow_table("feed_lines", lines)), str(tmp_path))
+    assert read_feed_files(spark, str(tmp_path)).collect() == lines
+    (tmp_path / "envío.csv").write_text("1^00^x")
+    with pytest.raises(OSError, match="UTF-8 locale"):
+        read_feed_files(spark, str(tmp_path))

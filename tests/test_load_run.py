@@ -107,10 +107,12 @@ def test_a_reload_replaces_a_file_even_if_its_date_has_changed(days):
     assert workers == {("good.csv", 1): 2, ("good.v2.csv", 1): 2, ("early.CSV", 2): 2, ("short.csv", 3): 2}
 
 
-def test_a_landing_folder_without_feed_files_needs_attention(spark, tmp_path, capsys):
-    land(tmp_path, "notes.txt", lot())
+@pytest.mark.parametrize("other_files", [0, 1])
+def test_a_landing_folder_without_feed_files_needs_attention(spark, tmp_path, capsys, other_files):
+    if other_files:
+        land(tmp_path, "notes.txt", lot())
     assert main(["load", str(tmp_path), str(tmp_path / "out")], spark) == NEEDS_ATTENTION
-    assert capsys.readouterr().out == "1 ignored\n"
+    assert capsys.readouterr().out == "1 ignored\n" * other_files
     assert [row["error_class"] for row in stored(tmp_path / "out/history/audit") if row["status"] == "ERROR"] == [3]
 
 
