@@ -3,7 +3,8 @@
 A window over a whole file would put that file into one task. Instead, a file is cut into *blocks* of
 consecutive line ids. Windows run inside a block, and what has to cross a block boundary travels through a
 table with one small row per block. Ids are unique within a file, which bounds the size of a block, and a
-line's block follows from its id alone, so a task that is run again finds the same blocks.
+line's block follows from its id alone, so a task that is run again finds the same blocks. Gaps in the ids
+change no result; they only leave blocks less full.
 """
 
 from collections.abc import Sequence
@@ -18,6 +19,7 @@ DEFAULT_BLOCK_LINES = 16384
 
 BLOCK_KEY = ["file_name", "block"]
 EARLIER_BLOCKS = "(PARTITION BY file_name ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+_IN_BLOCK = "(PARTITION BY file_name, block ORDER BY id)"
 
 
 def in_blocks(lines: DataFrame) -> DataFrame:
@@ -30,21 +32,19 @@ def in_blocks(lines: DataFrame) -> DataFrame:
     return derive(lines, block=f"id div {block_lines}")
 
 
-def number_within_file(rows: DataFrame, name: str, then_by: Sequence[str] = ()) -> DataFrame:
-    """Add a gap-free running number per file, in the order of ``id`` and ``then_by``. Reads ``rows`` twice."""
-    blocks = in_blocks(rows)
-    numbered = _with_place(blocks, then_by).join(_offsets(blocks), BLOCK_KEY)
-    return numbered.selectExpr(*rows.columns, f"_offset + _place AS {name}")
-
-
 def first_lines(lines: DataFrame, count: int) -> DataFrame:
     """The first ``count`` lines of each file, with ``row_no``. Later blocks are dropped before any sorting."""
     blocks = in_blocks(lines)
-    leading = blocks.join(materialize(_offsets(blocks).where(f"_offset < {count}")), BLOCK_KEY)
+    leading = materialize(
+        blocks.groupBy(BLOCK_KEY)
+        .count()
+        .selectExpr(*BLOCK_KEY, f"coalesce(sum(count) OVER {EARLIER_BLOCKS}, 0) AS lines_before")
+        .where(f"lines_before < {count}")
+    )
     return (
-        _with_place(leading)
-        .where(f"_place <= {count} AND _offset + _place <= {count}")
-        .selectExpr(*lines.columns, "_offset + _place AS row_no")
+        derive(blocks.join(leading, BLOCK_KEY), place=f"row_number() OVER {_IN_BLOCK}")
+        .where(f"place <= {count} AND lines_before + place <= {count}")
+        .selectExpr(*lines.columns, "lines_before + place AS row_no")
     )
 
 
@@ -58,17 +58,6 @@ def with_next(lines: DataFrame, *columns: str) -> DataFrame:
     return _with_neighbour(lines, columns, "next", shift="lead", nearest="min_by")
 
 
-def _offsets(blocks: DataFrame) -> DataFrame:
-    """The number of a file's rows before each block."""
-    before = f"coalesce(sum(count) OVER {EARLIER_BLOCKS}, 0)"
-    return blocks.groupBy(BLOCK_KEY).count().selectExpr(*BLOCK_KEY, f"{before} AS _offset")
-
-
-def _with_place(blocks: DataFrame, then_by: Sequence[str] = ()) -> DataFrame:
-    order = ", ".join(["id", *then_by])
-    return derive(blocks, _place=f"row_number() OVER (PARTITION BY file_name, block ORDER BY {order})")
-
-
 def _with_neighbour(lines: DataFrame, columns: Sequence[str], name: str, shift: str, nearest: str) -> DataFrame:
     blocks = in_blocks(lines)
     line = f"struct({', '.join(columns)})"
@@ -78,7 +67,7 @@ def _with_neighbour(lines: DataFrame, columns: Sequence[str], name: str, shift:
         .selectExpr(*BLOCK_KEY, f"{shift}(edge) OVER (PARTITION BY file_name ORDER BY block) AS _across")
         .where("_across IS NOT NULL")
     )
-    inside = derive(blocks, _inside=f"{shift}({line}) OVER (PARTITION BY file_name, block ORDER BY id)")
+    inside = derive(blocks, _inside=f"{shift}({line}) OVER {_IN_BLOCK}")
     return inside.join(across, BLOCK_KEY, "left").selectExpr(
         *lines.columns, f"coalesce(_inside, _across) AS {name}"
     )

@@ -73,7 +73,8 @@ class StoredFeed(Feed):
     """A feed that is carried down once and stored by record type, for jobs that need many types.
 
     However many views are taken, the lines are scanned twice. ``choose`` narrows the accepted files to those
-    that are to be loaded; the lines of the others are dropped before they are sorted.
+    that are to be loaded; the lines of the others are dropped before they are sorted. Only ``record_types``
+    are stored.
     """
 
     def __init__(
@@ -81,14 +82,16 @@ class StoredFeed(Feed):
         lines: DataFrame,
         scratch: Scratch | None = None,
         choose: Callable[[DataFrame], DataFrame] | None = None,
+        record_types: Sequence[str] = RECORD_TYPES,
     ):
         super().__init__(lines, scratch)
         self.shared()
-        blocks = in_blocks(self.lines.where(one_of("tp_mov", RECORD_TYPES)))
+        blocks = in_blocks(self.lines.where(one_of("tp_mov", sorted({*HEADER_TYPES, *record_types}))))
         if choose:
             self.files = self.scratch.keep(choose(self.files))
             blocks = blocks.join(self._openings.join(self.files, "file_name", "left_semi"), BLOCK_KEY, "left_semi")
-        self._stored = self.scratch.keep(carry_down(blocks, self._openings).drop("row_no"), "tp_mov")
+        carried = carry_down(blocks, self._openings).where(one_of("tp_mov", record_types))
+        self._stored = self.scratch.keep(carried.drop("row_no"), "tp_mov")
 
     def records(self, record_types: Sequence[str]) -> DataFrame:
         return self._stored.where(one_of("tp_mov", record_types))

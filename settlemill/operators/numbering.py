@@ -1,30 +1,34 @@
-"""Numbering all rows of a table without sending them through one task."""
+"""Numbering the rows of a table, or of each of its groups, without sending either through one task."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
 from settlemill.functions.sql import derive, named
-from settlemill.operators.joins import attach
-from settlemill.storage import materialize
+from settlemill.storage import Scratch
 
 
-def number_rows(rows: DataFrame, order: Sequence[str | Column], name: str) -> DataFrame:
-    """Put a gap-free running number from 1 in front of the columns of ``rows``.
+def number_rows(
+    rows: DataFrame, order: Sequence[str | Column], name: str, per: Sequence[str] = (), scratch: Scratch | None = None
+) -> DataFrame:
+    """Put a gap-free running number in front of the columns of ``rows``, from 1 in each group of ``per``.
 
     The rows are sorted into ranges and stored, because range boundaries are sampled and would differ between
     two evaluations. A row's number is then its place in its range plus the sizes of the ranges before. Only
     those sizes, one row per shuffle partition, meet in a single task. Rows that tie in ``order`` go by the
-    partition they come from, so that very many of them do not all fall into one range.
+    partition they come from, so that very many of them do not all fall into one range. ``per`` must not be null.
     """
-    order = [*order, "_source"]
+    order = [*per, *order, "_source"]
     ranges = derive(rows, _source="spark_partition_id()").repartitionByRange(*order).sortWithinPartitions(*order)
-    ranges = materialize(derive(ranges, _range="spark_partition_id()", _place="monotonically_increasing_id()"))
+    ranges = derive(ranges, _range="spark_partition_id()", _place="monotonically_increasing_id()")
+    ranges = (scratch or Scratch(rows.sparkSession)).keep(ranges)
+
+    key = [*per, "_range"]
+    group = f"PARTITION BY {', '.join(per)}" if per else ""
     shifts = (
-        ranges.groupBy("_range")
+        ranges.groupBy(key)
         .agg(*named(size="count(*)", last_place="max(_place)"))
-        .selectExpr("_range", "sum(size) OVER (ORDER BY _range) - last_place AS _shift")
-    )
-    return attach(ranges, shifts.hint("broadcast"), ["_range"]).selectExpr(
-        f"_place + _shift AS {name}", *rows.columns
+        .selectExpr(*key, f"sum(size) OVER ({group} ORDER BY _range) - last_place AS _shift")
     )
+    numbered = ranges.join(shifts if per else shifts.hint("broadcast"), key)
+    return numbered.selectExpr(f"_place + _shift AS {name}", *rows.columns)

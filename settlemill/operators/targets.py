@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 
 from settlemill import layouts
 from settlemill.functions.numbers import AMOUNT
-from settlemill.operators.blocks import number_within_file
 from settlemill.operators.feed import Feed
+from settlemill.operators.numbering import number_rows
 from settlemill.operators.payments import per_payment
 from settlemill.operators.records import decode, fields, unpack_slots
 
@@ -72,8 +72,8 @@ def _incidence_rows(feed: Feed, record_types: tuple[str, ...]) -> DataFrame:
     """One row per complete slot and payment, numbered within the file."""
     columns = fields(record_types)
     records = decode(per_payment(feed, record_types), columns)
-    slots = feed.scratch.keep(unpack_slots(records).where("movement_type IS NOT NULL").drop("resto"))
-    return number_within_file(slots, "sequence_no", then_by=["slot_no", "payment_id"]).selectExpr(
+    slots = unpack_slots(records).where("movement_type IS NOT NULL").drop("resto")
+    return number_rows(slots, ["id", "slot_no", "payment_id"], "sequence_no", ["file_name"], feed.scratch).selectExpr(
         *_LINE,
         "slot_no",
         "payment_id",

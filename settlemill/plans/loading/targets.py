@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from settlemill.concurrency import concurrently
 from settlemill.functions.sql import derive
+from settlemill.layouts import PAYMENT_TYPES
 from settlemill.operators import targets
-from settlemill.operators.feed import Feed
+from settlemill.operators.feed import Feed, StoredFeed
 from settlemill.operators.figures import FIGURE_COLUMNS, figure_inputs, loaded_figures, sum_figures
 from settlemill.operators.targets import TARGETS, Target
 from settlemill.sinks.audit import AuditedWarehouse
 from settlemill.sinks.tables import HistoryTable
 from settlemill.sinks.warehouse import BY_RUN_DATE, BY_TRANSFER_MONTH, Warehouse
-from settlemill.sources.tables import read_feed
+from settlemill.sources.tables import read_table
 from settlemill.storage import Scratch
 
 FIGURES_TABLE = "loaded_figures"
@@ -136,11 +137,18 @@ def load_lot_totals(spark: SparkSession, data_dir: str, output: str | None = Non
 def _load_alone(target: Target, spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
     """Load one target whatever the load log says, and return the new rows from history without their stamps."""
     with AuditedWarehouse(spark, output, "target-load") as warehouse, Scratch(spark) as scratch:
-        feed = read_feed(spark, data_dir, scratch)
+        feed = _feed_for(target, read_table(spark, data_dir, "feed_lines"), scratch)
         history = load_target(target, feed, warehouse, feed.files if start_load(feed.lines, warehouse) else None)
     return warehouse.of_this_run(history.read()).drop("load_date", "processed_at", *BY_TRANSFER_MONTH)
 
 
+def _feed_for(target: Target, lines: DataFrame, scratch: Scratch) -> Feed:
+    """Incidences are few and are read three ways, so storing them beside the payments saves two scans."""
+    if target is targets.INCIDENCES:
+        return StoredFeed(lines, scratch, record_types=(*target.record_types, *PAYMENT_TYPES))
+    return Feed(lines, scratch)
+
+
 def _figures_as_written(warehouse: Warehouse) -> DataFrame:
     def written(target: Target) -> DataFrame:
         columns = figure_inputs(target.record_types[0])

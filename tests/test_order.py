@@ -80,3 +80,10 @@ def test_numbering_is_gap_free_across_ranges_when_most_rows_tie(spark):
     rows = session.range(0, 3000, 1, 6).selectExpr("if(id % 3 = 0, id, 1500) AS value")
     values = sorted(id_ if id_ % 3 == 0 else 1500 for id_ in range(3000))
     assert sorted(number_rows(rows, ["value"], "n").collect()) == list(enumerate(values, start=1))
+
+
+def test_numbering_starts_anew_in_each_group_even_if_it_spans_ranges(spark):
+    session = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = session.range(0, 1000, 1, 6).selectExpr("least(id div 10, 30) AS group", "id")
+    numbered_rows = number_rows(rows, ["id"], "n", per=["group"]).collect()
+    assert len(numbered_rows) == 1000 and all(n == id_ - 10 * group + 1 for n, group, id_ in numbered_rows)
