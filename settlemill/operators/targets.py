@@ -47,9 +47,9 @@ def incomplete_slots(feed: Feed) -> DataFrame:
 
 
 def _envelope_rows(feed: Feed, record_types: tuple[str, ...]) -> DataFrame:
-    """Headers and totals: one row per record, needing nothing from the lines around it."""
+    """Headers and totals: one row per record. They are so rare that each task would leave a tiny file of its own."""
     columns = fields(record_types)
-    return decode(feed.records(record_types), columns).selectExpr(*_LINE, *_DELIVERY, *columns)
+    return decode(feed.records(record_types).hint("rebalance"), columns).selectExpr(*_LINE, *_DELIVERY, *columns)
 
 
 def _payment_rows(feed: Feed, record_types: tuple[str, ...]) -> DataFrame:

@@ -1,22 +1,23 @@
 """Text files under names of the caller's choosing, which Spark's own writers cannot give.
 
-Spark groups and sorts the lines, and the executors stream them to the shared file system. A file appears under
-its name only when it is complete, so neither a repeated task nor a reader that watches the folder sees half.
+Spark groups and sorts the lines. On a mounted disk the tasks then write the files themselves; on any other file
+system Spark writes them and they are renamed. Either way a file appears under its name only when it is complete,
+so neither a repeated task nor a reader that watches the folder ever meets half of one.
 """
 
 import itertools
-import posixpath
-import re
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import partial
+from pathlib import Path
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
 
 from settlemill import storage
+from settlemill.functions.sql import derive, literal
 from settlemill.shipping import ship_with_tasks
 from settlemill.sources.files import CONTINUED_FOLDER, stored_name
 
@@ -32,33 +33,48 @@ def write_named_files(
     """Write the ``text`` of ``lines`` into a UTF-8 file per ``name``, in the order of ``line_no``.
 
     So that no task has to write a huge file alone, lines numbered ``lines_per_piece`` and up go on in the
-    folder's continuation folders. Each piece starts with ``header``, if there is one.
+    folder's continuation folders. Each piece starts with ``header``, if there is one. A file that is already
+    there is left as it is.
     """
-    uri = storage.make_folder(lines.sparkSession, folder)
-    name = stored_name(lines.sparkSession, "name")
+    spark = lines.sparkSession
     piece = f"greatest(line_no div {lines_per_piece}, 0)"
-    placed = lines.selectExpr(
-        f"concat(if({piece} = 0, '', concat('{CONTINUED_FOLDER}/', {piece}, '/')), {name}) AS path",
-        "line_no",
-        r"cast(concat(text, '\n') AS binary) AS content",
-    )
-    ordered = placed.repartition("path").sortWithinPartitions("path", "line_no").drop("line_no")
-    opening = f"{header}\n".encode() if header else b""
-    ordered.mapInArrow(partial(_write_files, uri, opening), "path string").write.format("noop").save(mode="append")
-
-
-def _write_files(uri: str, opening: bytes, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, folder = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
+    subfolder = f"if({piece} = 0, '', concat('{CONTINUED_FOLDER}/', {piece}, '/'))"
+    files = derive(lines, path=f"concat({subfolder}, {stored_name(spark, 'name')})").repartition("path")
+    if header:
+        is_first = "row_number() OVER (PARTITION BY path ORDER BY line_no) = 1"
+        files = derive(files, text=rf"if({is_first}, concat({literal(header)}, '\n', text), text)")
+    files = files.sortWithinPartitions("path", "line_no").select("path", "text")
+
+    storage.make_folder(spark, folder)
+    if mounted := storage.mounted_path(spark, folder):
+        content = files.selectExpr("path", r"cast(concat(text, '\n') AS binary) AS content")
+        content.mapInArrow(partial(_write_files, mounted), "path string").write.format("noop").save(mode="append")
+    else:
+        _write_and_rename(files, folder)
+
+
+def _write_and_rename(files: DataFrame, folder: str) -> None:
+    """Like the commit of any Spark write, this takes one rename per file, and moves no rows."""
+    spark = files.sparkSession
+    with storage.Scratch(spark, hidden_in=folder) as scratch:
+        written = scratch.new_path()
+        files.write.partitionBy("path").text(written)
+        for partition in storage.visible_names(spark, written):
+            (part,) = storage.visible_names(spark, f"{written}/{partition}")
+            target = f"{folder}/{unquote(partition.removeprefix('path='))}"
+            if not storage.exists(spark, target):
+                storage.move(spark, f"{written}/{partition}/{part}", target)
+
+
+def _write_files(folder: Path, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for path, runs in itertools.groupby(_runs(batches), key=lambda run: run[0]):
-        target = f"{folder}/{path}"
-        in_transit = f"{folder}/.{uuid.uuid4().hex}"
-        file_system.create_dir(posixpath.dirname(target))
-        with file_system.open_output_stream(in_transit, compression=None) as file:
-            file.write(opening)
-            for _, content in runs:
-                file.write(content)
-        file_system.move(in_transit, target)
-        yield pa.record_batch({"path": [path]})
+        target, in_transit = folder / path, folder / f".{uuid.uuid4().hex}"
+        if not target.exists():
+            with in_transit.open("wb") as file:
+                file.writelines(content for _, content in runs)
+            target.parent.mkdir(parents=True, exist_ok=True)
+            in_transit.rename(target)
+            yield pa.record_batch({"path": [path]})
 
 
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:

@@ -102,7 +102,7 @@ class Warehouse:
     def record(self, name: str, files: DataFrame | None, rows: DataFrame, source: str = "file_name") -> DataFrame:
         """Keep what this run found about ``files`` in place of earlier findings, and return it as written."""
         findings = self.history(name, partition=BY_RUN_DATE, source=source)
-        findings.replace_files(files, self.stamped(rows))
+        findings.replace_files(files, self.stamped(rows.hint("rebalance")))
         of_this_day = findings.read().where(f"run_date = DATE '{self.run_time.date()}'")
         return self.of_this_run(of_this_day).select(rows.columns)
 

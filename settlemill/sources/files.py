@@ -6,7 +6,6 @@
 """
 
 from collections.abc import Sequence
-from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -52,8 +51,8 @@ def input_paths(spark: SparkSession, path: str) -> list[str]:
 
 def check_all_visible(spark: SparkSession, folder: str) -> None:
     """Refuse a local folder with accented names if the JVM, started without a UTF-8 locale, would skip those."""
-    scheme, _, path = storage.qualified(spark, folder).partition(":")
-    if scheme == "file" and not storage.has_unicode_names(spark):
-        for file in Path(path).glob("*"):
+    mounted = storage.mounted_path(spark, folder)
+    if mounted and not storage.has_unicode_names(spark):
+        for file in mounted.glob("*"):
             if not file.name.isascii():
                 raise OSError(f"Spark cannot see {file}; start it with a UTF-8 locale, such as LC_ALL=C.UTF-8")

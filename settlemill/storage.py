@@ -5,6 +5,7 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,11 +26,6 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path below the shared folder that nothing else uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)
@@ -58,11 +54,24 @@ def has_unicode_names(spark: SparkSession) -> bool:
     return spark._jvm.java.lang.System.getProperty("sun.jnu.encoding") == "UTF-8"
 
 
-def make_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder unless it exists, and return its full URI."""
+def mounted_path(spark: SparkSession, path: str) -> Path | None:
+    """The path as the operating system knows it; None if only Hadoop can reach its file system."""
+    scheme, _, rest = qualified(spark, path).partition(":")
+    return Path(rest) if scheme == "file" else None
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
-    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file a new, unused path on the same file system."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    file_system.mkdirs(new.getParent())
+    if not file_system.rename(old, new):
+        raise OSError(f"could not move {source} to {target}")
 
 
 class Scratch:
@@ -70,11 +79,13 @@ class Scratch:
 
     Writing a result here cuts its lineage, lets several consumers share one computation, survives the loss
     of executors, and tells Spark the result's true size, so that it is broadcast only if it is small. The
-    folder is made on first use and removed when the ``with`` block ends, or else with the application.
+    folder is made on first use and removed when the ``with`` block ends, or else with the application. It lies
+    in the shared folder, unless files are to be moved out of it into the folder that it is ``hidden_in``.
     """
 
-    def __init__(self, spark: SparkSession):
+    def __init__(self, spark: SparkSession, hidden_in: str | None = None):
         self._spark = spark
+        self._hidden_in = hidden_in
         self._folder = None
 
     def __enter__(self) -> "Scratch":
@@ -98,7 +109,8 @@ class Scratch:
 
     def _open(self) -> str:
         if self._folder is None:
-            self._folder = new_folder(self._spark, "scratch")
+            start = f"{self._hidden_in}/_" if self._hidden_in else f"{shared_folder(self._spark)}/"
+            self._folder = f"{start}scratch-{uuid.uuid4().hex}"
             file_system, location = _locate(self._spark, self._folder)
             file_system.mkdirs(location)
             file_system.deleteOnExit(location)
@@ -113,4 +125,4 @@ def materialize(rows: DataFrame) -> DataFrame:
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system of a path, configured as for Spark's own readers and writers."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

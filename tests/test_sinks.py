@@ -1,5 +1,6 @@
 """Tables, exports and scratch space."""
 
+import uuid
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -18,6 +19,14 @@ from settlemill.sources.landing import read_feed_files
 from tests.support import bag, session_with, stored
 
 
+@pytest.fixture(params=["mounted", "hadoop"])
+def folder(request, spark, tmp_path):
+    """``tmp_path`` as a plain path, and behind a file system that only Hadoop can reach."""
+    mount = f"m{uuid.uuid4().hex}"
+    with overridden(spark, {f"fs.viewfs.mounttable.{mount}.link./data": tmp_path.as_uri()}):
+        yield str(tmp_path) if request.param == "mounted" else f"viewfs://{mount}/data"
+
+
 def history_rows(spark, *rows):
     named = [{"file_name": name, "transfer_date": date(2024, month, 1), "value": value} for name, month, value in rows]
     return spark.createDataFrame(pa.Table.from_pylist(named))
@@ -56,22 +65,30 @@ def test_only_oversized_loads_are_exported_in_several_files(spark, tmp_path):
     assert bag(read_export(session, str(tmp_path), rows.columns)) == bag(rows)
 
 
-def test_a_long_file_is_written_in_pieces_and_read_as_one(spark, tmp_path):
+def test_a_long_file_is_written_in_pieces_and_read_as_one(spark, tmp_path, folder):
     lines = spark.range(1, 26).selectExpr("'a b.csv' AS name", "id AS line_no", "concat(id, '^03^\"x^') AS text")
-    write_named_files(lines, str(tmp_path), lines_per_piece=10)
+    write_named_files(lines, folder, lines_per_piece=10)
     (tmp_path / "done").mkdir()
     (tmp_path / "done/a b.csv").write_text("1^00^not landed\n")
     assert (tmp_path / "continued/2/a b.csv").read_text() == "".join(f'{n}^03^"x^\n' for n in range(20, 26))
-    read = read_feed_files(spark, str(tmp_path)).collect()
+    read = read_feed_files(spark, folder).collect()
     assert sorted(read) == [("a b.csv", n, "03", '"x^') for n in range(1, 26)]
 
 
-def test_names_that_a_folder_cannot_hold_stay_inside_it_and_come_back(spark, tmp_path):
+def test_names_that_a_folder_cannot_hold_stay_inside_it_and_come_back(spark, tmp_path, folder):
     names = ["../a.csv", ".csv", "_a +%.csv", "c:/a.csv"]
     lines = spark.createDataFrame(pa.table({"name": names})).selectExpr("name", "1 AS line_no", "'1^00^x' AS text")
-    write_named_files(lines, str(tmp_path / "in"))
+    write_named_files(lines, f"{folder}/in")
     assert {file.parent for file in tmp_path.rglob("*.csv")} == {tmp_path / "in"}
-    assert sorted(row.file_name for row in read_feed_files(spark, str(tmp_path / "in")).collect()) == names
+    assert sorted(row.file_name for row in read_feed_files(spark, f"{folder}/in").collect()) == names
+
+
+def test_a_named_file_gets_its_header_and_is_never_overwritten(spark, tmp_path, folder):
+    (tmp_path / "0.csv").write_text("landed")
+    lines = spark.range(4).selectExpr("concat(id % 2, '.csv') AS name", "-id AS line_no", "string(id) AS text")
+    write_named_files(lines, folder, header="id")
+    files = {file.name: file.read_text() for file in tmp_path.glob("[!.]*")}
+    assert files == {"0.csv": "landed", "1.csv": "id\n3\n1\n"}
 
 
 def test_what_a_killed_write_left_behind_is_not_committed_by_the_next(spark, tmp_path):
