@@ -124,7 +124,6 @@ STATED_TOTALS = tuple(field.name for field in _stated_totals(1))
 
 # The positions below are those of the feed's interchange format.
 _OUTCOME = [Field("result", 338, 2, CODE), *_adjacent(340, 3, CODE, *_numbered("diag", 3))]
-OUTCOME_FIELDS = tuple(field.name for field in _OUTCOME)
 _ROUTING = [
     *_adjacent(1, 2, CODE, "service", "operation", "origin_type"),
     Field("origin_entity", 7, 3, CODE),
@@ -261,6 +260,9 @@ LAYOUTS: dict[str, Layout] = {
     ),
 }
 
+# The fields with which every record ends: the sender's result code, then three diagnostic codes.
+OUTCOME = _layout(*_OUTCOME)
+
 # An incidence record holds seven slots side by side; the positions of SLOT count from the start of a slot.
 SLOT_COUNT = 7
 FIRST_SLOT_START = 12

@@ -69,7 +69,7 @@ def paid_records(feed: Feed, record_types: Sequence[str], columns: Mapping[str,
 def paid_movements(feed: Feed, movement_type: str) -> DataFrame:
     """The slots of one movement type on paid incidence records, with their ``employer``."""
     records = paid_records(feed, [INCIDENCE], fields([INCIDENCE], "employer"))
-    return unpack_slots(records).where(f"movement_type = '{movement_type}'")
+    return unpack_slots(records, movement_type)
 
 
 def with_payment_totals(

@@ -86,12 +86,17 @@ def slot_values(*names: str) -> str:
     return f"transform(filter({_slot_texts()}, text -> trim(text) != ''), text -> struct({values}))"
 
 
-def unpack_slots(incidence_lines: DataFrame) -> DataFrame:
-    """One row per slot that names a worker, with ``slot_no`` from 1 and the slot's fields."""
+def unpack_slots(incidence_lines: DataFrame, movement_type: str | None = None) -> DataFrame:
+    """One row per slot that names a worker, with ``slot_no`` from 1 and the slot's fields.
+
+    Blank slots, and those of another ``movement_type`` if one is given, are dropped before any field is cleaned.
+    The array of slots is never empty; the outer form keeps Spark from building it a second time to test for that.
+    """
+    wanted = one_of(slice_of("_slot", SLOT["movement_type"]), [movement_type]) if movement_type else "trim(_slot) != ''"
     slots = (
         decode(incidence_lines, {"_slots": _slot_texts()})
-        .selectExpr("*", "posexplode(_slots) AS (_place, _slot)")
-        .where("trim(_slot) != ''")
+        .selectExpr("*", "posexplode_outer(_slots) AS (_place, _slot)")
+        .where(wanted)
     )
     values = {name: value_of("_slot", field) for name, field in SLOT.items()}
     return derive(slots, slot_no="_place + 1", **values).where("nss IS NOT NULL").drop("_slots", "_place", "_slot")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from settlemill.functions.numbers import TOTAL
 from settlemill.functions.sql import named
-from settlemill.layouts import EMPLOYER_HEADER, INCIDENCE, OUTCOME_FIELDS, SLOT, WORKER
+from settlemill.layouts import EMPLOYER_HEADER, INCIDENCE, OUTCOME, SLOT, WORKER
 from settlemill.operators.carry import SETTLEMENT_KEY, block_openings, carry_down
 from settlemill.operators.feed import Feed
 from settlemill.operators.figures import record_figures
@@ -34,8 +34,8 @@ def feed_carry_down(spark: SparkSession, data_dir: str) -> DataFrame:
 def incidence_slots_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """The different incidence slots of each settlement, paid or not, with the number of ``copies`` of each."""
     records = read_feed(spark, data_dir).carried([INCIDENCE]).withColumnRenamed("carried_folio", "folio")
-    slots = unpack_slots(decode(records, fields([INCIDENCE], "employer", *OUTCOME_FIELDS)))
-    key = ["file_name", "bank", "group_no", "folio", "employer", *SLOT, *OUTCOME_FIELDS]
+    slots = unpack_slots(decode(records, fields([INCIDENCE], "employer", *OUTCOME)))
+    key = ["file_name", "bank", "group_no", "folio", "employer", *SLOT, *OUTCOME]
     return slots.groupBy(key).agg(*named(copies="count(*)"))
 
 

@@ -11,7 +11,7 @@ from settlemill.layouts import (
     INCIDENCE,
     LAYOUTS,
     NO_DIAGNOSTIC,
-    OUTCOME_FIELDS,
+    OUTCOME,
     PAYMENT_TYPES,
     RECORD_TYPES,
     RESULT_ACCEPTED,
@@ -19,7 +19,7 @@ from settlemill.layouts import (
     Kind,
 )
 from settlemill.operators.joins import attach
-from settlemill.operators.records import by_record_type, decode, field_slice, field_value, fields
+from settlemill.operators.records import by_record_type, decode, field_slice, field_value, value_of
 from settlemill.sources.tables import read_feed
 
 # Where the loader that filled the older history read a field differently from its layout.
@@ -97,10 +97,9 @@ def shipped_layout_differences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def diagnostic_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the sender did not accept records: their diagnostic codes per month, bank, record type and result."""
-    result, *diagnostics = OUTCOME_FIELDS
-    records = read_feed(spark, data_dir).carried(
-        RECORD_TYPES, fields(RECORD_TYPES, *OUTCOME_FIELDS), where=f"{result} != '{RESULT_ACCEPTED}'"
-    )
+    result, *diagnostics = OUTCOME
+    outcome = {name: value_of("resto", field) for name, field in OUTCOME.items()}
+    records = read_feed(spark, data_dir).carried(RECORD_TYPES, outcome, where=f"{result} != '{RESULT_ACCEPTED}'")
     codes = f"array_except(array({', '.join(diagnostics)}), array(NULL, '{NO_DIAGNOSTIC}'))"
     return (
         derive(records, month=month_of("transfer_date"), record_type="tp_mov", code=f"explode_outer({codes})")
