@@ -43,7 +43,7 @@ def base62_amount(value: str) -> str:
         f"(instr('{BASE62_DIGITS}', substring({value}, {place}, 1)) - 1) * {62 ** (3 - place)}"
         for place in (1, 2, 3)
     )
-    return scaled(f"if({is_base62(value)}, {hundredths}, 0)", 2)
+    return scaled(f"coalesce(int({is_base62(value)}) * ({hundredths}), 0)", 2)
 
 
 def converted(value: str, pattern: str, result: str) -> str:

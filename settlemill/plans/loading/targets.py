@@ -11,6 +11,7 @@ from settlemill.operators import targets
 from settlemill.operators.feed import Feed, StoredFeed
 from settlemill.operators.figures import FIGURE_COLUMNS, figure_inputs, loaded_figures, sum_figures
 from settlemill.operators.targets import TARGETS, Target
+from settlemill.settings import WIDE_ROWS, overridden
 from settlemill.sinks.audit import AuditedWarehouse
 from settlemill.sinks.tables import HistoryTable
 from settlemill.sinks.warehouse import BY_RUN_DATE, BY_TRANSFER_MONTH, Warehouse
@@ -60,9 +61,10 @@ def load_all_targets(feed: Feed, warehouse: Warehouse, staged: bool = True) -> D
     replaced = feed.files if start_load(feed.files, warehouse) else None
     loads = [partial(load_target, target, feed, warehouse, replaced, staged) for target in TARGETS]
     keep = partial(warehouse.record, FIGURES_TABLE, replaced)
-    if not staged:
-        return concurrently(warehouse.spark, lambda: keep(loaded_figures(feed)), *loads)[0]
-    concurrently(warehouse.spark, *loads)
+    with overridden(warehouse.spark, WIDE_ROWS):
+        if not staged:
+            return concurrently(warehouse.spark, lambda: keep(loaded_figures(feed)), *loads)[0]
+        concurrently(warehouse.spark, *loads)
     return keep(_figures_as_written(warehouse))
 
 
@@ -138,7 +140,9 @@ def _load_alone(target: Target, spark: SparkSession, data_dir: str, output: str
     """Load one target whatever the load log says, and return the new rows from history without their stamps."""
     with AuditedWarehouse(spark, output, "target-load") as warehouse, Scratch(spark) as scratch:
         feed = _feed_for(target, read_table(spark, data_dir, "feed_lines"), scratch)
-        history = load_target(target, feed, warehouse, feed.files if start_load(feed.lines, warehouse) else None)
+        replaced = feed.files if start_load(feed.lines, warehouse) else None
+        with overridden(spark, WIDE_ROWS):
+            history = load_target(target, feed, warehouse, replaced)
     return warehouse.of_this_run(history.read()).drop("load_date", "processed_at", *BY_TRANSFER_MONTH)
 
 

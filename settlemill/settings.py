@@ -17,6 +17,10 @@ RECOMMENDED = {
     "spark.sql.ui.explainMode": "simple",
 }
 
+# Under this, rows as wide as a target's are decoded in many small methods rather than in one that is too large for
+# the JVM to compile.
+WIDE_ROWS = {"spark.sql.codegen.maxFields": 24}
+
 # A load generates a few hundred classes, and a stream needs the same ones for every increment.
 _AT_STARTUP = {"spark.sql.codegen.cache.maxEntries": "2000", "spark.ui.enabled": "false"}
 
