@@ -8,11 +8,12 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from settlemill.catalogue import jobs
 from settlemill.plans.loading.landing import restore_month
 from settlemill.plans.loading.run import load_landing_folder
 from settlemill.plans.loading.staged import stage_files
+from settlemill.registry import jobs
 from settlemill.settings import new_session
+from settlemill.sinks.catalogue import publish
 from settlemill.sinks.warehouse import Warehouse
 from settlemill.sources.landing import FEED_FOLDER, NoFeedFilesError, watch_feed_files
 from settlemill.streaming.feed_ingest import start_feed_ingest
@@ -110,7 +111,7 @@ def _stage(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    print(*Warehouse(spark, arguments.output).publish(arguments.name), sep="\n")
+    print(*publish(Warehouse(spark, arguments.output), arguments.name), sep="\n")
 
 
 def _restore(spark: SparkSession, arguments: argparse.Namespace) -> None:

@@ -1,5 +1,7 @@
 """Loading pipe-delimited staged files: into a staging table, a typed table, and on into history."""
 
+import posixpath
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,9 +38,12 @@ def stage_files(
     it, the catalogue decides.
     """
     rows = read_staged_files(spark, path, columns)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)}")
+    writer, placement = rows.write, ""
+    if location:
+        folder = qualified(spark, location)
+        writer, placement = writer.option("path", folder), f"LOCATION {literal(posixpath.dirname(folder))}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)} {placement}")
     name = f"{identifier(database)}.{identifier(table)}"
-    writer = rows.write.option("path", qualified(spark, location)) if location else rows.write
     writer.saveAsTable(name, "parquet", "overwrite")
     return spark.table(name)
 
@@ -48,9 +53,13 @@ def staged_file_to_table(
     data_dir: str,
     output: str | None = None,
     database: str = "lt_replay",
-    table: str = "staged_rows",
+    table: str | None = None,
 ) -> DataFrame:
-    """Replay stored staged lines as files, load them into a named staging table, and return that table."""
+    """Replay stored staged lines as files, load them into a named staging table, and return that table.
+
+    Without a ``table``, a run with ``output`` overwrites ``staged_rows``, and a trial run gets a name of its own.
+    """
+    table = table or ("staged_rows" if output else f"trial_{uuid.uuid4().hex}")
     with Scratch(spark) as scratch:
         folder = scratch.new_path()
         replay.write_staged_files(read_table(spark, data_dir, "staged_lines"), folder)

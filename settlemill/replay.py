@@ -75,7 +75,7 @@ def in_order_of(rows: DataFrame, number: str, increments: int = INCREMENTS) -> I
 
 
 def _field(name: str, ends_line: bool = False) -> str:
-    """A field as it is written. The last one of a feed line may hold carets, and seldom holds anything else."""
+    """A field as it is written. The last one of a feed line may hold carets, and is rewritten only if need be."""
     if ends_line:
         replaced = f"translate({name}, {literal(_SEPARATORS[:2])}, '{_STAND_INS[:2]}')"
         return f"if({has_line_break(name)}, {replaced}, coalesce({name}, ''))"

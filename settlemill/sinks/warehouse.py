@@ -16,10 +16,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from settlemill.functions.dates import month_of
-from settlemill.functions.sql import derive, identifier, literal, moment
+from settlemill.functions.sql import derive, moment
 from settlemill.sinks.tables import HistoryTable, Table, Write, utc_now
 from settlemill.sources.schemas import TABLES, Columns
-from settlemill.storage import Scratch, qualified, visible_names
+from settlemill.storage import Scratch
 
 logger = logging.getLogger(__name__)
 
@@ -40,17 +40,18 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None, run_time: datetime | None = None):
         self.spark = spark
         self.root = root.rstrip("/") if root else Scratch(spark).new_path()
+        self.layers = {STAGING_LAYER: f"{self.root}/staging", HISTORY_LAYER: f"{self.root}/history"}
         self.run_time = run_time or utc_now()
         self.writes: list[tuple[str, Write]] = []
 
     def staging(self, name: str, columns: Columns | None = None) -> Table:
         """A table that each run overwrites."""
-        path = f"{self.root}/staging/{name}"
+        path = f"{self.layers[STAGING_LAYER]}/{name}"
         return Table(self.spark, path, columns, on_write=self._recorder(STAGING_LAYER, name))
 
     def table(self, name: str, columns: Columns | None = None, **partition: str) -> Table:
         """A table that is kept from run to run."""
-        path = f"{self.root}/history/{name}"
+        path = f"{self.layers[HISTORY_LAYER]}/{name}"
         return Table(self.spark, path, columns, partition, self._recorder(HISTORY_LAYER, name))
 
     def current(self, name: str, columns: Columns | None = None) -> Table:
@@ -65,7 +66,7 @@ class Warehouse:
         source: str = "file_name",
     ) -> HistoryTable:
         """A table whose rows are added and replaced file by file."""
-        path = f"{self.root}/history/{name}"
+        path = f"{self.layers[HISTORY_LAYER]}/{name}"
         return HistoryTable(self.spark, path, columns, partition, self._recorder(HISTORY_LAYER, name), source)
 
     def load_log(self) -> Table:
@@ -89,7 +90,10 @@ class Warehouse:
         return rows.where(f"processed_at = {moment(self.run_time)}")
 
     def deliver(self, name: str, files: DataFrame | None, rows: DataFrame, staged: bool = True) -> HistoryTable:
-        """Stamp the rows of ``files`` and pass them through the staging table into the history table ``name``."""
+        """Stamp ``rows`` and pass them through the staging table into the history table ``name``.
+
+        There they replace the earlier rows of ``files``, which is None if there are known to be none.
+        """
         rows = self.stamped(rows)
         if staged:
             staging = self.staging(name)
@@ -100,7 +104,10 @@ class Warehouse:
         return history
 
     def record(self, name: str, files: DataFrame | None, rows: DataFrame, source: str = "file_name") -> DataFrame:
-        """Keep what this run found about ``files`` in place of earlier findings, and return it as written."""
+        """Keep what this run found about some files in a table by run date, and return it as written.
+
+        As in ``deliver``, it replaces what was kept about ``files``, whose names are in the column ``source``.
+        """
         findings = self.history(name, partition=BY_RUN_DATE, source=source)
         findings.replace_files(files, self.stamped(rows.hint("rebalance")))
         of_this_day = findings.read().where(f"run_date = DATE '{self.run_time.date()}'")
@@ -114,23 +121,5 @@ class Warehouse:
             for row in self.of_this_run(table.read()).select(measures.columns).collect():
                 logger.info("%s: %s", name, row.asDict())
 
-    def publish(self, name: str) -> list[str]:
-        """Enter the tables into the catalogue, in the databases ``lt_<name>`` and ``te_<name>``, and list them.
-
-        The entries only point to the tables' folders. Publish again after a load to make new partitions known.
-        """
-        published = []
-        for layer, folder in ((STAGING_LAYER, f"{self.root}/staging"), (HISTORY_LAYER, f"{self.root}/history")):
-            database = identifier(f"{layer}_{name}")
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-            for table in visible_names(self.spark, folder):
-                entry, path = f"{database}.{identifier(table)}", qualified(self.spark, f"{folder}/{table}")
-                first_child = next(visible_names(self.spark, path), None)
-                if first_child:
-                    self.spark.sql(f"CREATE TABLE IF NOT EXISTS {entry} USING parquet LOCATION {literal(path)}")
-                    self.spark.sql(f"{'REPAIR' if '=' in first_child else 'REFRESH'} TABLE {entry}")
-                    published.append(f"{layer}_{name}.{table}")
-        return sorted(published)
-
     def _recorder(self, layer: str, name: str) -> Callable[[Write], None]:
         return lambda write: self.writes.append((f"{layer}.{name}", write))

@@ -4,9 +4,9 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from settlemill.catalogue import jobs
 from settlemill.definitions import definition_file
 from settlemill.operators.blocks import BLOCK_LINES_SETTING
+from settlemill.registry import jobs
 from settlemill.sources.landing import NoFeedFilesError
 from tests.support import assert_as_defined, session_with, write_tables
 

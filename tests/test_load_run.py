@@ -116,6 +116,12 @@ def test_a_landing_folder_without_feed_files_needs_attention(spark, tmp_path, ca
     assert [row["error_class"] for row in stored(tmp_path / "out/history/audit") if row["status"] == "ERROR"] == [3]
 
 
+def test_a_trial_run_takes_only_the_first_lines(spark, tmp_path):
+    land(tmp_path, "a.csv", lot() + lot(folio=8))
+    (outcome,) = load_landing_folder(spark, str(tmp_path), trial_lines=len(lot())).collect()
+    assert (outcome.status, outcome.rows_loaded) == ("unchecked", len(lot()))
+
+
 def test_cut_files_cannot_be_loaded_into_a_real_warehouse(spark, tmp_path):
     with pytest.raises(ValueError, match="trial"):
         load_landing_folder(spark, str(tmp_path), str(tmp_path / "out"), trial_lines=5)

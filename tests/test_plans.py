@@ -4,10 +4,10 @@ import re
 
 import pytest
 
-from settlemill.catalogue import jobs
 from settlemill.operators.blocks import BLOCK_LINES_SETTING
 from settlemill.operators.joins import attach
 from settlemill.operators.targets import TARGETS, WORKER_DETAILS
+from settlemill.registry import jobs
 from settlemill.sources.tables import read_feed
 from tests.support import lot, numbered, session_with, write_tables
 

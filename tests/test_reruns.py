@@ -6,10 +6,10 @@ from decimal import Decimal
 
 import pytest
 
-from settlemill.catalogue import jobs
 from settlemill.plans.history.masters import employer_master_upsert, worker_latest_upsert
 from settlemill.plans.loading.online_history import settlement_load_restart
 from settlemill.plans.loading.staged import staged_typed_table
+from settlemill.registry import jobs
 from settlemill.sinks.tables import Table
 from tests.support import bag, incidence, lot, numbered, stored, write_tables
 
