@@ -2,6 +2,6 @@
 
 Each function takes SQL text (a column name or any expression) and returns SQL text, to be used in
 ``selectExpr``, ``where`` or ``spark.sql``. Text is used instead of ``Column`` objects because a record layout
-expands to about a thousand expression nodes: Spark parses them in milliseconds, whereas building them one
-JVM call at a time takes seconds. Nothing here runs Python on the executors.
+expands to about a thousand expression nodes: building them one JVM call at a time takes most of a
+second per table. Nothing here runs Python on the executors.
 """

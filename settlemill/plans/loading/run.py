@@ -50,8 +50,9 @@ def load_landing_folder(
     * ``failed``: it is loaded, but the control figures do not confirm its counts or amounts;
     * ``ok``: it is loaded and confirmed.
 
-    ``reload`` loads logged files again, in place of their earlier rows. ``trial_lines`` cuts every file to that
-    many lines, and is refused together with ``output``, where it would log half-loaded files as done.
+    ``reload`` loads logged files again, in place of their earlier rows. They stay logged meanwhile, so a reload
+    that stops has to be repeated as a reload. ``trial_lines`` cuts every file to that many lines, and is refused
+    together with ``output``, where it would log half-loaded files as done.
     """
     if trial_lines and output:
         raise ValueError("trial_lines is only for trial runs, which have no output")

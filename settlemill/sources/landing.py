@@ -10,6 +10,7 @@ from settlemill.functions.numbers import converted
 from settlemill.functions.sql import derive, literal
 from settlemill.sources.delimited import read_delimited
 from settlemill.sources.files import (
+    ANY_FILE_AGE,
     CONTINUED_FOLDER,
     SOURCE_NAME,
     check_all_visible,
@@ -22,9 +23,6 @@ from settlemill.sources.schemas import CONTROL_FIELDS, TABLES, no_rows
 FEED_FOLDER = "feed"
 CONTROL_FOLDER = "control"
 
-# A file stream ignores files much older than the newest it has seen, but deliveries can be months late.
-ANY_FILE_AGE = "36500d"
-
 
 class NoFeedFilesError(FileNotFoundError):
     """A landing folder holds nothing to load, which usually means that the transfer failed."""

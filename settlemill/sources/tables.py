@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from settlemill.operators.feed import Feed
+from settlemill.sources.files import ANY_FILE_AGE
 from settlemill.sources.schemas import TABLES, ddl
 
 
@@ -23,4 +24,5 @@ def read_feed(spark: SparkSession, data_dir: str) -> Feed:
 
 def watch_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The stream of rows of table ``name`` that arrive in or below ``folder`` as Parquet files."""
-    return spark.readStream.schema(ddl(TABLES[name])).parquet(folder, recursiveFileLookup=True)
+    reader = spark.readStream.schema(ddl(TABLES[name])).option("maxFileAge", ANY_FILE_AGE)
+    return reader.parquet(folder, recursiveFileLookup=True)

@@ -1,8 +1,10 @@
 """What the streams do between increments, and when an increment is attempted twice."""
 
+import os
 from collections import Counter
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -85,3 +87,12 @@ def test_a_late_report_joins_two_bursts(arrive, tmp_path):
     arrive(start_failure_bursts, "step_results", failure(3, 30))
     (burst,) = stored(tmp_path / "history")
     assert (burst["first_at"], burst["failures"], burst["first_id"]) == (NOON, 3, 1)
+
+
+def test_a_file_that_was_written_long_ago_still_counts(arrive, tmp_path):
+    failure = {"id": 1, "started_at": NOON, "error_text": "failed"}
+    arrive(start_failure_bursts, "step_results", failure)
+    pq.write_table(arrow_table("step_results", [failure]), tmp_path / "inbox/old.parquet")
+    os.utime(tmp_path / "inbox/old.parquet", (NOON.timestamp(),) * 2)
+    arrive(start_failure_bursts, "step_results")
+    assert [row["failures"] for row in stored(tmp_path / "history")] == [2]
