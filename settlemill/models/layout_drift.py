@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from settlemill.functions.sql import derive, named, one_of
 from settlemill.layouts import RECORD_LENGTH, RECORD_TYPES
+from settlemill.operators.carry import block_openings, carry_down
 from settlemill.operators.feed import Feed
 from settlemill.operators.records import PADDED_IMAGE, decode
 from settlemill.shipping import ship_with_tasks
@@ -56,7 +57,10 @@ def learn_profile(lines: DataFrame) -> np.ndarray:
 
 
 def with_shift(lines: DataFrame, profile: np.ndarray) -> DataFrame:
-    """Add the struct ``fit``: a record's ``shift`` to the right, 0 if none, and the position it starts from."""
+    """Add the struct ``fit``: a record's ``shift`` to the right, 0 if none, and the position it starts from.
+
+    It is null on lines without a record of a known type.
+    """
     best_shift = F.arrow_udf(
         lambda types, images: _best_shifts(profile, types, images), "shift int, from_position int"
     )
@@ -68,9 +72,10 @@ def layout_drift(feed: Feed) -> DataFrame:
     """A verdict per bank within a file, per file, and per bank, as ``level`` says.
 
     ``drifted_types`` lists the record types whose layout has drifted, and ``shift`` and ``from_position`` describe
-    the drift that affects most records.
+    the drift that affects most records. Rejected files are judged too, since a shift may be why they were.
     """
-    records = Feed(with_shift(feed.lines, learn_profile(feed.lines))).carried(RECORD_TYPES, where=_HAS_RECORD)
+    lines = with_shift(feed.lines, learn_profile(feed.lines))
+    records = carry_down(lines, block_openings(feed.lines), rejected_too=True).where("fit IS NOT NULL")
     key = ["file_name", "bank", "tp_mov"]
     types = (
         records.groupBy(*key, "fit.shift")
@@ -144,7 +149,7 @@ def _best_shifts(profile: np.ndarray, types: pa.Array, images: pa.Array) -> pa.S
             strongest[better] = evidence[better].max(axis=1)
             shifts[rows[better]] = shift
             positions[rows[better]] = RECORD_LENGTH - evidence[better].argmax(axis=1)
-    return pa.StructArray.from_arrays([shifts, positions], ["shift", "from_position"])
+    return pa.StructArray.from_arrays([shifts, positions], ["shift", "from_position"], mask=pa.array(type_numbers < 0))
 
 
 def _gains(profile: np.ndarray, shift: int) -> np.ndarray:

@@ -68,7 +68,7 @@ def block_openings(lines: DataFrame) -> DataFrame:
     )
 
 
-def carry_down(lines: DataFrame, openings: DataFrame) -> DataFrame:
+def carry_down(lines: DataFrame, openings: DataFrame, rejected_too: bool = False) -> DataFrame:
     """The lines of accepted files with their carried values, partitioned by file and ``block``.
 
     ``openings`` must stem from all lines. From ``lines``, any but the header types may have been filtered out
@@ -83,7 +83,7 @@ def carry_down(lines: DataFrame, openings: DataFrame) -> DataFrame:
         _last_bank=f"last(_bank, true) OVER {_LINES_SO_FAR}",
         _last_folio=f"last(_folio, true) OVER {_LINES_SO_FAR}",
     )
-    return running.join(openings.where(IS_ACCEPTED), BLOCK_KEY).selectExpr(
+    return running.join(openings if rejected_too else openings.where(IS_ACCEPTED), BLOCK_KEY).selectExpr(
         *blocks.columns,
         "transfer_date",
         "day_seq",

@@ -9,11 +9,12 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from settlemill.definitions import with_terms
 from settlemill.models.collection_forecast import daily_collection_forecast, day_shares
 from settlemill.models.contribution_anomalies import contribution_anomaly_scores
 from settlemill.models.late_payment import CHANCES, fit_prior, late_payment_model
 from settlemill.models.layout_drift import feed_layout_drift
-from tests.support import bag, stored, write_tables
+from tests.support import bag, query, stored, write_tables
 
 
 def sample_rows(sample_data, size, table):
@@ -100,3 +101,19 @@ def test_planted_layout_shifts_are_found_and_nothing_else(spark, sample_data, tm
     assert files == {wider: ("03", 2), narrower: ("05", -1)}
     banks = {level: {row.bank for row in drifted if row.level == level} for level in ("bank", "file_bank")}
     assert banks["bank"] == banks["file_bank"] != set()
+
+
+def test_a_shifted_bank_and_a_file_too_shifted_to_be_accepted_are_found(spark, sample_data, tmp_path):
+    sql = with_terms("SELECT file_name, id, tp_mov, resto, bank FROM carried_lines WHERE resto IS NOT NULL")
+    lines = query(str(sample_data / "sf0.01"), sql).to_pylist()
+    bank = Counter(row["bank"] for row in lines).most_common(4)[-1][0]
+    first_file = min(row["file_name"] for row in lines)
+    copy = [row for row in lines if row["file_name"] == first_file]
+    copy = [row | {"file_name": "indented.csv", "resto": " " + row["resto"]} for row in copy]
+    for row in (row for row in lines if row["bank"] == bank):
+        row["resto"] = row["resto"][:60] + row["resto"][63:]
+
+    verdicts = feed_layout_drift(spark, write_tables(tmp_path, feed_lines=lines + copy))
+    drifted = verdicts.where("drifted AND level = 'file_bank'").collect()
+    assert {row.shift for row in drifted if row.file_name == "indented.csv"} == {1}
+    assert {(row.bank, row.shift) for row in drifted if row.file_name != "indented.csv"} == {(bank, -3)}
