@@ -24,11 +24,19 @@ def cluster_roots(links: DataFrame, member: str, shared: Sequence[str]) -> DataF
     holders = links.selectExpr(f"{member} AS node", *shared).distinct()
     least = holders.groupBy(*shared).agg(*named(lesser="min(node)", holders="count(*)")).where("holders > 1")
     edges = attach(holders, least, shared).where("node != lesser").select("node", "lesser")
-    with Scratch(links.sparkSession) as scratch:
+    return component_roots(edges).toDF(member, "root")
+
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """``node`` and ``root``, the least node it can reach by ``edges`` from a ``node`` to a ``lesser`` one.
+
+    Roots themselves are not listed.
+    """
+    with Scratch(edges.sparkSession) as scratch:
         edges = scratch.keep(edges.distinct())
         while not _are_stars(edges):
             edges = scratch.keep(_small_star(_large_star(edges)))
-        return materialize(edges.toDF(member, "root"))
+        return materialize(edges.toDF("node", "root"))
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:

@@ -66,6 +66,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def new_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder that must not hold anything yet, and return its qualified path."""
+    if any(visible_names(spark, path)):
+        raise FileExistsError(f"{path} is not empty")
+    make_folder(spark, path)
+    return qualified(spark, path)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file a new, unused path on the same file system."""
     (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
