@@ -31,9 +31,9 @@ def scan_licenses(
 ) -> DataFrame:
     """For each document its id, the ``digest`` of its canonical text, and what is known about it.
 
-    ``text_license`` is the licence that the entire text is, or null. ``licenses`` also has those of which one entire
-    line is a notice, sorted and without repeats. ``known`` has the columns ``license`` and ``text``, and defaults to
-    ``built_in_licenses``; of several names for one text the least counts, and rows with a null are ignored.
+    ``text_license`` is the licence that the entire text is, or null. ``licenses`` has that one, or else those
+    of which an entire line is a notice, sorted and without repeats. ``known`` has the columns ``license`` and ``text``,
+    and defaults to ``built_in_licenses``; of several names for a text the least counts, and null ones are ignored.
 
     A null text is an empty one; a text with nothing but punctuation and copyright lines is no licence. Rows with the
     same id, null included, and the same canonical text give one row. Other columns are ignored, and an empty table
@@ -60,13 +60,15 @@ def scan_licenses(
         .join(digests, "part", "left")
         .where("part = digest OR license IS NOT NULL")
         .groupBy(F.col("id").alias(id_column), "digest")
-        .agg(*named(text_license="min(license) FILTER (WHERE part = digest)", licenses="sort_array(collect_set(license))"))
+        .agg(*named(text_license="min(license) FILTER (WHERE part = digest)", licenses="collect_set(license)"))
+        .withColumn("licenses", F.expr("if(text_license IS NULL, sort_array(licenses), array(text_license))"))
     )
 
 
 def built_in_licenses(spark: SparkSession) -> DataFrame:
     """The short permissive licences, the standard headers of some long ones, and common one-line notices."""
-    return literal_rows(spark, ({"license": name, "text": text} for name, text in known_texts()), "license string, text string")
+    rows = ({"license": name, "text": text} for name, text in known_texts())
+    return literal_rows(spark, rows, "license string, text string")
 
 
 def read_license_folder(spark: SparkSession, folder: str) -> DataFrame:
