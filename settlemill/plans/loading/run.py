@@ -78,8 +78,8 @@ def load_landing_folder(
         outcomes, *_ = concurrently(
             spark,
             lambda: warehouse.record("load_outcomes", landed, _outcomes(landed, feed.headers, figures, checked)),
-            lambda: write_comparison(figures, entries, warehouse),
-            *(partial(record_status, checked, check, warehouse) for check in CHECKS),
+            lambda: write_comparison(figures, entries, warehouse, landed),
+            *(partial(record_status, checked, check, warehouse, landed) for check in CHECKS),
         )
     return outcomes
 

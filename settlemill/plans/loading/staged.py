@@ -1,7 +1,6 @@
 """Loading pipe-delimited staged files: into a staging table, a typed table, and on into history."""
 
 import posixpath
-import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +15,7 @@ from settlemill.sources.declared import convert_text, declared_columns
 from settlemill.sources.schemas import STAGED_FIELDS, no_rows
 from settlemill.sources.staged import read_staged_files, split_staged_lines
 from settlemill.sources.tables import read_table
-from settlemill.storage import Scratch, qualified
+from settlemill.storage import Scratch, qualified, scratch_scope
 
 INCIDENCE_DECLARATION = {"nss": "varchar", "employer": "VARCHAR2", "days": "int", "salary": "dob"}
 
@@ -37,14 +36,14 @@ def stage_files(
     Without ``columns``, the names come from the header. ``location`` is the folder for the table's files; without
     it, the catalogue decides.
     """
-    rows = read_staged_files(spark, path, columns)
-    writer, placement = rows.write, ""
+    name, options, placement = f"{identifier(database)}.{identifier(table)}", {}, ""
     if location:
-        folder = qualified(spark, location)
-        writer, placement = writer.option("path", folder), f"LOCATION {literal(posixpath.dirname(folder))}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)} {placement}")
-    name = f"{identifier(database)}.{identifier(table)}"
-    writer.saveAsTable(name, "parquet", "overwrite")
+        options["path"] = qualified(spark, location)
+        placement = f"LOCATION {literal(posixpath.dirname(options['path']))}"
+    with scratch_scope():
+        rows = read_staged_files(spark, path, columns)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)} {placement}")
+        rows.write.saveAsTable(name, "parquet", "overwrite", **options)
     return spark.table(name)
 
 
@@ -57,13 +56,15 @@ def staged_file_to_table(
 ) -> DataFrame:
     """Replay stored staged lines as files, load them into a named staging table, and return that table.
 
-    Without a ``table``, a run with ``output`` overwrites ``staged_rows``, and a trial run gets a name of its own.
+    Without a ``table``, a run with ``output`` overwrites ``staged_rows``, and a trial run ``trial_rows``.
     """
-    table = table or ("staged_rows" if output else f"trial_{uuid.uuid4().hex}")
+    table = table or ("staged_rows" if output else "trial_rows")
+    staging = Warehouse(spark, output).staging(table)
     with Scratch(spark) as scratch:
         folder = scratch.new_path()
         replay.write_staged_files(read_table(spark, data_dir, "staged_lines"), folder)
-        return stage_files(spark, folder, database, table, STAGED_FIELDS, Warehouse(spark, output).staging(table).path)
+        stage_files(spark, folder, database, table, STAGED_FIELDS, staging.path)
+    return staging.read()
 
 
 def staged_typed_table(

@@ -23,29 +23,36 @@ from settlemill.operators.figures import (
     loaded_figures,
     settlement_sums,
 )
-from settlemill.sinks.delimited import write_reports
+from settlemill.sinks.delimited import reported_files, write_reports
 from settlemill.sinks.warehouse import Warehouse
 from settlemill.sources.tables import read_feed, read_table
 from settlemill.storage import materialize
 
 
-def record_status(checked: DataFrame, check: str, warehouse: Warehouse) -> DataFrame:
-    """Record whether each checked file passed one of the ``CHECKS``, and which record types did not."""
+def record_status(checked: DataFrame, check: str, warehouse: Warehouse, examined: DataFrame) -> DataFrame:
+    """Record whether each checked file passed one of the ``CHECKS``, and which record types did not.
+
+    That replaces all that was recorded of the files ``examined``, also of those that could not be checked this time.
+    """
     files = checked.groupBy("file_name", "transfer_date").agg(*named(**_verdict(check)))
-    return warehouse.record(f"{check}_status", checked, files)
+    return warehouse.record(f"{check}_status", examined, files)
 
 
-def write_comparison(figures: DataFrame, entries: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Write each file's report of loaded beside control figures, and return the lines of all reports."""
+def write_comparison(figures: DataFrame, entries: DataFrame, warehouse: Warehouse, examined: DataFrame) -> DataFrame:
+    """Write each file's report of loaded beside control figures, and return the lines of all reports.
+
+    No earlier report of a file ``examined`` stands: if there is nothing to compare any more, it is left empty.
+    """
     lines = materialize(side_by_side(figures, entries))
-    write_reports(lines, warehouse.export_folder("reconciliation"))
+    folder = warehouse.export_folder("reconciliation")
+    write_reports(lines, folder, reported_files(warehouse.spark, folder).join(examined, "file_name", "left_semi"))
     return lines
 
 
 def reconciliation_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write per file a report of the record type and five pairs of loaded and control numbers, agreeing or not."""
-    figures = loaded_figures(read_feed(spark, data_dir))
-    return write_comparison(figures, _entries(spark, data_dir), Warehouse(spark, output))
+    feed = read_feed(spark, data_dir)
+    return write_comparison(loaded_figures(feed), _entries(spark, data_dir), Warehouse(spark, output), feed.headers)
 
 
 def reconcile_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -149,5 +156,5 @@ def _unconfirmed(checked: DataFrame, check: str, warehouse: Warehouse) -> DataFr
     """Only the check's own numbers are kept, so that checking counts decodes no amounts."""
     numbers = [f"loaded_{number}" for number in CHECKS[check]]
     checked = materialize(checked.select(*FIGURE_KEY, *numbers, f"{check}_mismatch"))
-    record_status(checked, check, warehouse)
+    record_status(checked, check, warehouse, checked)
     return checked.where(f"{check}_mismatch").select("file_name", "record_type", *numbers)

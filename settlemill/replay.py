@@ -10,10 +10,8 @@ from pyspark.sql import DataFrame
 
 from settlemill.functions.sql import derive, literal
 from settlemill.functions.text import has_line_break
-from settlemill.operators.pieces import with_piece
-from settlemill.sinks.named_files import LINES_PER_PIECE, write_named_files
-from settlemill.sources.schemas import CONTROL_FIELDS, STAGED_FIELDS
-from settlemill.sources.staged import staged_body
+from settlemill.sinks.named_files import write_named_files
+from settlemill.sources.schemas import CONTROL_FIELDS
 
 INCREMENTS = 3
 
@@ -36,9 +34,7 @@ def write_feed_files(lines: DataFrame, folder: str) -> None:
 def write_control_files(control: DataFrame, folder: str) -> None:
     """Lay control figures out as one caret-delimited file per ``control_file``."""
     text = f"concat_ws('^', {', '.join(map(_field, CONTROL_FIELDS))})"
-    lines = with_piece(control, "control_file", LINES_PER_PIECE)
-    lines = lines.selectExpr("control_file AS name", f"piece * {LINES_PER_PIECE} AS line_no", f"{text} AS text")
-    write_named_files(lines, folder)
+    write_named_files(control.selectExpr("control_file AS name", "0 AS line_no", f"{text} AS text"), folder)
 
 
 def as_stored(control: DataFrame) -> DataFrame:
@@ -49,13 +45,9 @@ def as_stored(control: DataFrame) -> DataFrame:
 
 
 def write_staged_files(lines: DataFrame, folder: str) -> None:
-    """Lay staged lines out as one file per ``staged_file``: the standard header, then its rows in order.
-
-    A row of one field gets its closing pipe, so that it is not taken for a blank line if the field is a tab.
-    """
-    text = "if(contains(line, '|'), line, concat(line, '|'))"
-    body = staged_body(lines).selectExpr("staged_file AS name", "line_no", f"{text} AS text")
-    write_named_files(body, folder, header="|".join(STAGED_FIELDS))
+    """Lay staged lines out as one file per ``staged_file``. What no line of a file can hold becomes a blank one."""
+    text = f"if(line IS NULL OR {has_line_break('line')}, '', line)"
+    write_named_files(lines.selectExpr("staged_file AS name", "line_no", f"{text} AS text"), folder)
 
 
 def in_any_order(rows: DataFrame, together: str, increments: int = INCREMENTS) -> Iterator[DataFrame]:

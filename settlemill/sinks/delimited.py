@@ -1,49 +1,62 @@
-"""Pipe-delimited exports with a folder per loaded file.
-
-A folder holds one data file. That has a single writer, so more than ``ROWS_PER_DATA_FILE`` rows get several.
-"""
+"""Pipe-delimited exports with a folder per loaded file, and in it one data file of any size."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from settlemill.functions.sql import derive
-from settlemill.operators.pieces import with_piece
 from settlemill.settings import few_listing_tasks, overridden
 from settlemill.sources.files import original_name, stored_name
-from settlemill.sources.schemas import ddl, typed
-
-ROWS_PER_DATA_FILE = 1_000_000
+from settlemill.sources.schemas import ddl, no_rows, typed
+from settlemill.storage import exists
 
 # Fields that hold a pipe, a quote or a line break are quoted, and quotes in them are doubled.
 _FORMAT = {"sep": "|", "quote": '"', "escape": '"', "lineSep": "\n"}
 
 
-def export_per_file(rows: DataFrame, folder: str, rows_per_data_file: int = ROWS_PER_DATA_FILE) -> None:
-    """Replace the export in ``folder`` by ``rows``, grouped by ``file_name``, each data file with a header."""
-    writer = _by_file(rows, rows_per_data_file).write.partitionBy("file_name")
-    writer.option("partitionOverwriteMode", "static").csv(
-        folder, "overwrite", header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_FORMAT
-    )
+def export_per_file(rows: DataFrame, folder: str) -> None:
+    """Replace the export in ``folder`` by ``rows``: for each ``file_name`` all columns, under a header."""
+    writer = _one_file_each(_gathered(rows, "load"), "load", partitions="static")
+    writer.csv(folder, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_FORMAT)
 
 
 def read_export(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
     """The rows that ``export_per_file`` wrote, all ``columns`` as text."""
     with overridden(spark, few_listing_tasks(spark)):
         rows = spark.read.csv(folder, ddl(typed("string", *columns)), header=True, multiLine=True, **_FORMAT)
-    return derive(rows, file_name=original_name("file_name")).select(*columns)
+    return rows.select(*columns)
 
 
-def write_reports(lines: DataFrame, folder: str) -> None:
-    """Write a header-less report per ``file_name``, sorted by its columns, in place of an earlier one."""
+def write_reports(lines: DataFrame, folder: str, withdrawn: DataFrame) -> None:
+    """Write a header-less report of codes and numbers per ``file_name``, sorted, in place of an earlier one.
+
+    The earlier reports of the files in ``withdrawn`` are replaced even if no line is left, and are then empty: each
+    gets a null line, for which the writer opens the file and writes nothing.
+    """
     others = [name for name in lines.columns if name != "file_name"]
-    ordered = _by_file(lines, ROWS_PER_DATA_FILE).sortWithinPartitions("file_name", *others)
-    writer = ordered.write.partitionBy("file_name")
-    writer.option("partitionOverwriteMode", "dynamic").csv(folder, "overwrite", **_FORMAT)
+    fields = ", ".join(f"coalesce(string({name}), '')" for name in others)
+    lines = derive(lines, line=f"concat_ws('|', {fields})")
+    lines = _gathered(lines.unionByName(withdrawn.select("file_name"), allowMissingColumns=True), "file_name")
+    ordered = lines.sortWithinPartitions("file_name", *others).select("file_name", "line")
+    _one_file_each(ordered, "file_name", partitions="dynamic").csv(folder, lineSep="\n")
+
 
+def reported_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` of each report in a folder that is not empty. No report is opened."""
+    if exists(spark, folder):
+        with overridden(spark, few_listing_tasks(spark)):
+            reports = spark.read.load(folder, "binaryFile")
+        if "file_name" in reports.columns:
+            return reports.selectExpr(f"{original_name('file_name')} AS file_name")
+    return no_rows(spark, {"file_name": "string"})
 
-def _by_file(rows: DataFrame, rows_per_data_file: int) -> DataFrame:
+
+def _gathered(rows: DataFrame, folder_column: str) -> DataFrame:
     """The number of tasks is stated, or Spark would leave thousands of tiny files to a single one."""
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    pieces = with_piece(rows, "file_name", rows_per_data_file).repartition(tasks, "file_name", "piece")
-    return derive(pieces, file_name=stored_name(rows.sparkSession, "file_name")).drop("piece")
+    return derive(rows.repartition(tasks, "file_name"), **{folder_column: stored_name(rows.sparkSession, "file_name")})
+
+
+def _one_file_each(rows: DataFrame, folder_column: str, partitions: str) -> DataFrameWriter:
+    writer = rows.write.partitionBy(folder_column).mode("overwrite")
+    return writer.options(partitionOverwriteMode=partitions, maxRecordsPerFile=0)

@@ -1,13 +1,15 @@
 """Text files under names of the caller's choosing, which Spark's own writers cannot give.
 
-Spark groups and sorts the lines. On a mounted disk the tasks then write the files themselves; on any other file
-system Spark writes them and they are renamed. Either way a file appears under its name only when it is complete,
-so neither a repeated task nor a reader that watches the folder ever meets half of one.
+Spark groups and sorts the lines, spilling as it needs, and streams each file through one writer. On a mounted
+disk the tasks write the files themselves; on any other file system Spark writes them and they are renamed. Either
+way a file appears under its name only when it is complete, so neither a repeated task nor a reader that watches the
+folder ever meets half of one.
 """
 
 import itertools
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from pathlib import Path
 from urllib.parse import unquote
@@ -17,32 +19,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from settlemill import storage
-from settlemill.functions.sql import derive, literal
+from settlemill.functions.sql import derive
 from settlemill.shipping import ship_with_tasks
-from settlemill.sources.files import CONTINUED_FOLDER, stored_name
+from settlemill.sources.files import stored_name
 
 ship_with_tasks(__name__)
 
-# About 45 MB of feed lines.
-LINES_PER_PIECE = 125_000
+_CALLS_AT_ONCE = 32
 
 
-def write_named_files(
-    lines: DataFrame, folder: str, header: str | None = None, lines_per_piece: int = LINES_PER_PIECE
-) -> None:
-    """Write the ``text`` of ``lines`` into a UTF-8 file per ``name``, in the order of ``line_no``.
+def write_named_files(lines: DataFrame, folder: str) -> None:
+    """Write the ``text`` of ``lines`` into one UTF-8 file per ``name``, in the order of ``line_no``.
 
-    So that no task has to write a huge file alone, lines numbered ``lines_per_piece`` and up go on in the
-    folder's continuation folders. Each piece starts with ``header``, if there is one. A file that is already
-    there is left as it is.
+    A file that is already there is left as it is.
     """
     spark = lines.sparkSession
-    piece = f"greatest(line_no div {lines_per_piece}, 0)"
-    subfolder = f"if({piece} = 0, '', concat('{CONTINUED_FOLDER}/', {piece}, '/'))"
-    files = derive(lines, path=f"concat({subfolder}, {stored_name(spark, 'name')})").repartition("path")
-    if header:
-        is_first = "row_number() OVER (PARTITION BY path ORDER BY line_no) = 1"
-        files = derive(files, text=rf"if({is_first}, concat({literal(header)}, '\n', text), text)")
+    files = derive(lines, path=stored_name(spark, "name")).repartition("path")
     files = files.sortWithinPartitions("path", "line_no").select("path", "text")
 
     storage.make_folder(spark, folder)
@@ -53,17 +45,36 @@ def write_named_files(
         _write_and_rename(files, folder)
 
 
+def write_empty_files(names: DataFrame, folder: str) -> None:
+    """Make a file without content for each ``name`` that the folder does not have yet."""
+    spark = names.sparkSession
+    file_system = storage.FileSystem(spark, folder)
+    file_system.make_folder(folder)
+    paths = (f"{folder}/{name}" for (name,) in names.selectExpr(stored_name(spark, "name")).toLocalIterator())
+    _for_each(file_system.make_file, paths)
+
+
 def _write_and_rename(files: DataFrame, folder: str) -> None:
     """Like the commit of any Spark write, this takes one rename per file, and moves no rows."""
-    spark = files.sparkSession
-    with storage.Scratch(spark, hidden_in=folder) as scratch:
+    file_system = storage.FileSystem(files.sparkSession, folder)
+    with storage.Scratch(files.sparkSession, hidden_in=folder) as scratch:
         written = scratch.new_path()
-        files.write.partitionBy("path").text(written)
-        for partition in storage.visible_names(spark, written):
-            (part,) = storage.visible_names(spark, f"{written}/{partition}")
+        files.write.partitionBy("path").option("maxRecordsPerFile", 0).text(written)
+
+        def rename(partition: str) -> None:
+            (part,) = file_system.visible_names(f"{written}/{partition}")
             target = f"{folder}/{unquote(partition.removeprefix('path='))}"
-            if not storage.exists(spark, target):
-                storage.move(spark, f"{written}/{partition}/{part}", target)
+            if not file_system.exists(target):
+                file_system.move(f"{written}/{partition}/{part}", target)
+
+        _for_each(rename, file_system.visible_names(written))
+
+
+def _for_each(call: Callable[[str], None], names: Iterable[str]) -> None:
+    """Calls to a remote file system mostly wait, so many are made at once."""
+    with ThreadPoolExecutor(_CALLS_AT_ONCE) as pool:
+        for some in itertools.batched(names, 100 * _CALLS_AT_ONCE):
+            list(pool.map(call, some))
 
 
 def _write_files(folder: Path, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,7 +83,6 @@ def _write_files(folder: Path, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
         if not target.exists():
             with in_transit.open("wb") as file:
                 file.writelines(content for _, content in runs)
-            target.parent.mkdir(parents=True, exist_ok=True)
             in_transit.rename(target)
             yield pa.record_batch({"path": [path]})
 

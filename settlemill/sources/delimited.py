@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from settlemill.sources.files import SOURCE_NAME, ending_in, input_paths
+from settlemill.sources.files import SOURCE_NAME, check_all_visible, ending_in
 from settlemill.sources.schemas import ddl, typed
 
 # Spark's CSV reader cannot do without a quote character, so it is given a Unicode non-character.
@@ -26,7 +26,8 @@ def read_delimited(
     Fields are named by position; only without ``columns`` does a header name them. Quotes have no meaning, spaces
     are kept, missing and empty fields are null, and surplus fields and blank lines are dropped.
     """
+    check_all_visible(spark, path)
     reader = spark.read.schema(ddl(typed("string", *columns))) if columns else spark.read
     options = {"sep": delimiter, "header": header, "encoding": encoding, "pathGlobFilter": ending_in(endings)}
-    lines = reader.csv(input_paths(spark, path), **options, **_NO_QUOTING)
+    lines = reader.csv(path, **options, **_NO_QUOTING)
     return lines.selectExpr(f"{SOURCE_NAME} AS {file_column}", "*")

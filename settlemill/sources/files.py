@@ -2,7 +2,6 @@
 
 * Names that begin with a dot or an underscore are files in transit, and are not seen.
 * A name that could not be seen or opened is stored URL-encoded behind the prefix ``escaped~``.
-* A file too large for one writer may go on under its name in the subfolders ``continued/1``, ``continued/2``, ...
 """
 
 from collections.abc import Sequence
@@ -12,7 +11,6 @@ from pyspark.sql import SparkSession
 from settlemill import storage
 from settlemill.functions.sql import matches
 
-CONTINUED_FOLDER = "continued"
 ESCAPED = "escaped~"
 
 # A file stream ignores files much older than the newest it has seen, but deliveries can be months late.
@@ -45,13 +43,6 @@ def ending_in(endings: Sequence[str]) -> str:
     return "*{" + ",".join(endings) + "}"
 
 
-def input_paths(spark: SparkSession, path: str) -> list[str]:
-    """What to read for a file or folder: itself, and the folders in which its files go on."""
-    check_all_visible(spark, path)
-    continued = f"{path}/{CONTINUED_FOLDER}"
-    return [path, f"{continued}/*"] if storage.exists(spark, continued) else [path]
-
-
 def check_all_visible(spark: SparkSession, folder: str) -> None:
     """Refuse a local folder with accented names if the JVM, started without a UTF-8 locale, would skip those."""
     mounted = storage.mounted_path(spark, folder)

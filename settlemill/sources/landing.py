@@ -9,15 +9,7 @@ from settlemill.functions.names import CONTROL_ENDINGS, FEED_ENDINGS
 from settlemill.functions.numbers import converted
 from settlemill.functions.sql import derive, literal
 from settlemill.sources.delimited import read_delimited
-from settlemill.sources.files import (
-    ANY_FILE_AGE,
-    CONTINUED_FOLDER,
-    SOURCE_NAME,
-    check_all_visible,
-    ending_in,
-    input_paths,
-    source_file,
-)
+from settlemill.sources.files import ANY_FILE_AGE, SOURCE_NAME, check_all_visible, ending_in, source_file
 from settlemill.sources.schemas import CONTROL_FIELDS, TABLES, no_rows
 
 FEED_FOLDER = "feed"
@@ -33,7 +25,7 @@ class NoFeedFilesError(FileNotFoundError):
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_name`` of every non-empty file in a folder. No file is opened."""
-    files = spark.read.format("binaryFile").load(input_paths(spark, folder))
+    files = spark.read.format("binaryFile").load(folder)
     return files.selectExpr(f"{SOURCE_NAME} AS file_name").distinct()
 
 
@@ -47,7 +39,8 @@ def read_feed_files(spark: SparkSession, folder: str, encoding: str = "UTF-8") -
     """
     if not storage.exists(spark, folder):
         raise NoFeedFilesError(folder)
-    text = spark.read.text(input_paths(spark, folder), pathGlobFilter=ending_in(FEED_ENDINGS))
+    check_all_visible(spark, folder)
+    text = spark.read.text(folder, pathGlobFilter=ending_in(FEED_ENDINGS))
     return _split_feed_lines(text, encoding)
 
 
@@ -56,8 +49,6 @@ def watch_feed_files(
 ) -> DataFrame:
     """``read_feed_files`` as a stream. Files must appear whole; an increment then never holds part of one.
 
-    Leave ``files_per_increment`` unset for a folder with continued files, whose pieces it could separate.
-
     The folder is listed recursively, and other subfolders are then filtered out, because without that option
     Spark reads the files of an increment twice as soon as one of them has a bracket in its name.
     """
@@ -68,8 +59,7 @@ def watch_feed_files(
     text = reader.text(folder, pathGlobFilter=ending_in(FEED_ENDINGS), recursiveFileLookup=True)
     path, own = source_file("path"), f"/{posixpath.basename(folder.rstrip('/'))}/"
     directly_inside = f"endswith({path}, concat({literal(own)}, {source_file('name')}))"
-    continued = f"contains({path}, {literal(f'{own}{CONTINUED_FOLDER}/')})"
-    return _split_feed_lines(text.where(f"{directly_inside} OR {continued}"), encoding)
+    return _split_feed_lines(text.where(directly_inside), encoding)
 
 
 def read_control_files(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> DataFrame:

@@ -36,7 +36,7 @@ def ddl(columns: Columns) -> str:
 def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
     """An empty table whose columns are all nullable."""
     nulls = (f"cast(NULL AS {data_type}) AS `{name}`" for name, data_type in columns.items())
-    return spark.range(0).selectExpr(*nulls)
+    return spark.range(0).selectExpr(*nulls).limit(0)
 
 
 _SETTLEMENT = typed("string", "employer", "period", "folio", "bank")

@@ -8,33 +8,51 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from settlemill.functions.sql import derive, identifier, named
+from settlemill.functions.sql import derive, named
 from settlemill.functions.text import has_line_break
-from settlemill.sources.delimited import read_delimited
-from settlemill.sources.schemas import STAGED_FIELDS
+from settlemill.sources.files import SOURCE_NAME, check_all_visible
+from settlemill.sources.schemas import STAGED_FIELDS, TABLES
 from settlemill.storage import materialize
 
 
 def read_staged_files(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """``staged_file`` and the text ``columns``, by default those of the header, of a staged file or folder."""
-    rows = read_delimited(spark, path, "staged_file", columns, delimiter="|", header=True)
-    return derive(rows, **{name: _field(identifier(name)) for name in rows.columns[1:]})
+    """``staged_file`` and the text ``columns`` of a staged file or folder; by default those of the first header.
 
-
-def staged_body(lines: DataFrame) -> DataFrame:
-    """The lines that are rows, of files kept as a table of ``staged_file``, ``line_no`` and ``line``.
-
-    Each file's first line is its header. Blank lines and lines that hold a line break are not rows.
+    Exactly the first line of each file is its header, even if it is blank; Spark's CSV reader would take the first
+    that is not. So lines are numbered as they are read, and stored, since a second scan might number them otherwise.
+    Only those in the first split of a file need a number.
     """
-    headers = materialize(lines.groupBy("staged_file").agg(*named(line_no="min(line_no)")))
-    filled = lines.where(f"trim(line) != '' AND NOT {has_line_break('line')}")
-    return filled.join(headers, headers.columns, "left_anti")
+    check_all_visible(spark, path)
+    number = f"if(_metadata.file_block_start = 0, monotonically_increasing_id(), {2**63 - 1})"
+    text = spark.read.text(path).selectExpr(SOURCE_NAME, number, "make_valid_utf8(value)")
+    lines = materialize(text.toDF(*TABLES["staged_lines"]))
+    return _split(lines, columns or _header_names(lines), "staged_file")
 
 
 def split_staged_lines(lines: DataFrame, columns: Sequence[str] = STAGED_FIELDS) -> DataFrame:
-    """What ``read_staged_files`` gives, and ``line_no``, from files kept as a table of lines."""
-    values = {name: _field(f"get(parts, {place})") for place, name in enumerate(columns)}
-    return derive(staged_body(lines), parts="split(line, '[|]')").select("staged_file", "line_no", *named(**values))
+    """What ``read_staged_files`` gives, and ``line_no``, from a table of ``staged_file``, ``line_no`` and ``line``."""
+    return _split(lines, columns, "staged_file", "line_no")
+
+
+def _headers(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("staged_file").agg(*named(line_no="min(line_no)"))
+
+
+def _header_names(lines: DataFrame) -> list[str]:
+    first = _headers(lines).orderBy("staged_file").limit(1)
+    header = lines.join(first, first.columns).first()
+    names = header.line.split("|") if header else [""]
+    if not all(name.strip() for name in names) or len(set(map(str.lower, names))) < len(names):
+        raise ValueError(f"the columns must be given, since the header does not name them: {names}")
+    return names
+
+
+def _split(lines: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
+    """Headers, lines of nothing but spaces, and lines that hold a line break are not rows."""
+    headers = materialize(_headers(lines))
+    filled = lines.where(f"trim(line) != '' AND NOT {has_line_break('line')}")
+    body = derive(filled.join(headers, headers.columns, "left_anti"), parts="split(line, '[|]')")
+    return body.select(*kept, *named(**{name: _field(f"get(parts, {place})") for place, name in enumerate(columns)}))
 
 
 def _field(text: str) -> str:

@@ -1,16 +1,22 @@
 """Folders on the cluster's shared file system, and intermediate tables that outlive any one executor."""
 
 import atexit
+import re
 import shutil
 import tempfile
+import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without naming one."""
@@ -18,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*])?", context.master):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="settlemill-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -26,27 +32,70 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+class FileSystem:
+    """The Hadoop file system of a path, configured as for Spark's own readers and writers. Threads may share it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._handle = self._path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at ``path``."""
+        return self._handle.exists(self._path(path))
+
+    def visible_names(self, folder: str) -> Iterator[str]:
+        """The names in a folder, if it exists, without the hidden markers and work folders of Spark's writers."""
+        if self.exists(folder):
+            entries = self._handle.listStatusIterator(self._path(folder))
+            while entries.hasNext():
+                name = entries.next().getPath().getName()
+                if not name.startswith(("_", ".")):
+                    yield name
+
+    def qualified(self, path: str) -> str:
+        """The absolute form of a path, with its file system."""
+        return self._handle.makeQualified(self._path(path)).toString()
+
+    def make_folder(self, path: str) -> None:
+        """Create a folder unless it exists."""
+        self._handle.mkdirs(self._path(path))
+
+    def make_file(self, path: str) -> None:
+        """Create an empty file unless there is one."""
+        self._handle.createNewFile(self._path(path))
+
+    def move(self, source: str, target: str) -> None:
+        """Give a file a new, unused path in a folder that exists."""
+        if not self._handle.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not move {source} to {target}")
+
+    def private_folder(self, prefix: str) -> tuple[str, Callable[[], None]]:
+        """A new folder that goes when the application ends, and the function that removes it sooner."""
+        folder = f"{prefix}{uuid.uuid4().hex}"
+        location = self._path(folder)
+        self._handle.mkdirs(location)
+        self._handle.deleteOnExit(location)
+
+        def remove() -> None:
+            self._handle.delete(location, True)
+            self._handle.cancelDeleteOnExit(location)
+
+        return folder, remove
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at ``path``."""
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
+    """``FileSystem.exists`` for a single path."""
+    return FileSystem(spark, path).exists(path)
 
 
 def visible_names(spark: SparkSession, folder: str) -> Iterator[str]:
-    """The names in a folder, if it exists, without the hidden markers and work folders of Spark's writers."""
-    file_system, location = _locate(spark, folder)
-    if file_system.exists(location):
-        entries = file_system.listStatusIterator(location)
-        while entries.hasNext():
-            name = entries.next().getPath().getName()
-            if not name.startswith(("_", ".")):
-                yield name
+    """``FileSystem.visible_names`` for a single folder."""
+    return FileSystem(spark, folder).visible_names(folder)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """The absolute form of a path, with its file system."""
-    file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toString()
+    """``FileSystem.qualified`` for a single path."""
+    return FileSystem(spark, path).qualified(path)
 
 
 def has_unicode_names(spark: SparkSession) -> bool:
@@ -61,9 +110,8 @@ def mounted_path(spark: SparkSession, path: str) -> Path | None:
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder unless it exists."""
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
+    """``FileSystem.make_folder`` for a single folder."""
+    FileSystem(spark, path).make_folder(path)
 
 
 def new_folder(spark: SparkSession, path: str) -> str:
@@ -74,36 +122,30 @@ def new_folder(spark: SparkSession, path: str) -> str:
     return qualified(spark, path)
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file a new, unused path on the same file system."""
-    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
-    file_system.mkdirs(new.getParent())
-    if not file_system.rename(old, new):
-        raise OSError(f"could not move {source} to {target}")
-
-
 class Scratch:
     """A private folder for intermediate tables.
 
     Writing a result here cuts its lineage, lets several consumers share one computation, survives the loss
     of executors, and tells Spark the result's true size, so that it is broadcast only if it is small. The
-    folder is made on first use and removed when the ``with`` block ends, or else with the application. It lies
-    in the shared folder, unless files are to be moved out of it into the folder that it is ``hidden_in``.
+    folder is made on first use and removed when the ``with`` block ends; without one, when the ``scratch_scope``
+    around it ends, or else with the application. It lies in the shared folder, unless files are to be moved out of
+    it into the folder that it is ``hidden_in``.
     """
 
     def __init__(self, spark: SparkSession, hidden_in: str | None = None):
         self._spark = spark
         self._hidden_in = hidden_in
+        self._scope = _SCOPE.get()
+        self._opening = threading.Lock()
         self._folder = None
 
     def __enter__(self) -> "Scratch":
+        self._scope = None
         self._open()
         return self
 
     def __exit__(self, *exception) -> None:
-        file_system, location = _locate(self._spark, self._folder)
-        file_system.delete(location, True)
-        file_system.cancelDeleteOnExit(location)
+        self._remove()
 
     def new_path(self) -> str:
         """An unused path inside the folder."""
@@ -116,21 +158,23 @@ class Scratch:
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def _open(self) -> str:
-        if self._folder is None:
-            start = f"{self._hidden_in}/_" if self._hidden_in else f"{shared_folder(self._spark)}/"
-            self._folder = f"{start}scratch-{uuid.uuid4().hex}"
-            file_system, location = _locate(self._spark, self._folder)
-            file_system.mkdirs(location)
-            file_system.deleteOnExit(location)
+        with self._opening:
+            if self._folder is None:
+                start = f"{self._hidden_in}/_" if self._hidden_in else f"{shared_folder(self._spark)}/"
+                self._folder, self._remove = FileSystem(self._spark, start).private_folder(f"{start}scratch-")
+                if self._scope:
+                    self._scope.callback(self._remove)
         return self._folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """``Scratch.keep`` for a result that is needed until the application ends."""
+    """``Scratch.keep`` for a result that its caller goes on to use."""
     return Scratch(rows.sparkSession).keep(rows)
 
 
-def _locate(spark: SparkSession, path: str):
-    """The Hadoop file system of a path, configured as for Spark's own readers and writers."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Give back, when the block ends, all scratch space that was taken in it. Results must be written by then."""
+    with ExitStack() as removals:
+        removals.callback(_SCOPE.reset, _SCOPE.set(removals))
+        yield

@@ -3,8 +3,9 @@
 import pytest
 
 from settlemill import replay, storage
+from settlemill.plans.loading.staged import stage_files
 from settlemill.sources.landing import NoFeedFilesError, read_control_files, read_feed_files
-from tests.support import arrow_table
+from tests.support import arrow_table, session_with
 
 
 def test_feed_lines_survive_marks_line_ends_and_stray_encodings(spark, tmp_path):
@@ -28,6 +29,21 @@ def test_control_lines_may_have_too_few_or_too_many_fields(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("header", ["", "   ", "wrong|names", "1|E"])
+def test_exactly_the_first_line_of_a_staged_file_is_its_header(spark, tmp_path, header):
+    (tmp_path / "a.csv").write_text(f'{header}\n1|E\n\t\n   \n\n1|E\n2|""|surplus\n')
+    (tmp_path / "only header.csv").write_text("3|E\n")
+    in_many_splits = session_with(spark, {"spark.sql.files.maxPartitionBytes": 8})
+    rows = stage_files(in_many_splits, str(tmp_path), "lt_test", "headers", ["nss", "employer"]).collect()
+    assert sorted(rows) == [("a.csv", "\t", None), ("a.csv", "1", "E"), ("a.csv", "1", "E"), ("a.csv", "2", None)]
+
+
+def test_a_blank_header_cannot_name_the_columns(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("\n1|E\n")
+    with pytest.raises(ValueError, match="columns must be given"):
+        stage_files(spark, str(tmp_path), "lt_test", "unnamed")
+
+
 def test_a_missing_feed_folder_is_an_error_but_control_files_may_come_later(spark, tmp_path):
     with pytest.raises(NoFeedFilesError):
         read_feed_files(spark, str(tmp_path / "feed"))

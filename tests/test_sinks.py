@@ -10,13 +10,15 @@ import pyarrow as pa
 import pytest
 
 from settlemill import storage
+from settlemill.concurrency import concurrently
+from settlemill.plans.reconciliation.figures import reconciliation_report
 from settlemill.settings import overridden
 from settlemill.sinks.audit import AuditedWarehouse
 from settlemill.sinks.delimited import export_per_file, read_export
 from settlemill.sinks.named_files import write_named_files
 from settlemill.sinks.warehouse import Warehouse
 from settlemill.sources.landing import read_feed_files
-from tests.support import bag, session_with, stored
+from tests.support import bag, lot, numbered, session_with, stored, write_tables
 
 
 @pytest.fixture(params=["mounted", "hadoop"])
@@ -54,25 +56,40 @@ def test_a_failed_rewrite_keeps_the_old_rows_and_is_audited(spark, tmp_path):
     assert audit == {("OK", 3, 0), ("ERROR", None, 2)}
 
 
-def test_only_oversized_loads_are_exported_in_several_files(spark, tmp_path):
-    session = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    rows = session.range(1000).selectExpr("if(id < 50, 'small', 'large') AS file_name", "string(id) AS value")
-    export_per_file(rows.selectExpr("'earlier' AS file_name", "value"), str(tmp_path))
-    export_per_file(rows, str(tmp_path), rows_per_data_file=100)
-    (small,) = tmp_path.glob("file_name=small/*.csv")
-    assert small.read_text().splitlines()[0] == "value"
-    assert len(list(tmp_path.glob("file_name=large/*.csv"))) > 1
-    assert bag(read_export(session, str(tmp_path), rows.columns)) == bag(rows)
-
-
-def test_a_long_file_is_written_in_pieces_and_read_as_one(spark, tmp_path, folder):
-    lines = spark.range(1, 26).selectExpr("'a b.csv' AS name", "id AS line_no", "concat(id, '^03^\"x^') AS text")
-    write_named_files(lines, folder, lines_per_piece=10)
+def test_each_load_is_exported_as_one_file_with_all_columns(spark, tmp_path):
+    session = session_with(spark, {"spark.sql.files.maxRecordsPerFile": 100})
+    rows = session.range(1_000_100).selectExpr("if(id < 50, 'small', 'large') AS file_name", "string(id % 9) AS value")
+    export_per_file(rows.limit(1).selectExpr("'earlier' AS file_name", "value"), str(tmp_path))
+    export_per_file(rows, str(tmp_path))
+    files = sorted(tmp_path.glob("*/*.csv"))
+    assert [file.parent.name for file in files] == ["load=large", "load=small"]
+    assert files[1].read_text().splitlines()[0] == "file_name|value"
+    read = read_export(session, str(tmp_path), rows.columns)
+    assert bag(read.groupBy(rows.columns).count()) == bag(rows.groupBy(rows.columns).count())
+
+
+def test_a_rerun_leaves_no_stale_report(spark, tmp_path):
+    def reports(*checked):
+        lines = [row for name in ("_a.csv", "b.csv") for row in numbered(name, lot())]
+        control = [{"control_file": f"FECH{stem}.TXT", "tipo_registro": "035300", "casos": "1"} for stem in checked]
+        data = write_tables(tmp_path / str(len(checked)), feed_lines=lines, control_figures=control)
+        reconciliation_report(spark, data, str(tmp_path))
+        return [file.read_text() for file in sorted(tmp_path.glob("exports/*/*/*.csv"))]
+
+    line = "00|1|1|0.00||0.00||0.00||0.00|\n"
+    assert reports("_a", "b") == [line, line]
+    assert reports("b") == [line, ""]
+
+
+def test_a_file_is_one_file_however_high_or_sparse_its_line_numbers(spark, tmp_path, folder):
+    numbers = [1, 124_999, 125_000, 10**6, 10**12]
+    lines = spark.createDataFrame(pa.table({"line_no": numbers[::-1]})).repartition(3)
+    write_named_files(lines.selectExpr("'a b.csv' AS name", "line_no", "concat(line_no, '^03^\"x^') AS text"), folder)
+    assert [file.name for file in tmp_path.glob("[!.]*")] == ["a b.csv"]
+    assert (tmp_path / "a b.csv").read_text() == "".join(f'{n}^03^"x^\n' for n in numbers)
     (tmp_path / "done").mkdir()
     (tmp_path / "done/a b.csv").write_text("1^00^not landed\n")
-    assert (tmp_path / "continued/2/a b.csv").read_text() == "".join(f'{n}^03^"x^\n' for n in range(20, 26))
-    read = read_feed_files(spark, folder).collect()
-    assert sorted(read) == [("a b.csv", n, "03", '"x^') for n in range(1, 26)]
+    assert sorted(read_feed_files(spark, folder).collect()) == [("a b.csv", n, "03", '"x^') for n in numbers]
 
 
 def test_names_that_a_folder_cannot_hold_stay_inside_it_and_come_back(spark, tmp_path, folder):
@@ -83,12 +100,12 @@ def test_names_that_a_folder_cannot_hold_stay_inside_it_and_come_back(spark, tmp
     assert sorted(row.file_name for row in read_feed_files(spark, f"{folder}/in").collect()) == names
 
 
-def test_a_named_file_gets_its_header_and_is_never_overwritten(spark, tmp_path, folder):
+def test_a_named_file_is_sorted_and_never_overwritten(spark, tmp_path, folder):
     (tmp_path / "0.csv").write_text("landed")
     lines = spark.range(4).selectExpr("concat(id % 2, '.csv') AS name", "-id AS line_no", "string(id) AS text")
-    write_named_files(lines, folder, header="id")
+    write_named_files(lines, folder)
     files = {file.name: file.read_text() for file in tmp_path.glob("[!.]*")}
-    assert files == {"0.csv": "landed", "1.csv": "id\n3\n1\n"}
+    assert files == {"0.csv": "landed", "1.csv": "3\n1\n"}
 
 
 def test_what_a_killed_write_left_behind_is_not_committed_by_the_next(spark, tmp_path):
@@ -105,6 +122,17 @@ def test_scratch_space_lies_in_the_shared_folder_and_is_given_back(spark):
     assert not file.parent.parent.exists()
 
 
+def test_a_scope_gives_back_what_was_materialized_in_it_and_nothing_else(spark):
+    def new_file():
+        return Path(urlparse(storage.materialize(spark.range(1).coalesce(1)).inputFiles()[0]).path)
+
+    before = new_file()
+    with storage.scratch_scope():
+        inside = [new_file(), *concurrently(spark, new_file)]
+        assert all(file.exists() for file in inside)
+    assert before.exists() and new_file().exists() and not any(file.exists() for file in inside)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
