@@ -20,11 +20,12 @@ from settlemill.sinks.warehouse import Warehouse
 from settlemill.sources.tables import read_table
 from settlemill.storage import materialize
 
-PROFILE_MONTHS = 24
 FITTING_STEPS = 200
+_TINY = 1e-9
 
-# A month counts this much of the next towards a bank's volume.
+# Every past month counts: this much of the next towards a bank's volume, and towards the weights of the days.
 MONTHLY_DECAY = 0.7
+PROFILE_DECAY = 0.95
 
 # The baseline is a bank's daily mean over this many months.
 BASELINE_MONTHS = 3
@@ -38,21 +39,26 @@ def day_shares(daily_totals: Mapping[date, int], month: date) -> dict[date, floa
     if past:
         sources = np.array([_sources(day) for day in past])
         observed = np.array([daily_totals.get(day, 0) for day in past]) + 1e-6
+        counted = sources.T * PROFILE_DECAY ** np.array([_months_between(day, past[-1]) for day in past])
         for _ in range(FITTING_STEPS):
-            weights *= sources.T @ (observed / (sources @ weights)) / np.maximum(sources.sum(axis=0), 1)
+            weights *= counted @ (observed / (sources @ weights)) / (counted.sum(axis=1) + _TINY)
+            weights = np.maximum(weights, _TINY**2)
     expected = np.array([_sources(day) for day in coming]) @ weights
     return dict(zip(coming, (expected / expected.sum()).tolist(), strict=True))
 
 
 def forecast(daily: DataFrame, month: date) -> DataFrame:
-    """``forecast`` and ``baseline`` per bank and day of the month, from the ``payments`` per bank on earlier days."""
+    """``forecast`` and ``baseline`` per bank and day of the month, from the ``payments`` per bank on earlier days.
+
+    Ages count back from the latest month with payments. One total per day of the calendar is collected.
+    """
     start = f"DATE '{month}'"
     training = daily.where(f"pay_date < {start}")
-    recent = training.where(f"pay_date >= add_months({start}, -{PROFILE_MONTHS})")
-    totals = dict(recent.groupBy("pay_date").sum("payments").collect())
+    totals = dict(training.groupBy("pay_date").sum("payments").collect())
 
-    ages = {(month.year - day.year) * 12 + month.month - day.month for day in totals}
-    age = f"months_between({start}, trunc(pay_date, 'month'))"
+    latest = max(totals, default=month).replace(day=1)
+    ages = {_months_between(day, latest) for day in totals}
+    age = f"months_between(DATE '{latest}', trunc(pay_date, 'month'))"
     since = f"add_months({start}, -{BASELINE_MONTHS})"
     banks = training.groupBy("bank").agg(
         *named(
@@ -82,6 +88,10 @@ def daily_collection_forecast(
     return days.drop("baseline")
 
 
+def _months_between(earlier: date, later: date) -> int:
+    return (later.year - earlier.year) * 12 + later.month - earlier.month
+
+
 def _days_of(month: date) -> list[date]:
     return [month.replace(day=day + 1) for day in range(calendar.monthrange(month.year, month.month)[1])]
 
@@ -97,6 +107,6 @@ def _sources(day: date) -> np.ndarray:
     """Which days of the month send their payments to ``day``. Place 0 is for the few dated on a weekend."""
     sources = np.zeros(32)
     sources[0] = day.weekday() >= calendar.SATURDAY
-    for intended in (day + timedelta(distance) for distance in range(-2, 3)):
+    for intended in map(date.fromordinal, range(max(day.toordinal() - 2, 1), day.toordinal() + 3)):
         sources[intended.day] += _banking_day(intended) == day
     return sources

@@ -7,18 +7,17 @@ from pyspark.sql.streaming import StreamingQuery
 from settlemill import replay
 from settlemill.functions.dates import epoch_micros
 from settlemill.functions.names import control_name_without_ending, expected_control_stem, is_feed_name
-from settlemill.functions.sql import derive, named
+from settlemill.functions.sql import derive, moment, named
 from settlemill.operators.steps import HAS_FAILED, with_outcome
 from settlemill.sinks.tables import Table
 from settlemill.sinks.warehouse import Warehouse
 from settlemill.sources.landing import CONTROL_FOLDER, FEED_FOLDER
-from settlemill.sources.schemas import typed
+from settlemill.sources.schemas import TABLES, typed
 from settlemill.sources.tables import read_table
 from settlemill.streaming.runner import replay_through, small_state, start
 
-# How long before or after its feed file a control file may arrive, and how far out of order the listing may be.
+# How long before or after its feed file a control file may arrive.
 CONTROL_WAIT = "12 hours"
-LISTING_DISORDER = "1 minute"
 
 # The longest pause between two failures of one burst.
 BURST_GAP = "30 minutes"
@@ -35,31 +34,26 @@ _IS_FEED_FILE = f"folder = '{FEED_FOLDER}' AND {is_feed_name('file_name')}"
 def start_control_arrival(listing: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append an outcome per feed file: ``ready`` with its first control file, or ``timed_out`` if none comes.
 
-    Time moves on with every arrival of either kind, so waits also run out while no control file comes at all.
-    The state holds only the arrivals of the last ``CONTROL_WAIT``.
+    Time is that of the latest arrival of either kind, so waits also run out while no control file comes at all.
+    Arrivals are kept in a table, and none is too late to count. A feed file that is listed behind that time gets a
+    whole wait from then on, since its control file may be listed as late.
     """
-    event_time = f"timestamp_micros({epoch_micros('arrived_at')})"
-    listing = derive(listing, at=event_time).withWatermark("at", LISTING_DISORDER)
-    controls = listing.where(f"folder = '{CONTROL_FOLDER}'").selectExpr(
-        "file_name AS control_file", "arrived_at AS control_arrived_at", "at AS control_at"
-    )
-    belongs = (
-        f"{expected_control_stem('file_name')} = {control_name_without_ending('control_file')} "
-        f"AND control_at >= at - INTERVAL {CONTROL_WAIT} AND control_at <= at + INTERVAL {CONTROL_WAIT}"
-    )
-    pairs = listing.where(_IS_FEED_FILE).join(controls, F.expr(belongs), "left")
-    settings = {**small_state(warehouse.spark), "spark.sql.streaming.multipleWatermarkPolicy": "max"}
+    arrivals = _arrivals(warehouse)
 
-    def write(decided: DataFrame, increment: int) -> None:
-        _append_outcomes(decided, warehouse)
+    def decide(listed: DataFrame, increment: int) -> None:
+        (before,) = arrivals.read().selectExpr("max(arrived_at)").first()
+        waits_from = f"greatest(arrived_at, {moment(before)})" if before else "arrived_at"
+        arrivals.append_new(derive(listed, waits_from=waits_from), ["folder", "file_name"])
+        (now,) = arrivals.read().selectExpr("max(arrived_at)").first()
+        if now:
+            _end_waits(warehouse, f"waits_from + INTERVAL {CONTROL_WAIT} < {moment(now)}")
 
-    return start(pairs, "append", write, warehouse.progress_folder("control_arrival"), every, settings)
+    return start(listing, "append", decide, warehouse.progress_folder("control_waits"), every)
 
 
-def end_open_waits(listing: DataFrame, warehouse: Warehouse) -> None:
-    """Time out the listed feed files that have no outcome yet, once it is known that nothing more will arrive."""
-    waits = derive(listing.where(_IS_FEED_FILE), control_file="string(NULL)", control_arrived_at="arrived_at")
-    _append_outcomes(waits, warehouse)
+def end_open_waits(warehouse: Warehouse) -> None:
+    """Time out the feed files that are still waiting, once it is known that nothing more will arrive."""
+    _end_waits(warehouse, "true")
 
 
 def stream_control_arrival(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -68,7 +62,7 @@ def stream_control_arrival(spark: SparkSession, data_dir: str, output: str | Non
     listing = read_table(spark, data_dir, "landing_files")
     increments = replay.in_order_of(listing, epoch_micros("arrived_at"))
     replay_through(start_control_arrival, increments, "landing_files", warehouse)
-    end_open_waits(listing, warehouse)
+    end_open_waits(warehouse)
     return _outcomes(warehouse).read()
 
 
@@ -112,20 +106,33 @@ def _outcomes(warehouse: Warehouse) -> Table:
     return warehouse.table("control_arrivals", columns)
 
 
-def _append_outcomes(pairs: DataFrame, warehouse: Warehouse) -> None:
+def _arrivals(warehouse: Warehouse) -> Table:
+    path = f"{warehouse.progress_folder('control_waits')}/arrivals"
+    return Table(warehouse.spark, path, {**TABLES["landing_files"], "waits_from": "timestamp_ntz"})
+
+
+def _end_waits(warehouse: Warehouse, has_run_out: str) -> None:
     """A file's first outcome stands: neither a later control file nor a repeated increment adds another."""
-    earliest = (
-        pairs.groupBy("file_name", "arrived_at")
-        .agg(*named(control="min(struct(control_arrived_at, control_file))"))
+    arrivals, outcomes = _arrivals(warehouse).read(), _outcomes(warehouse)
+    waiting = arrivals.where(_IS_FEED_FILE).join(outcomes.read(), "file_name", "left_anti")
+    controls = arrivals.where(f"folder = '{CONTROL_FOLDER}'").selectExpr("file_name AS control_file", "arrived_at AS at")
+    belongs = (
+        f"{expected_control_stem('file_name')} = {control_name_without_ending('control_file')} "
+        f"AND at >= arrived_at - INTERVAL {CONTROL_WAIT} AND at <= arrived_at + INTERVAL {CONTROL_WAIT}"
+    )
+    outcomes.append(
+        waiting.join(controls, F.expr(belongs), "left")
+        .groupBy("file_name", "arrived_at", "waits_from")
+        .agg(*named(control="min(struct(at, control_file))"))
+        .where(f"control.at IS NOT NULL OR {has_run_out}")
         .selectExpr(
             "file_name",
             "arrived_at",
-            "if(control.control_file IS NULL, 'timed_out', 'ready') AS status",
+            "if(control.at IS NULL, 'timed_out', 'ready') AS status",
             "control.control_file",
-            "if(control.control_file IS NULL, NULL, greatest(arrived_at, control.control_arrived_at)) AS ready_at",
+            "if(control.at IS NULL, NULL, greatest(arrived_at, control.at)) AS ready_at",
         )
     )
-    _outcomes(warehouse).append_new(earliest, ["file_name"])
 
 
 def _bursts(warehouse: Warehouse) -> Table:

@@ -52,6 +52,17 @@ def test_a_due_day_on_a_weekend_moves_the_peak_to_the_friday():
     assert shares[date(2023, 12, 15)] == pytest.approx(1, abs=0.01)
 
 
+def test_training_days_count_however_old_they_are(spark, tmp_path):
+    def forecasts(*days):
+        load = {"bank": "802", "file_name": "a", "processed_at": datetime(2023, 2, 1)}
+        payments = [load | {"pay_date": day, "folio": str(number)} for day in days for number in range(20)]
+        data = write_tables(tmp_path / str(days[0]), payment_history=payments)
+        return {row.pay_date.day: row.forecast for row in daily_collection_forecast(spark, data).collect()}
+
+    for days in ([date(2023, 9, 12)], [date(2019, 11, 12)], [date(1, 1, 1), date(2021, 10, 12)]):
+        assert forecasts(*days)[12] == pytest.approx(20, abs=0.1)
+
+
 def test_predictions_do_not_look_at_the_held_out_data(spark, sample_data, tmp_path):
     payments = sample_rows(sample_data, "sf0.01", "payment_history")
     moved = [

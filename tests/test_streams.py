@@ -78,6 +78,20 @@ def test_a_wait_times_out_while_only_feed_files_arrive(arrive, tmp_path):
     assert [(row["file_name"], row["status"]) for row in stored(tmp_path / "history")] == [("a.csv", "timed_out")]
 
 
+def test_files_that_are_listed_hours_late_get_exactly_one_outcome(arrive, tmp_path):
+    def listed(name, hours):
+        return name, "control" if name.startswith("FECH") else "feed", NOON + timedelta(hours=hours)
+
+    arrive(start_control_arrival, "landing_files", listed("FECHa.TXT", 1), listed("FECHz.TXT", 48))
+    arrive(start_control_arrival, "landing_files", listed("a.csv", 0), listed("b.csv", 0), listed("c.csv", 0))
+    arrive(start_control_arrival, "landing_files", listed("FECHb.txt", 2), listed("a.csv", 0), listed("FECHc.TXT", 61))
+    assert sorted((row["file_name"], row["status"], row["control_file"]) for row in stored(tmp_path / "history")) == [
+        ("a.csv", "ready", "FECHa.TXT"),
+        ("b.csv", "ready", "FECHb.txt"),
+        ("c.csv", "timed_out", None),
+    ]
+
+
 def test_a_late_report_joins_two_bursts(arrive, tmp_path):
     def failure(id_, minutes):
         return {"id": id_, "started_at": NOON + timedelta(minutes=minutes), "error_text": "failed"}
