@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from settlemill.functions.sql import derive, named
+from settlemill.operators.joins import attach
 from settlemill.storage import materialize
 
 BLOCK_LINES_SETTING = "spark.settlemill.blockLines"
@@ -32,6 +33,13 @@ def in_blocks(lines: DataFrame) -> DataFrame:
     return derive(lines, block=f"id div {block_lines}")
 
 
+def with_file_values(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines of ``files``, with that table's columns. They are joined block by block, so no file is a hot key."""
+    blocks = in_blocks(lines)
+    per_block = materialize(blocks.select(BLOCK_KEY).distinct().join(files, "file_name"))
+    return attach(blocks, per_block, BLOCK_KEY).drop("block")
+
+
 def first_lines(lines: DataFrame, count: int) -> DataFrame:
     """The first ``count`` lines of each file, with ``row_no``. Later blocks are dropped before any sorting."""
     blocks = in_blocks(lines)
@@ -50,22 +58,33 @@ def first_lines(lines: DataFrame, count: int) -> DataFrame:
 
 def with_previous(lines: DataFrame, *columns: str) -> DataFrame:
     """Add the struct ``previous`` with ``columns`` of the line before; null on a file's first line."""
-    return _with_neighbour(lines, columns, "previous", shift="lag", nearest="max_by")
+    return _with_neighbour(lines, columns, "previous", shift="lag", nearest="max")
 
 
 def with_next(lines: DataFrame, *columns: str) -> DataFrame:
     """Add the struct ``next`` with ``columns`` of the line after; null on a file's last line."""
-    return _with_neighbour(lines, columns, "next", shift="lead", nearest="min_by")
+    return _with_neighbour(lines, columns, "next", shift="lead", nearest="min")
 
 
 def _with_neighbour(lines: DataFrame, columns: Sequence[str], name: str, shift: str, nearest: str) -> DataFrame:
+    """The line at each block's edge is found by its number alone, and only that line is fetched for the neighbour.
+
+    Its number is not made a join key, so that lines are never shuffled by anything but their block.
+    """
     blocks = in_blocks(lines)
     line = f"struct({', '.join(columns)})"
-    across = (
+    of_neighbour = f"{shift}({{}}) OVER (PARTITION BY file_name ORDER BY block)".format
+    edges = materialize(
         blocks.groupBy(BLOCK_KEY)
-        .agg(*named(edge=f"{nearest}({line}, id)"))
-        .selectExpr(*BLOCK_KEY, f"{shift}(edge) OVER (PARTITION BY file_name ORDER BY block) AS _across")
-        .where("_across IS NOT NULL")
+        .agg(*named(edge=f"{nearest}(id)"))
+        .selectExpr("file_name", of_neighbour("block"), of_neighbour("edge"), "block")
+        .toDF(*BLOCK_KEY, "_edge", "_wanted_by")
+        .where("_edge IS NOT NULL")
+    )
+    across = (
+        blocks.join(edges, BLOCK_KEY)
+        .where("id >= _edge AND id <= _edge")
+        .selectExpr("file_name", "_wanted_by AS block", f"{line} AS _across")
     )
     inside = derive(blocks, _inside=f"{shift}({line}) OVER {_IN_BLOCK}")
     return inside.join(across, BLOCK_KEY, "left").selectExpr(

@@ -60,6 +60,7 @@ def block_openings(lines: DataFrame) -> DataFrame:
     return blocks.select(
         *BLOCK_KEY,
         "lines_before",
+        *named(lines_so_far="lines_before + lines"),
         "lots_before",
         "open_bank",
         "open_folio",

@@ -40,9 +40,13 @@ class Feed:
         return self.headers.where(IS_ACCEPTED)
 
     @property
-    def rejected_files(self) -> DataFrame:
-        """The ``file_name`` of feed files that are not accepted."""
-        return self.headers.where(f"NOT {IS_ACCEPTED}").select("file_name")
+    def openings(self) -> DataFrame:
+        """The stored result of the carry-down's first pass: a row per block, with the values in force at its start."""
+        return self.shared()._openings
+
+    def reusable(self, view: DataFrame) -> DataFrame:
+        """A narrow view in a form that can be read twice without going through the lines twice."""
+        return self.scratch.keep(view)
 
     def shared(self) -> Self:
         """Make the carry-down's first pass now and store its small result, so that several views share it."""
@@ -74,7 +78,7 @@ class StoredFeed(Feed):
 
     However many views are taken, the lines are scanned twice. ``choose`` narrows the accepted files to those
     that are to be loaded; the lines of the others are dropped before they are sorted. Only ``record_types``
-    are stored.
+    are stored; by default all lines are, also those of no known type.
     """
 
     def __init__(
@@ -82,19 +86,28 @@ class StoredFeed(Feed):
         lines: DataFrame,
         scratch: Scratch | None = None,
         choose: Callable[[DataFrame], DataFrame] | None = None,
-        record_types: Sequence[str] = RECORD_TYPES,
+        record_types: Sequence[str] | None = None,
     ):
         super().__init__(lines, scratch)
         self.shared()
-        blocks = in_blocks(self.lines.where(one_of("tp_mov", sorted({*HEADER_TYPES, *record_types}))))
+        wanted = "true" if record_types is None else one_of("tp_mov", record_types)
+        blocks = in_blocks(self.lines.where(f"{wanted} OR {one_of('tp_mov', HEADER_TYPES)}"))
         if choose:
             self.files = self.scratch.keep(choose(self.files))
             blocks = blocks.join(self._openings.join(self.files, "file_name", "left_semi"), BLOCK_KEY, "left_semi")
-        carried = carry_down(blocks, self._openings).where(one_of("tp_mov", record_types))
-        self._stored = self.scratch.keep(carried.drop("row_no"), "tp_mov")
+        carried = carry_down(blocks, self._openings).where(wanted).drop("row_no")
+        kind = f"if({one_of('tp_mov', RECORD_TYPES)}, tp_mov, 'other')"
+        self._stored = self.scratch.keep(derive(carried, kind=kind), "kind")
+
+    def stored_lines(self) -> DataFrame:
+        """All stored lines as they came, with their file's ``transfer_date``."""
+        return self._stored.select(*self.lines.columns, "transfer_date")
+
+    def reusable(self, view: DataFrame) -> DataFrame:
+        return view
 
     def records(self, record_types: Sequence[str]) -> DataFrame:
-        return self._stored.where(one_of("tp_mov", record_types))
+        return self._stored.where(one_of("kind", record_types)).drop("kind")
 
     def carried(
         self, record_types: Sequence[str], columns: Mapping[str, str] | None = None, where: str = "true"

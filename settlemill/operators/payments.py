@@ -4,6 +4,9 @@ A payment *pays* a record of its own file when bank, settlement number, folio an
 compared as numbers, an unreadable one as 0. Employers are compared after cleaning, except that worker, summary
 and validation records offer their raw slice, so a padded registration on those matches nothing. Neither does a
 missing bank or employer.
+
+Records are many and wide, and one settlement may have a large part of them, so they are not sent to their payments.
+Each payment is sent to the blocks in which its settlement's records already lie.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,12 +16,22 @@ from pyspark.sql import DataFrame
 from settlemill.functions.numbers import whole_number
 from settlemill.functions.sql import derive, named, one_of
 from settlemill.functions.text import cleaned
-from settlemill.layouts import INCIDENCE, LAYOUTS, PAYMENT_TYPES, SUMMARY, VALIDATION, WORKER
+from settlemill.layouts import (
+    EMPLOYER_HEADER,
+    INCIDENCE,
+    LAYOUTS,
+    LOT_HEADER,
+    PAYMENT_TYPES,
+    SUMMARY,
+    VALIDATION,
+    WORKER,
+)
 from settlemill.operators.feed import Feed
 from settlemill.operators.joins import attach
-from settlemill.operators.records import by_record_type, fields, slice_of, unpack_slots
+from settlemill.operators.records import by_record_type, fields, only_on, slice_of, unpack_slots
 
 PAY_KEY = ["file_name", "bank", "group_no", "payer", "folio_no"]
+PAY_KEY_IN_BLOCK = [*PAY_KEY, "block"]
 CAN_MATCH = "(bank IS NOT NULL AND payer IS NOT NULL)"
 
 TYPES_WITHOUT_FOLIO = (WORKER, INCIDENCE)
@@ -45,25 +58,32 @@ def matchable_payments(feed: Feed, *field_names: str) -> DataFrame:
     )
 
 
-def per_payment(feed: Feed, record_types: Sequence[str]) -> DataFrame:
-    """Keyed records once per payment that pays them, with ``payment_id`` and ``pay_date``.
+def payments_by_block(feed: Feed, record_types: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The ``PAY_KEY`` of all payments; and with ``payment_id`` and ``pay_date`` for each ``block`` they may pay in.
 
-    Both sides come straight from a shuffle, so adaptive execution splits a very large settlement over many
-    tasks and hands each of them its payments.
+    That is wherever a record of the given types can have the payment's settlement number and folio. Records without
+    a folio of their own need not be looked at: theirs come from a header in their block, or from the block's start.
     """
-    payments = matchable_payments(feed.shared(), "pay_date").select(*PAY_KEY, "payment_id", "pay_date")
-    return keyed_records(feed, record_types).join(payments, PAY_KEY)
+    types = sorted({LOT_HEADER, EMPLOYER_HEADER, *PAYMENT_TYPES, *record_types} - set(TYPES_WITHOUT_FOLIO))
+    heads = keyed_records(feed.shared(), types, only_on(PAYMENT_TYPES, fields(PAYMENT_TYPES, "pay_date")))
+    heads = feed.reusable(heads.select(*PAY_KEY_IN_BLOCK, "id", "tp_mov", "pay_date"))
+    is_payment, settlement = one_of("tp_mov", PAYMENT_TYPES), ["file_name", "group_no", "folio_no"]
+    continued = feed.openings.selectExpr("file_name", "open_group", whole_number("open_folio", "0"), "block")
+    stretches = heads.where(f"NOT {is_payment}").select(*settlement, "block").union(continued).distinct()
+    payments = heads.where(f"{is_payment} AND {CAN_MATCH}").selectExpr(*PAY_KEY, "id AS payment_id", "pay_date")
+    return heads.where(is_payment).select(PAY_KEY), payments.join(stretches, settlement)
 
 
-def paid_keys(feed: Feed) -> DataFrame:
-    """The ``PAY_KEY`` of all payments. Copies are merged within their block, which needs no shuffle."""
-    return keyed_records(feed, PAYMENT_TYPES).groupBy(*PAY_KEY, "block").count().select(PAY_KEY)
+def per_payment(feed: Feed, record_types: Sequence[str]) -> DataFrame:
+    """Keyed records once per payment that pays them, with ``payment_id`` and ``pay_date``."""
+    _, sent = payments_by_block(feed, record_types)
+    return keyed_records(feed, record_types).join(sent, PAY_KEY_IN_BLOCK)
 
 
 def paid_records(feed: Feed, record_types: Sequence[str], columns: Mapping[str, str]) -> DataFrame:
     """The keyed records that at least one payment pays, each once."""
-    payments = paid_keys(feed.shared())
-    return keyed_records(feed, record_types, columns).join(payments, PAY_KEY, "left_semi")
+    _, sent = payments_by_block(feed, record_types)
+    return keyed_records(feed, record_types, columns).join(sent, PAY_KEY_IN_BLOCK, "left_semi")
 
 
 def paid_movements(feed: Feed, movement_type: str) -> DataFrame:

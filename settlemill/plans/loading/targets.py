@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from settlemill.concurrency import concurrently
 from settlemill.functions.sql import derive
-from settlemill.layouts import PAYMENT_TYPES
+from settlemill.layouts import HEADER_TYPES, PAYMENT_TYPES
 from settlemill.operators import targets
 from settlemill.operators.feed import Feed, StoredFeed
 from settlemill.operators.figures import FIGURE_COLUMNS, figure_inputs, loaded_figures, sum_figures
 from settlemill.operators.targets import TARGETS, Target
-from settlemill.settings import WIDE_ROWS, overridden
+from settlemill.settings import BY_BLOCK, WIDE_ROWS, overridden
 from settlemill.sinks.audit import AuditedWarehouse
 from settlemill.sinks.tables import HistoryTable
 from settlemill.sinks.warehouse import BY_RUN_DATE, BY_TRANSFER_MONTH, Warehouse
@@ -61,7 +61,7 @@ def load_all_targets(feed: Feed, warehouse: Warehouse, staged: bool = True) -> D
     replaced = feed.files if start_load(feed.files, warehouse) else None
     loads = [partial(load_target, target, feed, warehouse, replaced, staged) for target in TARGETS]
     keep = partial(warehouse.record, FIGURES_TABLE, replaced)
-    with overridden(warehouse.spark, WIDE_ROWS):
+    with overridden(warehouse.spark, WIDE_ROWS | BY_BLOCK):
         if not staged:
             return concurrently(warehouse.spark, lambda: keep(loaded_figures(feed)), *loads)[0]
         concurrently(warehouse.spark, *loads)
@@ -141,7 +141,7 @@ def _load_alone(target: Target, spark: SparkSession, data_dir: str, output: str
     with AuditedWarehouse(spark, output, "target-load") as warehouse, Scratch(spark) as scratch:
         feed = _feed_for(target, read_table(spark, data_dir, "feed_lines"), scratch)
         replaced = feed.files if start_load(feed.lines, warehouse) else None
-        with overridden(spark, WIDE_ROWS):
+        with overridden(spark, WIDE_ROWS | BY_BLOCK):
             history = load_target(target, feed, warehouse, replaced)
     return warehouse.of_this_run(history.read()).drop("load_date", "processed_at", *BY_TRANSFER_MONTH)
 
@@ -149,7 +149,7 @@ def _load_alone(target: Target, spark: SparkSession, data_dir: str, output: str
 def _feed_for(target: Target, lines: DataFrame, scratch: Scratch) -> Feed:
     """Incidences are few and are read three ways, so storing them beside the payments saves two scans."""
     if target is targets.INCIDENCES:
-        return StoredFeed(lines, scratch, record_types=(*target.record_types, *PAYMENT_TYPES))
+        return StoredFeed(lines, scratch, record_types=(*target.record_types, *HEADER_TYPES, *PAYMENT_TYPES))
     return Feed(lines, scratch)
 
 

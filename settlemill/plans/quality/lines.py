@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from settlemill.functions.sql import derive, named, one_of
 from settlemill.layouts import LOT_TOTAL, RECORD_LENGTH, RECORD_TYPES
-from settlemill.operators.blocks import with_next, with_previous
+from settlemill.operators.blocks import with_file_values, with_next, with_previous
 from settlemill.operators.carry import IS_ACCEPTED
 from settlemill.operators.joins import attach
 from settlemill.sinks.warehouse import Warehouse
@@ -33,17 +33,15 @@ def feed_line_quarantine(spark: SparkSession, data_dir: str, output: str | None
     feed = read_feed(spark, data_dir)
     headers = materialize(feed.headers)
     reason = f"""CASE
-        WHEN NOT {IS_ACCEPTED} THEN 'file_rejected'
         WHEN tp_mov IS NULL OR NOT {one_of("tp_mov", RECORD_TYPES)} THEN 'unknown_type'
         WHEN resto IS NULL THEN 'null_record'
         WHEN record_length < {RECORD_LENGTH} THEN 'short_record'
         WHEN record_length > {RECORD_LENGTH} THEN 'long_record'
         WHEN previous.tp_mov = tp_mov AND previous.resto = resto THEN 'repeated_record' END"""
-    faulty = (
-        derive(with_previous(feed.lines, "tp_mov", "resto"), record_length="length(resto)")
-        .join(headers, "file_name")
-        .selectExpr("file_name", "id", "tp_mov", "resto", "record_length", f"{reason} AS reason")
-        .where("reason IS NOT NULL")
+    lines = derive(feed.lines, record_length="length(resto)")
+    flawed = derive(with_previous(lines, "tp_mov", "resto"), reason=reason).where("reason IS NOT NULL").drop("previous")
+    faulty = with_file_values(flawed, headers.where(IS_ACCEPTED).select("file_name")).unionByName(
+        with_file_values(lines, headers.where(f"NOT {IS_ACCEPTED}").selectExpr("file_name", "'file_rejected' AS reason"))
     )
     return Warehouse(spark, output).record("line_quarantine", headers, faulty).drop("resto")
 
@@ -83,7 +81,7 @@ def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = read_feed(spark, data_dir)
     files = materialize(_repeated_deliveries(materialize(feed.files), read_table(spark, data_dir, "landing_files")))
     content = ["original_name", "tp_mov", "resto"]
-    lines = attach(feed.lines, files, ["file_name"])
+    lines = with_file_values(feed.lines, files)
     held = materialize(lines.groupBy("file_name", *content).agg(*named(times="count(*)")))
     originals = held.where("file_name = original_name").selectExpr(*content, "times AS original_times")
     copies = (

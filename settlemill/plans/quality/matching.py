@@ -7,8 +7,9 @@ from settlemill.layouts import ABSENCE, EMPLOYER_HEADER, INCIDENCE, PAYMENT_TYPE
 from settlemill.operators.carry import SETTLEMENT_KEY
 from settlemill.operators.figures import record_figures
 from settlemill.operators.joins import attach
-from settlemill.operators.payments import CAN_MATCH, PAY_KEY, keyed_records, paid_keys
+from settlemill.operators.payments import CAN_MATCH, PAY_KEY, PAY_KEY_IN_BLOCK, keyed_records, payments_by_block
 from settlemill.operators.records import by_record_type, decode, fields, only_on, slot_values
+from settlemill.settings import BY_BLOCK, overridden
 from settlemill.sinks.warehouse import Warehouse
 from settlemill.sources.tables import read_feed
 from settlemill.storage import materialize
@@ -20,8 +21,8 @@ def unpaid_records(spark: SparkSession, data_dir: str, output: str | None = None
     ``reason`` names the first part of the match that fails: ``no_bank``, ``no_payment``, ``employer`` or ``folio``.
     """
     feed = read_feed(spark, data_dir).shared()
-    payments = materialize(paid_keys(feed))
-    unpaid = keyed_records(feed, SETTLEMENT_TYPES).join(payments, PAY_KEY, "left_anti")
+    payments, sent = payments_by_block(feed, SETTLEMENT_TYPES)
+    unpaid = keyed_records(feed, SETTLEMENT_TYPES).join(sent, PAY_KEY_IN_BLOCK, "left_anti")
     group = ["file_name", "bank", "group_no"]
     for flag, key in {"group_paid": group, "employer_paid": [*group, "payer"]}.items():
         unpaid = attach(unpaid, derive(payments.select(key).dropna().distinct(), **{flag: "true"}), key, "left")
@@ -34,7 +35,8 @@ def unpaid_records(spark: SparkSession, data_dir: str, output: str | None = None
     listed = decode(unpaid, {**columns, "reason": reason}).select(
         "file_name", "id", "record_type", "bank", "group_no", "employer", "reason", "main", "pension", "resto"
     )
-    return Warehouse(spark, output).record("unpaid_quarantine", feed.files, listed).drop("resto")
+    with overridden(spark, BY_BLOCK):
+        return Warehouse(spark, output).record("unpaid_quarantine", feed.files, listed).drop("resto")
 
 
 def payment_match_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Under this, lines that lie together by block stay there for a join on the block and further keys.
+BY_BLOCK = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
 # No job depends on these, but they suit the work.
 RECOMMENDED = {
     # Split a hot key's partition even where that costs the next step a shuffle of its own.

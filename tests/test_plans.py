@@ -4,10 +4,11 @@ import re
 
 import pytest
 
-from settlemill.operators.blocks import BLOCK_LINES_SETTING
+from settlemill.operators.blocks import BLOCK_LINES_SETTING, with_file_values, with_previous
 from settlemill.operators.joins import attach
 from settlemill.operators.targets import TARGETS, WORKER_DETAILS
 from settlemill.registry import jobs
+from settlemill.settings import BY_BLOCK
 from settlemill.sources.tables import read_feed
 from tests.support import lot, numbered, session_with, write_tables
 
@@ -55,8 +56,26 @@ def test_a_hot_key_is_split_when_it_meets_its_summary(spark, plan_of):
     assert "skew=true" in plan_of(joined)
 
 
-def test_a_huge_settlement_is_split_when_it_meets_its_payment(spark, tmp_path, plan_of):
+def shuffles_of(rows, column):
+    """The partitioning of each shuffle in the executed plan that carries ``column``."""
+    found, nodes = [], [rows._jdf.queryExecution().executedPlan()]
+    for node in nodes:
+        if node.nodeName() == "Exchange" and column in node.schema().fieldNames():
+            found.append(re.sub(r"#\d+L?", "", node.outputPartitioning().toString()))
+        nodes += [node.children().apply(place) for place in range(node.children().size())]
+    return found
+
+
+def test_a_huge_settlement_meets_its_payment_in_the_blocks_where_it_lies(spark, tmp_path):
     data = write_tables(tmp_path, feed_lines=numbered("a.csv", lot(workers=6000) + lot(folio=8)))
-    rows = WORKER_DETAILS.rows(read_feed(session_with(spark, EAGER_SPLITTING), data)).select("nss", "payment_id")
+    session = session_with(spark, EAGER_SPLITTING | BY_BLOCK | {"spark.sql.adaptive.enabled": "false"})
+    rows = WORKER_DETAILS.rows(read_feed(session, data)).select("nss", "payment_id")
     assert len(rows.collect()) == 6002
-    assert "skew=true" in plan_of(rows)
+    assert shuffles_of(rows, "resto") == ["hashpartitioning(file_name, block, 8)"]
+
+
+def test_neighbours_and_file_values_reach_lines_by_block_and_without_a_sorting_aggregate(spark, odd_tables, plan_of):
+    feed = read_feed(session_with(spark, EAGER_SPLITTING | {"spark.sql.adaptive.enabled": "false"}), odd_tables)
+    for rows in (with_previous(feed.lines, "resto"), with_file_values(feed.lines, feed.files)):
+        assert "SortAggregate" not in plan_of(rows)
+        assert all("block" in keys for keys in shuffles_of(rows, "resto"))
