@@ -6,19 +6,22 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from settlemill.functions.sql import moment, one_of
 from settlemill.plans.loading.landing import restore_month
+from settlemill.plans.loading.outcomes import NEEDING_ATTENTION, stored_outcomes
 from settlemill.plans.loading.run import load_landing_folder
 from settlemill.plans.loading.staged import stage_files
 from settlemill.registry import jobs
 from settlemill.settings import new_session
 from settlemill.sinks.catalogue import publish
 from settlemill.sinks.warehouse import Warehouse
-from settlemill.sources.landing import FEED_FOLDER, NoFeedFilesError, watch_feed_files
-from settlemill.streaming.feed_ingest import start_feed_ingest
+from settlemill.sources.landing import NoFeedFilesError
+from settlemill.storage import scratch_scope
+from settlemill.streaming.feed_ingest import watch_landing_folder
 
-# The exit code of a load that ran to its end, but found no feed file or one that was rejected or not confirmed.
+# The exit code of a load that ran to its end, but found no feed file or one that needs a look.
 NEEDS_ATTENTION = 3
 
 
@@ -45,15 +48,17 @@ def _parser() -> argparse.ArgumentParser:
     landing = argparse.ArgumentParser(add_help=False)
     landing.add_argument("landing", help="the folder that holds feed/ and control/")
     landing.add_argument("--encoding", default="UTF-8", choices=["UTF-8", "ISO-8859-1"])
+    landing.add_argument("--database", help="keep the eleven targets current in this database of the catalogue")
 
     load = commands.add_parser("load", parents=[landing], help="load, reconcile and log the landed files")
     where = load.add_mutually_exclusive_group(required=True)
     where.add_argument("output", nargs="?", help="the root of the warehouse")
     where.add_argument("--trial-lines", type=int, metavar="N", help="try the first N lines of each file; keep nothing")
     load.add_argument("--reload", action="store_true", help="also load the files that are logged as done")
+    load.add_argument("--audit-steps", action="store_true", help="also audit every step for every file")
     load.set_defaults(run=_load)
 
-    watch = commands.add_parser("watch", parents=[landing], help="load feed files as they arrive")
+    watch = commands.add_parser("watch", parents=[landing], help="load and reconcile files as they arrive")
     watch.add_argument("output", help="the root of the warehouse")
     watch.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'; without it, catch up and stop")
     watch.add_argument("--files-per-increment", type=int, metavar="N")
@@ -76,7 +81,7 @@ def _parser() -> argparse.ArgumentParser:
     restore.add_argument("landing")
     restore.set_defaults(run=_restore)
 
-    job = commands.add_parser("job", help="run a job on a folder of Parquet tables")
+    job = commands.add_parser("job", help="run a job on a folder of Parquet tables, or on a warehouse")
     job.add_argument("name", choices=sorted(jobs()), metavar="name")
     job.add_argument("data_dir")
     job.add_argument("options", nargs="*", metavar="option=value", help="the job's parameters, such as output=PATH")
@@ -88,21 +93,26 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    outcomes = load_landing_folder(
-        spark, arguments.landing, arguments.output, arguments.encoding, arguments.reload, arguments.trial_lines
-    )
-    files = dict(outcomes.groupBy("status").count().collect())
-    print(", ".join(f"{count} {status}" for status, count in sorted(files.items())) or "no files")
-    if files.keys() & {"failed", "rejected"}:
-        outcomes.where("status IN ('failed', 'rejected')").orderBy("file_name").show(truncate=False)
-        return NEEDS_ATTENTION
-    return 0 if files.keys() - {"ignored"} else NEEDS_ATTENTION
+    names = ("landing", "output", "encoding", "reload", "trial_lines", "database", "audit_steps")
+    statuses = _show(load_landing_folder(spark, **{name: getattr(arguments, name) for name in names}))
+    return NEEDS_ATTENTION if statuses <= {"ignored"} or statuses & {*NEEDING_ATTENTION} else 0
+
 
+def _watch(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    warehouse = Warehouse(spark, arguments.output)
+    options = {name: getattr(arguments, name) for name in ("every", "encoding", "files_per_increment", "database")}
+    watch_landing_folder(arguments.landing, warehouse, **options).awaitTermination()
+    statuses = _show(stored_outcomes(warehouse).where(f"processed_at >= {moment(warehouse.run_time)}"))
+    return NEEDS_ATTENTION if statuses & {*NEEDING_ATTENTION} else 0
 
-def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    folder = f"{arguments.landing}/{FEED_FOLDER}"
-    lines = watch_feed_files(spark, folder, arguments.encoding, arguments.files_per_increment)
-    start_feed_ingest(lines, Warehouse(spark, arguments.output), arguments.every).awaitTermination()
+
+def _show(outcomes: DataFrame) -> set[str]:
+    """Print how many files have each status, and those that need attention. Returns the statuses that occur."""
+    files = dict(outcomes.groupBy("status").count().collect())
+    print(", ".join(f"{count} {status}" for status, count in sorted(files.items())) or "no files")
+    if files.keys() & NEEDING_ATTENTION:
+        outcomes.where(one_of("status", NEEDING_ATTENTION)).orderBy("file_name").show(truncate=False)
+    return set(files)
 
 
 def _stage(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -120,11 +130,12 @@ def _restore(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = jobs()[arguments.name]
-    result = job(spark, arguments.data_dir, **_parameters(job, arguments.options))
-    if arguments.save:
-        result.write.parquet(arguments.save)
-    else:
-        result.show()
+    with scratch_scope():
+        result = job(spark, arguments.data_dir, **_parameters(job, arguments.options))
+        if arguments.save:
+            result.write.parquet(arguments.save)
+        else:
+            result.show()
 
 
 def _parameters(job: Callable, options: Sequence[str]) -> dict[str, object]:

@@ -77,12 +77,16 @@ def figure_inputs(record_type: str) -> Columns:
     return {**_KEY_COLUMNS, **typed(AMOUNT, *addends)}
 
 
+def figure_of(record_type: str, figure: str) -> str:
+    """SQL for a figure of a row of the record type's target table."""
+    return f"cast({' + '.join(_addends(record_type, figure)) or 0} AS {AMOUNT})"
+
+
 def sum_figures(loaded: Mapping[str, DataFrame]) -> DataFrame:
     """``cases`` and figures per file and record type, from the target table of each given record type."""
 
     def figures(record_type: str, rows: DataFrame) -> DataFrame:
-        sums = {figure: " + ".join(_addends(record_type, figure)) or "0" for figure in FIGURES}
-        return rows.selectExpr(*FIGURE_KEY, *(f"cast({sql} AS {AMOUNT}) AS {name}" for name, sql in sums.items()))
+        return rows.selectExpr(*FIGURE_KEY, *(f"{figure_of(record_type, figure)} AS {figure}" for figure in FIGURES))
 
     all_rows = union_all(figures(record_type, rows) for record_type, rows in loaded.items())
     return all_rows.groupBy(FIGURE_KEY).agg(*named(cases="count(*)", **totals(*FIGURES)))

@@ -3,17 +3,24 @@
 from pyspark.sql import DataFrame
 
 from settlemill.functions.dates import is_period
-from settlemill.functions.sql import named
+from settlemill.functions.sql import derive
 from settlemill.operators.joins import attach
+from settlemill.storage import materialize
 
 RUN_KEY = ["file_name", "processed_at"]
 HAS_EMPLOYER_AND_PERIOD = f"employer IS NOT NULL AND {is_period('period')}"
 
 
-def standing_rows(history: DataFrame) -> DataFrame:
-    """The rows of each file's latest run, with rows that are equal in all columns counted once.
+def latest_run_rows(history: DataFrame) -> DataFrame:
+    """The rows of each file's latest run.
 
-    Copies are merged first: that step needs whole rows, whereas the join only moves the columns in use.
+    The runs to leave out are the few that were repeated, so their list is mostly small enough to be broadcast.
     """
-    latest_runs = history.groupBy("file_name").agg(*named(processed_at="max(processed_at)"))
-    return attach(history.distinct(), latest_runs, RUN_KEY)
+    runs = history.select(RUN_KEY).distinct()
+    stale = derive(runs, latest="max(processed_at) OVER (PARTITION BY file_name)").where("processed_at < latest")
+    return attach(history, materialize(stale.select(RUN_KEY)), RUN_KEY, "left_anti")
+
+
+def standing_rows(history: DataFrame) -> DataFrame:
+    """The ``latest_run_rows``, with rows that are equal in all columns counted once."""
+    return latest_run_rows(history).distinct()

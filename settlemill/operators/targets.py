@@ -32,6 +32,11 @@ class Target:
     staged: bool = True
     refused: Callable[[Feed], DataFrame] | None = None
 
+    @property
+    def is_large(self) -> bool:
+        """Whether it has rows for every settlement, rather than a few for every file."""
+        return self.record_types[0] in (*layouts.SETTLEMENT_TYPES, *layouts.PAYMENT_TYPES)
+
     def rows(self, feed: Feed) -> DataFrame:
         """The rows that ``feed`` gives this table."""
         return self.build(feed, self.record_types)

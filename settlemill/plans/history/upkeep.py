@@ -11,7 +11,7 @@ from settlemill.operators.history import RUN_KEY, standing_rows
 from settlemill.operators.joins import union_all
 from settlemill.operators.numbering import number_rows
 from settlemill.sinks.delimited import export_per_file, read_export
-from settlemill.sinks.warehouse import Warehouse
+from settlemill.sinks.warehouse import BY_TRANSFER_MONTH, Warehouse
 from settlemill.sources.tables import read_as_stored, read_table
 
 NUMBERING_ORDER = ("transfer_date", "file_name", "processed_at", "employer", "nss", "period", "folio")
@@ -23,7 +23,7 @@ EXPORTED_VALUES = ("risk_premium", "worker_count", "pay_date", "transfer_date")
 def history_rerun_repair(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a copy of the worker history without earlier runs and doubled rows; report per file what went."""
     history = read_table(spark, data_dir, "worker_history")
-    repaired = Warehouse(spark, output).history("worker_history_repaired")
+    repaired = Warehouse(spark, output).history("worker_history_repaired", partition=BY_TRANSFER_MONTH)
     repaired.overwrite(standing_rows(history))
     before = (
         history.groupBy(RUN_KEY)

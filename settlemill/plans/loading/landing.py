@@ -7,16 +7,17 @@ from settlemill.functions.dates import month_of
 from settlemill.functions.names import archive_name, expected_control_stem, is_feed_name, normal_name, stem
 from settlemill.functions.sql import derive, named
 from settlemill.layouts import BANK_HEADER, LAYOUTS, LOT_HEADER
-from settlemill.operators.blocks import first_lines
+from settlemill.operators.blocks import first_lines, with_file_values
 from settlemill.operators.carry import IS_ACCEPTED, file_headers
 from settlemill.operators.joins import attach
 from settlemill.operators.records import value_of
+from settlemill.plans.loading.targets import archive_lines
+from settlemill.sinks.ledger import Ledger
 from settlemill.sinks.warehouse import Warehouse
 from settlemill.sources.landing import FEED_FOLDER, NoFeedFilesError, read_feed_files
 from settlemill.sources.tables import read_feed, read_table
 from settlemill.storage import Scratch, materialize
 
-ARCHIVE_TABLE = "feed_archive"
 BY_BACKUP_MONTH = {"backup_month": month_of("transfer_date")}
 
 _RECORD_SIZES = {"null_records": "count_if(resto IS NULL)", "characters": "coalesce(sum(length(resto)), 0)"}
@@ -97,10 +98,13 @@ def feed_monthly_archive(spark: SparkSession, data_dir: str, output: str | None
     """Back up the raw lines of accepted files in a folder per transfer month, and sum up the copy as read back."""
     feed = read_feed(spark, data_dir)
     files = materialize(feed.files.select("file_name", "transfer_date"))
-    archive = Warehouse(spark, output).history(ARCHIVE_TABLE, partition=BY_BACKUP_MONTH)
-    archive.replace_files(files, feed.lines.join(files, "file_name"))
+    warehouse = Warehouse(spark, output)
+    ledger = Ledger(warehouse, "archive")
+    archive_lines(with_file_values(feed.lines, files), warehouse, ledger.start(files))
+    ledger.finish(files)
     return (
-        archive.read()
+        warehouse.archive()
+        .read()
         .groupBy("backup_month")
         .agg(
             *named(
@@ -116,5 +120,5 @@ def feed_monthly_archive(spark: SparkSession, data_dir: str, output: str | None
 
 def restore_month(warehouse: Warehouse, month: str, landing: str) -> None:
     """Put the archived files of a transfer month (``yyyy-MM``) back into a landing folder, to be loaded again."""
-    archive = warehouse.history(ARCHIVE_TABLE, partition=BY_BACKUP_MONTH).read()
+    archive = warehouse.archive().read()
     replay.write_feed_files(archive.where(archive.backup_month == month), f"{landing}/{FEED_FOLDER}")

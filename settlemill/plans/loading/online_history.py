@@ -3,6 +3,7 @@
 The tables in the data folder are never changed: a warehouse starts from a copy of them on its first run.
 """
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from settlemill.operators.joins import union_all
 from settlemill.operators.load_log import log_rows, not_logged
 from settlemill.operators.targets import PAYMENTS, WORKER_DETAILS
 from settlemill.sinks.audit import AuditedWarehouse
+from settlemill.sinks.ledger import Ledger
 from settlemill.sinks.warehouse import Warehouse
 from settlemill.sources.schemas import TABLES
 from settlemill.sources.tables import read_feed, read_table
@@ -33,8 +35,8 @@ def settlement_load_restart(spark: SparkSession, data_dir: str, output: str | No
     with AuditedWarehouse(spark, output, "settlement-restart") as warehouse:
         log = warehouse.load_log()
         histories = {name: warehouse.history(name, TABLES[name]) for name in ONLINE_TARGETS}
-        tables = {**histories, "load_log": log}
-        concurrently(spark, *(partial(tables[name].seed, read_table(spark, data_dir, name)) for name in tables))
+        seed_log = partial(log.seed, read_table(spark, data_dir, "load_log"))
+        concurrently(spark, partial(_seed, ONLINE_TARGETS, data_dir, warehouse), seed_log)
 
         def pending(files: DataFrame) -> DataFrame:
             stored = union_all(table.read().select("file_name") for table in histories.values()).distinct()
@@ -42,10 +44,11 @@ def settlement_load_restart(spark: SparkSession, data_dir: str, output: str | No
 
         feed = StoredFeed(read_table(spark, data_dir, "feed_lines"), choose=pending)
         if not feed.files.isEmpty():
+            replaced = _ledger(warehouse).start(feed.files)
             new_log_rows, *_ = concurrently(
                 spark,
                 lambda: feed.scratch.keep(log_rows(loaded_figures(feed, COUNTED_TYPES), warehouse.run_time)),
-                *(partial(_load_online, name, feed, warehouse) for name in ONLINE_TARGETS),
+                *(partial(_load_online, name, feed, warehouse, replaced) for name in ONLINE_TARGETS),
             )
             log.append(new_log_rows)
     return _restart_summary(feed, histories["worker_history"].read(), histories["payment_history"].read())
@@ -57,8 +60,9 @@ def payment_history_reload(spark: SparkSession, data_dir: str, output: str | Non
     Returns the whole history afterwards, in which ``reloaded`` marks the new rows.
     """
     with AuditedWarehouse(spark, output, "payment-reload") as warehouse:
-        warehouse.history("payment_history").seed(read_table(spark, data_dir, "payment_history"))
-        history = _load_online("payment_history", read_feed(spark, data_dir), warehouse)
+        feed = read_feed(spark, data_dir)
+        concurrently(spark, feed.shared, partial(_seed, ["payment_history"], data_dir, warehouse))
+        history = _load_online("payment_history", feed, warehouse, _ledger(warehouse).start(feed.files))
     return history.selectExpr(
         *_unstamped_columns("payment_history"), f"processed_at = {moment(warehouse.run_time)} AS reloaded"
     )
@@ -68,10 +72,25 @@ def _unstamped_columns(name: str) -> list[str]:
     return [column for column in TABLES[name] if column != "processed_at"]
 
 
-def _load_online(name: str, feed: Feed, warehouse: Warehouse) -> DataFrame:
+def _ledger(warehouse: Warehouse) -> Ledger:
+    """Only the places of rows are taken from it; whether a load has finished, the log tells."""
+    return Ledger(warehouse, name="online_loads")
+
+
+def _seed(names: Iterable[str], data_dir: str, warehouse: Warehouse) -> None:
+    spark = warehouse.spark
+    copies = {name: read_table(spark, data_dir, name) for name in names if not warehouse.history(name).exists()}
+    if copies:
+        _ledger(warehouse).start(union_all(copies.values()).select("file_name", "transfer_date").distinct())
+        concurrently(spark, *(partial(warehouse.history(name).append, rows) for name, rows in copies.items()))
+
+
+def _load_online(name: str, feed: Feed, warehouse: Warehouse, replaced: DataFrame | None) -> DataFrame:
     """Load the feed into an online history and return all that it holds afterwards."""
-    rows = ONLINE_TARGETS[name].rows(feed).select(_unstamped_columns(name))
-    return warehouse.deliver(name, feed.files, rows).read()
+    rows = warehouse.stamped(ONLINE_TARGETS[name].rows(feed).select(_unstamped_columns(name)))
+    history = warehouse.history(name)
+    history.replace_files(replaced, warehouse.stage(name, rows))
+    return history.read()
 
 
 def _restart_summary(feed: StoredFeed, workers: DataFrame, payments: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
-"""The whole load: from a landing folder to the target tables, reconciled and logged."""
+"""The whole load: from a landing folder to the target tables, archived, reconciled and logged."""
 
+from collections.abc import Callable
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,28 +9,37 @@ from pyspark.sql import DataFrame, SparkSession
 from settlemill import replay
 from settlemill.concurrency import concurrently
 from settlemill.functions.names import is_feed_name
-from settlemill.functions.sql import named
+from settlemill.functions.numbers import total
+from settlemill.functions.sql import derive, literal, moment, named
 from settlemill.operators.blocks import first_lines
 from settlemill.operators.carry import IS_ACCEPTED
-from settlemill.operators.control import CHECKS, check_figures, control_entries
 from settlemill.operators.feed import StoredFeed
-from settlemill.operators.figures import COUNTED_CASES
+from settlemill.operators.figures import figure_of
+from settlemill.operators.joins import attach, union_all
 from settlemill.operators.load_log import log_rows, logged_at, not_logged
-from settlemill.plans.loading.targets import kept_figures, load_all_targets
-from settlemill.plans.reconciliation.control import record_control_lines
-from settlemill.plans.reconciliation.figures import record_status, write_comparison
-from settlemill.sinks.audit import AuditedWarehouse
-from settlemill.sinks.warehouse import Warehouse
+from settlemill.operators.targets import TARGETS
+from settlemill.plans.loading.outcomes import settle_outcomes, stored_outcomes, take_in_control
+from settlemill.plans.loading.targets import load_all_targets, publish_targets
+from settlemill.sinks.audit import NOT_A_FEED, AuditedWarehouse, audited_steps
+from settlemill.sinks.catalogue import TRIAL_DATABASE, database_folder, entry_name
+from settlemill.sinks.ledger import Ledger
+from settlemill.sinks.named_files import write_empty_files
+from settlemill.sinks.tables import HistoryTable, utc_now
+from settlemill.sinks.warehouse import BY_RUN_DATE, Warehouse
 from settlemill.sources.landing import (
     CONTROL_FOLDER,
     FEED_FOLDER,
+    LISTING_COLUMNS,
     NoFeedFilesError,
-    list_files,
+    list_landing_folder,
     read_control_files,
     read_feed_files,
 )
+from settlemill.sources.schemas import IN_WAREHOUSE
 from settlemill.sources.tables import read_table
-from settlemill.storage import Scratch
+from settlemill.storage import Scratch, materialize, scratch_scope
+
+_IN_FEED_FOLDER = f"folder = '{FEED_FOLDER}'"
 
 
 def load_landing_folder(
@@ -38,112 +49,199 @@ def load_landing_folder(
     encoding: str = "UTF-8",
     reload: bool = False,
     trial_lines: int | None = None,
+    database: str | None = None,
+    audit_steps: bool = False,
 ) -> DataFrame:
-    """Load the files in ``landing``/feed that are not logged yet, and check all against ``landing``/control.
-
-    Returns a row per landed file with its ``status``:
+    """Load the files in ``landing``/feed that are not loaded yet, and check them against ``landing``/control.
 
-    * ``ignored``: its name is not that of a feed file;
-    * ``rejected``: it does not open with a dated lot header, and nothing of it is loaded;
-    * ``skipped``: the log shows it as loaded, but not into this warehouse or not under this name;
-    * ``unchecked``: it is loaded, and a later run will check it when its control file has come;
-    * ``failed``: it is loaded, but the control figures do not confirm its counts or amounts;
-    * ``ok``: it is loaded and confirmed.
+    Returns the outcome (see ``outcomes``) of every landed file, and of any whose load is unfinished. Only files that
+    are new, changed, no longer logged or unfinished are opened; all others are settled from the folder's listing and
+    their stored outcomes. So a run costs what its new files cost, and completes whatever a stopped one left.
 
-    ``reload`` loads logged files again, in place of their earlier rows. They stay logged meanwhile, so a reload
-    that stops has to be repeated as a reload. ``trial_lines`` cuts every file to that many lines, and is refused
-    together with ``output``, where it would log half-loaded files as done.
+    ``reload`` loads logged files again, in place of their earlier rows. With a ``database``, the targets can be
+    queried there by name as soon as the run ends, and ``output`` defaults to its folder. ``audit_steps`` adds an
+    audit of each step for each file. ``trial_lines`` cuts every file to that many lines, and is only for a run that
+    keeps nothing, since it would log half-loaded files as done.
     """
-    if trial_lines and output:
+    if trial_lines and (output or database):
         raise ValueError("trial_lines is only for trial runs, which have no output")
-    feed_folder = f"{landing}/{FEED_FOLDER}"
-    with AuditedWarehouse(spark, output, "settlement-load") as warehouse, Scratch(spark) as scratch:
-        lines = read_feed_files(spark, feed_folder, encoding)
-        if trial_lines:
-            lines = first_lines(lines, trial_lines).drop("row_no")
-        control = read_control_files(spark, f"{landing}/{CONTROL_FOLDER}", encoding)
-        pending = None if reload else partial(not_logged, log=warehouse.load_log().read())
-        feed, entries, landed = concurrently(
-            spark,
-            lambda: StoredFeed(lines, scratch, pending),
-            lambda: _take_in_control(control, warehouse, scratch),
-            lambda: scratch.keep(list_files(spark, feed_folder)),
-        )
-        if feed.headers.isEmpty():
-            warehouse.report_missing_input(NoFeedFilesError(feed_folder))
-        load_feed(feed, warehouse)
-
-        figures = kept_figures(warehouse).join(feed.headers, ["file_name", "transfer_date"], "left_semi")
-        checked = scratch.keep(check_figures(figures, entries))
-        outcomes, *_ = concurrently(
-            spark,
-            lambda: warehouse.record("load_outcomes", landed, _outcomes(landed, feed.headers, figures, checked)),
-            lambda: write_comparison(figures, entries, warehouse, landed),
-            *(partial(record_status, checked, check, warehouse, landed) for check in CHECKS),
-        )
-    return outcomes
+    if database and not output:
+        output = database_folder(spark, database)
+    with AuditedWarehouse(spark, output, "settlement-load", by_file=audit_steps) as warehouse:
+        landed = materialize(_survey(list_landing_folder(spark, landing), warehouse, reload))
+        feed_files, feed_names, control_names = _names_to_open(landed)
+        if not feed_files:
+            warehouse.report_failure(NoFeedFilesError(f"{landing}/{FEED_FOLDER}"))
+        due = landed.where("is_due").drop("is_due")
+        due_control = due.where(f"NOT {_IN_FEED_FOLDER}").selectExpr("file_name AS control_file")
+
+        def load() -> DataFrame:
+            lines = read_feed_files(spark, f"{landing}/{FEED_FOLDER}", encoding, feed_names)
+            if trial_lines:
+                lines = first_lines(lines, trial_lines).drop("row_no")
+            choose = None if reload else partial(pending, log=warehouse.load_log().read(), warehouse=warehouse)
+            return load_files(due.where(_IN_FEED_FOLDER), lines, choose, warehouse)
+
+        def take_in() -> None:
+            lines = read_control_files(spark, f"{landing}/{CONTROL_FOLDER}", encoding, control_names)
+            take_in_control(due_control, lines, warehouse)
+
+        # Due files count as seen only once the run has ended, so they are due again wherever it stops.
+        seen, sightings = _seen_files(warehouse), warehouse.stamped(due)
+        seen.remove_files(due, like=sightings)
+        with scratch_scope():
+            examined, _ = concurrently(spark, load, take_in)
+            concurrently(spark, lambda: settle_outcomes(examined, due_control, warehouse), warehouse.flush)
+            seen.append(sightings)
+            if database:
+                publish_targets(warehouse, database)
+    present = landed.where(_IN_FEED_FOLDER).selectExpr("file_name", "true AS has_landed")
+    outcomes = stored_outcomes(warehouse).join(present, "file_name", "left").where("has_landed OR status = 'unfinished'")
+    return outcomes.drop("has_landed", "control_entries", "processed_at")
+
+
+def pending(files: DataFrame, log: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The rows of those ``files`` that ``log`` does not show as loaded, or whose latest load here has stopped."""
+    stopped = files.join(Ledger(warehouse).unfinished(), "file_name", "left_semi")
+    return not_logged(files, log).unionByName(stopped).distinct()
+
+
+def load_files(
+    names: DataFrame,
+    lines: DataFrame,
+    choose: Callable[[DataFrame], DataFrame] | None,
+    warehouse: AuditedWarehouse,
+    staged: bool = True,
+) -> DataFrame:
+    """Read the ``lines`` of the files in ``names``, report the rejected ones, and load and log the chosen ones.
 
+    Returns each ``file_name`` with its ``transfer_date``, null unless it is accepted. Ledger and log are written
+    last. A second attempt with the same run time finds its log rows and does not add them again.
+    """
+    spark, names = warehouse.spark, names.select("file_name")
+    feed_names = names.where(is_feed_name("file_name"))
 
-def load_feed(feed: StoredFeed, warehouse: AuditedWarehouse, staged: bool = True) -> None:
-    """Load a feed's files into all targets and log them, and report the files that it rejects.
+    def lines_read() -> DataFrame:
+        sizes = named(row_count="max(lines_so_far)", transfer_date="max(transfer_date)")
+        return feed.openings.groupBy("file_name").agg(*sizes)
 
-    The log is written last. A file whose load stopped is thus not logged, and the next run replaces whatever it
-    left. A second attempt with the same run time finds its log rows and does not add them again.
-    """
+    def log(figures: DataFrame) -> None:
+        with warehouse.step("log", feed.files, lambda: feed.files.selectExpr("file_name", "1L AS row_count")):
+            table = warehouse.load_log()
+            table.append(log_rows(figures, warehouse.run_time).exceptAll(logged_at(table.read(), warehouse.run_time)))
 
     def load() -> None:
-        if feed.files.isEmpty():
-            return
-        figures = load_all_targets(feed, warehouse, staged)
-        log = warehouse.load_log()
-        log.append(log_rows(figures, warehouse.run_time).exceptAll(logged_at(log.read(), warehouse.run_time)))
+        if not feed.files.isEmpty():
+            figures = load_all_targets(feed, warehouse, staged)
+            concurrently(spark, lambda: log(figures), lambda: Ledger(warehouse).finish(feed.files))
 
-    concurrently(warehouse.spark, load, lambda: warehouse.report_rejected(feed.rejected_files))
+    with warehouse.step("read", feed_names, lines_read, fails_if=f"NOT {IS_ACCEPTED}", fault=NOT_A_FEED):
+        feed = StoredFeed(lines, choose=choose)
+    rejected = feed_names.join(feed.headers.where(IS_ACCEPTED), "file_name", "left_anti")
+    concurrently(spark, load, lambda: warehouse.report_rejected(rejected))
+    return names.join(feed.headers, "file_name", "left")
 
 
 def settlement_load_run(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the whole load on stored feed lines and control figures, replayed into a landing folder."""
     with Scratch(spark) as scratch:
-        landing = scratch.new_path()
-        lines, control = read_table(spark, data_dir, "feed_lines"), read_table(spark, data_dir, "control_figures")
-        concurrently(
-            spark,
-            lambda: replay.write_feed_files(lines, f"{landing}/{FEED_FOLDER}"),
-            lambda: replay.write_control_files(control, f"{landing}/{CONTROL_FOLDER}"),
-        )
-        return load_landing_folder(spark, landing, output)
+        return load_landing_folder(spark, _replayed(spark, data_dir, scratch), output)
 
 
-def _take_in_control(control: DataFrame, warehouse: Warehouse, scratch: Scratch) -> DataFrame:
-    """Keep the control lines in the warehouse and return their entries; the many small files are read once."""
-    control = scratch.keep(control)
-    record_control_lines(control, warehouse)
-    return scratch.keep(control_entries(control))
+def load_step_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run the whole load with an audit of each step for each file, also for listed files without lines; return it."""
+    warehouse = Warehouse(spark, output)
+    listed = read_table(spark, data_dir, "landing_files").where(_IN_FEED_FOLDER)
+    empty = listed.join(read_table(spark, data_dir, "feed_lines").select("file_name").distinct(), "file_name", "left_anti")
+    with Scratch(spark) as scratch:
+        landing = _replayed(spark, data_dir, scratch)
+        write_empty_files(empty.selectExpr("file_name AS name"), f"{landing}/{FEED_FOLDER}")
+        load_landing_folder(spark, landing, warehouse.root, audit_steps=True)
+    steps = audited_steps(warehouse).where(f"run_started_at >= {moment(warehouse.run_time)}")
+    return steps.select("file_name", "step", "record_type", "row_count", "error_id", "status")
 
 
-def _outcomes(landed: DataFrame, headers: DataFrame, figures: DataFrame, checked: DataFrame) -> DataFrame:
-    loaded = figures.groupBy("file_name").agg(*named(rows_loaded="sum(cases)", total_records=f"sum({COUNTED_CASES})"))
-    mismatches = checked.groupBy("file_name").agg(
-        *named(**{f"{check}_mismatches": f"count_if({check}_mismatch)" for check in CHECKS})
+def catalogue_incremental_load(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    database: str | None = None,
+    run_days: str = "2024-02-10,2024-12-20",
+) -> DataFrame:
+    """Let stored files land over time and load them into catalogue tables; describe those by name after each run.
+
+    There is a run at the start of each of the ``run_days``, and a last one when all files have come, listed or not.
+    Without a ``database`` the tables are entered into that for trial runs.
+    """
+    if not database:
+        database, output = TRIAL_DATABASE, Warehouse(spark, output).root
+    lines, listing = read_table(spark, data_dir, "feed_lines"), read_table(spark, data_dir, "landing_files")
+    days = sorted(map(date.fromisoformat, run_days.split(",")))
+    missed = " + ".join(f"if(arrived_at < TIMESTAMP_NTZ '{day}', 0, 1)" for day in days)
+    descriptions = []
+    with Scratch(spark) as scratch:
+        landing = scratch.new_path()
+        files = lines.select("file_name").distinct().join(listing, "file_name", "left")
+        files = scratch.keep(files.groupBy("file_name").agg(*named(run_no=f"min(1 + {missed})")))
+        for run_no in range(1, len(days) + 2):
+            arriving = attach(lines, files.where(f"run_no = {run_no}"), ["file_name"], "left_semi")
+            replay.write_feed_files(arriving, f"{landing}/{FEED_FOLDER}")
+            is_new = f"processed_at >= {moment(utc_now())}"
+            load_landing_folder(spark, landing, output, database=database)
+            descriptions.append(materialize(_describe_targets(spark, database, run_no, is_new)))
+    return union_all(descriptions)
+
+
+def _replayed(spark: SparkSession, data_dir: str, scratch: Scratch) -> str:
+    landing = scratch.new_path()
+    lines, control = read_table(spark, data_dir, "feed_lines"), read_table(spark, data_dir, "control_figures")
+    concurrently(
+        spark,
+        lambda: replay.write_feed_files(lines, f"{landing}/{FEED_FOLDER}"),
+        lambda: replay.write_control_files(control, f"{landing}/{CONTROL_FOLDER}"),
     )
-    status = f"""CASE
-        WHEN NOT {is_feed_name("file_name")} THEN 'ignored'
-        WHEN NOT {IS_ACCEPTED} THEN 'rejected'
-        WHEN rows_loaded IS NULL THEN 'skipped'
-        WHEN count_mismatches IS NULL THEN 'unchecked'
-        WHEN count_mismatches + amount_mismatches > 0 THEN 'failed'
-        ELSE 'ok' END"""
-    return (
-        landed.join(headers, "file_name", "left")
-        .join(loaded, "file_name", "left")
-        .join(mismatches, "file_name", "left")
-        .selectExpr(
+    return landing
+
+
+def _seen_files(warehouse: Warehouse) -> HistoryTable:
+    return warehouse.history(IN_WAREHOUSE["landing_files"], LISTING_COLUMNS, BY_RUN_DATE, source="path")
+
+
+def _survey(listing: DataFrame, warehouse: Warehouse, reload: bool) -> DataFrame:
+    """The listing with ``is_due``: whether a file has to be opened. Its size and time tell whether it has changed."""
+    outcomes = stored_outcomes(warehouse)
+    to_load = pending(outcomes.where(IS_ACCEPTED), warehouse.load_log().read(), warehouse)
+    standing = outcomes.join(to_load, "file_name", "left_anti").selectExpr("file_name", "true AS stands")
+    seen = derive(_seen_files(warehouse).read(), was_seen="true")
+    is_settled = f"NOT {reload} AND was_seen AND (stands OR NOT {_IN_FEED_FOLDER})"
+    known = listing.join(seen, listing.columns, "left").join(standing, "file_name", "left")
+    return known.selectExpr(*listing.columns, f"({is_settled}) IS NOT TRUE AS is_due")
+
+
+def _names_to_open(landed: DataFrame) -> tuple[int, list[str] | None, list[str] | None]:
+    """The number of feed files, and the due names in the feed and the control folder; None where all are due.
+
+    They are fewer than the folders' listings, which Spark holds on the driver in any case.
+    """
+
+    def due_in(folder: str) -> str:
+        here = f"folder = '{folder}'"
+        return f"if(any({here} AND NOT is_due), collect_list(if({here} AND is_due, file_name, NULL)), NULL)"
+
+    feed_files = f"count_if({_IN_FEED_FOLDER} AND {is_feed_name('file_name')})"
+    return landed.selectExpr(feed_files, due_in(FEED_FOLDER), due_in(CONTROL_FOLDER)).first()
+
+
+def _describe_targets(spark: SparkSession, database: str, run_no: int, is_new: str) -> DataFrame:
+    rows = [
+        spark.table(entry_name(database, target.table)).select(
             "file_name",
-            f"{status} AS status",
-            "transfer_date",
-            "rows_loaded",
-            "total_records",
-            "count_mismatches",
-            "amount_mismatches",
+            *named(table_name=literal(target.table), is_new=is_new, main=figure_of(target.record_types[0], "main")),
         )
+        for target in TARGETS
+    ]
+    tables = spark.sql(f"SELECT explode(array({', '.join(literal(target.table) for target in TARGETS)})) AS table_name")
+    sizes = named(
+        table_rows="count(file_name)", files="count(DISTINCT file_name)", new_rows="count_if(is_new)", main=total("main")
     )
+    return union_all([tables, *rows]).groupBy("table_name").agg(*sizes).selectExpr(f"{run_no} AS run_no", "*")

@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from settlemill.concurrency import concurrently
-from settlemill.functions.sql import derive
+from settlemill.functions.sql import derive, named
 from settlemill.layouts import HEADER_TYPES, PAYMENT_TYPES
 from settlemill.operators import targets
 from settlemill.operators.feed import Feed, StoredFeed
@@ -13,28 +13,24 @@ from settlemill.operators.figures import FIGURE_COLUMNS, figure_inputs, loaded_f
 from settlemill.operators.targets import TARGETS, Target
 from settlemill.settings import BY_BLOCK, WIDE_ROWS, overridden
 from settlemill.sinks.audit import AuditedWarehouse
+from settlemill.sinks.catalogue import create_database, enter, is_entered, show_partitions
+from settlemill.sinks.ledger import Ledger
 from settlemill.sinks.tables import HistoryTable
 from settlemill.sinks.warehouse import BY_RUN_DATE, BY_TRANSFER_MONTH, Warehouse
+from settlemill.sources.schemas import TABLES, Columns, no_rows
 from settlemill.sources.tables import read_table
 from settlemill.storage import Scratch
 
 FIGURES_TABLE = "loaded_figures"
 
 
-def start_load(files: DataFrame, warehouse: Warehouse) -> bool:
-    """Note that ``files`` are about to be loaded, and tell whether a load has started on any of them before.
-
-    Only then can the targets hold rows of them, so a load of new files need not look at the history at all.
-    """
-    started = warehouse.table("started_loads", {"file_name": "string"})
-    names = files.select("file_name").distinct()
-    again = started.exists() and not names.join(started.read(), "file_name", "left_semi").isEmpty()
-    started.append_new(names, ["file_name"])
-    return again
+def history_of(target: Target, warehouse: Warehouse, columns: Columns | None = None) -> HistoryTable:
+    """A target's history table. Headers and totals are too few to be worth shelves."""
+    return warehouse.history(target.table, columns, None if target.is_large else BY_TRANSFER_MONTH)
 
 
 def load_target(
-    target: Target, feed: Feed, warehouse: Warehouse, replaced: DataFrame | None, staged: bool = True
+    target: Target, feed: Feed, warehouse: AuditedWarehouse, replaced: DataFrame | None, staged: bool = True
 ) -> HistoryTable:
     """Put the feed's rows into a target's history, in place of the earlier rows of the ``replaced`` files.
 
@@ -43,8 +39,17 @@ def load_target(
     """
 
     def load() -> HistoryTable:
-        rows = derive(target.rows(feed), load_date="transfer_date")
-        return warehouse.deliver(target.table, replaced, rows, staged and target.staged)
+        def counts() -> DataFrame:
+            return rows.groupBy("file_name").agg(*named(row_count="count(*)"))
+
+        step = partial(warehouse.step, files=feed.files, outcome=counts, record_type=target.record_types[0])
+        rows, history = _stamped_rows(target, feed, warehouse), history_of(target, warehouse)
+        if staged and target.staged:
+            with step("staging"):
+                rows = warehouse.stage(target.table, rows)
+        with step("history"):
+            history.replace_files(replaced, rows)
+        return history
 
     def hold_back() -> None:
         warehouse.record(f"{target.table}_quarantine", replaced, target.refused(feed))
@@ -52,20 +57,46 @@ def load_target(
     return concurrently(warehouse.spark, load, hold_back)[0] if target.refused else load()
 
 
-def load_all_targets(feed: Feed, warehouse: Warehouse, staged: bool = True) -> DataFrame:
-    """Load all eleven targets; keep and return the figures of the loaded rows per file and record type.
+def load_all_targets(feed: StoredFeed, warehouse: AuditedWarehouse, staged: bool = True) -> DataFrame:
+    """Load all eleven targets and the archive; keep and return the loaded rows' figures per file and record type.
 
     A staged load takes the figures from the tables as written, so that a reconciliation also vouches for the
-    writes. They are kept so that a file can be reconciled when its control file comes, days later.
+    writes. They are kept so that a file can be reconciled when its control file comes, days later. The load is
+    entered in the ledger, and the caller closes it there.
     """
-    replaced = feed.files if start_load(feed.files, warehouse) else None
+    spark, replaced = warehouse.spark, Ledger(warehouse).start(feed.files)
     loads = [partial(load_target, target, feed, warehouse, replaced, staged) for target in TARGETS]
+    loads.append(lambda: archive_lines(feed.stored_lines(), warehouse, replaced))
     keep = partial(warehouse.record, FIGURES_TABLE, replaced)
-    with overridden(warehouse.spark, WIDE_ROWS | BY_BLOCK):
+    with overridden(spark, WIDE_ROWS | BY_BLOCK):
         if not staged:
-            return concurrently(warehouse.spark, lambda: keep(loaded_figures(feed)), *loads)[0]
-        concurrently(warehouse.spark, *loads)
-    return keep(_figures_as_written(warehouse))
+            return concurrently(spark, lambda: keep(loaded_figures(feed)), *loads)[0]
+        concurrently(spark, *loads)
+    return concurrently(spark, lambda: keep(_figures_as_written(warehouse)), warehouse.flush)[0]
+
+
+def archive_lines(lines: DataFrame, warehouse: Warehouse, replaced: DataFrame | None) -> None:
+    """Back up raw lines with their ``transfer_date``, in place of the earlier copies of the ``replaced`` files."""
+    places = None if replaced is None else replaced.withColumnRenamed("transfer_month", "backup_month")
+    warehouse.archive().replace_files(places, lines)
+
+
+def publish_targets(warehouse: Warehouse, database: str) -> None:
+    """Let all eleven targets be queried by name in ``database``, with everything that they hold by now."""
+    spark = warehouse.spark
+    create_database(spark, database, warehouse.root)
+    partitions = Ledger(warehouse).places().select("transfer_month", "shelf").distinct().collect()
+    new = [target for target in TARGETS if not is_entered(history_of(target, warehouse), database, target.table)]
+    no_feed = StoredFeed(no_rows(spark, TABLES["feed_lines"])) if new else None
+
+    def publish(target: Target) -> None:
+        history = history_of(target, warehouse)
+        if target in new:
+            history.columns = dict(derive(_stamped_rows(target, no_feed, warehouse), **history.partition).dtypes)
+            enter(history, database, target.table)
+        show_partitions(history, database, target.table, partitions)
+
+    concurrently(spark, *(partial(publish, target) for target in TARGETS))
 
 
 def kept_figures(warehouse: Warehouse) -> DataFrame:
@@ -75,9 +106,9 @@ def kept_figures(warehouse: Warehouse) -> DataFrame:
 
 def figures_in_history(warehouse: Warehouse) -> DataFrame:
     """The figures per file and record type of everything that the targets hold."""
-    tables = {target.record_types[0]: target.table for target in TARGETS}
+    by_type = {target.record_types[0]: target for target in TARGETS}
     return sum_figures(
-        {tp_mov: warehouse.history(table, figure_inputs(tp_mov)).read() for tp_mov, table in tables.items()}
+        {tp_mov: history_of(target, warehouse, figure_inputs(tp_mov)).read() for tp_mov, target in by_type.items()}
     )
 
 
@@ -140,17 +171,23 @@ def _load_alone(target: Target, spark: SparkSession, data_dir: str, output: str
     """Load one target whatever the load log says, and return the new rows from history without their stamps."""
     with AuditedWarehouse(spark, output, "target-load") as warehouse, Scratch(spark) as scratch:
         feed = _feed_for(target, read_table(spark, data_dir, "feed_lines"), scratch)
-        replaced = feed.files if start_load(feed.lines, warehouse) else None
+        ledger = Ledger(warehouse, target.table)
+        replaced = ledger.start(feed.files)
         with overridden(spark, WIDE_ROWS | BY_BLOCK):
             history = load_target(target, feed, warehouse, replaced)
-    return warehouse.of_this_run(history.read()).drop("load_date", "processed_at", *BY_TRANSFER_MONTH)
+        ledger.finish(feed.files)
+    return warehouse.of_this_run(history.read()).drop("load_date", "processed_at", *history.partition)
+
+
+def _stamped_rows(target: Target, feed: Feed, warehouse: Warehouse) -> DataFrame:
+    return warehouse.stamped(derive(target.rows(feed), load_date="transfer_date"))
 
 
 def _feed_for(target: Target, lines: DataFrame, scratch: Scratch) -> Feed:
-    """Incidences are few and are read three ways, so storing them beside the payments saves two scans."""
+    """Incidences are few and are read three ways, so storing them beside headers and payments saves two scans."""
     if target is targets.INCIDENCES:
         return StoredFeed(lines, scratch, record_types=(*target.record_types, *HEADER_TYPES, *PAYMENT_TYPES))
-    return Feed(lines, scratch)
+    return Feed(lines, scratch).shared()
 
 
 def _figures_as_written(warehouse: Warehouse) -> DataFrame:
@@ -158,7 +195,7 @@ def _figures_as_written(warehouse: Warehouse) -> DataFrame:
         columns = figure_inputs(target.record_types[0])
         if target.staged:
             return warehouse.staging(target.table, columns).read()
-        history = warehouse.history(target.table, {**columns, "processed_at": "timestamp_ntz"})
+        history = history_of(target, warehouse, {**columns, "processed_at": "timestamp_ntz"})
         return warehouse.of_this_run(history.read())
 
     return sum_figures({target.record_types[0]: written(target) for target in TARGETS})

@@ -1,53 +1,132 @@
-"""The audit trail: a row for every table write of a load, and for every file that it turns away."""
+"""The audit trail: a row for every table write of a load, every file that it turns away, and whatever stops it.
 
+Rows are stored as the run goes, so a run that is killed keeps those of its finished phases. On request a second,
+finer table gets a row for each file in each step, as soon as that step ends.
+"""
+
+import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from settlemill.functions.sql import derive, literal, moment
-from settlemill.operators.steps import NO_ERROR, audit_rows
+from settlemill.operators.steps import MESSAGE_LENGTH, NO_ERROR, audit_rows
 from settlemill.sinks.tables import Write, utc_now
 from settlemill.sinks.warehouse import STAGING_LAYER, Warehouse
 from settlemill.sources.landing import NoFeedFilesError
+from settlemill.sources.schemas import typed
 
 AUDIT_TABLE = "audit"
+STEP_TABLE = "step_audit"
 
 # The error codes that a load raises itself, and their messages.
-WRITE_FAILED = "2.2"
+NO_FIGURES = "1.0"
+NOT_LOADED = "2.2"
+BROKE_OFF = "3.1"
 INPUT_REFUSED = "3.2"
-MESSAGES = {NO_ERROR: "", WRITE_FAILED: "A table could not be written", INPUT_REFUSED: "Input was not accepted"}
-
-# What problems with the input are booked on.
+MESSAGES = {
+    NO_ERROR: "",
+    NO_FIGURES: "Figures could not be checked",
+    NOT_LOADED: "Rows did not reach their table",
+    BROKE_OFF: "The run broke off",
+    INPUT_REFUSED: "Input was not accepted",
+}
+NOT_A_FEED = "empty, no dated lot header first, or a line without a number"
+
+# What problems with the input, and failures outside any write, are booked on.
 _INPUT_TABLE = f"{STAGING_LAYER}.feed_lines"
 _WRITE_COLUMNS = (
     "id bigint, file_name string, db_table string, started_at timestamp_ntz, ended_at timestamp_ntz, "
     "row_count bigint, code string, message string, detail string"
 )
+_STEP_COLUMNS = {
+    **typed("string", "file_name", "step", "record_type"),
+    "row_count": "bigint",
+    **typed("string", "error_id", "status", "error_text"),
+    **typed("timestamp_ntz", "run_started_at", "started_at", "ended_at"),
+}
 
 
-class AuditedWarehouse(Warehouse):
-    """A warehouse that appends its writes, failed ones included, to the audit table when the ``with`` block ends."""
+def audited_steps(warehouse: Warehouse) -> DataFrame:
+    """All that ``AuditedWarehouse.step`` has stored."""
+    return warehouse.table(STEP_TABLE, _STEP_COLUMNS).read()
+
 
-    def __init__(self, spark: SparkSession, root: str | None, process_name: str, run_time: datetime | None = None):
+class AuditedWarehouse(Warehouse):
+    """A warehouse that audits its writes, and any failure of its ``with`` block. ``by_file`` turns on ``step``."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None,
+        process_name: str,
+        run_time: datetime | None = None,
+        by_file: bool = False,
+    ):
         super().__init__(spark, root, run_time)
-        self._process_name = process_name
+        self._process_name, self._by_file = process_name, by_file
+        self._flushed, self._step_has_failed = 0, False
+        self._one_writer = threading.Lock()
 
     def __enter__(self) -> "AuditedWarehouse":
         return self
 
     def __exit__(self, error_type, error, traceback) -> None:
-        if isinstance(error, NoFeedFilesError):
-            self.report_missing_input(error)
-        steps = [_step(table, write) for table, write in self.writes if not table.endswith(f".{AUDIT_TABLE}")]
-        if steps:
-            rows = self.spark.createDataFrame(pa.Table.from_pylist(steps), _WRITE_COLUMNS)
-            self.table(AUDIT_TABLE).append(self._audit_rows(rows).coalesce(1))
-
-    def report_missing_input(self, error: NoFeedFilesError) -> None:
-        """Note that a landing folder held nothing to load."""
-        self.writes.append((_INPUT_TABLE, Write(ended_at=utc_now(), row_count=0, error=error)))
+        if error:
+            self.report_failure(error)
+        self.flush()
+
+    def flush(self) -> None:
+        """Store the audit rows of the writes so far."""
+        with self._one_writer:
+            writes = self.writes[self._flushed :]
+            steps = [_step(*write) for write in writes if not write[0].endswith((f".{AUDIT_TABLE}", f".{STEP_TABLE}"))]
+            if steps:
+                rows = self.spark.createDataFrame(pa.Table.from_pylist(steps), _WRITE_COLUMNS)
+                self.table(AUDIT_TABLE).append(self._audit_rows(rows).coalesce(1))
+            self._flushed += len(writes)
+
+    @contextmanager
+    def step(
+        self,
+        name: str,
+        files: DataFrame,
+        outcome: Callable[[], DataFrame],
+        record_type: str | None = None,
+        fails_if: str = "false",
+        fault: str = "",
+    ) -> Iterator[None]:
+        """Store a row for each of ``files`` when the block ends, however it ends.
+
+        After the block, ``outcome`` gives a ``row_count`` per ``file_name``, which is 0 for files that it lacks.
+        Where ``fails_if`` holds of its row, the step has failed for that file alone, with the text ``fault``.
+        """
+        if not self._by_file:
+            yield
+            return
+        started, files = utc_now(), files.select("file_name")
+        code = NO_FIGURES if name == "control" else NOT_LOADED
+        try:
+            yield
+        except Exception as error:
+            self._step_has_failed = True
+            self._store_step(name, record_type, started, derive(files, row_count="0L"), "true", code, _described(error))
+            raise
+        counted = derive(files.join(outcome(), "file_name", "left"), row_count="coalesce(row_count, 0)")
+        self._store_step(name, record_type, started, counted, fails_if, code, fault)
+
+    def report_failure(self, error: BaseException) -> None:
+        """Note a failure, such as a landing folder with nothing to load, unless a write or a step has done so."""
+        if not any(write.error is error for _, write in self.writes):
+            self.writes.append((_INPUT_TABLE, Write(self.run_time, utc_now(), 0, error)))
+        if self._by_file and not self._step_has_failed:
+            name = "read" if isinstance(error, NoFeedFilesError) else "run"
+            no_file = self.spark.sql("SELECT string(NULL) AS file_name, 0L AS row_count")
+            self._store_step(name, None, self.run_time, no_file, "true", _code(_INPUT_TABLE, error), _described(error))
 
     def report_rejected(self, files: DataFrame) -> None:
         """Append a row per rejected ``file_name``, unless an earlier run has reported it."""
@@ -60,9 +139,27 @@ class AuditedWarehouse(Warehouse):
             row_count="0L",
             code=literal(INPUT_REFUSED),
             message=literal(MESSAGES[INPUT_REFUSED]),
-            detail="concat('no dated lot header first, or a line without a number: ', file_name)",
+            detail=f"concat('{NOT_A_FEED}: ', file_name)",
+        )
+        with self._one_writer:
+            self.table(AUDIT_TABLE).append_new(self._audit_rows(steps), ["id", "file_name"])
+
+    def _store_step(
+        self, name: str, record_type: str | None, started: datetime, files: DataFrame, failed: str, code: str, fault: str
+    ) -> None:
+        rows = derive(
+            files,
+            step=literal(name),
+            record_type=literal(record_type) if record_type else "string(NULL)",
+            error_id=f"if({failed}, '{code}', '{NO_ERROR}')",
+            status=f"if({failed}, 'ERROR', 'OK')",
+            error_text=f"if({failed}, {literal(f'{MESSAGES[code]}-{fault}'[:MESSAGE_LENGTH])}, '')",
+            run_started_at=moment(self.run_time),
+            started_at=moment(started),
+            ended_at=moment(utc_now()),
         )
-        self.table(AUDIT_TABLE).append_new(self._audit_rows(steps), ["id", "file_name"])
+        with self._one_writer:
+            self.table(STEP_TABLE).append(rows.select(*_STEP_COLUMNS))
 
     def _audit_rows(self, steps: DataFrame) -> DataFrame:
         return audit_rows(
@@ -75,10 +172,20 @@ class AuditedWarehouse(Warehouse):
         )
 
 
+def _code(db_table: str, error: BaseException | None) -> str:
+    if isinstance(error, NoFeedFilesError):
+        return INPUT_REFUSED
+    if error:
+        return BROKE_OFF if db_table == _INPUT_TABLE else NOT_LOADED
+    return NO_ERROR
+
+
+def _described(error: BaseException | None) -> str:
+    return f"{type(error).__name__}: {error}" if error else ""
+
+
 def _step(db_table: str, write: Write) -> dict:
-    code = NO_ERROR
-    if write.error:
-        code = INPUT_REFUSED if db_table == _INPUT_TABLE else WRITE_FAILED
+    code = _code(db_table, write.error)
     return {
         "id": int.from_bytes(uuid.uuid4().bytes[:8], signed=True),
         "file_name": None,
@@ -88,5 +195,5 @@ def _step(db_table: str, write: Write) -> dict:
         "row_count": write.row_count,
         "code": code,
         "message": MESSAGES[code],
-        "detail": f"{type(write.error).__name__}: {write.error}" if write.error else "",
+        "detail": _described(write.error),
     }

@@ -1,21 +1,87 @@
 """Making a warehouse's tables known to the session's catalogue, so that they can be queried by name."""
 
+import json
+from collections.abc import Iterable, Mapping
+from urllib.parse import unquote
+
+from pyspark.sql import SparkSession
+
 from settlemill.functions.sql import identifier, literal
+from settlemill.sinks.tables import Table
 from settlemill.sinks.warehouse import Warehouse
-from settlemill.storage import qualified, visible_names
+from settlemill.sources.schemas import ddl
+from settlemill.storage import make_folder, qualified, visible_names
+
+# The one database for trial runs. Its entries point to the tables of the latest, and hold no data themselves.
+TRIAL_DATABASE = "settlemill_trial"
+
+
+def entry_name(database: str, table: str) -> str:
+    """The quoted name of a table of the catalogue."""
+    return f"{identifier(database)}.{identifier(table)}"
+
+
+def create_database(spark: SparkSession, database: str, folder: str | None = None) -> None:
+    """Create a database unless it exists, in ``folder`` or where the catalogue decides."""
+    placement = f"LOCATION {literal(qualified(spark, folder))}" if folder else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)} {placement}")
+
+
+def database_folder(spark: SparkSession, database: str) -> str:
+    """Where the catalogue keeps a database, which is created if need be."""
+    create_database(spark, database)
+    return unquote(spark.catalog.getDatabase(identifier(database)).locationUri)
+
+
+def is_entered(table: Table, database: str, name: str) -> bool:
+    """Whether the catalogue knows the table under this name. It is an error if the name is that of another."""
+    spark, entry = table.spark, entry_name(database, name)
+    if not spark.catalog.tableExists(entry):
+        return False
+    known = json.loads(spark.sql(f"DESCRIBE EXTENDED {entry} AS JSON").first()[0])
+    if qualified(spark, table.path) in (qualified(spark, form(known["location"])) for form in (str, unquote)):
+        return True
+    if database != TRIAL_DATABASE or known["type"] != "EXTERNAL":
+        raise ValueError(f"{database}.{name} is a table in {known['location']}, not in {table.path}")
+    spark.sql(f"DROP TABLE {entry}")
+    return False
+
+
+def enter(table: Table, database: str, name: str) -> None:
+    """Enter a partitioned table with known ``columns``, even if it holds nothing yet."""
+    make_folder(table.spark, table.path)
+    table.spark.sql(
+        f"CREATE TABLE {entry_name(database, name)} ({ddl(table.columns)}) USING parquet "
+        f"PARTITIONED BY ({', '.join(table.partition)}) LOCATION {literal(qualified(table.spark, table.path))}"
+    )
+
+
+def show_partitions(table: Table, database: str, name: str, partitions: Iterable[Mapping[str, str]]) -> None:
+    """Make an entered table's new rows visible. Only unknown ``partitions`` are added, and no folder is listed."""
+    spark, entry = table.spark, entry_name(database, name)
+    known = {row[0] for row in spark.sql(f"SHOW PARTITIONS {entry}").collect()}
+    new = {
+        f"PARTITION ({', '.join(f'{column} = {literal(values[column])}' for column in table.partition)})"
+        for values in partitions
+        if "/".join(f"{column}={values[column]}" for column in table.partition) not in known
+    }
+    if new:
+        spark.sql(f"ALTER TABLE {entry} ADD IF NOT EXISTS {' '.join(new)}")
+    spark.sql(f"REFRESH TABLE {entry}")
 
 
 def publish(warehouse: Warehouse, name: str) -> list[str]:
     """Enter the tables that hold files into the databases ``lt_<name>`` and ``te_<name>``, and list them.
 
-    The entries only point to the tables' folders. Publish again after a load to make new partitions known.
+    The entries only point to the tables' folders. Publishing again lists them all anew, to find new partitions; a
+    load that is given the database ``te_<name>`` keeps the targets current without that.
     """
     spark, published = warehouse.spark, []
     for layer, folder in warehouse.layers.items():
         database = f"{layer}_{name}"
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)}")
+        create_database(spark, database)
         for table in visible_names(spark, folder):
-            entry, path = f"{identifier(database)}.{identifier(table)}", qualified(spark, f"{folder}/{table}")
+            entry, path = entry_name(database, table), qualified(spark, f"{folder}/{table}")
             if first_child := next(visible_names(spark, path), None):
                 is_partitioned = "=" in first_child
                 spark.sql(f"CREATE TABLE IF NOT EXISTS {entry} USING parquet LOCATION {literal(path)}")

@@ -4,12 +4,13 @@ import secrets
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 
 from settlemill import storage
-from settlemill.functions.sql import derive, named
+from settlemill.concurrency import concurrently
+from settlemill.functions.sql import derive, named, one_of
 from settlemill.operators.joins import attach
 from settlemill.sources.schemas import Columns, ddl, no_rows
 
@@ -34,7 +35,8 @@ class Table:
     """A folder of Parquet files.
 
     ``columns`` are declared or remembered from the last write; with them, a table that holds no file yet reads
-    as empty. ``partition`` maps the name of a partition column to the SQL that derives it.
+    as empty. ``partition`` maps the name of a partition column to the SQL that derives it for rows that lack
+    it. With ``rebalance``, a partition's rows are brought together first, or every task would leave a file in each.
     """
 
     spark: SparkSession
@@ -42,6 +44,7 @@ class Table:
     columns: Columns | None = None
     partition: Mapping[str, str] = field(default_factory=dict)
     on_write: Callable[[Write], None] | None = None
+    rebalance: bool = field(default=False, kw_only=True)
 
     def exists(self) -> bool:
         """Whether a write has left files."""
@@ -80,7 +83,9 @@ class Table:
         self._write(rows, "overwrite", partitions="dynamic")
 
     def _write(self, rows: DataFrame, mode: str, partitions: str = "static") -> None:
-        rows = derive(rows, **self.partition)
+        rows = derive(rows, **{name: sql for name, sql in self.partition.items() if name not in rows.columns})
+        if self.rebalance:
+            rows = rows.hint("rebalance", *self.partition)
         write, counter = Write(), Observation()
         try:
             writer = rows.observe(counter, *named(row_count="count(*)")).write.partitionBy(*self.partition)
@@ -98,7 +103,7 @@ class Table:
 
 @dataclass
 class HistoryTable(Table):
-    """The rows of many loaded files, in one partition column. The column ``source`` names a row's file.
+    """The rows of many loaded files. The column ``source`` names a row's file.
 
     A partition holds many files, because a folder per file would swamp the file system with tiny files.
     """
@@ -108,35 +113,48 @@ class HistoryTable(Table):
     def replace_files(self, files: DataFrame | None, rows: DataFrame) -> None:
         """Make ``rows`` the only rows of ``files``, leaving those of all other files as they are.
 
-        A scan of the ``source`` column finds the partitions with earlier rows of the files, and only those are
-        rewritten. A caller who knows that there are none passes None. A run that stops half-way is put right by
-        the next.
+        Only the partitions with earlier rows of the files are rewritten. They are found in the ``source`` column of
+        the partitions that ``files`` names in columns of its own, or of all. A caller who knows that there are none
+        passes None. A run that stops half-way is put right by doing it again.
         """
-        if files is not None and self.exists():
-            self._remove(files.select(self.source).distinct())
+        self.remove_files(files, like=rows)
         self.append(rows)
 
-    def _remove(self, files: DataFrame) -> None:
-        """One row per affected partition is collected, so at most one per month or day of the calendar."""
-        (partition,) = self.partition
-        stored = self.spark.read.parquet(self.path)
+    def remove_files(self, files: DataFrame | None, like: DataFrame) -> None:
+        """The first half of ``replace_files``, for a table with the columns of ``like``.
+
+        One row per affected partition is collected, and those are bounded by the calendar.
+        """
+        if files is None or not self.exists():
+            return
+        columns = dict(derive(like, **self.partition).dtypes)
+        stored = self.spark.read.schema(ddl(columns)).parquet(self.path)
+        if known := [name for name in self.partition if name in files.columns]:
+            stored = stored.where(_in_partitions(known, files.select(known).distinct().collect()))
+        names = files.select(self.source).distinct()
         affected = (
-            stored.select(partition, self.source)
+            stored.select(*self.partition, self.source)
             .distinct()
-            .join(derive(files, goes="true"), self.source, "left")
-            .groupBy(partition)
+            .join(derive(names, goes="true"), self.source, "left")
+            .groupBy(*self.partition)
             .agg(*named(going="count(goes)", staying="count_if(goes IS NULL)"))
             .where("going > 0")
             .collect()
         )
-        thinned = [row[partition] for row in affected if row.staying]
-        emptied = [row[partition] for row in affected if not row.staying]
-        if thinned:
-            staying = stored.where(F.col(partition).isin(thinned)).join(files, self.source, "left_anti")
+        if thinned := [row for row in affected if row.staying]:
+            staying = stored.where(_in_partitions([*self.partition], thinned)).join(names, self.source, "left_anti")
             self.replace_partitions(staying.select(stored.columns))
-        for value in emptied:
-            nothing = no_rows(self.spark, dict(stored.drop(partition).dtypes))
-            nothing.write.parquet(f"{self.path}/{partition}={value}", "overwrite")
+
+        def empty(partition: Row) -> None:
+            folder = "/".join([self.path, *(f"{name}={partition[name]}" for name in self.partition)])
+            no_rows(self.spark, columns).drop(*self.partition).write.parquet(folder, "overwrite")
+
+        concurrently(self.spark, *(partial(empty, row) for row in affected if not row.staying))
+
+
+def _in_partitions(columns: Sequence[str], partitions: Sequence[Row]) -> str:
+    wanted = ("/".join(str(row[name]) for name in columns) for row in partitions)
+    return one_of(f"concat_ws('/', {', '.join(f'string({name})' for name in columns)})", wanted)
 
 
 def _own_work_folder() -> dict[str, int]:

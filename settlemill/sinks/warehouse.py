@@ -7,6 +7,9 @@
     exports/<name>     text files for people and other systems
     progress/<stream>  how far each stream has come
     inbox/<table>      what has been replayed into the streams
+
+Large histories are partitioned by transfer month, and within it by *shelf*: the day of the run, and one of a few
+buckets of file names. Replacing a file thus rewrites a part of one day's load, never a month.
 """
 
 import logging
@@ -18,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from settlemill.functions.dates import month_of
 from settlemill.functions.sql import derive, moment
 from settlemill.sinks.tables import HistoryTable, Table, Write, utc_now
-from settlemill.sources.schemas import TABLES, Columns
+from settlemill.sources.schemas import IN_WAREHOUSE, TABLES, Columns
 from settlemill.storage import Scratch
 
 logger = logging.getLogger(__name__)
@@ -27,6 +30,9 @@ logger = logging.getLogger(__name__)
 STAGING_LAYER = "lt"
 HISTORY_LAYER = "te"
 
+SHELVES_SETTING = "spark.settlemill.shelvesPerDay"
+DEFAULT_SHELVES = 4
+
 BY_TRANSFER_MONTH = {"transfer_month": month_of("transfer_date")}
 BY_RUN_DATE = {"run_date": "cast(processed_at AS date)"}
 
@@ -58,16 +64,28 @@ class Warehouse:
         """A table of one partition, so that ``replace_partitions`` keeps the old rows until the new are written."""
         return self.table(name, columns, edition="'current'")
 
+    def shelves(self, month: str = "transfer_month") -> dict[str, str]:
+        """The partition columns of a large history, for this run's rows. The number of shelves may change any time."""
+        count = int(self.spark.conf.get(SHELVES_SETTING, str(DEFAULT_SHELVES)))
+        shelf = f"concat('{self.run_time:%Y%m%d}_', string(pmod(xxhash64(file_name), {count})))"
+        return {month: month_of("transfer_date"), "shelf": shelf}
+
     def history(
         self,
         name: str,
         columns: Columns | None = None,
-        partition: Mapping[str, str] = BY_TRANSFER_MONTH,
+        partition: Mapping[str, str] | None = None,
         source: str = "file_name",
     ) -> HistoryTable:
-        """A table whose rows are added and replaced file by file."""
-        path = f"{self.layers[HISTORY_LAYER]}/{name}"
-        return HistoryTable(self.spark, path, columns, partition, self._recorder(HISTORY_LAYER, name), source)
+        """A table whose rows are added and replaced file by file; on ``shelves``, unless ``partition`` is given."""
+        path, recorder = f"{self.layers[HISTORY_LAYER]}/{name}", self._recorder(HISTORY_LAYER, name)
+        partition = partition or self.shelves()
+        return HistoryTable(self.spark, path, columns, partition, recorder, source, rebalance=partition != BY_RUN_DATE)
+
+    def archive(self) -> HistoryTable:
+        """The raw lines of accepted files, in a folder per ``backup_month``."""
+        columns = {**TABLES["feed_lines"], "transfer_date": "date", "backup_month": "string"}
+        return self.history(IN_WAREHOUSE["feed_lines"], columns, self.shelves("backup_month"))
 
     def load_log(self) -> Table:
         """The log of finished loads, which is shared with other processes."""
@@ -89,19 +107,11 @@ class Warehouse:
         """The rows that this run stamped."""
         return rows.where(f"processed_at = {moment(self.run_time)}")
 
-    def deliver(self, name: str, files: DataFrame | None, rows: DataFrame, staged: bool = True) -> HistoryTable:
-        """Stamp ``rows`` and pass them through the staging table into the history table ``name``.
-
-        There they replace the earlier rows of ``files``, which is None if there are known to be none.
-        """
-        rows = self.stamped(rows)
-        if staged:
-            staging = self.staging(name)
-            staging.overwrite(rows)
-            rows = staging.read()
-        history = self.history(name)
-        history.replace_files(files, rows)
-        return history
+    def stage(self, name: str, rows: DataFrame) -> DataFrame:
+        """Overwrite the staging table ``name`` with ``rows``, and return them as read from there."""
+        staging = self.staging(name)
+        staging.overwrite(rows)
+        return staging.read()
 
     def record(self, name: str, files: DataFrame | None, rows: DataFrame, source: str = "file_name") -> DataFrame:
         """Keep what this run found about some files in a table by run date, and return it as written.

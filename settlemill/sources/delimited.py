@@ -8,7 +8,7 @@ from settlemill.sources.files import SOURCE_NAME, check_all_visible, ending_in
 from settlemill.sources.schemas import ddl, typed
 
 # Spark's CSV reader cannot do without a quote character, so it is given a Unicode non-character.
-_NO_QUOTING = {"quote": "\ufdef", "escape": "\ufdef"}
+NO_QUOTING = {"quote": "\ufdef", "escape": "\ufdef"}
 
 
 def read_delimited(
@@ -29,5 +29,5 @@ def read_delimited(
     check_all_visible(spark, path)
     reader = spark.read.schema(ddl(typed("string", *columns))) if columns else spark.read
     options = {"sep": delimiter, "header": header, "encoding": encoding, "pathGlobFilter": ending_in(endings)}
-    lines = reader.csv(path, **options, **_NO_QUOTING)
+    lines = reader.csv(path, **options, **NO_QUOTING)
     return lines.selectExpr(f"{SOURCE_NAME} AS {file_column}", "*")

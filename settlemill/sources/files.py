@@ -4,12 +4,14 @@
 * A name that could not be seen or opened is stored URL-encoded behind the prefix ``escaped~``.
 """
 
+import posixpath
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from settlemill import storage
-from settlemill.functions.sql import matches
+from settlemill.functions.sql import literal, matches, one_of
 
 ESCAPED = "escaped~"
 
@@ -30,8 +32,12 @@ def original_name(name: str) -> str:
 
 
 def source_file(part: str) -> str:
-    """SQL for the ``name`` or ``path`` of a row's file. Spark has them in URI form, where a plus sign is itself."""
-    encoded = f"_metadata.file_{part}"
+    """SQL for the ``name`` or ``path`` of a row's file."""
+    return from_uri(f"_metadata.file_{part}")
+
+
+def from_uri(encoded: str) -> str:
+    """SQL for a name that Spark gives in URI form, where a plus sign is itself."""
     return f"if(contains({encoded}, '%'), url_decode(replace({encoded}, '+', '%2B')), {encoded})"
 
 
@@ -43,6 +49,27 @@ def ending_in(endings: Sequence[str]) -> str:
     return "*{" + ",".join(endings) + "}"
 
 
+def only_files(rows: DataFrame, column: str, names: Sequence[str] | None) -> DataFrame:
+    """The rows whose ``column`` of ``SOURCE_NAME`` is among ``names``, if given. Spark then opens no other file."""
+    return rows if names is None else rows.where(one_of(column, names))
+
+
+def watch_folder(spark: SparkSession, folder: str, files_per_increment: int | None = None) -> DataStreamReader:
+    """A reader for the files that appear in or below a folder; ``directly_inside`` leaves those below it out.
+
+    Without a recursive listing, Spark reads the files of an increment twice as soon as one has a bracket in its name.
+    """
+    check_all_visible(spark, folder)
+    reader = spark.readStream.options(maxFileAge=ANY_FILE_AGE, recursiveFileLookup=True)
+    return reader.option("maxFilesPerTrigger", files_per_increment) if files_per_increment else reader
+
+
+def directly_inside(folder: str) -> str:
+    """SQL for whether a row's file lies in ``folder`` itself."""
+    own = f"/{posixpath.basename(folder.rstrip('/'))}/"
+    return f"endswith({source_file('path')}, concat({literal(own)}, {source_file('name')}))"
+
+
 def check_all_visible(spark: SparkSession, folder: str) -> None:
     """Refuse a local folder with accented names if the JVM, started without a UTF-8 locale, would skip those."""
     mounted = storage.mounted_path(spark, folder)

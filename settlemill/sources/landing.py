@@ -1,36 +1,70 @@
 """The caret-delimited feed and control files in a landing folder."""
 
-import posixpath
+from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from settlemill import storage
 from settlemill.functions.names import CONTROL_ENDINGS, FEED_ENDINGS
 from settlemill.functions.numbers import converted
 from settlemill.functions.sql import derive, literal
-from settlemill.sources.delimited import read_delimited
-from settlemill.sources.files import ANY_FILE_AGE, SOURCE_NAME, check_all_visible, ending_in, source_file
-from settlemill.sources.schemas import CONTROL_FIELDS, TABLES, no_rows
+from settlemill.operators.joins import union_all
+from settlemill.sources.delimited import NO_QUOTING, read_delimited
+from settlemill.sources.files import (
+    SOURCE_NAME,
+    check_all_visible,
+    directly_inside,
+    ending_in,
+    from_uri,
+    only_files,
+    original_name,
+    watch_folder,
+)
+from settlemill.sources.schemas import CONTROL_FIELDS, TABLES, ddl, no_rows, typed
 
 FEED_FOLDER = "feed"
 CONTROL_FOLDER = "control"
 
+LISTING_COLUMNS = {**TABLES["landing_files"], "size": "bigint", "path": "string"}
+
 
 class NoFeedFilesError(FileNotFoundError):
     """A landing folder holds nothing to load, which usually means that the transfer failed."""
 
     def __init__(self, folder: str):
-        super().__init__(f"no file in {folder} ends in {' or '.join(FEED_ENDINGS)} and holds a line")
+        super().__init__(f"no file in {folder} ends in {' or '.join(FEED_ENDINGS)}")
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_name`` of every non-empty file in a folder. No file is opened."""
+    """``file_name``, ``size`` and ``arrived_at``, the time of the last change in UTC, of every file in a folder.
+
+    No file is opened. Spark lists empty files but gives no row for them, so they are dated 1970.
+    """
     files = spark.read.format("binaryFile").load(folder)
-    return files.selectExpr(f"{SOURCE_NAME} AS file_name").distinct()
+    paths = spark.createDataFrame(pa.table({"path": pa.array(files.inputFiles(), pa.string())}))
+    names = paths.selectExpr(original_name(from_uri("substring_index(path, '/', -1)")) + " AS file_name")
+    filled = files.selectExpr(f"{SOURCE_NAME} AS file_name", "length", "unix_micros(modificationTime) AS micros")
+    return names.join(filled, "file_name", "left").selectExpr(
+        "file_name",
+        "coalesce(length, 0) AS size",
+        "TIMESTAMP_NTZ '1970-01-01' + coalesce(micros, 0) * INTERVAL '0.000001' SECOND AS arrived_at",
+    )
+
 
+def list_landing_folder(spark: SparkSession, landing: str) -> DataFrame:
+    """The ``LISTING_COLUMNS`` of the files in the feed folder, which must exist, and in the control folder."""
+    folders = [folder for folder in (FEED_FOLDER, CONTROL_FOLDER) if storage.exists(spark, f"{landing}/{folder}")]
+    if FEED_FOLDER not in folders:
+        raise NoFeedFilesError(f"{landing}/{FEED_FOLDER}")
+    files = union_all(derive(list_files(spark, f"{landing}/{folder}"), folder=literal(folder)) for folder in folders)
+    return derive(files, path="concat(folder, '/', file_name)").select(*LISTING_COLUMNS)
 
-def read_feed_files(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> DataFrame:
-    """``file_name``, ``id``, ``tp_mov`` and ``resto`` of the lines of all feed files in a folder.
+
+def read_feed_files(
+    spark: SparkSession, folder: str, encoding: str = "UTF-8", names: Sequence[str] | None = None
+) -> DataFrame:
+    """``file_name``, ``id``, ``tp_mov`` and ``resto`` of the lines of a folder's feed files: all, or ``names``.
 
     Everything after the second caret is the record, in which carets, quotes and backslashes are data; that is
     why the files are read as text and not as CSV. Empty fields and unreadable ids are null, and blank lines
@@ -41,34 +75,37 @@ def read_feed_files(spark: SparkSession, folder: str, encoding: str = "UTF-8") -
         raise NoFeedFilesError(folder)
     check_all_visible(spark, folder)
     text = spark.read.text(folder, pathGlobFilter=ending_in(FEED_ENDINGS))
-    return _split_feed_lines(text, encoding)
+    return only_files(_split_feed_lines(text, encoding), "file_name", names)
 
 
 def watch_feed_files(
     spark: SparkSession, folder: str, encoding: str = "UTF-8", files_per_increment: int | None = None
 ) -> DataFrame:
-    """``read_feed_files`` as a stream. Files must appear whole; an increment then never holds part of one.
-
-    The folder is listed recursively, and other subfolders are then filtered out, because without that option
-    Spark reads the files of an increment twice as soon as one of them has a bracket in its name.
-    """
-    check_all_visible(spark, folder)
-    reader = spark.readStream.option("maxFileAge", ANY_FILE_AGE)
-    if files_per_increment:
-        reader = reader.option("maxFilesPerTrigger", files_per_increment)
-    text = reader.text(folder, pathGlobFilter=ending_in(FEED_ENDINGS), recursiveFileLookup=True)
-    path, own = source_file("path"), f"/{posixpath.basename(folder.rstrip('/'))}/"
-    directly_inside = f"endswith({path}, concat({literal(own)}, {source_file('name')}))"
-    return _split_feed_lines(text.where(directly_inside), encoding)
+    """``read_feed_files`` as a stream. Files must appear whole; an increment then never holds part of one."""
+    if not storage.exists(spark, folder):
+        raise NoFeedFilesError(folder)
+    text = watch_folder(spark, folder, files_per_increment).text(folder, pathGlobFilter=ending_in(FEED_ENDINGS))
+    return _split_feed_lines(text.where(directly_inside(folder)), encoding)
 
 
-def read_control_files(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> DataFrame:
-    """``control_file`` and the seven raw fields of every control line; no rows if the folder is missing."""
+def read_control_files(
+    spark: SparkSession, folder: str, encoding: str = "UTF-8", names: Sequence[str] | None = None
+) -> DataFrame:
+    """``control_file`` and the seven raw fields of each line of all control files or ``names``; none without folder."""
     if not storage.exists(spark, folder):
         return no_rows(spark, TABLES["control_figures"])
-    return read_delimited(
+    lines = read_delimited(
         spark, folder, "control_file", CONTROL_FIELDS, delimiter="^", encoding=encoding, endings=CONTROL_ENDINGS
     )
+    return only_files(lines, "control_file", names)
+
+
+def watch_control_files(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> DataFrame:
+    """``read_control_files`` as a stream. The folder is made if no control file has come yet."""
+    storage.make_folder(spark, folder)
+    reader = watch_folder(spark, folder).schema(ddl(typed("string", *CONTROL_FIELDS)))
+    lines = reader.csv(folder, sep="^", encoding=encoding, pathGlobFilter=ending_in(CONTROL_ENDINGS), **NO_QUOTING)
+    return lines.where(directly_inside(folder)).selectExpr(f"{SOURCE_NAME} AS control_file", "*")
 
 
 def _split_feed_lines(text: DataFrame, encoding: str) -> DataFrame:

@@ -92,3 +92,14 @@ TABLES: dict[str, Columns] = {
     },
     "error_codes": typed("string", "error_id", "message"),
 }
+
+# The tables of a warehouse that have the columns of those above, so that jobs can run on what was loaded.
+IN_WAREHOUSE = {
+    "feed_lines": "feed_archive",
+    "control_figures": "control_lines",
+    "landing_files": "landed_files",
+    "employer_history": "employer_headers",
+    "worker_history": "worker_details",
+    "payment_history": "payments",
+    "load_log": "load_log",
+}

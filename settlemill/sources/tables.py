@@ -1,15 +1,21 @@
-"""The Parquet tables of a data folder, each stored as ``<name>.parquet``."""
+"""The Parquet tables of a data folder, each stored as ``<name>.parquet``; or their counterparts in a warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from settlemill.operators.feed import Feed
 from settlemill.sources.files import ANY_FILE_AGE
-from settlemill.sources.schemas import TABLES, ddl
+from settlemill.sources.schemas import IN_WAREHOUSE, TABLES, ddl, no_rows
+from settlemill.storage import FileSystem
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the tables in ``schemas.TABLES``."""
-    return spark.read.schema(ddl(TABLES[name])).parquet(f"{data_dir}/{name}.parquet")
+    """One of the tables in ``schemas.TABLES``. ``data_dir`` may also be the root of a warehouse that loads wrote."""
+    reader, stored = spark.read.schema(ddl(TABLES[name])), f"{data_dir}/{name}.parquet"
+    files = FileSystem(spark, data_dir)
+    if name not in IN_WAREHOUSE or files.exists(stored) or not files.exists(f"{data_dir}/history"):
+        return reader.parquet(stored)
+    loaded = f"{data_dir}/history/{IN_WAREHOUSE[name]}"
+    return reader.parquet(loaded).select(*TABLES[name]) if files.exists(loaded) else no_rows(spark, TABLES[name])
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,5 +1,6 @@
-"""Loading feed files as they arrive, each exactly once."""
+"""Loading feed files as they arrive, each exactly once, and reconciling them when their control files are there."""
 
+from collections.abc import Callable
 from datetime import datetime
 from functools import partial
 
@@ -7,47 +8,87 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from settlemill import replay
+from settlemill.concurrency import concurrently
+from settlemill.functions.names import is_feed_name
 from settlemill.functions.sql import moment
-from settlemill.operators.feed import StoredFeed
-from settlemill.operators.load_log import not_logged
-from settlemill.plans.loading.run import load_feed
-from settlemill.plans.loading.targets import figures_in_history
+from settlemill.operators.carry import IS_ACCEPTED
+from settlemill.plans.loading.outcomes import settle_outcomes, stored_outcomes, take_in_control
+from settlemill.plans.loading.run import load_files, pending
+from settlemill.plans.loading.targets import figures_in_history, publish_targets
 from settlemill.settings import few_listing_tasks, overridden
 from settlemill.sinks.audit import AuditedWarehouse
 from settlemill.sinks.tables import Table, utc_now
 from settlemill.sinks.warehouse import Warehouse
-from settlemill.sources.landing import watch_feed_files
+from settlemill.sources.landing import (
+    CONTROL_FOLDER,
+    FEED_FOLDER,
+    list_files,
+    watch_control_files,
+    watch_feed_files,
+)
+from settlemill.sources.schemas import TABLES
 from settlemill.sources.tables import read_table
-from settlemill.storage import Scratch
+from settlemill.storage import materialize, scratch_scope
 from settlemill.streaming.runner import start
 
+# Loads the files of a table of names from their lines, and returns them as ``load_files`` does.
+Loader = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 def start_feed_ingest(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Load the files of each increment into all targets and log them, skipping those that others have logged.
+    """Load the files of each increment into all targets and log them, skipping those that others have logged."""
 
-    An increment keeps the run time of its first attempt. A second attempt thus replaces the rows of the first
-    and finds its log rows already there. The same times tell the stream's own log rows from those of others: the
-    log knows files only by stem and date, and a file must not be skipped because a namesake came before it.
+    def ingest(arrived: DataFrame, load: Loader, run: AuditedWarehouse) -> None:
+        load(arrived.select("file_name").distinct(), arrived)
+
+    return _start_loading(lines, ingest, "feed_ingest", warehouse, every)
+
+
+def watch_landing_folder(
+    landing: str,
+    warehouse: Warehouse,
+    every: str | None = None,
+    encoding: str = "UTF-8",
+    files_per_increment: int | None = None,
+    database: str | None = None,
+) -> StreamingQuery:
+    """``start_feed_ingest`` for a landing folder, with each file's outcome and report kept current.
+
+    A feed file is loaded without waiting for its control file. It is checked at once, and again whenever one of its
+    control files arrives. With a ``database``, the targets can be queried there by name after each increment.
     """
-    spark, progress = warehouse.spark, warehouse.progress_folder("feed_ingest")
-    run_times = Table(spark, f"{progress}/run_times", {"increment": "bigint", "fec_carga_dm": "timestamp_ntz"})
+    spark, feed_folder = warehouse.spark, f"{landing}/{FEED_FOLDER}"
+    lines = watch_feed_files(spark, feed_folder, encoding, files_per_increment)
+    control = watch_control_files(spark, f"{landing}/{CONTROL_FOLDER}", encoding)
 
-    def load(arrived: DataFrame, increment: int) -> None:
-        run = AuditedWarehouse(spark, warehouse.root, "feed-ingest", _run_time(run_times, increment))
-        with run, Scratch(spark) as scratch:
-            logged_by_others = run.load_log().read().join(run_times.read(), "fec_carga_dm", "left_anti")
-            load_feed(StoredFeed(arrived, scratch, partial(not_logged, log=logged_by_others)), run, staged=False)
+    def reconcile(arrived: DataFrame, load: Loader, run: AuditedWarehouse) -> None:
+        def load_feed() -> DataFrame:
+            new_lines = arrived.where("file_name IS NOT NULL").select(*TABLES["feed_lines"])
+            empty = list_files(spark, feed_folder).where(f"size = 0 AND {is_feed_name('file_name')}")
+            unreported = empty.join(stored_outcomes(run), "file_name", "left_anti")
+            names = new_lines.select("file_name").union(unreported.select("file_name")).distinct()
+            return load(materialize(names), new_lines)
+
+        def take_in() -> DataFrame:
+            new_lines = materialize(arrived.where("control_file IS NOT NULL").select(*TABLES["control_figures"]))
+            take_in_control(new_lines, new_lines, run)
+            return new_lines
 
-    return start(lines, "append", load, progress, every)
+        settle_outcomes(*concurrently(spark, load_feed, take_in), run)
+        if database:
+            publish_targets(run, database)
+
+    arrivals = lines.unionByName(control, allowMissingColumns=True)
+    return _start_loading(arrivals, reconcile, "feed_reconcile", warehouse, every)
 
 
 def stream_feed_ingest(
-    spark: SparkSession, data_dir: str, output: str | None = None, increments: int = 2
+    spark: SparkSession, data_dir: str, output: str | None = None, increments: int = replay.INCREMENTS
 ) -> DataFrame:
     """Replay stored feed files into a watched folder; return what the targets then hold per file and record type."""
     warehouse = Warehouse(spark, output)
     warehouse.load_log().seed(read_table(spark, data_dir, "load_log"))
-    folder = f"{warehouse.root}/inbox/feed"
+    folder = f"{warehouse.root}/inbox/{FEED_FOLDER}"
     for files in replay.in_any_order(read_table(spark, data_dir, "feed_lines"), "file_name", increments):
         replay.write_feed_files(files, folder)
         with overridden(spark, few_listing_tasks(spark)):
@@ -55,6 +96,56 @@ def stream_feed_ingest(
     return figures_in_history(warehouse).select("file_name", "record_type", "transfer_date", "cases", "main", "pension")
 
 
+def stream_feed_reconcile(
+    spark: SparkSession, data_dir: str, output: str | None = None, increments: int = replay.INCREMENTS
+) -> DataFrame:
+    """Replay stored feed and control files, in unrelated orders, into watched folders; return each file's status."""
+    warehouse = Warehouse(spark, output)
+    landing = f"{warehouse.root}/inbox"
+    for lines, control in zip(
+        replay.in_any_order(read_table(spark, data_dir, "feed_lines"), "file_name", increments),
+        replay.in_any_order(read_table(spark, data_dir, "control_figures"), "control_file", increments),
+        strict=True,
+    ):
+        concurrently(
+            spark,
+            partial(replay.write_feed_files, lines, f"{landing}/{FEED_FOLDER}"),
+            partial(replay.write_control_files, control, f"{landing}/{CONTROL_FOLDER}"),
+        )
+        with overridden(spark, few_listing_tasks(spark)):
+            watch_landing_folder(landing, warehouse).awaitTermination()
+    accepted = stored_outcomes(warehouse).where(IS_ACCEPTED)
+    return accepted.select(
+        "file_name", "transfer_date", "control_entries", "count_mismatches", "amount_mismatches", "status"
+    )
+
+
+def _start_loading(
+    arrivals: DataFrame,
+    handle: Callable[[DataFrame, Loader, AuditedWarehouse], None],
+    name: str,
+    warehouse: Warehouse,
+    every: str | None,
+) -> StreamingQuery:
+    """Hand each increment to ``handle`` as a run of its own.
+
+    An increment keeps the run time of its first attempt. A second attempt thus replaces the rows of the first
+    and finds its log rows already there. The same times tell the stream's own log rows from those of others: the
+    log knows files only by stem and date, and a file must not be skipped because a namesake came before it.
+    """
+    spark, progress = warehouse.spark, warehouse.progress_folder(name)
+    run_times = Table(spark, f"{progress}/run_times", {"increment": "bigint", "fec_carga_dm": "timestamp_ntz"})
+
+    def run_increment(arrived: DataFrame, increment: int) -> None:
+        run = AuditedWarehouse(arrived.sparkSession, warehouse.root, "feed-ingest", _run_time(run_times, increment))
+        with run, scratch_scope():
+            logged_by_others = run.load_log().read().join(run_times.read(), "fec_carga_dm", "left_anti")
+            choose = partial(pending, log=logged_by_others, warehouse=run)
+            handle(arrived, partial(load_files, choose=choose, warehouse=run, staged=False), run)
+
+    return start(arrivals, "append", run_increment, progress, every)
+
+
 def _run_time(run_times: Table, increment: int) -> datetime:
     earlier = run_times.read().where(f"increment = {increment}").first()
     if earlier:

@@ -136,7 +136,8 @@ def bag(rows: DataFrame | pa.Table) -> Counter:
 
 def stored(folder: Path) -> list[dict]:
     """The rows of a written table, read without Spark."""
-    return [row for file in sorted(folder.rglob("*.parquet")) for row in pq.ParquetFile(file).read().to_pylist()]
+    files = sorted(file for file in folder.rglob("*.parquet") if "_temporary" not in file.parts)
+    return [row for file in files for row in pq.ParquetFile(file).read().to_pylist()]
 
 
 def query(data_dir: str, sql: str) -> pa.Table:

@@ -32,8 +32,9 @@ def test_published_tables_can_be_queried_and_follow_later_loads(spark, tmp_path,
         data = write_tables(tmp_path / str(day), feed_lines=numbered(f"{day}.csv", lot(day)))
         main(["job", "load_lot_totals", data, f"output={tmp_path}/out"], spark)
         main(["publish", f"{tmp_path}/out", "test"], spark)
-    published = capsys.readouterr().out.split()[-4:]
-    assert published == ["lt_test.lot_totals", "te_test.audit", "te_test.lot_totals", "te_test.started_loads"]
+    published = capsys.readouterr().out.split()[-5:]
+    history = ["audit", "finished_loads", "lot_totals", "started_loads"]
+    assert published == ["lt_test.lot_totals", *(f"te_test.{table}" for table in history)]
     assert [spark.table(f"{layer}_test.lot_totals").count() for layer in ("lt", "te")] == [1, 2]
 
 
