@@ -54,7 +54,8 @@ class Search:
         if not len(ranges):
             return
         points, low, high = (
-            tree[name].reshape(-1, self._queries.shape[1]).astype(self._queries.dtype) for name in ("points", "low", "high")
+            tree[name].reshape(-1, self._queries.shape[1]).astype(self._queries.dtype)
+            for name in ("points", "low", "high")
         )
         active = np.arange(len(self._queries))
         frontier = np.full((len(active), len(ranges)), -np.inf, self._queries.dtype)

@@ -1,6 +1,7 @@
 """The licence texts, notices and spellings that are known without a catalogue. Names are SPDX identifiers."""
 
 from collections.abc import Iterator
+from itertools import product
 
 # Spellings that make no difference in a licence, and the one that stands for them.
 EQUIVALENT_WORDS = {
@@ -138,4 +139,5 @@ def known_texts() -> Iterator[tuple[str, str]]:
         yield identifier, f"SPDX-License-Identifier: {identifier}"
         for opening in _NOTICE_OPENINGS:
             yield identifier, f"{opening} under {identifier}."
-            yield from ((identifier, f"{opening} under {article} {name}.") for name in names for article in ("the", "a"))
+            for article, name in product(("the", "a"), names):
+                yield identifier, f"{opening} under {article} {name}."

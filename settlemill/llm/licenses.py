@@ -84,9 +84,11 @@ def canonical_lines(text: Column) -> Column:
     """
     spelling = F.create_map(*(F.lit(word) for pair in EQUIVALENT_WORDS.items() for word in pair))
 
+    def standard(term: Column) -> Column:
+        return F.when(term.isin(*EQUIVALENT_WORDS), spelling[term]).otherwise(term)
+
     def canonical(line: Column) -> Column:
-        terms = F.regexp_extract_all(line, F.lit(_TERM), 0)
-        return F.concat_ws("", F.transform(terms, lambda t: F.when(t.isin(*EQUIVALENT_WORDS), spelling[t]).otherwise(t)))
+        return F.array_join(F.transform(F.regexp_extract_all(line, F.lit(_TERM), 0), standard), "")
 
     lines = F.split(F.regexp_replace(F.lower(text), COPYRIGHT_LINE, ""), "\n")
     return F.array_remove(F.transform(lines, canonical), "")

@@ -102,7 +102,8 @@ def close_links(nodes: DataFrame, max_distance: int, bucket_size: int, scratch:
     while True:
         members = crowded.selectExpr("node", "fingerprint", "bucket", "explode(masks) AS mask")
         members = members.selectExpr("xxhash64(bucket, mask, fingerprint & mask) AS bucket", "node", "fingerprint")
-        sizes = members.groupBy("bucket").agg(*named(rows="count(*)", bits="bit_or(fingerprint) ^ bit_and(fingerprint)"))
+        differing = "bit_or(fingerprint) ^ bit_and(fingerprint)"
+        sizes = members.groupBy("bucket").agg(*named(rows="count(*)", bits=differing))
         to_split = scratch.keep(derive(sizes.where(f"rows > {limit}"), masks=_block_masks("bits", blocks)).drop("bits"))
         if to_split.isEmpty():
             return _verify(reduce(DataFrame.unionByName, settled, members), max_distance)
@@ -131,7 +132,8 @@ def _verify(members: DataFrame, max_distance: int) -> DataFrame:
 
     buckets = members.groupBy("bucket").agg(*named(members="sort_array(collect_list(struct(node, fingerprint)))"))
     id_type = type_of(members, "node")
-    return buckets.where("size(members) > 1").mapInArrow(span, f"node {id_type}, lesser {id_type}").where("node != lesser")
+    edges = buckets.where("size(members) > 1").mapInArrow(span, f"node {id_type}, lesser {id_type}")
+    return edges.where("node != lesser")
 
 
 def _bucket_roots(fingerprints: np.ndarray, offsets: np.ndarray, max_distance: int) -> np.ndarray:

@@ -92,7 +92,8 @@ def exact_top_k(
     schema = f"query_id long, id long, score {number}"
 
     with Scratch(spark) as scratch:
-        vectors, queries = (scratch.keep(_usable(side, id_column, vector_column, number)) for side in (vectors, queries))
+        vectors = scratch.keep(_usable(vectors, id_column, vector_column, number))
+        queries = scratch.keep(_usable(queries, id_column, vector_column, number))
         counts, sizes, largest = zip(_extent(vectors), _extent(queries))
         space = _Space(new_folder(spark, scratch.new_path()), max(sizes), max(largest), is_integral, metric, k)
         shards, blocks = counts[0] // shard_size + 1, counts[1] // block_size + 1
@@ -102,20 +103,22 @@ def exact_top_k(
 
         queries = derive(queries, block=f"pmod(xxhash64(id), {blocks})")
         best = spark.range(0).selectExpr("id AS query_id", "0 AS rank", "id", f"cast(0 AS {number}) AS score")
+        most_partitions = 64 * spark.sparkContext.defaultParallelism
         for wave in _waves(shards):
             to_beat = best.where(f"rank = {k}").selectExpr("query_id AS id", "id AS kth_id", "score AS kth_score")
             pending = queries.join(to_beat, "id", "left").groupBy("block")
             files = pending.applyInArrow(lambda rows: _write_block(space, wave.start, rows), "file string")
             tasks = derive(files, first=f"explode(sequence({wave.start}, {wave.stop - 1}, {_TREES_PER_TASK}))")
-            task_count = min(blocks * math.ceil(len(wave) / _TREES_PER_TASK), 64 * spark.sparkContext.defaultParallelism)
-            found = tasks.repartition(task_count).mapInArrow(partial(_search, space, wave.stop), schema)
+            tasks = tasks.repartition(min(blocks * math.ceil(len(wave) / _TREES_PER_TASK), most_partitions))
+            found = tasks.mapInArrow(partial(_search, space, wave.stop), schema)
             rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, id)"
             best = scratch.keep(derive(found.unionByName(best.drop("rank")), rank=rank).where(f"rank <= {k}"))
         return materialize(best.select("query_id", "rank", F.col("id").alias(id_column), "score"))
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str, number: str) -> DataFrame:
-    rows = rows.select(column(id_column).cast("long"), column(vector_column).cast(f"array<{number}>")).toDF("id", "vector")
+    vector = column(vector_column).cast(f"array<{number}>")
+    rows = rows.select(column(id_column).cast("long").alias("id"), vector.alias("vector"))
     is_finite = "forall(vector, x -> x IS NOT NULL AND abs(double(x)) < double('inf'))"
     return derive(rows.where(f"id IS NOT NULL AND {is_finite}"), variant="xxhash64(vector)")
 
@@ -143,7 +146,8 @@ def _write_block(space: _Space, wave: int, block: pa.Table) -> pa.Table:
     rows, points = space.matrix(block)
     path = f"{space.folder}/queries-{wave}-{block['block'][0]}"
     arrays = {name: rows[name].fill_null(0).to_numpy() for name in ("id", "kth_id", "kth_score")}
-    write_arrays(path, arrays | {"has_k": rows["kth_id"].is_valid().to_numpy().view(np.uint8), "points": points.ravel()})
+    has_k = rows["kth_id"].is_valid().to_numpy().view(np.uint8)
+    write_arrays(path, arrays | {"has_k": has_k, "points": points.ravel()})
     return pa.table({"file": [path]})
 
 

@@ -18,11 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from settlemill.functions.sql import derive, named
-from settlemill.llm.columns import column, let, literal_rows, seeded_draw
+from settlemill.llm.columns import column, let, literal_rows, seeded_draw, with_fields
 from settlemill.llm.skew import Lanes
 from settlemill.storage import Scratch, materialize
 
 HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
+_USER_OR_PORT = r"(?s)\A.*@|\.?(:[0-9]*)?\z"
 
 # Common public suffixes of several labels, under which the registered domain is one label longer.
 PUBLIC_SUFFIXES = (
@@ -95,24 +96,23 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(host, ascii_uppercase, ascii_lowercase).alias("host"), path.alias("path")
 
 
-def _endings(host: Column) -> Column:
-    """A host, then what is left of it after each of its dots."""
+def _endings(host: Column, labels: int) -> Column:
+    """A host's last so many labels, then one fewer, and so on down to the last alone."""
+    return F.array_distinct(F.array(*(F.substring_index(host, ".", -count) for count in range(labels, 0, -1))))
 
-    def tails(labels: Column) -> Column:
-        return F.transform(labels, lambda _, at: F.concat_ws(".", F.slice(labels, at + 1, F.size(labels))))
 
-    return let(F.split(host, r"\."), tails)
+def _most_labels(hosts: Iterable[str]) -> int:
+    return max((host.count(".") for host in hosts), default=0) + 1
 
 
 def _with_levels(hosts: DataFrame, public_suffixes: Collection[str]) -> DataFrame:
-    hosts = hosts.withColumn("site", F.regexp_replace("host", r"(?s)\A.*@|\.?(:[0-9]*)?\z", ""))
-
     def levels(endings: Column) -> Column:
         is_suffix = F.transform(endings, lambda name, at: name.isin(*public_suffixes) | (at == F.size(endings) - 1))
         at = F.array_position(is_suffix, True) - 1
         return F.struct(endings[F.greatest(at - 1, F.lit(0))].alias("domain"), endings[at].alias("suffix"))
 
-    return hosts.select("*", F.inline(F.array(let(_endings(F.col("site")), levels))), F.lit("").alias("crawl"))
+    hosts = hosts.withColumns({"site": F.regexp_replace("host", _USER_OR_PORT, ""), "crawl": F.lit("")})
+    return with_fields(hosts, let(_endings(F.col("site"), _most_labels(public_suffixes) + 1), levels))
 
 
 def _rules_by_host(hosts: DataFrame, rules: Iterable[UrlRule]) -> DataFrame:
@@ -121,9 +121,11 @@ def _rules_by_host(hosts: DataFrame, rules: Iterable[UrlRule]) -> DataFrame:
     if any(rule["verdict"] not in ("allow", "block") for rule in rules):
         raise ValueError("a rule's verdict must be allow or block")
     listed = literal_rows(hosts.sparkSession, rules, "verdict string, host string, path string").selectExpr(
-        "lower(host) AS ending", "struct(length(host || path) AS size, length(host) AS depth, verdict, host, path) AS rule"
+        "lower(host) AS ending",
+        "struct(length(host || path) AS size, length(host) AS depth, verdict, host, path) AS rule",
     )
-    endings = hosts.select("host", F.explode(_endings(F.col("host"))).alias("ending"))
+    depth = _most_labels(rule["host"] for rule in rules)
+    endings = hosts.select("host", F.explode(_endings(F.col("host"), depth)).alias("ending"))
     return endings.join(F.broadcast(listed), "ending").groupBy("host").agg(*named(rules="collect_list(rule)"))
 
 
@@ -153,17 +155,15 @@ def _reputations(hosts: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _prior_strength(members: DataFrame, parent: str) -> float:
-    """How far members' rates scatter around their parent's beyond chance is the share 1 / (strength + 1) of how far
-    they could."""
-    families = (
-        members.where("labels > 0")
-        .groupBy(parent)
-        .agg(*named(k="count(*)", n="sum(labels)", b="sum(bad)", nn="sum(labels * labels)", bb="sum(bad * bad / labels)"))
-        .where("k > 1")
-    )
-    excess, utmost = derive(families, variance="b / n * (1 - b / n)").selectExpr(
-        "sum(bb - b * b / n - variance * (k - 1))", "sum(variance * (n - nn / n - (k - 1)))"
-    ).first()
+    """The strength of the prior that explains how far the members' rates scatter around their parents'.
+
+    Their scatter beyond chance is 1 / (strength + 1) of what it would be if every member were all good or all bad.
+    """
+    sums = named(k="count(*)", n="sum(labels)", b="sum(bad)", nn="sum(labels * labels)", bb="sum(bad * bad / labels)")
+    families = members.where("labels > 0").groupBy(parent).agg(*sums).where("k > 1")
+    families = derive(families, variance="b / n * (1 - b / n)", scatter="bb - b * b / n")
+    beyond_chance = ("sum(scatter - variance * (k - 1))", "sum(variance * (n - nn / n - (k - 1)))")
+    excess, utmost = families.selectExpr(*beyond_chance).first()
     if (utmost or 0) < 1e-9:
         return _DEFAULT_STRENGTH
     return round(min(max(utmost / max(excess, 1e-9) - 1, _LEAST_STRENGTH), _MOST_STRENGTH), 6)

@@ -9,7 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Nothing, nothing but white space, white space of every kind, and characters that only look like it or like A-Z.
-ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "a", " A\x0bb\x0cC\r\nd  e ", "É é\u00a0É İ \x1c\x00 \u2003 😀 😀 😀 😀", "a b\na b\n\n\n"]
+ODD_TEXTS = [
+    None,
+    "",
+    " \t\n\x0b\x0c\r",
+    "a",
+    " A\x0bb\x0cC\r\nd  e ",
+    "É é\u00a0É İ \x1c\x00 \u2003 😀 😀 😀 😀",
+    "a b\na b\n\n\n",
+]
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 

@@ -19,7 +19,8 @@ def scan(spark, texts, *known):
 def test_every_known_text_is_recognised_however_it_is_wrapped(spark):
     names, texts = zip(*known_texts())
     for width in (11, 70):
-        assert [row.text_license for row in scan(spark, [textwrap.fill(text, width, break_long_words=False) for text in texts])] == list(names)
+        wrapped = [textwrap.fill(text, width, break_long_words=False) for text in texts]
+        assert [row.text_license for row in scan(spark, wrapped)] == list(names)
 
 
 def test_case_punctuation_copyright_lines_and_spelling_make_no_difference(spark):
@@ -36,7 +37,8 @@ def test_case_punctuation_copyright_lines_and_spelling_make_no_difference(spark)
 
 
 def test_a_changed_added_or_missing_word_is_another_licence(spark):
-    changed = [MIT.replace("without restriction", "with restriction"), MIT + "Not for evil.", MIT[:-12], "Not released under the MIT License."]
+    changed = [MIT.replace("without restriction", "with restriction"), MIT + "Not for evil.", MIT[:-12]]
+    changed.append("Not released under the MIT License.")
     assert [(row.text_license, row.licenses) for row in scan(spark, changed)] == [(None, [])] * 4
 
 

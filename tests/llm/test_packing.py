@@ -60,7 +60,8 @@ def test_many_shards_waste_little_and_reruns_agree(spark):
 
 
 def test_odd_rows(spark):
-    rows = [(1, 5), (1, 5), (1, 6), (None, 7), (None, 7), (2, None), (3, 0), (4, -2), (5, 32), (6, 33), (2**62 + 1, 9999)]
+    rows = [(1, 5), (1, 5), (1, 6), (None, 7), (None, 7), (2, None), (3, 0), (4, -2)]
+    rows += [(5, 32), (6, 33), (2**62 + 1, 9999)]
     assert_sound(pack(spark, rows).collect(), rows, COSTS)
     assert pack(spark, []).collect() == []
     with pytest.raises(ValueError):

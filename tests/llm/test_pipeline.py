@@ -10,7 +10,7 @@ import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, prose, table, with_clashing, words_of
 from tests.support import bag
 
-CLASHING = ("kept", "clean_text", "score", "id", "component_id", "size", "copies", "target", "length", "weight", "place")
+CLASHING = "kept clean_text score id component_id size copies target length weight place".split()
 
 
 @pytest.fixture(scope="module")

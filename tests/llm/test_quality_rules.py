@@ -51,7 +51,8 @@ def test_each_kind_of_faulty_line_is_removed_and_counted(spark):
 
 
 def test_prose_is_left_as_it_is(spark):
-    sound = ['She said "no."', "Yes!", "It costs $5, or 3% more.", "The steps are:", "", "Done. See below", "好的。", "ok.\r"]
+    sound = ['She said "no."', "Yes!", "It costs $5, or 3% more.", "The steps are:", ""]
+    sound += ["Done. See below", "好的。", "ok.\r"]
     sound += ["In a shell, a | joins two of the commands that it runs.", "Our privacy policy is discussed. " * 10]
     (row,) = judge(spark, ["\n".join([BODY, *sound])])
     assert (row.clean_text, row.lost_share, row.kept) == (row.text, 0, True)

@@ -84,7 +84,8 @@ def test_source_mix_meets_every_target(spark, folder, texts):
     found = result(queries.source_mix, spark, folder)
     sources = found.groupby("source").agg(target=("target", "max"), taken=("taken", "sum"))
     assert list(found["size"]) == [len(words_of(text)) for text in texts] and found.copies.max() <= 3
-    assert sources.target.sum() == pytest.approx(found["size"].sum()) and (sources.target - sources.taken).abs().max() < 1
+    assert sources.target.sum() == pytest.approx(found["size"].sum())
+    assert (sources.target - sources.taken).abs().max() < 1
 
 
 def test_packed_sequences_hold_every_word(spark, folder, texts):

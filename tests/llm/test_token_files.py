@@ -44,10 +44,12 @@ def test_an_outlier_costs_an_exception_and_not_a_wider_block():
 
 
 @needs_vocabularies
-@pytest.mark.parametrize(("name", "special_as_text"), [(BYTE_LEVEL, True), (BYTE_LEVEL, False), ("word_bpe_49k.json", True)])
+@pytest.mark.parametrize("name", [BYTE_LEVEL, "word_bpe_49k.json"])
+@pytest.mark.parametrize("special_as_text", [True, False])
 def test_encoding_by_pieces_gives_the_ids_of_whole_texts(name, special_as_text):
     chance = random.Random(16)
-    parts = [*"    \n\n\t\r\x0b\x1c\x00\x85\xa0\u1680\u2003\u3000.,!1é€я漢😀", "the", "ing", "'s", "'ll", "'", "<|endoftext|>"]
+    parts = [*"    \n\n\t\r\x0b\x1c\x00\x85\xa0\u1680\u2003\u3000.,!1é€я漢😀"]
+    parts += ["the", "ing", "'s", "'ll", "'", "<|endoftext|>"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(30))) for _ in range(4000)]
     with open(tokenizer_file(name), encoding="utf-8") as file:
         encoder = TextEncoder(file.read(), special_as_text)
@@ -62,7 +64,8 @@ def test_odd_documents_come_back_in_order_from_many_files(spark, tmp_path):
     texts = [*ODD_TEXTS, prose(chance, 100_000), *(prose(chance, chance.randrange(300)) for _ in range(200))]
     rows = [(None, "no id"), (-5, "a"), (-5, "a"), (-5, "b"), *((2**53 + 3 * n, text) for n, text in enumerate(texts))]
     session = session_with(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    docs = with_clashing(table(session, "doc_id long, text string", chance.sample(rows, len(rows))), "id", "ids", "start")
+    docs = table(session, "doc_id long, text string", chance.sample(rows, len(rows)))
+    docs = with_clashing(docs, "id", "ids", "start")
     folder = tmp_path / "ids 100%"
     manifest = write_token_files(docs, str(folder), tokenizer_file(BYTE_LEVEL), 2, file_ids=4000).collect()
     expected = [[*ids, 2] for ids in library_ids(BYTE_LEVEL, [text for _, text in rows])]

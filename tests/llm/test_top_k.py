@@ -61,6 +61,8 @@ def test_scores_beyond_the_precision_of_doubles_and_shards_without_vectors(spark
 def test_odd_rows_and_clashing_columns(spark):
     sound = [(1, [0.5, 1.0]), (2, [2.0]), (3, [0.0] * 5000), (4, [0.5, -1.0])]
     odd = [sound[0], (None, [9.0]), (5, None), (6, [None, 9.0]), (7, [float("nan")]), (8, [float("-inf")])]
-    vectors = with_clashing(table(spark, "vec_id int, embedding array<float>", sound + odd), "id", "score", "rank", "shard")
+    vectors = table(spark, "vec_id int, embedding array<float>", sound + odd)
+    vectors = with_clashing(vectors, "id", "score", "rank", "shard")
     assert sorted(exact_top_k(vectors, vectors, 2).collect()) == brute_force(sound, sound, 2)
-    assert exact_top_k(vectors.limit(0), vectors, 2).collect() == exact_top_k(vectors, vectors.limit(0), 2).collect() == []
+    assert exact_top_k(vectors.limit(0), vectors, 2).collect() == []
+    assert exact_top_k(vectors, vectors.limit(0), 2).collect() == []

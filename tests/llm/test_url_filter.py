@@ -20,6 +20,7 @@ def judge(spark, urls, history=None, **options):
 
 
 def test_urls_are_split_and_the_longest_rule_wins(spark):
+    long_path = "/de/\n" + "x" * 10**6
     expected = {
         "https://WWW.Example.NET/en/A?x=/de/#y": ("www.example.net", "/en/A", "example.net/en/", "allow"),
         "http://example.net/EN/": ("example.net", "/EN/", "net/", "block"),
@@ -29,7 +30,7 @@ def test_urls_are_split_and_the_longest_rule_wins(spark):
         "http://internet/": ("internet", "/", None, "allow"),
         "http://example.com:80/de/": ("example.com:80", "/de/", None, "allow"),
         "x://É.org/fr/http://example.com/de/": ("É.org", "/fr/http://example.com/de/", "org/fr/", "allow"),
-        "http://a.example.com/de/\n" + "x" * 10**6: ("a.example.com", "/de/\n" + "x" * 10**6, "example.com/de/", "block"),
+        f"http://a.example.com{long_path}": ("a.example.com", long_path, "example.com/de/", "block"),
         "example.net/en/": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
@@ -57,7 +58,11 @@ def test_a_host_without_history_inherits_from_its_domain_and_else_its_suffix(spa
 
 def test_shrunk_rates_are_nearer_the_truth_than_raw_ones_and_the_bound_holds(spark):
     chance = np.random.default_rng(15)
-    truth = {f"h{h}.d{d}.com": chance.beta(20 * m, 20 * (1 - m)) for d, m in enumerate(chance.beta(3, 5, 25)) for h in range(16)}
+    truth = {
+        f"h{host}.d{domain}.com": chance.beta(20 * mean, 20 * (1 - mean))
+        for domain, mean in enumerate(chance.beta(3, 5, 25))
+        for host in range(16)
+    }
     bad = {host: int(chance.binomial(8, rate)) for host, rate in truth.items()}
     rows = judge(spark, [f"http://{host}" for host in truth], {host: (n, 8 - n) for host, n in bad.items()})
     shrunk_error = sum((row.bad_rate - truth[row.host]) ** 2 for row in rows)
@@ -72,7 +77,8 @@ def test_one_huge_host_does_not_speak_for_its_domain(spark):
 
 
 def test_odd_rows_and_clashing_columns_need_no_python(spark, capsys):
-    pages = table(spark, "page_id long, url string", [(1, "x://a"), (1, "x://a"), (None, "://"), (2, "x://.." + "a." * 999)])
+    urls = [(1, "x://a"), (1, "x://a"), (None, "://"), (2, "x://.." + "a." * 500_000)]
+    pages = table(spark, "page_id long, url string", urls)
     outcomes = with_clashing(table(spark, "url string, bad boolean", [(None, True), ("x://a", None)]), "host", "labels")
     judged = judge_urls(with_clashing(pages, "id", "host", "rule", "bad", "lane"), outcomes)
     assert len(judged.collect()) == 4 and judged.where("verdict IS NULL OR bad_rate_low IS NULL").isEmpty()
