@@ -30,8 +30,8 @@ def load_run_verification(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     for rows, table in HISTORIES.items():
         history = read_table(spark, data_dir, table)
-        copies = history.groupBy(history.columns).count()
-        traces.append(copies.selectExpr(of_file, "processed_at AS run_at", f"count AS {rows}", "count - 1 AS surplus_rows"))
+        copies = history.groupBy(history.columns).agg(*named(**{rows: "count(*)"}, surplus_rows="count(*) - 1"))
+        traces.append(copies.selectExpr(of_file, "processed_at AS run_at", rows, "surplus_rows"))
 
     sums = {name: f"coalesce(sum({name}), 0)" for name in (*HISTORIES, "surplus_rows")}
     runs = materialize(

@@ -96,8 +96,8 @@ def load_landing_folder(
             if database:
                 publish_targets(warehouse, database)
     present = landed.where(_IN_FEED_FOLDER).selectExpr("file_name", "true AS has_landed")
-    outcomes = stored_outcomes(warehouse).join(present, "file_name", "left").where("has_landed OR status = 'unfinished'")
-    return outcomes.drop("has_landed", "control_entries", "processed_at")
+    outcomes = stored_outcomes(warehouse).drop("control_entries", "processed_at").join(present, "file_name", "left")
+    return outcomes.where("has_landed OR status = 'unfinished'").drop("has_landed")
 
 
 def pending(files: DataFrame, log: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -151,8 +151,8 @@ def settlement_load_run(spark: SparkSession, data_dir: str, output: str | None =
 def load_step_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run the whole load with an audit of each step for each file, also for listed files without lines; return it."""
     warehouse = Warehouse(spark, output)
-    listed = read_table(spark, data_dir, "landing_files").where(_IN_FEED_FOLDER)
-    empty = listed.join(read_table(spark, data_dir, "feed_lines").select("file_name").distinct(), "file_name", "left_anti")
+    listed = read_table(spark, data_dir, "landing_files").where(_IN_FEED_FOLDER).select("file_name")
+    empty = listed.subtract(read_table(spark, data_dir, "feed_lines").select("file_name").distinct())
     with Scratch(spark) as scratch:
         landing = _replayed(spark, data_dir, scratch)
         write_empty_files(empty.selectExpr("file_name AS name"), f"{landing}/{FEED_FOLDER}")
@@ -242,6 +242,9 @@ def _describe_targets(spark: SparkSession, database: str, run_no: int, is_new: s
     ]
     tables = spark.sql(f"SELECT explode(array({', '.join(literal(target.table) for target in TARGETS)})) AS table_name")
     sizes = named(
-        table_rows="count(file_name)", files="count(DISTINCT file_name)", new_rows="count_if(is_new)", main=total("main")
+        table_rows="count(file_name)",
+        files="count(DISTINCT file_name)",
+        new_rows="count_if(is_new)",
+        main=total("main"),
     )
     return union_all([tables, *rows]).groupBy("table_name").agg(*sizes).selectExpr(f"{run_no} AS run_no", "*")

@@ -40,9 +40,9 @@ def feed_line_quarantine(spark: SparkSession, data_dir: str, output: str | None
         WHEN previous.tp_mov = tp_mov AND previous.resto = resto THEN 'repeated_record' END"""
     lines = derive(feed.lines, record_length="length(resto)")
     flawed = derive(with_previous(lines, "tp_mov", "resto"), reason=reason).where("reason IS NOT NULL").drop("previous")
-    faulty = with_file_values(flawed, headers.where(IS_ACCEPTED).select("file_name")).unionByName(
-        with_file_values(lines, headers.where(f"NOT {IS_ACCEPTED}").selectExpr("file_name", "'file_rejected' AS reason"))
-    )
+    accepted = headers.where(IS_ACCEPTED).select("file_name")
+    rejected = headers.where(f"NOT {IS_ACCEPTED}").selectExpr("file_name", "'file_rejected' AS reason")
+    faulty = attach(flawed, accepted, ["file_name"]).unionByName(with_file_values(lines, rejected))
     return Warehouse(spark, output).record("line_quarantine", headers, faulty).drop("resto")
 
 

@@ -145,7 +145,14 @@ class AuditedWarehouse(Warehouse):
             self.table(AUDIT_TABLE).append_new(self._audit_rows(steps), ["id", "file_name"])
 
     def _store_step(
-        self, name: str, record_type: str | None, started: datetime, files: DataFrame, failed: str, code: str, fault: str
+        self,
+        name: str,
+        record_type: str | None,
+        started: datetime,
+        files: DataFrame,
+        failed: str,
+        code: str,
+        fault: str,
     ) -> None:
         rows = derive(
             files,

@@ -115,7 +115,7 @@ def _end_waits(warehouse: Warehouse, has_run_out: str) -> None:
     """A file's first outcome stands: neither a later control file nor a repeated increment adds another."""
     arrivals, outcomes = _arrivals(warehouse).read(), _outcomes(warehouse)
     waiting = arrivals.where(_IS_FEED_FILE).join(outcomes.read(), "file_name", "left_anti")
-    controls = arrivals.where(f"folder = '{CONTROL_FOLDER}'").selectExpr("file_name AS control_file", "arrived_at AS at")
+    controls = arrivals.where(f"folder = '{CONTROL_FOLDER}'").select(*named(control_file="file_name", at="arrived_at"))
     belongs = (
         f"{expected_control_stem('file_name')} = {control_name_without_ending('control_file')} "
         f"AND at >= arrived_at - INTERVAL {CONTROL_WAIT} AND at <= arrived_at + INTERVAL {CONTROL_WAIT}"

@@ -37,7 +37,8 @@ PHASES = {
 
 
 def load(spark, landing, output, **options):
-    return {row.file_name: row.status for row in load_landing_folder(spark, str(landing), str(output), **options).collect()}
+    found = load_landing_folder(spark, str(landing), str(output), **options)
+    return dict(found.select("file_name", "status").collect())
 
 
 def sizes(output, tables=(*LOADED_TABLES, "control_lines", "control_figures", "count_status", "load_outcomes")):
@@ -142,11 +143,12 @@ def test_an_empty_file_is_rejected_and_steps_are_audited_before_the_run_ends(spa
         patch.setattr(outcomes, "write_comparison", fail)
         load(spark, tmp_path, output, audit_steps=True)
     assert {target.table for target in TARGETS} < {row["table_name"] for row in seen_in_time["audit"]}
-    assert Counter(row["step"] for row in seen_in_time["step_audit"]) == {"read": 2, "staging": 9, "history": 11, "log": 1}
+    steps = Counter(row["step"] for row in seen_in_time["step_audit"])
+    assert steps == {"read": 2, "staging": 9, "history": 11, "log": 1}
     failures = [row for row in stored(output / "history/step_audit") if row["status"] == "ERROR"]
     assert sorted((row["file_name"], row["step"]) for row in failures) == [("a.csv", "control"), ("empty.csv", "read")]
     assert max(len(row["error_text"]) for row in failures) == 149
-    errors = {row["file_name"]: row["error_message"] for row in stored(output / "history/audit") if row["status"] == "ERROR"}
+    errors = {row["file_name"]: row["error_message"] for row in stored(output / "history/audit") if row["error_class"]}
     assert errors.keys() == {None, "empty.csv"} and "export folder is full" in errors[None]
     assert load(spark, tmp_path, output) == {"a.csv": "unchecked", "empty.csv": "rejected"}
 

@@ -114,7 +114,8 @@ def test_a_spell_goes_on_over_a_year_end_but_not_over_a_gap(answer):
 def test_a_leave_inside_another_does_not_end_the_episode(answer):
     leaves = [(20231201, 20), (20231203, 2), (20231210, 1), (20231221, 2), (20231221, 2), (20231224, 10)]
     lines = lot()
-    lines[5] = incidence(OWNER["employer"], *({"nss": 1, "movement_type": 12, "movement_date": d, "days": n} for d, n in leaves))
+    slots = [{"nss": 1, "movement_type": 12, "movement_date": start, "days": days} for start, days in leaves]
+    lines[5] = incidence(OWNER["employer"], *slots)
     assert answer("sick_leave_episodes", "start_date end_date days leaves claimed_days", lines) == [
         (date(2023, 12, 1), date(2023, 12, 22), 22, 4, 25),
         (date(2023, 12, 24), date(2024, 1, 2), 10, 1, 10),
@@ -123,9 +124,10 @@ def test_a_leave_inside_another_does_not_end_the_episode(answer):
 
 def test_records_are_accounted_for_from_sent_to_loaded(answer):
     paid_twice = settlement(folio=1, workers=3)
-    lines = OPENING + paid_twice + paid_twice[-1:] + settlement(folio=2, workers=2)[:-1] + settlement(folio=3, workers=1)
+    lines = OPENING + paid_twice + paid_twice[-1:] + settlement(folio=2)[:-1] + settlement(folio=3, workers=1)
     found = answer("record_accounting", "record_type sent dropped_unpaid added_by_payments loaded", lines)
-    assert found[2:5] == [("02", 3, 1, 1, 3), ("03", 6, 2, 3, 7), ("04", 3, 1, 1, 3)] and found[-1] == ("07", 3, 0, 0, 3)
+    assert found[2:5] == [("02", 3, 1, 1, 3), ("03", 6, 2, 3, 7), ("04", 3, 1, 1, 3)]
+    assert found[-1] == ("07", 3, 0, 0, 3)
 
 
 def test_lot_counts_show_a_lost_line_and_a_cut_lot(answer):
@@ -153,7 +155,8 @@ def test_every_status_of_an_earlier_run(answer):
         return job("1", "A", "202301", file_name=f"{stem}.v2.csv", processed_at=datetime(2023, 1, day))
 
     def logged(stem, process=20):
-        return {"nom_archivo": stem, "fec_carga_dm": datetime(2023, 1, 2), "cve_tabladm": process, "cve_estatuscarga": 1}
+        codes = {"cve_tabladm": process, "cve_estatuscarga": 1}
+        return {"nom_archivo": stem, "fec_carga_dm": datetime(2023, 1, 2), **codes}
 
     step = {"file_name": "c.csv", "run_started_at": datetime(2023, 1, 2), "error_text": "('full', '[2.2]')"}
     whole = [row("a", day=1), *map(row, "abce")]
