@@ -39,9 +39,9 @@ def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
 
 def mixed(*columns: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each row of some integer columns."""
-    state = np.zeros(len(columns[0]), np.uint64)
+    state = np.full(len(columns[0]), 0x9E3779B97F4A7C15, np.uint64)
     for values in columns:
-        state += values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
+        np.add(state, values, out=state, dtype=np.uint64, casting="unsafe")
         state *= np.uint64(0xBF58476D1CE4E5B9)
         state ^= state >> np.uint64(29)
     return state

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from settlemill.functions.sql import named
 from settlemill.llm.arrays import bytes_of, list_array, mixed, owners
 from settlemill.llm.columns import column, seeded_draw
-from settlemill.llm.words import split_words, text_chunks, whole_text
+from settlemill.llm.words import split_words, text_chunks, valid_utf8, whole_text
 
 _FAMILY_BITS = 19
 FEATURES = 2 << _FAMILY_BITS
@@ -97,8 +97,8 @@ def fit_classifier(
                 signs += [2 * label - 1 for label in chunk["label"].to_pylist()]
                 room -= chunk["text"].nbytes
         ratios, weights, bias = _fit_calibrated(examples, np.array(signs, float), cost, seed)
-        whole = np.array([0, FEATURES])
-        yield pa.record_batch({"ratios": list_array(ratios, whole), "weights": list_array(weights, whole), "bias": [bias]})
+        ratios, weights = (list_array(values, np.array([0, FEATURES])) for values in (ratios, weights))
+        yield pa.record_batch({"ratios": ratios, "weights": weights, "bias": [bias]})
 
     examples = texts.join(F.broadcast(sample), "id").groupBy("draw", "label").agg(*named(text="min(text)"))
     fitted = (
@@ -115,7 +115,7 @@ def fit_classifier(
 
 def indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The sorted, distinct pairs of a text's row and a feature that it has."""
-    words, offsets = split_words(texts)
+    words, offsets = split_words(valid_utf8(texts))
     words = words.dictionary_encode()
     spellings, row_of = words.indices.to_numpy(), owners(offsets)
     lowered = pc.utf8_lower(words.dictionary).cast(pa.binary()).to_pylist()

@@ -31,9 +31,9 @@ from settlemill.llm.ngram_blocks import (
     numbered_blocks,
     shard_of,
     token_blocks,
-    token_facts,
     windows,
     word_columns,
+    word_counts,
 )
 from settlemill.llm.ngram_trie import build_trie, code_names, codebook, distinct_rows, look_up, quantise
 from settlemill.llm.varint import decode_runs
@@ -44,8 +44,12 @@ from settlemill.storage import Scratch, materialize, new_folder, qualified
 BLOCK_BYTES = 10 << 20
 _QUESTIONS_PER_TASK = 2_000_000
 
-# Every step here ends in a written table, so its shuffle files are of no use afterwards.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SETTINGS = {
+    # Every step here ends in a written table, so its shuffle files are of no use afterwards.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Words are not sorted to meet the vocabulary, if its partitions turn out small enough to be hashed.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
 
 @dataclass(frozen=True)
@@ -78,8 +82,10 @@ class _Layout:
     def trie_path(self, shard: int) -> str:
         return f"{self.folder}/shard-{shard}.trie"
 
-    def ngrams_of_block(self, block: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
-        return windows(token_facts(block, "word_id", self.id_type), block["lengths"][0].values.to_numpy(), self.order)
+    def ngrams_of_block(self, block: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, list[np.ndarray]]:
+        """A numbered block's tokens as places among its words, and the n-grams that begin at them."""
+        tokens, word_ids = decode_runs(block["tokens"], np.int32), decode_runs(block["word_id"], self.id_type)
+        return tokens, windows(word_ids.take(tokens), block["lengths"][0].values.to_numpy(), self.order)
 
     def ngrams_of_messages(self, received: pa.Table) -> list[np.ndarray]:
         return [decode_runs(received[name], self.id_type) for name in word_columns(self.order)]
@@ -112,7 +118,7 @@ class LanguageModel:
         repeat or are null. Other columns are ignored, and an empty table gives no rows.
         """
         spark = docs.sparkSession
-        with overridden(spark, _FREE_SHUFFLES), Scratch(spark) as scratch:
+        with overridden(spark, _SETTINGS), Scratch(spark) as scratch:
             blocks = scratch.keep(token_blocks(docs, column(id_column), text_column, block_bytes))
             tokens = blocks.selectExpr("explode(lengths) AS tokens").agg(F.sum("tokens")).first()[0] or 0
             tasks = tokens / _QUESTIONS_PER_TASK
@@ -123,12 +129,13 @@ class LanguageModel:
 
     def _score_blocks(self, blocks: DataFrame, tasks: float, add_k: float) -> DataFrame:
         layout = self._layout
+        questions = f"{message_schema(layout.order)}, asker long, lane long"
         codes = ", ".join(f"{name} binary" for name in code_names(layout.order))
         id_type = blocks.schema["ids"].dataType.elementType.simpleString()
         with Scratch(blocks.sparkSession) as scratch:
             blocks = scratch.keep(numbered_blocks(blocks, self.vocabulary.select("word", "word_id", "weight")))
             answers = (
-                blocks.mapInArrow(partial(_ask, layout, tasks), f"{message_schema(layout.order)}, asker long, lane long")
+                blocks.mapInArrow(partial(_ask, layout, tasks), questions)
                 .groupBy("shard", "lane")
                 .applyInArrow(lambda asked: _answer(layout, asked), f"asker long, shard int, {codes}")
             )
@@ -163,11 +170,10 @@ def fit_language_model(
         raise ValueError("the order must be 2 or more, and the discount from 0.01 to 0.99")
     spark = docs.sparkSession
     folder = new_folder(spark, folder)
-    with overridden(spark, _FREE_SHUFFLES), Scratch(spark) as scratch:
+    with overridden(spark, _SETTINGS), Scratch(spark) as scratch:
         with Scratch(spark) as spelled:
             blocks = spelled.keep(token_blocks(docs, F.lit(0), text_column, block_bytes).drop("ids"))
-            counted = blocks.selectExpr("inline(arrays_zip(words, counts)) AS (word, count)")
-            counted = spelled.keep(counted.groupBy("word").agg(*named(count="sum(count)")))
+            counted = spelled.keep(word_counts(blocks))
             vocabulary = scratch.keep(number_rows(counted, [F.desc("count"), "word"], "word_id", scratch=spelled))
             blocks = scratch.keep(numbered_blocks(blocks, vocabulary.drop("count")))
         layout = _layout_of(vocabulary, folder, order, shard_tokens)
@@ -180,7 +186,7 @@ def fit_language_model(
         shares = vocabulary.join(spared.groupBy("word_id").agg(*named(spared="sum(thousandths) / 1000")), "word_id")
         weighted = shares.select("word", "word_id", "count", weight(F.expr("spared / count")).alias("weight"))
         weighted.write.parquet(f"{folder}/vocabulary")
-    spark.range(0, 1, 1, 1).select(named(order=f"{order}", shard_tokens=f"{shard_tokens}")).write.json(f"{folder}/settings")
+    spark.sql(f"SELECT {order} AS order, {shard_tokens} AS shard_tokens").write.json(f"{folder}/settings")
     return LanguageModel(spark, folder)
 
 
@@ -202,7 +208,7 @@ def _build_shards(blocks: DataFrame, layout: _Layout, discount: float | None) ->
     crowded = blocks.mapInArrow(partial(_count, layout, True), schema)
     summed = crowded.groupBy("shard").applyInArrow(lambda received: _pass_on(layout, received), schema)
     nothing = (f"binary('') AS {name}" for name in [*word_columns(layout.order), "counts"])
-    every_shard = blocks.sparkSession.range(0, layout.shards, 1, 1).selectExpr("int(id) AS shard", "0L AS size", *nothing)
+    every_shard = blocks.sparkSession.range(0, layout.shards, 1, 1).selectExpr("int(id)", "0L", *nothing)
 
     def build(received: pa.Table) -> pa.Table:
         ngrams = layout.ngrams_of_messages(received)
@@ -213,13 +219,14 @@ def _build_shards(blocks: DataFrame, layout: _Layout, discount: float | None) ->
         write_arrays(layout.trie_path(received["shard"][0].as_py()), trie)
         return pa.table({"word_id": words.astype(np.int64), "thousandths": np.rint(1000 * spared).astype(np.int64)})
 
-    return direct.union(summed).union(every_shard).groupBy("shard").applyInArrow(build, "word_id long, thousandths long")
+    by_shard = direct.union(summed).union(every_shard).groupBy("shard")
+    return by_shard.applyInArrow(build, "word_id long, thousandths long")
 
 
 def _count(layout: _Layout, crowded: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each block's n-gram counts, either for the shards of which it has unusually many n-grams, or for the others."""
     for block in _single_rows(batches):
-        ngrams = layout.ngrams_of_block(block)
+        _, ngrams = layout.ngrams_of_block(block)
         shards = shard_of(ngrams[:2], layout.shards)
         chosen = (np.bincount(shards) > 2 * len(shards) / layout.shards + 4)[shards] == crowded
         ngrams = [words[chosen] for words in ngrams]
@@ -237,19 +244,19 @@ def _summed_messages(shards: np.ndarray, ngrams: list[np.ndarray], counts: np.nd
     return messages(shards[rows], [words[rows] for words in ngrams], counts=np.bincount(ranks, counts).astype(np.int64))
 
 
-def _questions(layout: _Layout, block: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-    """The shards and words of a block's distinct n-grams in sorted order, and which of them begins at each token."""
-    ngrams = layout.ngrams_of_block(block)
+def _questions(layout: _Layout, ngrams: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shard and a place of each distinct n-gram in sorted order, and which of them is at each place."""
     shards = shard_of(ngrams[:2], layout.shards)
     rows, ranks = distinct_rows([shards, *ngrams])
-    return shards[rows], [words[rows] for words in ngrams], ranks
+    return shards[rows], rows, ranks
 
 
 def _ask(layout: _Layout, tasks: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Any task can map any trie, so a shard gets as many lanes as its share of the questions is of all ``tasks``."""
     for block in _single_rows(batches):
-        shards, ngrams, ranks = _questions(layout, block)
-        asked = messages(shards, ngrams)
+        _, ngrams = layout.ngrams_of_block(block)
+        shards, rows, ranks = _questions(layout, ngrams)
+        asked = messages(shards, [words[rows] for words in ngrams])
         lanes = np.ceil(tasks * asked["size"].to_numpy() / len(ranks)).astype(np.uint64)
         askers = np.full(len(lanes), block["block"][0].as_py())
         yield pa.record_batch(asked | {"asker": askers, "lane": (mixed(askers) % lanes).astype(np.int64)})
@@ -266,10 +273,11 @@ def _answer(layout: _Layout, asked: pa.Table) -> pa.Table:
 
 def _interpolate(layout: _Layout, add_k: float, block: pa.Table, answers: pa.Table) -> pa.Table:
     """Raise each token's probability order by order. The n-gram that begins k tokens earlier answers for level k."""
-    ranks, answers = _questions(layout, block)[2], answers.sort_by("shard")
+    tokens, ngrams = layout.ngrams_of_block(block)
+    ranks, answers = _questions(layout, ngrams)[2], answers.sort_by("shard")
     codes = {name: bytes_of(answers[name])[0][ranks] for name in code_names(layout.order)}
-    codes["weights0"] = token_facts(block, "weight", np.uint8)
-    counts = layout.counts_of(token_facts(block, "word_id", layout.id_type)[1:])
+    codes["weights0"] = decode_runs(block["weight"], np.uint8).take(tokens)
+    counts = layout.counts_of(decode_runs(block["word_id"])).take(tokens[1:])
     starts = offsets_of(block["lengths"][0].values.to_numpy())[:-1]
 
     probabilities = (counts + add_k) / (layout.tokens + add_k * (layout.words + 1))

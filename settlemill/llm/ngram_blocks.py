@@ -13,20 +13,24 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 
+from settlemill.functions.sql import derive, named
 from settlemill.llm.arrays import list_array, mixed, offsets_of
 from settlemill.llm.columns import type_of
-from settlemill.llm.varint import decode_runs, encode_runs
+from settlemill.llm.varint import encode_runs
 from settlemill.llm.words import split_words, text_chunks, whole_text
 
 BOUNDARY = ""
+_WORDS = "split(words, ' ')"
 
 # A prime, so that the remainders of block numbers are even however few blocks a partition has.
 _BLOCKS_PER_PARTITION = 1_000_003
 
 
 def token_blocks(docs: DataFrame, doc_id: Column, text_column: str, block_bytes: int) -> DataFrame:
-    """Rows of ``block``, its texts' ``ids``, their ``lengths`` in tokens, its distinct ``words``, their ``counts``,
-    and the ``tokens`` as places in ``words``. A-Z are in lower case."""
+    """A row per ``block``, with its texts' ``ids`` and ``lengths`` in tokens, and A-Z in lower case.
+
+    ``words`` are its distinct tokens, joined by spaces, ``counts`` their counts, and ``tokens`` places among them.
+    """
     texts = docs.select(doc_id.alias("id"), whole_text(text_column).alias("text"))
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,33 +39,37 @@ def token_blocks(docs: DataFrame, doc_id: Column, text_column: str, block_bytes:
             words, offsets = split_words(pc.ascii_lower(chunk["text"]))
             words = words.dictionary_encode()
             tokens = np.insert(words.indices.to_numpy() + 1, offsets, 0)
-            lists = {
-                "ids": chunk["id"],
-                "lengths": np.diff(offsets) + 1,
-                "words": pa.concat_arrays([pa.array([BOUNDARY], words.dictionary.type), words.dictionary]),
-                "counts": np.bincount(tokens[1:]),
-            }
-            lists = {name: list_array(values, offsets_of([len(values)])) for name, values in lists.items()}
-            yield pa.record_batch({"block": [block], **lists, "tokens": encode_runs(tokens, offsets_of([len(tokens)]))})
+            lists = {"ids": chunk["id"], "lengths": np.diff(offsets) + 1, "counts": np.bincount(tokens[1:])}
+            lists["words"] = pa.concat_arrays([pa.array([BOUNDARY], words.dictionary.type), words.dictionary])
+            row = {name: list_array(values, offsets_of([len(values)])) for name, values in lists.items()}
+            row["words"] = pc.binary_join(row["words"], " ")
+            row["tokens"] = encode_runs(tokens, offsets_of([len(tokens)]))
+            yield pa.record_batch({"block": [block], **row})
 
     return texts.mapInArrow(
         tokenise,
-        f"block long, ids array<{type_of(texts, 'id')}>, lengths array<long>, words array<string>, "
-        "counts array<long>, tokens binary",
+        f"block long, ids array<{type_of(texts, 'id')}>, lengths array<long>, counts array<long>, "
+        "words string, tokens binary",
     )
 
 
+def word_counts(blocks: DataFrame) -> DataFrame:
+    """Each ``word`` of any block, the boundary included, and its ``count`` in all."""
+    counted = blocks.selectExpr(f"inline(arrays_zip({_WORDS}, counts)) AS (word, count)")
+    return counted.groupBy("word").agg(*named(count="sum(count)"))
+
+
 def numbered_blocks(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """``blocks`` with each whole-number column of ``vocabulary`` in place of ``words``; 0 for an unknown ``word``.
 
     The vocabulary grows with the corpus, so it is joined. No word is hot, since each block asks for it once.
     """
     facts = [name for name in vocabulary.columns if name != "word"]
-    known = blocks.selectExpr("block AS asker", "posexplode(words) AS (place, word)").join(vocabulary, "word")
-    streams = blocks.drop("words", "counts")
+    known = blocks.selectExpr("block AS asker", f"posexplode({_WORDS}) AS (place, word)").join(vocabulary, "word")
+    streams = derive(blocks, distinct_words="size(counts)").drop("words", "counts")
 
     def number(block: pa.Table, answers: pa.Table) -> pa.Table:
-        size = int(decode_runs(block["tokens"], np.int32).max()) + 1
+        size = block["distinct_words"][0].as_py()
         for name in facts:
             values = np.zeros(size, np.int64)
             values[answers["place"].to_numpy()] = answers[name].to_numpy()
@@ -72,22 +80,18 @@ def numbered_blocks(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return streams.groupBy("block").cogroup(known.drop("word").groupBy("asker")).applyInArrow(number, schema)
 
 
-def token_facts(block: pa.Table | pa.RecordBatch, name: str, dtype: type) -> np.ndarray:
-    """A column of the vocabulary for each token of one numbered block."""
-    return decode_runs(block[name], dtype)[decode_runs(block["tokens"], np.int32)]
-
-
 def windows(word_ids: np.ndarray, lengths: np.ndarray, order: int) -> list[np.ndarray]:
     """The columns of the n-grams that begin at each token but the last, filled with 0 past the end of their text."""
-    count = len(word_ids) - 1
-    tokens_left = np.repeat(np.cumsum(lengths), lengths) - np.arange(count)
-    padded = np.pad(word_ids, (0, order))
-    return [padded[k : k + count] * (tokens_left >= k) for k in range(order)]
+    columns, starts = [word_ids[:-1], word_ids[1:]], offsets_of(lengths)[1:]
+    while len(columns) < order:
+        columns.append(np.roll(columns[-1], -1))
+        columns[-1][starts - 1] = 0
+    return columns
 
 
 def shard_of(words: Sequence[np.ndarray], shards: int) -> np.ndarray:
     """The shard that each row of word ids hashes to."""
-    return ((mixed(*words) >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int32)
+    return (mixed(*words).astype(np.uint32) % np.uint32(shards)).view(np.int32)
 
 
 def messages(shards: np.ndarray, ngrams: Sequence[np.ndarray], **more: np.ndarray) -> dict[str, pa.Array]:

@@ -56,12 +56,13 @@ def build_trie(
     arrays = {}
     parents, parent_count = np.zeros(len(counts), np.int64), 1
     for level, words in enumerate(ngrams):
-        is_new = (words > 0) & ((np.diff(parents, prepend=-1) != 0) | (np.diff(words, prepend=0) != 0))
+        is_new = (words > 0) & (_changes(parents) | _changes(words))
         firsts, nodes = np.flatnonzero(is_new), np.cumsum(is_new) - 1
         parent_of = parents[firsts]
         successors = np.bincount(parent_of, minlength=parent_count)
-        steps = np.where(np.diff(parent_of, prepend=-1) != 0, words[firsts], np.diff(words[firsts], prepend=0))
+        steps = np.where(_changes(parent_of), words[firsts], np.diff(words[firsts], prepend=0))
         arrays |= encode_sorted(f"words{level}", offsets_of(steps))
+        arrays |= encode_sorted(f"pointers{level}", offsets_of(successors))
         if level == 0:
             first_words, totals = words[firsts], first_counts[firsts]
         else:
@@ -74,7 +75,6 @@ def build_trie(
                 weights = np.divide(taken * successors, totals, out=np.ones(parent_count), where=totals > 0)
                 arrays[f"weights{level - 1}"] = quantise(weights, decades)
             arrays[f"probabilities{level}"] = quantise((node_counts - taken) / totals[parent_of], decades)
-            arrays |= encode_sorted(f"pointers{level}", offsets_of(successors))
         parents, parent_count = nodes, len(firsts)
     return arrays, first_words, spared
 
@@ -83,20 +83,18 @@ def look_up(arrays: Mapping[str, np.ndarray], ngrams: Sequence[np.ndarray]) -> d
     """The bytes stored for every beginning of each n-gram, by the names in ``code_names``.
 
     An n-gram that is not there is impossible by itself, and as a context leaves all weight to the lower order.
+    Neighbours that begin alike share their way down, so sorted n-grams are found fastest.
     """
     count, order = len(ngrams[0]), len(ngrams)
     codes = {name: np.full(count, CERTAIN if "weights" in name else IMPOSSIBLE, np.uint8) for name in code_names(order)}
-    words = [EliasFano(f"words{level}", arrays) for level in range(order)]
-    pointers = {level: EliasFano(f"pointers{level}", arrays) for level in range(1, order)}
+    levels = [(EliasFano(f"pointers{level}", arrays), EliasFano(f"words{level}", arrays)) for level in range(order)]
     for start in range(0, count, _LOOKUPS_AT_ONCE):
         rows = np.arange(start, min(start + _LOOKUPS_AT_ONCE, count))
-        places, found = words[0].successor(ngrams[0][rows].astype(np.int64))
-        rows, nodes = rows[found & (places > 0)], places[found & (places > 0)] - 1
-        for level in range(1, order):
-            begin, end = pointers[level].at(nodes), pointers[level].at(nodes + 1)
-            places, found = words[level].successor(words[level].at(begin) + ngrams[level][rows])
-            found &= (begin < places) & (places <= end)
-            rows, nodes = rows[found], places[found] - 1
+        nodes = np.zeros(len(rows), np.int64)
+        for level, (pointers, words) in enumerate(levels):
+            nodes = _successors(pointers, words, nodes, ngrams[level][rows])
+            found = np.flatnonzero(nodes >= 0)
+            rows, nodes = rows[found], nodes[found]
             for name in {f"probabilities{level}", f"weights{level}"} & codes.keys():
                 codes[name][rows] = arrays[name][nodes]
     return codes
@@ -107,12 +105,30 @@ def code_names(order: int) -> list[str]:
     return [*(f"probabilities{k}" for k in range(1, order)), *(f"weights{k}" for k in range(1, order - 1))]
 
 
+def _successors(pointers: EliasFano, words: EliasFano, contexts: np.ndarray, word_ids: np.ndarray) -> np.ndarray:
+    """The node of each word among the successors of its context, or -1."""
+    is_new_context = _changes(contexts)
+    is_new = is_new_context | _changes(word_ids)
+    asked, contexts = np.flatnonzero(is_new), contexts[np.flatnonzero(is_new_context)]
+    begin, end, context = pointers.at(contexts), pointers.at(contexts + 1), np.cumsum(is_new_context[asked]) - 1
+    places, found = words.successor(words.at(begin)[context] + word_ids[asked])
+    found &= (begin[context] < places) & (places <= end[context])
+    return (places * found - 1)[np.cumsum(is_new) - 1]
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Whether each value is the first, or differs from the one before."""
+    differs = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=differs[1:])
+    return differs
+
+
 def _ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(keys)
-    is_new = np.diff(keys[order], prepend=-1) != 0
+    is_new = _changes(keys[order])
     ranks = np.empty_like(order)
     ranks[order] = np.cumsum(is_new) - 1
-    return order[is_new], ranks
+    return order[np.flatnonzero(is_new)], ranks
 
 
 def _estimated_discount(counts: np.ndarray) -> float:

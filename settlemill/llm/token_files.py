@@ -27,7 +27,7 @@ from settlemill.llm.columns import column, type_of
 from settlemill.llm.files import mapped, published
 from settlemill.llm.pfor import BLOCK, pack_blocks, unpack_blocks
 from settlemill.llm.tokenizing import TextEncoder
-from settlemill.llm.words import text_chunks, whole_text
+from settlemill.llm.words import text_chunks, valid_utf8, whole_text
 from settlemill.storage import new_folder, qualified
 
 MAGIC = b"PFORIDS1"
@@ -49,7 +49,7 @@ def write_token_files(
 ) -> DataFrame:
     """Encode all texts, each followed by ``end_id``, into the new or empty ``folder``, in ascending order of id.
 
-    The tokenizer's file is read on the driver and sent to the executors. With ``special_as_text``, a special token
+    The tokenizer's file is read once, here, and sent to the executors. With ``special_as_text``, a special token
     that is spelled out in a text is encoded as ordinary text. A block is packed at the width that ``percentile`` of
     its ids need. A file is closed at the end of a document soon after it has ``file_ids`` ids.
 
@@ -70,7 +70,7 @@ def write_token_files(
         encoder = None
         for chunk in text_chunks(batches, min(_CHUNK_BYTES, file_ids)):
             encoder = encoder or TextEncoder(definition.value, special_as_text)
-            ids, offsets = encoder.encode(chunk["text"])
+            ids, offsets = encoder.encode(valid_utf8(chunk["text"]))
             sizes = np.diff(offsets).astype(np.int64) + 1
             yield pa.record_batch({"id": chunk["id"], "n_tokens": sizes}), np.insert(ids, offsets[1:], end_id)
 
@@ -137,7 +137,8 @@ class TokenFile:
         if not 0 <= start < stop <= self.offsets[-1]:
             raise IndexError(f"no ids from {start} up to {stop} among {self.offsets[-1]}")
         starts = self._index[start // BLOCK : (stop - 1) // BLOCK + 2]
-        return unpack_blocks(self._blocks[starts[0] : starts[-1]], starts[:-1] - starts[0])[start % BLOCK :][: stop - start]
+        whole_blocks = unpack_blocks(self._blocks[starts[0] : starts[-1]], starts[:-1] - starts[0])
+        return whole_blocks[start % BLOCK :][: stop - start]
 
 
 def _write_file(

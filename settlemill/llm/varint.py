@@ -28,12 +28,12 @@ def encode_runs(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
 def decode_runs(runs: pa.Array | pa.ChunkedArray, dtype: type = np.int64) -> np.ndarray:
     """The numbers of all runs, one after the other."""
     data, _ = bytes_of(runs)
-    places = np.flatnonzero(data < 128)
-    values = data[places].astype(dtype)
-    longer = np.flatnonzero(data[places - 1] > 127)
-    places = places[longer] - 1
-    while len(longer):
-        values[longer] = values[longer] << 7 | data[places] & 127
-        still = np.flatnonzero(data[places - 1] > 127)
-        longer, places = longer[still], places[still] - 1
-    return values
+    goes_on = data > 127
+    values = (data & 127).astype(dtype)
+    # Every byte takes on the bits of the bytes that continue it, from twice as far away each time.
+    reaches, distance = goes_on.copy(), 1
+    while reaches.any():
+        values[:-distance] |= values[distance:] * reaches[:-distance] << 7 * distance
+        reaches[:-distance] &= reaches[distance:]
+        distance *= 2
+    return values.take(np.flatnonzero(~np.roll(goes_on, 1)))

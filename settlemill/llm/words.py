@@ -16,8 +16,17 @@ WORD = r"\S+"
 
 
 def whole_text(name: str) -> Column:
-    """A text column in which null is the empty text, and bytes that are not UTF-8 are replacement characters."""
-    return F.coalesce(F.make_valid_utf8(column(name).cast("string")), F.lit(""))
+    """A text column in which null is the empty text."""
+    return F.coalesce(column(name).cast("string"), F.lit(""))
+
+
+def valid_utf8(texts: pa.Array) -> pa.Array:
+    """The texts with replacement characters for any bytes that are not UTF-8, which Spark lets through."""
+    try:
+        texts.validate(full=True)
+    except pa.ArrowInvalid:
+        return pa.array([text.decode(errors="replace") for text in texts.cast(pa.binary()).to_pylist()])
+    return texts
 
 
 def words(text: Column) -> Column:
