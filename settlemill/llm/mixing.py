@@ -134,7 +134,7 @@ def _key(source_column: str) -> Column:
 
 
 def _with_targets(sources: DataFrame, budget: int | None, max_repeats: int) -> DataFrame:
-    """Add each source's ``target``. A source that is full stays full, so the rounds end when no more fill up."""
+    """Add each source's ``target``. A source that is full stays full, so sharing ends when no more fill up."""
     total, weight = sources.selectExpr("coalesce(sum(source_size), 0)", "sum(weight)").first()
     budget = total if budget is None else budget
     limit = F.col("source_size") * max_repeats

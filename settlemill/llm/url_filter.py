@@ -116,7 +116,7 @@ def _with_levels(hosts: DataFrame, public_suffixes: Collection[str]) -> DataFram
 
 
 def _rules_by_host(hosts: DataFrame, rules: Iterable[UrlRule]) -> DataFrame:
-    """The ``rules`` for each ``host`` that has any. They came from the driver's memory, so they can be broadcast."""
+    """The ``rules`` for each ``host`` that has any. They fit the caller's memory, so they can be broadcast."""
     rules = [UrlRule(*rule)._asdict() for rule in rules]
     if any(rule["verdict"] not in ("allow", "block") for rule in rules):
         raise ValueError("a rule's verdict must be allow or block")

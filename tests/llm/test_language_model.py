@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from settlemill.llm import language_model
 from settlemill.llm.elias_fano import EliasFano, encode_sorted
 from settlemill.llm.language_model import LanguageModel, fit_language_model
 from settlemill.llm.ngram_trie import codebook, distinct_rows, quantise
@@ -80,7 +81,8 @@ def test_rows_are_ranked_also_when_they_do_not_fit_one_integer():
 
 
 @pytest.mark.parametrize("order", [2, 3, 4])
-def test_many_shards_and_blocks_score_as_one_plain_model(spark, tmp_path, order):
+def test_many_shards_and_blocks_score_as_one_plain_model(spark, tmp_path, monkeypatch, order):
+    monkeypatch.setattr(language_model, "_QUESTIONS_PER_TASK", 100 if order == 3 else 10**6)
     chance = random.Random(12)
     hot = [" ".join(f"of the {word}" for word in prose(chance, 100).split()) for _ in range(15)]
     training = [prose(chance, chance.randrange(200), 300) for _ in range(60)] + hot + ODD_TEXTS + hot[:3]

@@ -80,6 +80,6 @@ def test_a_budget_beyond_all_repeats_takes_everything_that_often(spark):
     assert [row.copies for row in mix_to_weights(docs, {"a": 1, "b": 1}, F.col("words"), 1000).collect()] == [3, 3]
 
 
-def test_weights_go_round_by_code_point_with_null_last(spark):
+def test_weights_cycle_by_code_point_with_null_last(spark):
     docs = table(spark, "source string", [(name,) for name in ["s2", None, "s10", "😀", "\uffff", "S", "s2"]])
     assert dict(cyclic_weights(docs).collect()) == {"S": 1, "s10": 2, "s2": 3, "\uffff": 1, "😀": 2, None: 3}
