@@ -68,7 +68,7 @@ def load_landing_folder(
     if database and not output:
         output = database_folder(spark, database)
     with AuditedWarehouse(spark, output, "settlement-load", by_file=audit_steps) as warehouse:
-        landed = materialize(_survey(list_landing_folder(spark, landing), warehouse, reload))
+        landed = materialize(_mark_due(list_landing_folder(spark, landing), warehouse, reload))
         feed_files, feed_names, control_names = _names_to_open(landed)
         if not feed_files:
             warehouse.report_failure(NoFeedFilesError(f"{landing}/{FEED_FOLDER}"))
@@ -207,7 +207,7 @@ def _seen_files(warehouse: Warehouse) -> HistoryTable:
     return warehouse.history(IN_WAREHOUSE["landing_files"], LISTING_COLUMNS, BY_RUN_DATE, source="path")
 
 
-def _survey(listing: DataFrame, warehouse: Warehouse, reload: bool) -> DataFrame:
+def _mark_due(listing: DataFrame, warehouse: Warehouse, reload: bool) -> DataFrame:
     """The listing with ``is_due``: whether a file has to be opened. Its size and time tell whether it has changed."""
     outcomes = stored_outcomes(warehouse)
     to_load = pending(outcomes.where(IS_ACCEPTED), warehouse.load_log().read(), warehouse)
@@ -221,7 +221,7 @@ def _survey(listing: DataFrame, warehouse: Warehouse, reload: bool) -> DataFrame
 def _names_to_open(landed: DataFrame) -> tuple[int, list[str] | None, list[str] | None]:
     """The number of feed files, and the due names in the feed and the control folder; None where all are due.
 
-    They are fewer than the folders' listings, which Spark holds on the driver in any case.
+    They are fewer than the folders' listings, which Spark has to hold in memory to plan any read.
     """
 
     def due_in(folder: str) -> str:

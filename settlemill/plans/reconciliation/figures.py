@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from settlemill.concurrency import concurrently
 from settlemill.functions.numbers import totals
 from settlemill.functions.sql import derive, named
 from settlemill.layouts import INCIDENCE, LOT_HEADER, RECORD_TYPES, TOTAL_TYPES
@@ -23,7 +24,7 @@ from settlemill.operators.figures import (
     loaded_figures,
     settlement_sums,
 )
-from settlemill.sinks.delimited import reported_files, write_reports
+from settlemill.sinks.delimited import write_reports
 from settlemill.sinks.warehouse import Warehouse
 from settlemill.sources.tables import read_feed, read_table
 from settlemill.storage import materialize
@@ -44,8 +45,13 @@ def write_comparison(figures: DataFrame, entries: DataFrame, warehouse: Warehous
     No earlier report of a file ``examined`` stands: if there is nothing to compare any more, it is left empty.
     """
     lines = materialize(side_by_side(figures, entries))
-    folder = warehouse.export_folder("reconciliation")
-    write_reports(lines, folder, reported_files(warehouse.spark, folder).join(examined, "file_name", "left_semi"))
+    reported = warehouse.table("reported_files", {"file_name": "string"})
+    withdrawn = reported.read().join(examined, "file_name", "left_semi")
+    concurrently(
+        warehouse.spark,
+        lambda: reported.append_new(lines.select("file_name").distinct(), ["file_name"]),
+        lambda: write_reports(lines, warehouse.export_folder("reconciliation"), withdrawn),
+    )
     return lines
 
 

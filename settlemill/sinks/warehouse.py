@@ -116,7 +116,7 @@ class Warehouse:
     def record(self, name: str, files: DataFrame | None, rows: DataFrame, source: str = "file_name") -> DataFrame:
         """Keep what this run found about some files in a table by run date, and return it as written.
 
-        As in ``deliver``, it replaces what was kept about ``files``, whose names are in the column ``source``.
+        It replaces what was kept about ``files``, whose names are in the column ``source``; None says there is nothing.
         """
         findings = self.history(name, partition=BY_RUN_DATE, source=source)
         findings.replace_files(files, self.stamped(rows.hint("rebalance")))
