@@ -39,6 +39,11 @@ class Feed:
         """The ``headers`` of the files whose records this feed gives."""
         return self.headers.where(IS_ACCEPTED)
 
+    @property
+    def rejected_files(self) -> DataFrame:
+        """The ``file_name`` of feed files that have lines but are not accepted."""
+        return self.headers.where(f"NOT {IS_ACCEPTED}").select("file_name")
+
     @property
     def openings(self) -> DataFrame:
         """The stored result of the carry-down's first pass: a row per block, with the values in force at its start."""

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from settlemill.functions.sql import derive, named, one_of
 from settlemill.layouts import LOT_TOTAL, RECORD_LENGTH, RECORD_TYPES
 from settlemill.operators.blocks import with_file_values, with_next, with_previous
-from settlemill.operators.carry import IS_ACCEPTED
 from settlemill.operators.joins import attach
 from settlemill.sinks.warehouse import Warehouse
 from settlemill.sources.tables import read_feed, read_table
@@ -31,7 +30,7 @@ SUCCESSORS = {
 def feed_line_quarantine(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the faulty lines of feed files whole to a quarantine table, and list them with the first reason."""
     feed = read_feed(spark, data_dir)
-    headers = materialize(feed.headers)
+    feed.headers = materialize(feed.headers)
     reason = f"""CASE
         WHEN tp_mov IS NULL OR NOT {one_of("tp_mov", RECORD_TYPES)} THEN 'unknown_type'
         WHEN resto IS NULL THEN 'null_record'
@@ -40,10 +39,9 @@ def feed_line_quarantine(spark: SparkSession, data_dir: str, output: str | None
         WHEN previous.tp_mov = tp_mov AND previous.resto = resto THEN 'repeated_record' END"""
     lines = derive(feed.lines, record_length="length(resto)")
     flawed = derive(with_previous(lines, "tp_mov", "resto"), reason=reason).where("reason IS NOT NULL").drop("previous")
-    accepted = headers.where(IS_ACCEPTED).select("file_name")
-    rejected = headers.where(f"NOT {IS_ACCEPTED}").selectExpr("file_name", "'file_rejected' AS reason")
-    faulty = attach(flawed, accepted, ["file_name"]).unionByName(with_file_values(lines, rejected))
-    return Warehouse(spark, output).record("line_quarantine", headers, faulty).drop("resto")
+    rejected = with_file_values(lines, derive(feed.rejected_files, reason="'file_rejected'"))
+    faulty = attach(flawed, feed.files, ["file_name"], "left_semi").unionByName(rejected)
+    return Warehouse(spark, output).record("line_quarantine", feed.headers, faulty).drop("resto")
 
 
 def feed_structure_check(spark: SparkSession, data_dir: str) -> DataFrame:

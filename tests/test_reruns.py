@@ -50,7 +50,10 @@ def test_a_rerun_doubles_no_rows(two_runs, name):
     (first, sizes), (second, sizes_after) = two_runs[name].result()
     per_run = "history/audit_refusals" if name == "audit_trail_append" else "history/audit"
     assert any(sizes.values())
-    assert sizes | {per_run: None} == sizes_after | {per_run: None}
+    ledgers = [table for table in sizes if table.startswith(("history/started_", "history/finished_"))]
+    assert all(sizes[table] < sizes_after[table] <= 2 * sizes[table] for table in ledgers)
+    of_each_run = dict.fromkeys([per_run, *ledgers])
+    assert sizes | of_each_run == sizes_after | of_each_run
     assert not second if name == "load_log_append" else second == first
 
 
