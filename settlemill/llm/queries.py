@@ -83,8 +83,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     A page whose path ends in the id of a labelled document is an outcome: bad if that is of low quality or toxic.
     """
     pages = read_as_stored(spark, data_dir, "pages")
+    labels = read_as_stored(spark, data_dir, "labels").select("doc_id", "quality", "toxic")
     shown = F.regexp_extract(host_and_path(F.col("url"))[1], "/([0-9]+)$", 1).try_cast("long")
-    labelled = pages.select("url", shown.alias("doc_id")).join(read_as_stored(spark, data_dir, "labels"), "doc_id")
+    labelled = pages.select("url", shown.alias("doc_id")).join(labels, "doc_id")
     return judge_urls(pages, labelled.selectExpr("url", "quality = 0 OR toxic = 1 AS bad"), URL_RULES)
 
 
