@@ -26,12 +26,12 @@ from settlemill.llm.arrays import binary_array, bytes_of, mixed, offsets_of
 from settlemill.llm.columns import column
 from settlemill.llm.files import map_arrays, write_arrays
 from settlemill.llm.ngram_blocks import (
+    BlockNgrams,
     message_schema,
     messages,
     numbered_blocks,
     shard_of,
     token_blocks,
-    windows,
     word_columns,
     word_counts,
 )
@@ -82,10 +82,8 @@ class _Layout:
     def trie_path(self, shard: int) -> str:
         return f"{self.folder}/shard-{shard}.trie"
 
-    def ngrams_of_block(self, block: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, list[np.ndarray]]:
-        """A numbered block's tokens as places among its words, and the n-grams that begin at them."""
-        tokens, word_ids = decode_runs(block["tokens"], np.int32), decode_runs(block["word_id"], self.id_type)
-        return tokens, windows(word_ids.take(tokens), block["lengths"][0].values.to_numpy(), self.order)
+    def ngrams_of_block(self, block: pa.Table | pa.RecordBatch) -> BlockNgrams:
+        return BlockNgrams(block, self.order, self.shards, self.id_type)
 
     def ngrams_of_messages(self, received: pa.Table) -> list[np.ndarray]:
         return [decode_runs(received[name], self.id_type) for name in word_columns(self.order)]
@@ -119,7 +117,7 @@ class LanguageModel:
         """
         spark = docs.sparkSession
         with overridden(spark, _SETTINGS), Scratch(spark) as scratch:
-            blocks = scratch.keep(token_blocks(docs, column(id_column), text_column, block_bytes))
+            blocks = scratch.keep(token_blocks(docs, column(id_column), text_column, block_bytes).drop("counts"))
             tokens = blocks.selectExpr("explode(lengths) AS tokens").agg(F.sum("tokens")).first()[0] or 0
             tasks = tokens / _QUESTIONS_PER_TASK
             passes = max(1, min(passes, int(tasks / spark.sparkContext.defaultParallelism)))
@@ -211,10 +209,7 @@ def _build_shards(blocks: DataFrame, layout: _Layout, discount: float | None) ->
     every_shard = blocks.sparkSession.range(0, layout.shards, 1, 1).selectExpr("int(id)", "0L", *nothing)
 
     def build(received: pa.Table) -> pa.Table:
-        ngrams = layout.ngrams_of_messages(received)
-        rows, ranks = distinct_rows(ngrams)
-        ngrams, counts = [words[rows] for words in ngrams], np.bincount(ranks, decode_runs(received["counts"]))
-        del rows, ranks
+        ngrams, counts = _summed(layout, received)
         trie, words, spared = build_trie(ngrams, counts, layout.counts_of(ngrams[0]), discount, layout.decades)
         write_arrays(layout.trie_path(received["shard"][0].as_py()), trie)
         return pa.table({"word_id": words.astype(np.int64), "thousandths": np.rint(1000 * spared).astype(np.int64)})
@@ -226,37 +221,39 @@ def _build_shards(blocks: DataFrame, layout: _Layout, discount: float | None) ->
 def _count(layout: _Layout, crowded: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each block's n-gram counts, either for the shards of which it has unusually many n-grams, or for the others."""
     for block in _single_rows(batches):
-        _, ngrams = layout.ngrams_of_block(block)
-        shards = shard_of(ngrams[:2], layout.shards)
-        chosen = (np.bincount(shards) > 2 * len(shards) / layout.shards + 4)[shards] == crowded
-        ngrams = [words[chosen] for words in ngrams]
-        shards = shard_of(ngrams, layout.shards) if crowded else shards[chosen]
-        yield pa.record_batch(_summed_messages(shards, ngrams, None))
+        ngrams = layout.ngrams_of_block(block)
+        is_crowded = np.bincount(ngrams.shards) > 2 * len(ngrams.shards) / layout.shards + 4
+        places = np.flatnonzero((is_crowded == crowded).take(ngrams.shards))
+        shards = shard_of(ngrams.at(places), layout.shards) if crowded else ngrams.shards.take(places)
+        rows, ranks = distinct_rows([shards, *(words.take(places) for words in ngrams.local)])
+        yield pa.record_batch(messages(shards[rows], ngrams.at(places[rows]), counts=np.bincount(ranks)))
 
 
-def _pass_on(layout: _Layout, received: pa.Table) -> pa.Table:
+def _summed(layout: _Layout, received: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
+    """The distinct n-grams of some messages in sorted order, and their counts."""
     ngrams = layout.ngrams_of_messages(received)
-    return pa.table(_summed_messages(shard_of(ngrams[:2], layout.shards), ngrams, decode_runs(received["counts"])))
+    rows, ranks = distinct_rows(ngrams)
+    return [words[rows] for words in ngrams], np.bincount(ranks, decode_runs(received["counts"])).astype(np.int64)
 
 
-def _summed_messages(shards: np.ndarray, ngrams: list[np.ndarray], counts: np.ndarray | None) -> dict[str, pa.Array]:
-    rows, ranks = distinct_rows([shards, *ngrams])
-    return messages(shards[rows], [words[rows] for words in ngrams], counts=np.bincount(ranks, counts).astype(np.int64))
+def _pass_on(layout: _Layout, received: pa.Table) -> pa.Table:
+    ngrams, counts = _summed(layout, received)
+    shards = shard_of(ngrams[:2], layout.shards)
+    rows = np.argsort(shards, kind="stable")
+    return pa.table(messages(shards[rows], [words[rows] for words in ngrams], counts=counts[rows]))
 
 
-def _questions(layout: _Layout, ngrams: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The shard and a place of each distinct n-gram in sorted order, and which of them is at each place."""
-    shards = shard_of(ngrams[:2], layout.shards)
-    rows, ranks = distinct_rows([shards, *ngrams])
-    return shards[rows], rows, ranks
+def _questions(ngrams: BlockNgrams) -> tuple[np.ndarray, np.ndarray]:
+    """A place of each distinct n-gram, in the order in which they are asked, and which of them is at each place."""
+    return distinct_rows([ngrams.shards, *ngrams.local])
 
 
 def _ask(layout: _Layout, tasks: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Any task can map any trie, so a shard gets as many lanes as its share of the questions is of all ``tasks``."""
     for block in _single_rows(batches):
-        _, ngrams = layout.ngrams_of_block(block)
-        shards, rows, ranks = _questions(layout, ngrams)
-        asked = messages(shards, [words[rows] for words in ngrams])
+        ngrams = layout.ngrams_of_block(block)
+        rows, ranks = _questions(ngrams)
+        asked = messages(ngrams.shards[rows], ngrams.at(rows))
         lanes = np.ceil(tasks * asked["size"].to_numpy() / len(ranks)).astype(np.uint64)
         askers = np.full(len(lanes), block["block"][0].as_py())
         yield pa.record_batch(asked | {"asker": askers, "lane": (mixed(askers) % lanes).astype(np.int64)})
@@ -273,11 +270,11 @@ def _answer(layout: _Layout, asked: pa.Table) -> pa.Table:
 
 def _interpolate(layout: _Layout, add_k: float, block: pa.Table, answers: pa.Table) -> pa.Table:
     """Raise each token's probability order by order. The n-gram that begins k tokens earlier answers for level k."""
-    tokens, ngrams = layout.ngrams_of_block(block)
-    ranks, answers = _questions(layout, ngrams)[2], answers.sort_by("shard")
+    ngrams = layout.ngrams_of_block(block)
+    ranks, answers = _questions(ngrams)[1], answers.sort_by("shard")
     codes = {name: bytes_of(answers[name])[0][ranks] for name in code_names(layout.order)}
-    codes["weights0"] = decode_runs(block["weight"], np.uint8).take(tokens)
-    counts = layout.counts_of(decode_runs(block["word_id"])).take(tokens[1:])
+    codes["weights0"] = decode_runs(block["weight"], np.uint8).take(ngrams.tokens)
+    counts = layout.counts_of(ngrams.word_ids).take(ngrams.tokens[1:])
     starts = offsets_of(block["lengths"][0].values.to_numpy())[:-1]
 
     probabilities = (counts + add_k) / (layout.tokens + add_k * (layout.words + 1))

@@ -13,10 +13,10 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 
-from settlemill.functions.sql import derive, named
+from settlemill.functions.sql import named
 from settlemill.llm.arrays import list_array, mixed, offsets_of
 from settlemill.llm.columns import type_of
-from settlemill.llm.varint import encode_runs
+from settlemill.llm.varint import decode_runs, encode_runs
 from settlemill.llm.words import split_words, text_chunks, whole_text
 
 BOUNDARY = ""
@@ -29,7 +29,7 @@ _BLOCKS_PER_PARTITION = 1_000_003
 def token_blocks(docs: DataFrame, doc_id: Column, text_column: str, block_bytes: int) -> DataFrame:
     """A row per ``block``, with its texts' ``ids`` and ``lengths`` in tokens, and A-Z in lower case.
 
-    ``words`` are its distinct tokens, joined by spaces, ``counts`` their counts, and ``tokens`` places among them.
+    ``words`` are its ``distinct_words``, joined by spaces, ``counts`` their counts, and ``tokens`` places among them.
     """
     texts = docs.select(doc_id.alias("id"), whole_text(text_column).alias("text"))
 
@@ -44,12 +44,12 @@ def token_blocks(docs: DataFrame, doc_id: Column, text_column: str, block_bytes:
             row = {name: list_array(values, offsets_of([len(values)])) for name, values in lists.items()}
             row["words"] = pc.binary_join(row["words"], " ")
             row["tokens"] = encode_runs(tokens, offsets_of([len(tokens)]))
-            yield pa.record_batch({"block": [block], **row})
+            yield pa.record_batch({"block": [block], "distinct_words": [len(lists["words"])], **row})
 
     return texts.mapInArrow(
         tokenise,
-        f"block long, ids array<{type_of(texts, 'id')}>, lengths array<long>, counts array<long>, "
-        "words string, tokens binary",
+        f"block long, distinct_words long, ids array<{type_of(texts, 'id')}>, lengths array<long>, "
+        "counts array<long>, words string, tokens binary",
     )
 
 
@@ -66,7 +66,7 @@ def numbered_blocks(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """
     facts = [name for name in vocabulary.columns if name != "word"]
     known = blocks.selectExpr("block AS asker", f"posexplode({_WORDS}) AS (place, word)").join(vocabulary, "word")
-    streams = derive(blocks, distinct_words="size(counts)").drop("words", "counts")
+    streams = blocks.drop("words", "counts")
 
     def number(block: pa.Table, answers: pa.Table) -> pa.Table:
         size = block["distinct_words"][0].as_py()
@@ -80,13 +80,23 @@ def numbered_blocks(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
     return streams.groupBy("block").cogroup(known.drop("word").groupBy("asker")).applyInArrow(number, schema)
 
 
-def windows(word_ids: np.ndarray, lengths: np.ndarray, order: int) -> list[np.ndarray]:
-    """The columns of the n-grams that begin at each token but the last, filled with 0 past the end of their text."""
-    columns, starts = [word_ids[:-1], word_ids[1:]], offsets_of(lengths)[1:]
-    while len(columns) < order:
-        columns.append(np.roll(columns[-1], -1))
-        columns[-1][starts - 1] = 0
-    return columns
+class BlockNgrams:
+    """The n-grams that begin at each token of a numbered block but the last, and the ``shards`` they belong to.
+
+    They are ``local``: a word is its place in the block, from 1. Such small numbers sort faster than word ids.
+    """
+
+    def __init__(self, block: pa.Table | pa.RecordBatch, order: int, shards: int, id_type: type):
+        self.tokens = decode_runs(block["tokens"], np.int32)
+        self.word_ids = decode_runs(block["word_id"], id_type)
+        self.local = _windows(self.tokens + 1, block["lengths"][0].values.to_numpy(), order)
+        stream = self.word_ids.take(self.tokens)
+        self.shards = shard_of([stream[:-1], stream[1:]], shards)
+
+    def at(self, places: np.ndarray) -> list[np.ndarray]:
+        """The word ids of the n-grams that begin at some places."""
+        word_ids = np.pad(self.word_ids, (1, 0))
+        return [word_ids.take(words.take(places)) for words in self.local]
 
 
 def shard_of(words: Sequence[np.ndarray], shards: int) -> np.ndarray:
@@ -110,3 +120,12 @@ def message_schema(order: int, *more: str) -> str:
 def word_columns(order: int) -> list[str]:
     """The names under which messages hold the words of n-grams."""
     return [f"word{k}" for k in range(order)]
+
+
+def _windows(tokens: np.ndarray, lengths: np.ndarray, order: int) -> list[np.ndarray]:
+    """The columns of the n-grams that begin at each token but the last, filled with 0 past the end of their text."""
+    columns, starts = [tokens[:-1], tokens[1:]], offsets_of(lengths)[1:]
+    while len(columns) < order:
+        columns.append(np.roll(columns[-1], -1))
+        columns[-1][starts - 1] = 0
+    return columns

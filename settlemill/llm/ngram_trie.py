@@ -33,10 +33,17 @@ def codebook(decades: float) -> np.ndarray:
 def distinct_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """One place of each distinct row, in sorted order, and the rank of every row among those.
 
-    Columns are packed into one integer while they fit, because that sorts many times faster.
+    Columns are packed into one integer while they fit, because that sorts many times faster. To make room, the
+    first is replaced by its ranks where a table of its values can give those without sorting.
     """
-    keys = np.zeros(len(columns[0]), np.int64)
-    for values in columns:
+    keys = columns[0].astype(np.int64)
+    if (size := keys.max(initial=0) + 1) < 8 * len(keys):
+        occurs = np.zeros(size, bool)
+        occurs[keys] = True
+        ranks = np.empty(size, np.int32)
+        ranks[np.flatnonzero(occurs)] = np.arange(np.count_nonzero(occurs))
+        keys[:] = ranks[keys]
+    for values in columns[1:]:
         size = int(values.max(initial=0)) + 1
         if (int(keys.max(initial=0)) + 1) * size >= 2**63:
             keys = _ranked(keys)[1]
