@@ -97,7 +97,8 @@ def close_links(nodes: DataFrame, max_distance: int, bucket_size: int, scratch:
     to give every block one, so each split leaves fewer differing bits, and splitting ends.
     """
     blocks, limit = max_distance + 1, max(bucket_size, 2**max_distance)
-    crowded = derive(nodes, bucket="0L", masks=f"(SELECT {_block_masks('-1L', blocks)})")
+    (masks,) = nodes.sparkSession.sql(f"SELECT {_block_masks('-1L', blocks)}").first()
+    crowded = derive(nodes, bucket="0L").withColumn("masks", F.lit(masks).cast("array<long>"))
     settled = []
     while True:
         members = crowded.selectExpr("node", "fingerprint", "bucket", "explode(masks) AS mask")
