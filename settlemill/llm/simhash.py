@@ -6,11 +6,15 @@ in one bucket have their Hamming distance verified.
 
 A bucket can be crowded, because the corpus is large or a text has very many near copies. It is neither capped nor
 gathered: the bits in which its members still differ are split into k + 1 blocks again, for which the same argument
-holds, until every bucket is small. A bucket then gives a spanning forest of its close pairs, not the pairs.
+holds, until every bucket is of bounded size. A bucket then gives a spanning forest of its close pairs, not the pairs.
+
+That bound is tens of thousands. Shuffling a row costs as much as a thousand comparisons, and a split makes k + 1
+rows of one, while near copies, which agree in most bits, mostly stay together.
 """
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +32,9 @@ from settlemill.operators.components import component_roots
 from settlemill.storage import Scratch, materialize
 
 HASH_SEED = 42
+BUCKET_SIZE = 32_768
 _CHUNK_BYTES = 1 << 20
+_COMPARED_AT_ONCE = 1 << 18
 
 
 def simhash_components(
@@ -37,7 +43,7 @@ def simhash_components(
     max_distance: int = 4,
     id_column: str = "doc_id",
     text_column: str = "text",
-    bucket_size: int = 1024,
+    bucket_size: int = BUCKET_SIZE,
 ) -> DataFrame:
     """For each row its id, ``fingerprint`` (64 bits in a long) and ``component_id``, the least id it is linked to.
 
@@ -91,67 +97,105 @@ def simhash(text: Column, shingle_words: int) -> Column:
 
 
 def close_links(nodes: DataFrame, max_distance: int, bucket_size: int, scratch: Scratch) -> DataFrame:
-    """Edges from a ``node`` to a ``lesser`` one that connect just what the close pairs of ``nodes`` connect.
+    """Edges from a ``node`` to a ``lesser`` one that connect just what the close pairs of ``nodes`` connect."""
+    return _verify(bucket_members(nodes, max_distance, bucket_size, scratch), max_distance)
+
 
-    Each ``node`` has a ``fingerprint`` of its own. Over 2 ** max_distance of them therefore differ in enough bits
-    to give every block one, so each split leaves fewer differing bits, and splitting ends.
+def bucket_members(nodes: DataFrame, max_distance: int, bucket_size: int, scratch: Scratch) -> DataFrame:
+    """Each ``node`` and ``fingerprint`` in several buckets of bounded size, so that close pairs share a ``bucket``.
+
+    Each node has a fingerprint of its own. Over 2 ** max_distance of them therefore differ in enough bits to give
+    every block one, so each split leaves fewer differing bits, and splitting ends.
     """
     blocks, limit = max_distance + 1, max(bucket_size, 2**max_distance)
-    (masks,) = nodes.sparkSession.sql(f"SELECT {_block_masks('-1L', blocks)}").first()
-    crowded = derive(nodes, bucket="0L").withColumn("masks", F.lit(masks).cast("array<long>"))
-    settled = []
+    masks = np.array([sum(1 << bit for bit in range(block, 64, blocks)) for block in range(blocks)], np.uint64)
+    crowded = derive(nodes, bucket="0L").withColumn("masks", F.lit(masks.view(np.int64)))
+    settled, draw = [], seeded_draw(0, "fingerprint")
     while True:
         members = crowded.selectExpr("node", "fingerprint", "bucket", "explode(masks) AS mask")
         members = members.selectExpr("xxhash64(bucket, mask, fingerprint & mask) AS bucket", "node", "fingerprint")
-        differing = "bit_or(fingerprint) ^ bit_and(fingerprint)"
-        sizes = members.groupBy("bucket").agg(*named(rows="count(*)", bits=differing))
-        to_split = scratch.keep(derive(sizes.where(f"rows > {limit}"), masks=_block_masks("bits", blocks)).drop("bits"))
+        to_split = scratch.keep(members.groupBy("bucket").agg(*named(rows="count(*)")).where(f"rows > {limit}"))
         if to_split.isEmpty():
-            return _verify(reduce(DataFrame.unionByName, settled, members), max_distance)
-        members = scratch.keep(Lanes(to_split, "bucket").attach(members, seeded_draw(0, "fingerprint")))
-        settled.append(members.where("masks IS NULL").drop("masks"))
-        crowded = members.where("masks IS NOT NULL")
+            return reduce(DataFrame.unionByName, settled, members)
+        members = scratch.keep(Lanes(derive(to_split, is_crowded="true"), "bucket").attach(members, draw))
+        settled.append(members.where("is_crowded IS NULL").drop("is_crowded"))
+        crowded = members.where("is_crowded")
+        crowded = Lanes(scratch.keep(_even_masks(crowded, blocks)), "bucket").attach(crowded, draw)
 
 
-def _block_masks(bits: str, blocks: int) -> str:
-    """SQL for an array of masks to which the set ``bits`` are dealt in turn."""
-    single_bits = f"filter(transform(sequence(0, 63), place -> shiftleft(1L, place)), one -> (one & {bits}) != 0)"
-    own = f"filter({single_bits}, (one, turn) -> turn % {blocks} = block)"
-    return f"transform(sequence(0, {blocks - 1}), block -> aggregate({own}, 0L, (mask, one) -> mask | one))"
+def _even_masks(members: DataFrame, blocks: int) -> DataFrame:
+    """For each ``bucket`` its ``rows``, and the ``masks`` of blocks that each divide it about equally well.
+
+    Near copies disagree often in a few bits and rarely in many others. A block of only the latter would keep the
+    bucket nearly whole, so the bits are dealt to the blocks in turn, those with the largest minority first.
+    """
+    ones = ", ".join(f"sum(bit_get(fingerprint, {place}))" for place in range(64))
+    counted = members.groupBy("bucket").agg(*named(rows="count(*)", ones=f"array({ones})"))
+    bits = "transform(ones, (n, place) -> struct(least(n, rows - n) AS minority, shiftleft(1L, place) AS bit))"
+    ranked = f"sort_array(filter({bits}, one -> one.minority > 0), false).bit"
+    own = f"filter({ranked}, (bit, turn) -> turn % {blocks} = block)"
+    masks = f"transform(sequence(0, {blocks - 1}), block -> aggregate({own}, 0L, (mask, bit) -> mask | bit))"
+    return counted.select("bucket", "rows", *named(masks=masks))
 
 
 def _verify(members: DataFrame, max_distance: int) -> DataFrame:
     """Tie each member of a bucket to the least node that it reaches there by close pairs."""
 
     def span(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            nodes, fingerprints = batch["members"].flatten().flatten()
-            offsets = offsets_of(batch["members"].value_lengths().to_numpy())
-            roots = _bucket_roots(fingerprints.to_numpy().view(np.uint64), offsets, max_distance)
+        for batch in _whole_buckets(batches):
+            fingerprints, roots = batch["fingerprint"].to_numpy().view(np.uint64), np.arange(len(batch))
+            starts = np.unique(batch["bucket"].to_numpy(), return_index=True)[1]
+            for start, stop in pairwise([*starts.tolist(), len(batch)]):
+                if stop - start > 1:
+                    roots[start:stop] = start + _bucket_roots(fingerprints[start:stop], max_distance)
             linked = np.flatnonzero(roots != np.arange(len(roots)))
-            yield pa.record_batch({"node": nodes.take(linked), "lesser": nodes.take(roots[linked])})
-
-    buckets = members.groupBy("bucket").agg(*named(members="sort_array(collect_list(struct(node, fingerprint)))"))
-    id_type = type_of(members, "node")
-    edges = buckets.where("size(members) > 1").mapInArrow(span, f"node {id_type}, lesser {id_type}")
-    return edges.where("node != lesser")
-
-
-def _bucket_roots(fingerprints: np.ndarray, offsets: np.ndarray, max_distance: int) -> np.ndarray:
-    """For each place, the first place of its component. All buckets are searched at once, one stride at a time."""
-    roots = np.arange(len(fingerprints))
-    left, ends = roots.copy(), offsets[1:][owners(offsets)]
-    for stride in range(1, np.diff(offsets).max(initial=0)):
-        left = left[left + stride < ends[left]]
-        close = left[np.bitwise_count(fingerprints[left] ^ fingerprints[left + stride]) <= max_distance]
-        while len(close := close[roots[close] != roots[close + stride]]):
-            pairs = np.sort([roots[close], roots[close + stride]], axis=0)
-            np.minimum.at(roots, pairs[1], pairs[0])
-            while (roots != (above := roots[roots])).any():
-                roots = above
+            yield pa.record_batch({"node": batch["node"].take(linked), "lesser": batch["node"].take(roots[linked])})
+
+    ordered, id_type = members.repartition("bucket").sortWithinPartitions("bucket", "node"), type_of(members, "node")
+    return ordered.mapInArrow(span, f"node {id_type}, lesser {id_type}").where("node != lesser")
+
+
+def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Regroup batches that are sorted by ``bucket`` so that no bucket is divided."""
+    unfinished = []
+    for batch in filter(len, batches):
+        batch = pa.concat_batches([*unfinished, batch])
+        buckets = batch["bucket"].to_numpy()
+        last = np.searchsorted(buckets, buckets[-1])
+        yield batch[:last]
+        unfinished = [batch[last:]]
+    yield from unfinished
+
+
+def _bucket_roots(fingerprints: np.ndarray, max_distance: int) -> np.ndarray:
+    """For each place, the first place of its component.
+
+    A few fingerprints at a time are compared with all up to them. Each follows one close pair, and then only those
+    that still lead to another component, so that a bucket in which most pairs are close costs little more.
+    """
+    roots = np.arange(len(fingerprints), dtype=np.int32)
+    step = _COMPARED_AT_ONCE // len(fingerprints) + 1
+    for start in range(0, len(fingerprints), step):
+        stop = min(start + step, len(fingerprints))
+        places, earlier = np.arange(start, stop), roots[:stop]
+        close = np.bitwise_count(fingerprints[start:stop, None] ^ fingerprints[:stop]) <= max_distance
+        close[places - start, places] = False
+        while (has_link := close.any(axis=1)).any():
+            places, close = places[has_link], close[has_link]
+            _unite(earlier, places, close.argmax(axis=1))
+            close &= earlier[places, None] != earlier
     return roots
 
 
+def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Merge the components of each pair of places. Before and after, every place points at its component's first."""
+    while (roots[left] != roots[right]).any():
+        lesser, greater = np.sort([roots[left], roots[right]], axis=0)
+        np.minimum.at(roots, greater, lesser)
+        while (roots != (above := roots.take(roots))).any():
+            roots[:] = above
+
+
 def _vote(texts: pa.Array, shingle_words: int) -> np.ndarray:
     """With one space put behind every word, each shingle is a slice of the same bytes."""
     words, word_offsets = split_words(pc.ascii_lower(texts))

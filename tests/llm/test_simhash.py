@@ -1,9 +1,11 @@
 import random
 
+import numpy as np
 import pytest
 import xxhash
 
-from settlemill.llm.simhash import close_links, drop_near_duplicates, simhash_components
+from settlemill.llm.simhash import BUCKET_SIZE, bucket_members, close_links, drop_near_duplicates, simhash_components
+from settlemill.settings import overridden
 from settlemill.storage import Scratch
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashing, words_of
 from tests.support import bag
@@ -69,6 +71,31 @@ def test_crowded_buckets_lose_no_link_and_give_no_pair_that_is_not_connected(spa
     assert bucket_size == 40 or len(edges) < 5 * len(values) < len(close_pairs(values, 4))
 
 
+def test_thousands_of_distinct_near_copies_are_linked_exactly_across_batches(spark):
+    chance = np.random.default_rng(11)
+    votes = chance.normal(0, 17, 64) + chance.normal(0, 6, (8000, 64))
+    values = chance.permutation(np.unique(np.packbits(votes > 0, axis=1).view(np.uint64)))
+    nodes = table(spark, "node long, fingerprint long", enumerate(values.view(np.int64).tolist()))
+    expected = np.arange(len(values))
+    for value in values:
+        met = expected[np.bitwise_count(values ^ value) <= 4]
+        expected[np.isin(expected, met)] = met.min()
+    with Scratch(spark) as scratch, overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 97}):
+        edges = close_links(nodes, 4, BUCKET_SIZE, scratch).collect()
+    assert components(len(values), edges) == expected.tolist()
+    assert 10 < len(set(expected)) < len(values) / 2 and len(edges) < 5 * len(values)
+
+
+def test_bits_that_rarely_differ_do_not_keep_a_bucket_from_being_halved_by_one_split(spark):
+    busy = [sum((number >> at & 1) << 10 * at for at in range(7)) for number in range(128)]
+    values = busy + [1 << bit for bit in range(63) if 1 <= bit % 10 <= 5]
+    nodes = table(spark, "node long, fingerprint long", enumerate(values))
+    with Scratch(spark) as scratch:
+        sizes = bucket_members(nodes, 4, 100, scratch).groupBy("bucket").count()
+        largest, rows = sizes.selectExpr("max(count)", "sum(count)").first()
+    assert largest <= 100 and 5 * len(values) < rows <= 5 * 5 * len(values)
+
+
 def test_one_row_of_each_group_stays_despite_odd_rows(spark):
     rows = [(5, "a b"), (5, "a b"), (7, "A  B"), (None, "a b"), (None, "alone"), (3, None), (2, " "), (9, "other")]
     docs = with_clashing(table(spark, "doc_id long, text string", rows), "id", "fingerprint", "component_id", "place")
