@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from settlemill.functions.sql import derive
+from settlemill.functions.sql import derive, named
 from settlemill.llm.columns import column, type_of
 from settlemill.storage import materialize
 
@@ -69,6 +69,30 @@ def pack_best_fit(
     return pieces.groupBy("shard").applyInArrow(pack_shard, schema).withColumnRenamed("id", id_column)
 
 
+def fill_sequences(plan: DataFrame, docs: DataFrame, tokens: Column, id_column: str = "doc_id") -> DataFrame:
+    """The sequences themselves, for a ``plan`` that ``pack_best_fit`` made from the sizes of the arrays ``tokens``.
+
+    There is one row per sequence: its ``sequence_id`` and ``capacity``, its ``tokens`` without padding, and its
+    ``pieces`` in order, each with ``offset``, ``length``, and the document's ``id``, ``copy`` and ``start``. Tokens
+    are shuffled twice, and nothing larger than a sequence is gathered.
+
+    Rows equal in id and size are numbered as copies by a hash of their tokens, and a null id is an id like any
+    other. Null and empty arrays are in no sequence. Other columns are ignored, and an empty table gives no rows.
+    """
+    texts = docs.select(column(id_column).alias("id"), tokens.alias("tokens"))
+    texts = texts.selectExpr("struct(id, size(tokens) AS size, xxhash64(tokens) AS digest) AS key", "tokens")
+    copies = derive(texts.select("key"), number="row_number() OVER (PARTITION BY key.id, key.size ORDER BY key.digest)")
+    pieces = plan.select(column(id_column).alias("id"), *_PIECE, *_PLACE).where("length > 0")
+    pieces = pieces.join(copies, F.expr("id <=> key.id AND size = key.size AND copy = number - 1"))
+    part = "struct(struct(offset, length, id, copy, start) AS piece, slice(tokens, int(start) + 1, int(length)) AS own)"
+    return (
+        pieces.join(texts.dropDuplicates(["key"]), "key")
+        .groupBy("sequence_id", "capacity")
+        .agg(*named(parts=f"sort_array(collect_list({part}))"))
+        .select("sequence_id", "capacity", *named(tokens="flatten(parts.own)", pieces="parts.piece"))
+    )
+
+
 def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> tuple[list[int], list[int], list[int]]:
     """Place pieces in the given order. For each: its bin, its offset there, and the bin's capacity in the end."""
     bins, offsets, contents = [], [], []

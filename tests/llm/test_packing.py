@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from settlemill.llm.packing import SEQUENCE_COSTS, best_fit, pack_best_fit
+from settlemill.llm.packing import SEQUENCE_COSTS, best_fit, fill_sequences, pack_best_fit
 from tests.llm.corpus import table, with_clashing
 from tests.support import bag
 
@@ -66,3 +66,19 @@ def test_odd_rows(spark):
     assert pack(spark, []).collect() == []
     with pytest.raises(ValueError):
         pack(spark, rows, {0: 1.0})
+
+
+def test_filled_sequences_can_be_taken_apart_into_the_same_documents(spark):
+    chance = random.Random(2)
+    rows = [(number, chance.choices(range(999), k=chance.randrange(1, 90))) for number in range(60)]
+    rows += [rows[0], (70, [1, 2]), (70, [2, 1]), (None, [3]), (None, [4]), (71, None), (72, []), (73, [*range(5000)])]
+    docs = with_clashing(table(spark, "doc_id long, ids array<int>", rows), "key", "tokens", "id", "copy", "start")
+    plan = pack_best_fit(docs, F.size("ids"), COSTS, shard_pieces=50)
+    by_copy = defaultdict(dict)
+    for sequence in fill_sequences(plan, docs, F.col("ids")).collect():
+        assert sum(piece.length for piece in sequence.pieces) == len(sequence.tokens) <= sequence.capacity
+        for piece in sequence.pieces:
+            by_copy[piece.id, piece.copy][piece.start] = sequence.tokens[piece.offset : piece.offset + piece.length]
+    found = Counter((key[0], *(token for at in sorted(own) for token in own[at])) for key, own in by_copy.items())
+    assert found == Counter((doc_id, *ids) for doc_id, ids in rows if ids)
+    assert fill_sequences(plan.limit(0), docs.limit(0), F.col("ids")).collect() == []
