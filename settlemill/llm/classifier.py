@@ -11,12 +11,13 @@ The model has a fixed size and is fitted to a bounded sample. Scoring reads ever
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlemill.functions.sql import named
@@ -28,6 +29,7 @@ _FAMILY_BITS = 19
 FEATURES = 2 << _FAMILY_BITS
 _CHUNK_BYTES = 2 << 20
 _FOLDS = 3
+_MODEL_COLUMNS = "ratios array<float>, weights array<float>, bias double"
 
 
 @dataclass(frozen=True)
@@ -38,6 +40,26 @@ class TextClassifier:
     weights: np.ndarray
     bias: float
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The classifier that ``save`` left in ``folder``."""
+        return cls.of_row(spark.read.parquet(folder).toArrow())
+
+    @classmethod
+    def of_row(cls, row: pa.Table) -> Self:
+        """The classifier in a table of one row."""
+        ratios, weights = (row[name][0].values.to_numpy() for name in ("ratios", "weights"))
+        return cls(ratios, weights, row["bias"][0].as_py())
+
+    def to_row(self) -> pa.Table:
+        """The reverse of ``of_row``."""
+        ratios, weights = (list_array(values, np.array([0, FEATURES])) for values in (self.ratios, self.weights))
+        return pa.table({"ratios": ratios, "weights": weights, "bias": [self.bias]})
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the classifier in the new ``folder``, so that later corpora can be judged by the same one."""
+        spark.createDataFrame(self.to_row(), _MODEL_COLUMNS).write.parquet(folder)
+
     def score(self, docs: DataFrame, text_column: str = "text", name: str = "score") -> DataFrame:
         """``docs`` with the probability of label 1 as column ``name``, in place of any column so named.
 
@@ -96,21 +118,13 @@ def fit_classifier(
                 examples += np.split(features, np.searchsorted(rows, np.arange(1, len(chunk))))
                 signs += [2 * label - 1 for label in chunk["label"].to_pylist()]
                 room -= chunk["text"].nbytes
-        ratios, weights, bias = _fit_calibrated(examples, np.array(signs, float), cost, seed)
-        ratios, weights = (list_array(values, np.array([0, FEATURES])) for values in (ratios, weights))
-        yield pa.record_batch({"ratios": ratios, "weights": weights, "bias": [bias]})
+        yield from TextClassifier(*_fit_calibrated(examples, np.array(signs, float), cost, seed)).to_row().to_batches()
 
     examples = texts.join(F.broadcast(sample), "id").groupBy("draw", "label").agg(*named(text="min(text)"))
-    fitted = (
-        examples.repartition(1)
-        .sortWithinPartitions("draw")
-        .mapInArrow(fit, "ratios array<float>, weights array<float>, bias double")
-        .toArrow()
-    )
+    fitted = examples.repartition(1).sortWithinPartitions("draw").mapInArrow(fit, _MODEL_COLUMNS).toArrow()
     if not len(fitted):
         return TextClassifier(np.zeros(FEATURES, np.float32), np.zeros(FEATURES, np.float32), 0.0)
-    ratios, weights = (fitted[name][0].values.to_numpy() for name in ("ratios", "weights"))
-    return TextClassifier(ratios, weights, fitted["bias"][0].as_py())
+    return TextClassifier.of_row(fitted)
 
 
 def indicators(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -6,7 +6,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from settlemill.llm.classifier import dual_coordinate_descent, fit_classifier, indicators, log_count_ratios
+from settlemill.llm.classifier import (
+    TextClassifier,
+    dual_coordinate_descent,
+    fit_classifier,
+    indicators,
+    log_count_ratios,
+)
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashing
 
 LABELS = "doc_id long, good int"
@@ -37,6 +43,13 @@ def test_held_out_texts_are_told_apart(spark, corpus):
     assert np.mean((scores(model, docs) >= 0.7)[600:] == labels[600:]) > 0.98
 
 
+def test_a_saved_classifier_scores_alike(spark, corpus, tmp_path):
+    docs, folder = documents(spark, corpus[0][:100]), str(tmp_path / "model")
+    model = fit_classifier(docs, table(spark, LABELS, enumerate(corpus[1][:60])), "good")
+    model.save(spark, folder)
+    assert (scores(TextClassifier.load(spark, folder), docs) == scores(model, docs)).all()
+
+
 def test_labels_that_mean_nothing_give_scores_near_their_share(spark, corpus):
     chance, docs = random.Random(6), documents(spark, corpus[0])
     labels = table(spark, LABELS, [(number, int(chance.random() < 0.8)) for number in range(600)])

@@ -73,6 +73,22 @@ def test_a_whole_run_equals_its_stages(spark, corpus):
     assert bag(corpus_pipeline.run(spark, corpus.folder)) == bag(corpus.tables[-1])
 
 
+def test_a_stopped_build_goes_on_where_it_was_and_ends_with_the_mixed_words(spark, corpus, tmp_path, monkeypatch):
+    def failing(spark, docs, sf_dir):
+        return docs.where("raise_error('stopped') IS NULL")
+
+    stages = corpus_pipeline.STAGES
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*stages[:2], (stages[2][0], failing)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.build(spark, corpus.folder, str(tmp_path))
+    assert {path.name for path in tmp_path.iterdir()} == {name for name, _ in stages[:2]}
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, failing) for name, _ in stages[:2]] + stages[2:])
+    sequences = corpus_pipeline.build(spark, corpus.folder, str(tmp_path)).collect()
+    mixed = Counter(word for row in corpus.rows[4] for word in words_of(row.text))
+    assert Counter(word for row in sequences for word in row.tokens) == mixed
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_every_stage_takes_odd_rows_and_empty_tables(spark, corpus, name, stage):
     odd = corpus.tables[0].where("lang = 'odd' OR doc_id IS NULL OR doc_id = 5")
