@@ -8,6 +8,7 @@ those are named, and every stage turns an empty table into an empty one.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +16,13 @@ from pyspark.sql import functions as F
 from settlemill.llm import queries
 from settlemill.llm.columns import boxed, unboxed
 from settlemill.llm.mixing import mix_to_weights, repeat_copies
-from settlemill.llm.packing import pack_best_fit
+from settlemill.llm.packing import fill_sequences, pack_best_fit
 from settlemill.llm.quality_rules import clean_lines
 from settlemill.llm.simhash import drop_near_duplicates
-from settlemill.llm.words import word_count
+from settlemill.llm.words import whole_text, word_count, words
 from settlemill.settings import new_session
 from settlemill.sources.tables import read_as_stored
-from settlemill.storage import Scratch, materialize, scratch_scope
+from settlemill.storage import Scratch, materialize, scratch_scope, written_once
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -84,9 +85,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize(last(spark, docs, sf_dir))
 
 
+def build(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """Keep every stage's table under its name in ``output``, then write and return the filled ``sequences``.
+
+    A table that is there already is not made again, so the same call completes a run that has stopped. Other
+    documents or settings need another ``output``.
+    """
+    tables = [read_as_stored(spark, data_dir, "documents")]
+    for name, stage in STAGES:
+        tables.append(written_once(spark, output, name, partial(stage, spark, tables[-1], data_dir)))
+    *_, mixed, plan = tables
+    return written_once(spark, output, "sequences", lambda: fill_sequences(plan, mixed, words(whole_text("text"))))
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
-    parser.add_argument("output", help="a new folder for the packing plan")
+    parser.add_argument("output", help="a new folder for the tables, or that of a run to complete")
     arguments = parser.parse_args()
-    run(new_session("corpus pipeline"), arguments.data_dir).write.parquet(arguments.output)
+    build(new_session("corpus pipeline"), arguments.data_dir, arguments.output)

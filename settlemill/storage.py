@@ -65,7 +65,7 @@ class FileSystem:
         self._handle.createNewFile(self._path(path))
 
     def move(self, source: str, target: str) -> None:
-        """Give a file a new, unused path in a folder that exists."""
+        """Give a file or folder a new, unused path in a folder that exists."""
         if not self._handle.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
@@ -178,3 +178,17 @@ def scratch_scope() -> Iterator[None]:
     with ExitStack() as removals:
         removals.callback(_SCOPE.reset, _SCOPE.set(removals))
         yield
+
+
+def written_once(spark: SparkSession, folder: str, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+    """The table ``name`` in ``folder``, for which ``make`` is called only if no earlier run has finished it.
+
+    The table is written under a hidden name and then renamed, which the file system must do in one step.
+    """
+    files, path = FileSystem(spark, folder), f"{folder}/{name}"
+    if not files.exists(path):
+        with scratch_scope(), Scratch(spark, hidden_in=folder) as scratch:
+            draft = scratch.new_path()
+            make().write.parquet(draft)
+            files.move(draft, path)
+    return spark.read.parquet(path)
