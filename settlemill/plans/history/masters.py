@@ -2,11 +2,15 @@
 
 A merge keeps the greatest row of each key under a total order. That is an aggregate, so it shrinks a hot key
 before the shuffle, and it gives the same table for any order, batching or repetition of the feeds merged.
+
+Only stored rows whose key is in the feed take part, and only the buckets in which a row changes are rewritten. A row
+stays in the bucket where it lies, so the number of buckets may change any time. A merge that stops is put right by
+doing it again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from settlemill.functions.dates import OPEN_END, period_start
 from settlemill.functions.sql import derive, named
@@ -19,6 +23,7 @@ from settlemill.operators.records import fields
 from settlemill.sinks.tables import Table
 from settlemill.sinks.warehouse import Warehouse
 from settlemill.sources.tables import read_feed, read_table
+from settlemill.storage import Scratch
 
 # What decides between the rows of one key, in order. The period comes first, so that a late delivery of an old
 # period never overwrites newer data.
@@ -35,9 +40,9 @@ def employer_master_upsert(spark: SparkSession, data_dir: str, output: str | Non
 
     Returns the master, in which ``action`` says what feeds have done to a row: inserted, updated or kept it.
     """
-    master = Warehouse(spark, output).current("employer_master")
+    master = Warehouse(spark, output).master("employer_master")
     history = read_table(spark, data_dir, "employer_history").where(HAS_EMPLOYER_AND_PERIOD)
-    master.seed(_current_employers(derive(history, from_feed="false", in_history="true")))
+    master.seed(_current_employers(derive(history, from_feed="false", in_history="true", **master.partition)))
     merge_employers(master, read_feed(spark, data_dir))
     action = "CASE WHEN NOT in_history THEN 'inserted' WHEN from_feed THEN 'updated' ELSE 'kept' END"
     return master.read().selectExpr("employer", "period", "transfer_date", *EMPLOYER_VALUES, f"{action} AS action")
@@ -48,7 +53,10 @@ def merge_employers(master: Table, feed: Feed) -> None:
     columns = fields([EMPLOYER_HEADER], "employer", "period", *EMPLOYER_VALUES)
     headers = paid_records(feed, [EMPLOYER_HEADER], columns).where(HAS_EMPLOYER_AND_PERIOD)
     changes = derive(headers, from_feed="true", in_history="false")
-    master.replace_partitions(_current_employers(union_all([master.read(), changes])))
+    with Scratch(master.spark) as scratch:
+        buckets, merged = _changed_buckets(master, changes, ["employer"], _current_employers, scratch)
+        if buckets:
+            master.replace_partitions(merged)
 
 
 def worker_latest_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -58,27 +66,54 @@ def worker_latest_upsert(spark: SparkSession, data_dir: str, output: str | None
     Without that, a late delivery of an old period would bring a deleted job back.
     """
     warehouse = Warehouse(spark, output)
-    ledger, jobs = warehouse.current("job_ledger"), warehouse.table("current_jobs")
+    ledger, jobs = warehouse.master("job_ledger"), warehouse.master("current_jobs")
     history = read_table(spark, data_dir, "worker_history").where(_IS_JOB)
-    ledger.seed(_latest_jobs(derive(history, from_feed="false", left_on="cast(NULL AS date)")))
-    merge_jobs(ledger, read_feed(spark, data_dir))
-    jobs.overwrite(
-        ledger.read()
-        .where(f"period IS NOT NULL AND (left_on IS NULL OR left_on < {period_start('period')})")
-        .selectExpr(*JOB_KEY, "period", "transfer_date", "salary", "if(from_feed, 'feed', 'history') AS source")
-    )
-    return jobs.read()
+    ledger.seed(_latest_jobs(derive(history, from_feed="false", left_on="cast(NULL AS date)", **ledger.partition)))
+    jobs.seed(_running_jobs(ledger.read()))
+    merge_jobs(ledger, jobs, read_feed(spark, data_dir))
+    return jobs.read().drop("bucket")
 
 
-def merge_jobs(ledger: Table, feed: Feed) -> None:
-    """Enter a feed's worker records and leavings into the job ledger."""
+def merge_jobs(ledger: Table, jobs: Table, feed: Feed) -> None:
+    """Enter a feed's worker records and leavings into the current ``jobs``, and last into their ledger."""
     workers = paid_records(feed, [WORKER], fields([WORKER], *JOB_KEY, "period", "salary")).where(_IS_JOB)
     leavings = (
         paid_movements(feed, LEAVING)
         .where(f"movement_date != DATE '{OPEN_END}'")
         .selectExpr(*JOB_KEY, "movement_date AS left_on")
     )
-    ledger.replace_partitions(_latest_jobs(union_all([ledger.read(), derive(workers, from_feed="true"), leavings])))
+    entries = union_all([derive(workers, from_feed="true"), leavings])
+    with Scratch(ledger.spark) as scratch:
+        buckets, merged = _changed_buckets(ledger, entries, JOB_KEY, _latest_jobs, scratch)
+        if buckets:
+            merged = scratch.keep(merged)
+            running = _running_jobs(merged)
+            jobs.replace_partitions(running)
+            jobs.empty_partitions(buckets - _buckets_of(running), jobs.columns)
+            ledger.replace_partitions(merged)
+
+
+def _changed_buckets(
+    master: Table, entries: DataFrame, key: list[str], winners: Callable[[DataFrame], DataFrame], scratch: Scratch
+) -> tuple[set[Row], DataFrame]:
+    """The buckets in which ``entries`` change a row, and all the rows that those are to hold."""
+    stored, entries = master.read(), scratch.keep(winners(derive(entries, bucket="int(NULL)")))
+    met = scratch.keep(stored.join(entries, key, "left_semi").select(entries.columns))
+    changed = winners(met.union(entries)).subtract(met)
+    changed = scratch.keep(derive(changed, bucket=f"coalesce(bucket, {master.partition['bucket']})"))
+    buckets = _buckets_of(changed)
+    staying = stored.where(stored["bucket"].isin([row.bucket for row in buckets])).join(changed, key, "left_anti")
+    return buckets, staying.unionByName(changed)
+
+
+def _buckets_of(rows: DataFrame) -> set[Row]:
+    return set(rows.select("bucket").distinct().collect())
+
+
+def _running_jobs(ledger: DataFrame) -> DataFrame:
+    running = ledger.where(f"period IS NOT NULL AND (left_on IS NULL OR left_on < {period_start('period')})")
+    source = named(source="if(from_feed, 'feed', 'history')")
+    return running.select(*JOB_KEY, "period", "transfer_date", "salary", *source, "bucket")
 
 
 def _current_employers(candidates: DataFrame) -> DataFrame:
@@ -90,6 +125,7 @@ def _latest_jobs(entries: DataFrame) -> DataFrame:
 
 
 def _greatest(rows: DataFrame, key: Sequence[str], order: Sequence[str], **aggregates: str) -> DataFrame:
-    """Per key, the ``order`` columns of the row that is greatest in them, nulls least, and further aggregates."""
+    """Per key, the ``order`` columns of the row that is greatest in them, nulls least; aggregates; and its bucket."""
+    aggregates |= {"bucket": "min(bucket)"}
     winners = rows.groupBy(*key).agg(*named(winner=f"max(struct({', '.join(order)}))", **aggregates))
     return winners.select(*key, "winner.*", *aggregates)

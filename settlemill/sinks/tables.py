@@ -1,7 +1,7 @@
 """Parquet tables and the ways in which jobs write them. One job at a time may write a table."""
 
 import secrets
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
@@ -82,6 +82,15 @@ class Table:
         """Replace the partitions that ``rows`` fall into, once all are written; they may be read from the table."""
         self._write(rows, "overwrite", partitions="dynamic")
 
+    def empty_partitions(self, partitions: Iterable[Row], columns: Columns) -> None:
+        """Leave ``partitions`` without rows, which ``replace_partitions`` cannot do."""
+
+        def empty(partition: Row) -> None:
+            folder = "/".join([self.path, *(f"{name}={partition[name]}" for name in self.partition)])
+            no_rows(self.spark, columns).drop(*self.partition).write.parquet(folder, "overwrite")
+
+        concurrently(self.spark, *(partial(empty, partition) for partition in partitions))
+
     def _write(self, rows: DataFrame, mode: str, partitions: str = "static") -> None:
         rows = derive(rows, **{name: sql for name, sql in self.partition.items() if name not in rows.columns})
         if self.rebalance:
@@ -144,12 +153,7 @@ class HistoryTable(Table):
         if thinned := [row for row in affected if row.staying]:
             staying = stored.where(_in_partitions([*self.partition], thinned)).join(names, self.source, "left_anti")
             self.replace_partitions(staying.select(stored.columns))
-
-        def empty(partition: Row) -> None:
-            folder = "/".join([self.path, *(f"{name}={partition[name]}" for name in self.partition)])
-            no_rows(self.spark, columns).drop(*self.partition).write.parquet(folder, "overwrite")
-
-        concurrently(self.spark, *(partial(empty, row) for row in affected if not row.staying))
+        self.empty_partitions([row for row in affected if not row.staying], columns)
 
 
 def _in_partitions(columns: Sequence[str], partitions: Sequence[Row]) -> str:

@@ -14,6 +14,7 @@ buckets of file names. Replacing a file thus rewrites a part of one day's load,
 
 import logging
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,8 @@ HISTORY_LAYER = "te"
 
 SHELVES_SETTING = "spark.settlemill.shelvesPerDay"
 DEFAULT_SHELVES = 4
+BUCKETS_SETTING = "spark.settlemill.masterBuckets"
+DEFAULT_BUCKETS = 32
 
 BY_TRANSFER_MONTH = {"transfer_month": month_of("transfer_date")}
 BY_RUN_DATE = {"run_date": "cast(processed_at AS date)"}
@@ -64,6 +67,11 @@ class Warehouse:
         """A table of one partition, so that ``replace_partitions`` keeps the old rows until the new are written."""
         return self.table(name, columns, edition="'current'")
 
+    def master(self, name: str) -> Table:
+        """A table with a partition for each ``bucket`` of employers."""
+        count = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        return replace(self.table(name, bucket=f"int(pmod(xxhash64(employer), {count}))"), rebalance=True)
+
     def shelves(self, month: str = "transfer_month") -> dict[str, str]:
         """The partition columns of a large history, for this run's rows. The number of shelves may change any time."""
         count = int(self.spark.conf.get(SHELVES_SETTING, str(DEFAULT_SHELVES)))

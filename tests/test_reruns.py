@@ -10,7 +10,9 @@ from settlemill.plans.history.masters import employer_master_upsert, worker_late
 from settlemill.plans.loading.online_history import settlement_load_restart
 from settlemill.plans.loading.staged import staged_typed_table
 from settlemill.registry import jobs
+from settlemill.settings import overridden
 from settlemill.sinks.tables import Table
+from settlemill.sinks.warehouse import BUCKETS_SETTING
 from tests.support import bag, incidence, lot, numbered, stored, write_tables
 
 WRITING_JOBS = (
@@ -107,6 +109,35 @@ def test_a_late_delivery_neither_revives_a_job_nor_overwrites_an_employer(spark,
     assert employers.collect() == [("NEW", "inserted")]
 
 
+def test_a_merge_rewrites_only_the_buckets_that_it_changes(spark, tmp_path):
+    def merge(name, lines):
+        data = write_tables(
+            tmp_path / name,
+            feed_lines=numbered("a.csv", lines),
+            employer_history=others,
+            worker_history=[row | {"nss": "7"} for row in others],
+        )
+        sizes = [job(spark, data, str(tmp_path)).count() for job in (employer_master_upsert, worker_latest_upsert)]
+        return sizes, set((tmp_path / "history").rglob("*.parquet"))
+
+    others = [{"employer": f"B{number}", "period": "202301"} for number in range(100)]
+    (_, before), (sizes, after) = merge("none", []), merge("one", lot())
+    assert sizes == [101, 102] and len({file.parent.name for file in before ^ after}) == 1
+    assert merge("again", lot()) == (sizes, after)
+
+
+def test_the_last_jobs_of_a_bucket_can_end_even_after_the_number_of_buckets_has_changed(spark, tmp_path):
+    leaving = lot()
+    slots = [{"nss": nss, "movement_type": 2, "movement_date": 20240110} for nss in (0, 1)]
+    leaving[5] = incidence("A0000001101", *slots)
+    sizes = []
+    for buckets, lines in ((1, lot()), (1000, leaving)):
+        data = write_tables(tmp_path / str(buckets), feed_lines=numbered("a.csv", lines))
+        with overridden(spark, {BUCKETS_SETTING: buckets}):
+            sizes.append(worker_latest_upsert(spark, data, str(tmp_path)).count())
+    assert sizes == [2, 0] and len(stored(tmp_path / "history/job_ledger")) == 2
+
+
 def test_an_unknown_type_name_is_refused_before_anything_is_written(spark, odd_tables, tmp_path):
     with pytest.raises(ValueError, match="number"):
         staged_typed_table(spark, odd_tables, str(tmp_path), {"nss": "BOOL", "days": "number"})
