@@ -7,7 +7,7 @@ system: a shared mount, HDFS, S3, GCS or Azure.
 import re
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +16,21 @@ from pyarrow import fs
 
 @contextmanager
 def published(path: str) -> Iterator[pa.NativeFile]:
-    """A file to write that appears under its name only when it is whole, so a task may die or run twice."""
+    """A file to write that appears under its name only when it is whole, so a task may die or run twice.
+
+    A failed write takes its hidden draft away; one that is killed leaves it behind, where no reader looks.
+    """
     file_system, location = _locate(path)
     folder = location.rpartition("/")[0]
     draft = f"{folder}/.draft-{uuid.uuid4().hex}"
-    with file_system.open_output_stream(draft, compression=None) as file:
-        yield file
+    file = file_system.open_output_stream(draft, compression=None)
+    try:
+        with file:
+            yield file
+    except BaseException:
+        with suppress(OSError):
+            file_system.delete_file(draft)
+        raise
     file_system.move(draft, location)
 
 
