@@ -15,10 +15,10 @@ from settlemill.operators.carry import IS_ACCEPTED
 from settlemill.operators.feed import Feed, StoredFeed
 from settlemill.operators.figures import COUNTED_TYPES, loaded_figures
 from settlemill.operators.joins import union_all
-from settlemill.operators.load_log import log_rows, not_logged
+from settlemill.operators.load_log import log_rows
 from settlemill.operators.targets import PAYMENTS, WORKER_DETAILS
 from settlemill.sinks.audit import AuditedWarehouse
-from settlemill.sinks.ledger import Ledger
+from settlemill.sinks.ledger import ALL_TABLES, COPIED, Ledger
 from settlemill.sinks.warehouse import Warehouse
 from settlemill.sources.schemas import TABLES
 from settlemill.sources.tables import read_feed, read_table
@@ -30,26 +30,28 @@ def settlement_load_restart(spark: SparkSession, data_dir: str, output: str | No
     """Resume a stopped load: skip logged files, replace what unfinished ones left behind, and load the rest.
 
     A file is logged only after both histories hold it, so this job can itself be stopped anywhere and started
-    again. Returns per file its ``action`` (skipped, reloaded, loaded or untouched) and what the histories hold.
+    again. A logged file whose reload has stopped is unfinished too, since its rows may be gone. Returns per file its
+    ``action`` (skipped, reloaded, loaded or untouched) and what the histories hold.
     """
     with AuditedWarehouse(spark, output, "settlement-restart") as warehouse:
-        log = warehouse.load_log()
+        log, ledger = warehouse.load_log(), _ledger(warehouse)
         histories = {name: warehouse.history(name, TABLES[name]) for name in ONLINE_TARGETS}
         seed_log = partial(log.seed, read_table(spark, data_dir, "load_log"))
         concurrently(spark, partial(_seed, ONLINE_TARGETS, data_dir, warehouse), seed_log)
 
         def pending(files: DataFrame) -> DataFrame:
             stored = union_all(table.read().select("file_name") for table in histories.values()).distinct()
-            return not_logged(files, log.read()).join(derive(stored, left_rows="true"), "file_name", "left")
+            return ledger.pending(files, log.read()).join(derive(stored, left_rows="true"), "file_name", "left")
 
         feed = StoredFeed(read_table(spark, data_dir, "feed_lines"), choose=pending)
         if not feed.files.isEmpty():
-            replaced = _ledger(warehouse).start(feed.files)
+            replaced = ledger.start(feed.files)
             new_log_rows, *_ = concurrently(
                 spark,
                 lambda: feed.scratch.keep(log_rows(loaded_figures(feed, COUNTED_TYPES), warehouse.run_time)),
                 *(partial(_load_online, name, feed, warehouse, replaced) for name in ONLINE_TARGETS),
             )
+            ledger.finish(feed.files)
             log.append(new_log_rows)
     return _restart_summary(feed, histories["worker_history"].read(), histories["payment_history"].read())
 
@@ -57,12 +59,14 @@ def settlement_load_restart(spark: SparkSession, data_dir: str, output: str | No
 def payment_history_reload(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the payments of all accepted files again, whatever the load log says, in place of their old rows.
 
-    Returns the whole history afterwards, in which ``reloaded`` marks the new rows.
+    Returns the whole history afterwards, in which ``reloaded`` marks the new rows. If it stops half-way, either
+    another reload or ``settlement_load_restart`` completes it.
     """
     with AuditedWarehouse(spark, output, "payment-reload") as warehouse:
-        feed = read_feed(spark, data_dir)
+        feed, ledger = read_feed(spark, data_dir), _ledger(warehouse, "payment_history")
         concurrently(spark, feed.shared, partial(_seed, ["payment_history"], data_dir, warehouse))
-        history = _load_online("payment_history", feed, warehouse, _ledger(warehouse).start(feed.files))
+        history = _load_online("payment_history", feed, warehouse, ledger.start(feed.files))
+        ledger.finish(feed.files)
     return history.selectExpr(
         *_unstamped_columns("payment_history"), f"processed_at = {moment(warehouse.run_time)} AS reloaded"
     )
@@ -72,16 +76,15 @@ def _unstamped_columns(name: str) -> list[str]:
     return [column for column in TABLES[name] if column != "processed_at"]
 
 
-def _ledger(warehouse: Warehouse) -> Ledger:
-    """Only the places of rows are taken from it; whether a load has finished, the log tells."""
-    return Ledger(warehouse, name="online_loads")
+def _ledger(warehouse: Warehouse, tables: str = ALL_TABLES) -> Ledger:
+    return Ledger(warehouse, tables, "online_loads")
 
 
 def _seed(names: Iterable[str], data_dir: str, warehouse: Warehouse) -> None:
     spark = warehouse.spark
     copies = {name: read_table(spark, data_dir, name) for name in names if not warehouse.history(name).exists()}
     if copies:
-        _ledger(warehouse).start(union_all(copies.values()).select("file_name", "transfer_date").distinct())
+        _ledger(warehouse, COPIED).start(union_all(copies.values()).select("file_name", "transfer_date").distinct())
         concurrently(spark, *(partial(warehouse.history(name).append, rows) for name, rows in copies.items()))
 
 

@@ -16,7 +16,7 @@ from settlemill.operators.carry import IS_ACCEPTED
 from settlemill.operators.feed import StoredFeed
 from settlemill.operators.figures import figure_of
 from settlemill.operators.joins import attach, union_all
-from settlemill.operators.load_log import log_rows, logged_at, not_logged
+from settlemill.operators.load_log import log_rows, logged_at
 from settlemill.operators.targets import TARGETS
 from settlemill.plans.loading.outcomes import settle_outcomes, stored_outcomes, take_in_control
 from settlemill.plans.loading.targets import load_all_targets, publish_targets
@@ -79,7 +79,7 @@ def load_landing_folder(
             lines = read_feed_files(spark, f"{landing}/{FEED_FOLDER}", encoding, feed_names)
             if trial_lines:
                 lines = first_lines(lines, trial_lines).drop("row_no")
-            choose = None if reload else partial(pending, log=warehouse.load_log().read(), warehouse=warehouse)
+            choose = None if reload else partial(Ledger(warehouse).pending, log=warehouse.load_log().read())
             return load_files(due.where(_IN_FEED_FOLDER), lines, choose, warehouse)
 
         def take_in() -> None:
@@ -100,12 +100,6 @@ def load_landing_folder(
     return outcomes.where("has_landed OR status = 'unfinished'").drop("has_landed")
 
 
-def pending(files: DataFrame, log: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The rows of those ``files`` that ``log`` does not show as loaded, or whose latest load here has stopped."""
-    stopped = files.join(Ledger(warehouse).unfinished(), "file_name", "left_semi")
-    return not_logged(files, log).unionByName(stopped).distinct()
-
-
 def load_files(
     names: DataFrame,
     lines: DataFrame,
@@ -210,7 +204,7 @@ def _seen_files(warehouse: Warehouse) -> HistoryTable:
 def _mark_due(listing: DataFrame, warehouse: Warehouse, reload: bool) -> DataFrame:
     """The listing with ``is_due``: whether a file has to be opened. Its size and time tell whether it has changed."""
     outcomes = stored_outcomes(warehouse)
-    to_load = pending(outcomes.where(IS_ACCEPTED), warehouse.load_log().read(), warehouse)
+    to_load = Ledger(warehouse).pending(outcomes.where(IS_ACCEPTED), warehouse.load_log().read())
     standing = outcomes.join(to_load, "file_name", "left_anti").selectExpr("file_name", "true AS stands")
     seen = derive(_seen_files(warehouse).read(), was_seen="true")
     is_settled = f"NOT {reload} AND was_seen AND (stands OR NOT {_IN_FEED_FOLDER})"

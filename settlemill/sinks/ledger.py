@@ -9,12 +9,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from settlemill.functions.sql import derive, literal, named
+from settlemill.operators.load_log import not_logged
 from settlemill.sinks.warehouse import BY_RUN_DATE, Warehouse
 from settlemill.sources.schemas import typed
 from settlemill.storage import materialize
 
 ALL_TABLES = "all"
 
+# In place of a table's name, for rows that are only copied in. That removes nothing, so the entry is never open.
+COPIED = "copied"
+
 _ENTRY = {**typed("string", "file_name", "tables"), "processed_at": "timestamp_ntz"}
 _PLACE = {"transfer_date": "date", **typed("string", "transfer_month", "shelf"), "run_date": "date"}
 
@@ -49,8 +53,13 @@ class Ledger:
         """``file_name`` and ``transfer_date`` of the files with a load that stopped, and that none has made good."""
         finished = self._finished.read().toDF("done_file", "done_tables", "done_at")
         made_good = f"file_name = done_file AND done_tables IN (tables, '{ALL_TABLES}') AND done_at >= processed_at"
-        still_open = self._started.read().join(finished, F.expr(made_good), "left_anti")
+        still_open = self._started.read().where(f"tables != '{COPIED}'").join(finished, F.expr(made_good), "left_anti")
         return still_open.groupBy("file_name").agg(*named(transfer_date="max_by(transfer_date, processed_at)"))
 
+    def pending(self, files: DataFrame, log: DataFrame) -> DataFrame:
+        """The rows of those ``files`` that ``log`` does not show as loaded, or that are ``unfinished``."""
+        stopped = files.join(self.unfinished(), "file_name", "left_semi")
+        return not_logged(files, log).unionByName(stopped).distinct()
+
     def _entries(self, files: DataFrame) -> DataFrame:
         return self._warehouse.stamped(derive(files.distinct(), tables=literal(self._tables)))

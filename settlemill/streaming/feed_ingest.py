@@ -13,10 +13,11 @@ from settlemill.functions.names import is_feed_name
 from settlemill.functions.sql import moment
 from settlemill.operators.carry import IS_ACCEPTED
 from settlemill.plans.loading.outcomes import settle_outcomes, stored_outcomes, take_in_control
-from settlemill.plans.loading.run import load_files, pending
+from settlemill.plans.loading.run import load_files
 from settlemill.plans.loading.targets import figures_in_history, publish_targets
 from settlemill.settings import few_listing_tasks, overridden
 from settlemill.sinks.audit import AuditedWarehouse
+from settlemill.sinks.ledger import Ledger
 from settlemill.sinks.tables import Table, utc_now
 from settlemill.sinks.warehouse import Warehouse
 from settlemill.sources.landing import (
@@ -140,7 +141,7 @@ def _start_loading(
         run = AuditedWarehouse(arrived.sparkSession, warehouse.root, "feed-ingest", _run_time(run_times, increment))
         with run, scratch_scope():
             logged_by_others = run.load_log().read().join(run_times.read(), "fec_carga_dm", "left_anti")
-            choose = partial(pending, log=logged_by_others, warehouse=run)
+            choose = partial(Ledger(run).pending, log=logged_by_others)
             handle(arrived, partial(load_files, choose=choose, warehouse=run, staged=False), run)
 
     return start(arrivals, "append", run_increment, progress, every)

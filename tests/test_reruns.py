@@ -7,11 +7,11 @@ from decimal import Decimal
 import pytest
 
 from settlemill.plans.history.masters import employer_master_upsert, worker_latest_upsert
-from settlemill.plans.loading.online_history import settlement_load_restart
+from settlemill.plans.loading.online_history import payment_history_reload, settlement_load_restart
 from settlemill.plans.loading.staged import staged_typed_table
 from settlemill.registry import jobs
 from settlemill.settings import overridden
-from settlemill.sinks.tables import Table
+from settlemill.sinks.tables import HistoryTable, Table
 from settlemill.sinks.warehouse import BUCKETS_SETTING
 from tests.support import bag, incidence, lot, numbered, stored, write_tables
 
@@ -142,3 +142,20 @@ def test_an_unknown_type_name_is_refused_before_anything_is_written(spark, odd_t
     with pytest.raises(ValueError, match="number"):
         staged_typed_table(spark, odd_tables, str(tmp_path), {"nss": "BOOL", "days": "number"})
     assert not list(tmp_path.iterdir())
+
+
+def test_a_restart_brings_back_the_payments_that_a_stopped_reload_removed(spark, tmp_path, monkeypatch):
+    def stop(table, rows):
+        raise InterruptedError
+
+    def restart():
+        (file,) = settlement_load_restart(spark, data, output).collect()
+        return file.action, file.worker_rows, file.payment_rows
+
+    data, output = write_tables(tmp_path, feed_lines=numbered("a.csv", lot())), str(tmp_path / "warehouse")
+    assert restart() == ("loaded", 2, 1)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(HistoryTable, "append", stop)
+        payment_history_reload(spark, data, output)
+    assert not stored(tmp_path / "warehouse/history/payment_history")
+    assert [restart(), restart()] == [("reloaded", 2, 1), ("skipped", 2, 1)]
