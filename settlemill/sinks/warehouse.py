@@ -75,7 +75,7 @@ class Warehouse:
     def shelves(self, month: str = "transfer_month") -> dict[str, str]:
         """The partition columns of a large history, for this run's rows. The number of shelves may change any time."""
         count = int(self.spark.conf.get(SHELVES_SETTING, str(DEFAULT_SHELVES)))
-        shelf = f"concat('{self.run_time:%Y%m%d}_', string(pmod(xxhash64(file_name), {count})))"
+        shelf = f"concat('{self._shelf_prefix}', string(pmod(xxhash64(file_name), {count})))"
         return {month: month_of("transfer_date"), "shelf": shelf}
 
     def history(
@@ -112,7 +112,11 @@ class Warehouse:
         return derive(rows, processed_at=moment(self.run_time))
 
     def of_this_run(self, rows: DataFrame) -> DataFrame:
-        """The rows that this run stamped."""
+        """The rows that this run stamped. Of a table on shelves or by run date, only this day's part is read."""
+        if "shelf" in rows.columns:
+            rows = rows.where(f"startswith(shelf, '{self._shelf_prefix}')")
+        if "run_date" in rows.columns:
+            rows = rows.where(f"run_date = DATE '{self.run_time.date()}'")
         return rows.where(f"processed_at = {moment(self.run_time)}")
 
     def stage(self, name: str, rows: DataFrame) -> DataFrame:
@@ -128,8 +132,7 @@ class Warehouse:
         """
         findings = self.history(name, partition=BY_RUN_DATE, source=source)
         findings.replace_files(files, self.stamped(rows.hint("rebalance")))
-        of_this_day = findings.read().where(f"run_date = DATE '{self.run_time.date()}'")
-        return self.of_this_run(of_this_day).select(rows.columns)
+        return self.of_this_run(findings.read()).select(rows.columns)
 
     def report(self, name: str, measures: DataFrame) -> None:
         """Append a row or two on how this run went to a table of them, and to the application's log."""
@@ -139,5 +142,9 @@ class Warehouse:
             for row in self.of_this_run(table.read()).select(measures.columns).collect():
                 logger.info("%s: %s", name, row.asDict())
 
+    @property
+    def _shelf_prefix(self) -> str:
+        return f"{self.run_time:%Y%m%d}_"
+
     def _recorder(self, layer: str, name: str) -> Callable[[Write], None]:
         return lambda write: self.writes.append((f"{layer}.{name}", write))

@@ -1,11 +1,13 @@
 """The Parquet tables of a data folder, each stored as ``<name>.parquet``; or their counterparts in a warehouse."""
 
+from itertools import islice
+
 from pyspark.sql import DataFrame, SparkSession
 
 from settlemill.operators.feed import Feed
 from settlemill.sources.files import ANY_FILE_AGE
 from settlemill.sources.schemas import IN_WAREHOUSE, TABLES, ddl, no_rows
-from settlemill.storage import FileSystem
+from settlemill.storage import FileSystem, visible_names
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,6 +25,20 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_for_all_cores(spark: SparkSession, data_dir: str, name: str, key: str) -> DataFrame:
+    """``read_as_stored`` for work that costs far more per row than a shuffle does.
+
+    Spark cannot split a Parquet row group, and some writers put a whole table into one. Where that would leave most
+    cores idle, the rows are dealt out by ``key``. Finding out reads no column, and nothing if there are many files.
+    """
+    rows, cores = read_as_stored(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    enough = cores // 2
+    if len(list(islice(visible_names(spark, f"{data_dir}/{name}.parquet"), enough))) == enough:
+        return rows
+    tasks_with_rows = rows.selectExpr("spark_partition_id()").distinct().count()
+    return rows if tasks_with_rows >= enough else rows.repartition(cores, key)
+
+
 def read_feed(spark: SparkSession, data_dir: str) -> Feed:
     """The feed whose lines are kept in the table ``feed_lines``."""
     return Feed(read_table(spark, data_dir, "feed_lines"))

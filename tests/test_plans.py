@@ -1,6 +1,7 @@
 """The properties of the query plans on which running at scale depends."""
 
 import re
+from datetime import datetime
 
 import pytest
 
@@ -9,7 +10,8 @@ from settlemill.operators.joins import attach
 from settlemill.operators.targets import TARGETS, WORKER_DETAILS
 from settlemill.registry import jobs
 from settlemill.settings import BY_BLOCK
-from settlemill.sources.tables import read_feed
+from settlemill.sinks.warehouse import Warehouse
+from settlemill.sources.tables import read_feed, read_for_all_cores
 from tests.support import lot, numbered, session_with, write_tables
 
 # What a cluster does with hundreds of megabytes, done with a few kilobytes.
@@ -79,3 +81,28 @@ def test_neighbours_and_file_values_reach_lines_by_block_and_without_a_sorting_a
     for rows in (with_previous(feed.lines, "resto"), with_file_values(feed.lines, feed.files)):
         assert "SortAggregate" not in plan_of(rows)
         assert all("block" in keys for keys in shuffles_of(rows, "resto"))
+
+
+def test_a_run_finds_its_own_rows_without_opening_the_shelves_of_other_days(spark, tmp_path, plan_of):
+    for day in (1, 2):
+        run = Warehouse(spark, str(tmp_path), datetime(2024, 3, day))
+        rows = spark.sql(f"SELECT 'day{day}.csv' AS file_name, DATE '2024-01-01' AS transfer_date")
+        run.history("t").append(run.stamped(rows))
+    own = run.of_this_run(run.history("t").read())
+    assert [row.file_name for row in own.collect()] == ["day2.csv"]
+    assert re.search(r"PartitionFilters: \[[^]]*StartsWith\(shelf#\d+, 20240302_\)", plan_of(own))
+
+
+def test_only_a_table_of_too_few_row_groups_is_dealt_out_to_the_cores(spark, tmp_path, plan_of):
+    cores = spark.sparkContext.defaultParallelism
+    if cores < 4:
+        pytest.skip("one task does not leave most cores idle")
+    numbers = spark.range(0, 1000, 1, cores).selectExpr("id", "'all' AS part")
+    numbers.coalesce(1).write.parquet(f"{tmp_path}/single.parquet")
+    numbers.write.parquet(f"{tmp_path}/flat.parquet")
+    numbers.write.partitionBy("part").parquet(f"{tmp_path}/nested.parquet")
+
+    dealt = read_for_all_cores(spark, str(tmp_path), "single", "id").selectExpr("id", "spark_partition_id()").collect()
+    assert sorted(row.id for row in dealt) == list(range(1000)) and len({row[1] for row in dealt}) == cores
+    for name in ("flat", "nested"):
+        assert "Exchange" not in plan_of(read_for_all_cores(spark, str(tmp_path), name, "id"))
