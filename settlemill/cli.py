@@ -4,7 +4,8 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,8 +32,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger("settlemill").setLevel(logging.INFO)
     arguments = _parser().parse_args(argv)
     if arguments.command == "list":
-        for name, job in sorted(jobs().items()):
-            print(f"{name:30} {inspect.getdoc(job).splitlines()[0]}")
+        print(job_list(jobs()))
         return 0
     try:
         return arguments.run(spark or new_session(f"settlemill {arguments.command}"), arguments) or 0
@@ -41,6 +41,20 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return NEEDS_ATTENTION
 
 
+def offer_jobs(parser: argparse.ArgumentParser, offered: Mapping[str, Callable]) -> None:
+    """Let ``parser`` take one of the ``offered`` jobs with its options, for ``arguments.run(spark, arguments)``."""
+    parser.add_argument("name", choices=sorted(offered), metavar="name")
+    parser.add_argument("data_dir")
+    parser.add_argument("options", nargs="*", metavar="option=value", help="the job's parameters, such as output=PATH")
+    parser.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder instead of showing it")
+    parser.set_defaults(run=partial(_job, offered))
+
+
+def job_list(offered: Mapping[str, Callable]) -> str:
+    """A line for each job, with its name and what it does."""
+    return "\n".join(f"{name:30} {inspect.getdoc(job).splitlines()[0]}" for name, job in sorted(offered.items()))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="settlemill", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -81,13 +95,7 @@ def _parser() -> argparse.ArgumentParser:
     restore.add_argument("landing")
     restore.set_defaults(run=_restore)
 
-    job = commands.add_parser("job", help="run a job on a folder of Parquet tables, or on a warehouse")
-    job.add_argument("name", choices=sorted(jobs()), metavar="name")
-    job.add_argument("data_dir")
-    job.add_argument("options", nargs="*", metavar="option=value", help="the job's parameters, such as output=PATH")
-    job.add_argument("--save", metavar="PATH", help="write the result to a new Parquet folder instead of showing it")
-    job.set_defaults(run=_job)
-
+    offer_jobs(commands.add_parser("job", help="run a job on a folder of Parquet tables, or on a warehouse"), jobs())
     commands.add_parser("list", help="list the jobs")
     return parser
 
@@ -128,8 +136,8 @@ def _restore(spark: SparkSession, arguments: argparse.Namespace) -> None:
     restore_month(Warehouse(spark, arguments.output), arguments.month, arguments.landing)
 
 
-def _job(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    job = jobs()[arguments.name]
+def _job(offered: Mapping[str, Callable], spark: SparkSession, arguments: argparse.Namespace) -> None:
+    job = offered[arguments.name]
     with scratch_scope():
         result = job(spark, arguments.data_dir, **_parameters(job, arguments.options))
         if arguments.save:
