@@ -21,7 +21,6 @@ from settlemill.llm.quality_rules import clean_lines
 from settlemill.llm.simhash import drop_near_duplicates
 from settlemill.llm.words import whole_text, word_count, words
 from settlemill.settings import new_session
-from settlemill.sources.tables import read_as_stored
 from settlemill.storage import Scratch, materialize, scratch_scope, written_once
 
 
@@ -76,7 +75,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written to the shared folder and read back by the next."""
-    docs = read_as_stored(spark, sf_dir, "documents")
+    docs = queries.read_documents(spark, sf_dir)
     *earlier, (_, last) = STAGES
     with Scratch(spark) as scratch:
         for _, stage in earlier:
@@ -91,7 +90,7 @@ def build(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
     A table that is there already is not made again, so the same call completes a run that has stopped. Other
     documents or settings need another ``output``.
     """
-    tables = [read_as_stored(spark, data_dir, "documents")]
+    tables = [queries.read_documents(spark, data_dir)]
     for name, stage in STAGES:
         tables.append(written_once(spark, output, name, partial(stage, spark, tables[-1], data_dir)))
     *_, mixed, plan = tables

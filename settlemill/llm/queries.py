@@ -20,7 +20,7 @@ from settlemill.llm.top_k import exact_top_k
 from settlemill.llm.url_filter import UrlRule, host_and_path, judge_urls
 from settlemill.llm.words import word_count
 from settlemill.operators.numbering import number_rows
-from settlemill.sources.tables import read_as_stored
+from settlemill.sources.tables import read_as_stored, read_for_all_cores
 from settlemill.storage import Scratch, materialize
 
 MIN_QUALITY_SCORE = 0.7
@@ -36,18 +36,18 @@ URL_RULES = (
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 512 to 8,192 words."""
-    return pack_best_fit(read_as_stored(spark, data_dir, "documents"), word_count("text"))
+    return pack_best_fit(read_documents(spark, data_dir), word_count("text"))
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's statistics, what line cleaning removes from it, and whether it is kept."""
-    cleaned = clean_lines(read_as_stored(spark, data_dir, "documents").select("doc_id", "text"))
+    cleaned = clean_lines(read_documents(spark, data_dir).select("doc_id", "text"))
     return cleaned.withColumn("clean_chars", F.length("clean_text").cast("long")).drop("text", "clean_text")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of the corpus's own size takes from each document, under ``cyclic_weights``."""
-    docs = read_as_stored(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     sizes = materialize(docs.select("doc_id", "source", word_count("text").alias("size")))
     mix = mix_to_weights(sizes, cyclic_weights(sizes), F.col("size"))
     return mix.select("doc_id", "size", "source_size", "target", "taken", "copies", "source")
@@ -55,16 +55,19 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being good, by a classifier that has not seen the labels that are ``held_out``."""
-    scored = quality_classifier(spark, data_dir).score(read_as_stored(spark, data_dir, "documents"))
+    scored = quality_classifier(spark, data_dir).score(read_documents(spark, data_dir))
     predicted = (F.col("score") >= MIN_QUALITY_SCORE).cast("int")
     return scored.select("doc_id", _in_fold(2, of=4).alias("held_out"), "score", predicted.alias("predicted"))
 
 
-def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each text's log10 probability under a trigram model of all that are not ``held_out``, and under its words'."""
-    docs, held_out = read_as_stored(spark, data_dir, "documents"), _in_fold(0, of=10)
+def language_model_scores(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each text's log10 probability under a trigram model of all that are not ``held_out``, and under its words'.
+
+    The model is kept if ``output`` names a new folder for it, from which ``LanguageModel`` can score other corpora.
+    """
+    docs, held_out = read_documents(spark, data_dir), _in_fold(0, of=10)
     with Scratch(spark) as scratch:
-        model = fit_language_model(docs.where(~held_out), scratch.new_path())
+        model = fit_language_model(docs.where(~held_out), output or scratch.new_path())
         scores = model.score(docs)
     return scores.select(
         "doc_id",
@@ -91,7 +94,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's canonical digest, and the known licences that it is or has a notice of."""
-    return scan_licenses(read_as_stored(spark, data_dir, "documents"))
+    return scan_licenses(read_documents(spark, data_dir))
 
 
 def token_file_digests(
@@ -114,10 +117,15 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint in hexadecimal, and the least id in its group of near duplicates."""
-    groups = simhash_components(read_as_stored(spark, data_dir, "documents"), SHINGLE_WORDS, MAX_BIT_DISTANCE)
+    groups = simhash_components(read_documents(spark, data_dir), SHINGLE_WORDS, MAX_BIT_DISTANCE)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, shared among the cores however few row groups they are stored in."""
+    return read_for_all_cores(spark, data_dir, "documents", "doc_id")
+
+
 def quality_classifier(spark: SparkSession, data_dir: str) -> TextClassifier:
     """The classifier of ``labels.quality``. A quarter of the labels is left out, to measure it by."""
     labels = read_as_stored(spark, data_dir, "labels").where(~_in_fold(2, of=4))
