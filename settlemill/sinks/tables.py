@@ -82,6 +82,23 @@ class Table:
         """Replace the partitions that ``rows`` fall into, once all are written; they may be read from the table."""
         self._write(rows, "overwrite", partitions="dynamic")
 
+    def replace_changed(self, rows: DataFrame) -> None:
+        """Make ``rows``, which are read twice, the only rows, but rewrite only the partitions that this changes.
+
+        One row per changed partition is collected. A run that stops half-way is put right by doing it again.
+        """
+        both = derive(rows, is_new="true").unionByName(derive(self.read(), is_new="false"))
+        copies = both.groupBy(rows.columns).agg(*named(new="count_if(is_new)", old="count_if(NOT is_new)"))
+        changed = (
+            copies.groupBy(*named(**self.partition))
+            .agg(*named(differs="any(new != old)", has_rows="any(new > 0)"))
+            .where("differs")
+            .collect()
+        )
+        if filled := [row for row in changed if row.has_rows]:
+            self.replace_partitions(derive(rows, **self.partition).where(_in_partitions([*self.partition], filled)))
+        self.empty_partitions([row for row in changed if not row.has_rows], self.columns)
+
     def empty_partitions(self, partitions: Iterable[Row], columns: Columns) -> None:
         """Leave ``partitions`` without rows, which ``replace_partitions`` cannot do."""
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from settlemill import replay
-from settlemill.functions.dates import epoch_micros
+from settlemill.functions.dates import epoch_micros, month_of
 from settlemill.functions.names import control_name_without_ending, expected_control_stem, is_feed_name
 from settlemill.functions.sql import derive, moment, named
 from settlemill.operators.steps import HAS_FAILED, with_outcome
@@ -14,6 +14,7 @@ from settlemill.sinks.warehouse import Warehouse
 from settlemill.sources.landing import CONTROL_FOLDER, FEED_FOLDER
 from settlemill.sources.schemas import TABLES, typed
 from settlemill.sources.tables import read_table
+from settlemill.storage import Scratch
 from settlemill.streaming.runner import replay_through, small_state, start
 
 # How long before or after its feed file a control file may arrive.
@@ -71,7 +72,7 @@ def start_failure_bursts(steps: DataFrame, warehouse: Warehouse, every: str | No
 
     Failures in one slice of time as long as ``BURST_GAP`` are always of one burst, so the state is a row per
     process and slice, however many failures there are. Bursts are put together from the slices anew after each
-    increment, which lets a late report extend one or join two.
+    increment, which lets a late report extend one or join two. Only the months whose bursts change are rewritten.
     """
     slices = (
         with_outcome(steps)
@@ -82,7 +83,8 @@ def start_failure_bursts(steps: DataFrame, warehouse: Warehouse, every: str | No
     )
 
     def write(all_slices: DataFrame, increment: int) -> None:
-        _bursts(warehouse).replace_partitions(_merge_slices(all_slices))
+        with Scratch(warehouse.spark) as scratch:
+            _bursts(warehouse).replace_changed(scratch.keep(_merge_slices(all_slices)))
 
     progress = warehouse.progress_folder("failure_bursts")
     return start(slices, "complete", write, progress, every, small_state(warehouse.spark))
@@ -137,7 +139,7 @@ def _end_waits(warehouse: Warehouse, has_run_out: str) -> None:
 
 def _bursts(warehouse: Warehouse) -> Table:
     times, numbers = typed("timestamp_ntz", "first_at", "last_at"), typed("bigint", "failures", "first_id")
-    return warehouse.current("failure_bursts", {"process_name": "string", **times, **numbers})
+    return warehouse.table("failure_bursts", {"process_name": "string", **times, **numbers}, month=month_of("first_at"))
 
 
 def _merge_slices(slices: DataFrame) -> DataFrame:

@@ -103,6 +103,17 @@ def test_a_late_report_joins_two_bursts(arrive, tmp_path):
     assert (burst["first_at"], burst["failures"], burst["first_id"]) == (NOON, 3, 1)
 
 
+def test_only_the_months_whose_bursts_change_are_rewritten(arrive, tmp_path):
+    def failure(id_, minutes):
+        return {"id": id_, "started_at": datetime(2024, 3, 1) + timedelta(minutes=minutes), "error_text": "failed"}
+
+    arrive(start_failure_bursts, "step_results", failure(1, -50_000), failure(2, -20), failure(3, 20))
+    january = set(tmp_path.glob("history/failure_bursts/month=2024-01/*"))
+    arrive(start_failure_bursts, "step_results", failure(4, 0))
+    assert january and january == set(tmp_path.glob("history/failure_bursts/month=2024-01/*"))
+    assert [(row["first_id"], row["failures"]) for row in stored(tmp_path / "history")] == [(1, 1), (2, 3)]
+
+
 def test_a_file_that_was_written_long_ago_still_counts(arrive, tmp_path):
     failure = {"id": 1, "started_at": NOON, "error_text": "failed"}
     arrive(start_failure_bursts, "step_results", failure)
