@@ -15,7 +15,7 @@ from settlemill.plans.loading.outcomes import NEEDING_ATTENTION, stored_outcomes
 from settlemill.plans.loading.run import load_landing_folder
 from settlemill.plans.loading.staged import stage_files
 from settlemill.registry import jobs
-from settlemill.settings import new_session
+from settlemill.settings import many_small_files, new_session, overridden
 from settlemill.sinks.catalogue import publish
 from settlemill.sinks.warehouse import Warehouse
 from settlemill.sources.landing import NoFeedFilesError
@@ -109,7 +109,8 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> int:
 def _watch(spark: SparkSession, arguments: argparse.Namespace) -> int:
     warehouse = Warehouse(spark, arguments.output)
     options = {name: getattr(arguments, name) for name in ("every", "encoding", "files_per_increment", "database")}
-    watch_landing_folder(arguments.landing, warehouse, **options).awaitTermination()
+    with overridden(spark, many_small_files(spark)):
+        watch_landing_folder(arguments.landing, warehouse, **options).awaitTermination()
     statuses = _show(stored_outcomes(warehouse).where(f"processed_at >= {moment(warehouse.run_time)}"))
     return NEEDS_ATTENTION if statuses & {*NEEDING_ATTENTION} else 0
 

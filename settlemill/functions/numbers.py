@@ -17,9 +17,10 @@ def is_digits(value: str) -> str:
     return matches(value, " *[0-9]+ *")
 
 
-def whole_number(value: str, otherwise: str = "NULL") -> str:
-    """The digits of a record field as a bigint."""
-    return f"if({is_digits(value)}, cast({value} AS bigint), {otherwise})"
+def whole_number(value: str, otherwise: str = "NULL", *, checked: str | None = None) -> str:
+    """The digits of a record field as a bigint. Where ``checked`` holds, it is known to be digits and is not tested."""
+    readable = f"{checked} OR {is_digits(value)}" if checked else is_digits(value)
+    return f"if({readable}, cast({value} AS bigint), {otherwise})"
 
 
 def scaled(units: str, decimals: int, result: str = AMOUNT) -> str:
@@ -27,9 +28,9 @@ def scaled(units: str, decimals: int, result: str = AMOUNT) -> str:
     return f"cast(cast({units} AS decimal(15,0)) * 1E-{decimals}BD AS {result})"
 
 
-def implied_decimal(value: str, decimals: int = 2, result: str = AMOUNT) -> str:
+def implied_decimal(value: str, decimals: int = 2, result: str = AMOUNT, *, checked: str | None = None) -> str:
     """Digits with implied decimal places; blank, signed or otherwise unreadable text is 0."""
-    return scaled(whole_number(value, "0"), decimals, result)
+    return scaled(whole_number(value, "0", checked=checked), decimals, result)
 
 
 def is_base62(value: str) -> str:

@@ -16,6 +16,7 @@ Everything that reads a record takes its positions from here, so a change of lay
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from settlemill.functions import dates, numbers, text
 
@@ -49,9 +50,14 @@ class Kind:
     falling back to a default. No character outside ASCII passes it.
     """
 
-    decode: Callable[[str], str]
+    decode: Callable[..., str]
     well_formed: Callable[[str], str] | None = None
 
+    @property
+    def in_digits(self) -> bool:
+        """Whether it is a decimal number, whose ``decode`` takes ``checked`` as ``whole_number`` does."""
+        return self.well_formed is numbers.is_digits
+
 
 @dataclass(frozen=True)
 class Field:
@@ -64,7 +70,7 @@ class Field:
 
 
 def _rate(decimals: int) -> Kind:
-    return Kind(lambda value: numbers.implied_decimal(value, decimals, numbers.RATE), numbers.is_digits)
+    return Kind(partial(numbers.implied_decimal, decimals=decimals, result=numbers.RATE), numbers.is_digits)
 
 
 CODE = Kind(text.trimmed)

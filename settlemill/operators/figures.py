@@ -27,7 +27,7 @@ from settlemill.layouts import (
 from settlemill.operators.feed import Feed
 from settlemill.operators.joins import union_all
 from settlemill.operators.payments import CAN_MATCH, PAY_KEY, keyed_records
-from settlemill.operators.records import by_record_type, decode, field_slice, slot_values
+from settlemill.operators.records import all_digits, by_record_type, decode, field_slice, slot_values
 from settlemill.sources.schemas import Columns, typed
 
 FIGURES = ("main", "extra", "pension", "pension_extra")
@@ -63,7 +63,7 @@ def record_figures(record_types: Sequence[str]) -> dict[str, str]:
 
     def hundredths(record_type: str, figure: str) -> str:
         slices = [field_slice(LAYOUTS[record_type][name]) for name in _addends(record_type, figure)]
-        return " + ".join(whole_number(digits, "0") for digits in slices) or "0"
+        return " + ".join(whole_number(digits, "0", checked=all_digits(record_type)) for digits in slices) or "0"
 
     return {
         figure: scaled(by_record_type({tp_mov: hundredths(tp_mov, figure) for tp_mov in record_types}), 2)

@@ -4,14 +4,18 @@ Spark stores text as UTF-8 and finds a character position by walking from the st
 fifty fields from a record would walk it fifty times. ``decode`` makes an image of the record with one byte per
 character, from which slices are cut in constant time. In the image ``?`` stands for every character outside
 ASCII: numbers and dates are unreadable either way, and text is cut from the record itself if it holds any.
+
+Testing each number for digits costs as much as all other decoding. Where many are read, one test of the whole record
+comes first, and only the records that fail it have their numbers tested one by one.
 """
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 
-from settlemill.functions.sql import derive, one_of
+from settlemill.functions.sql import derive, literal, one_of
 from settlemill.layouts import FIRST_SLOT_START, LAYOUTS, RECORD_LENGTH, SLOT, SLOT_COUNT, SLOT_LENGTH, Field
 
 # Walking up to this position is cheaper than making the image, which Spark prunes if no field needs it.
@@ -35,6 +39,11 @@ def field_value(field: Field) -> str:
     return field.kind.decode(field_slice(field))
 
 
+def all_digits(record_type: str) -> str:
+    """SQL for whether a line is of this type and has nothing but digits in its numbers, for use in ``decode``."""
+    return f"_all_digits_{record_type}"
+
+
 def slice_of(record: str, field: Field) -> str:
     """SQL for the raw characters of a field of any text."""
     return f"substring({record}, {field.start}, {field.length})"
@@ -58,8 +67,15 @@ def by_record_type(expressions: Mapping[str, str]) -> str:
 
 def fields(record_types: Sequence[str], *names: str) -> dict[str, str]:
     """SQL for the named fields, wherever each record type keeps them; for all fields if none is named."""
+
+    def value(record_type: str, name: str) -> str:
+        field = LAYOUTS[record_type][name]
+        if names or not field.kind.in_digits:
+            return field_value(field)
+        return field.kind.decode(field_slice(field), checked=all_digits(record_type))
+
     return {
-        name: by_record_type({tp_mov: field_value(LAYOUTS[tp_mov][name]) for tp_mov in record_types})
+        name: by_record_type({tp_mov: value(tp_mov, name) for tp_mov in record_types})
         for name in names or LAYOUTS[record_types[0]]
     }
 
@@ -73,11 +89,16 @@ def decode(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Add ``columns``, built from ``fields``, ``field_value`` or ``field_slice``, to feed lines."""
     if not columns:
         return lines
+    tests = {
+        all_digits(record_type): _digits_test(record_type)
+        for record_type in LAYOUTS
+        if any(all_digits(record_type) in sql for sql in columns.values())
+    }
     imaged = derive(
-        derive(lines, _is_ascii="length(resto) = octet_length(resto)"),
+        derive(lines, _is_ascii="length(resto) = octet_length(resto)", **tests),
         _image=r"cast(if(_is_ascii, resto, regexp_replace(resto, r'[^\x00-\x7F]', '?')) AS binary)",
     )
-    return derive(imaged, **columns).drop("_is_ascii", "_image")
+    return derive(imaged, **columns).drop("_is_ascii", "_image", *tests)
 
 
 def slot_values(*names: str) -> str:
@@ -102,6 +123,14 @@ def unpack_slots(incidence_lines: DataFrame, movement_type: str | None = None) -
     return derive(slots, slot_no="_place + 1", **values).where("nss IS NOT NULL").drop("_slots", "_place", "_slot")
 
 
+def _digits_test(record_type: str) -> str:
+    numbers = (field for field in LAYOUTS[record_type].values() if field.kind.in_digits)
+    places = {field.start + offset for field in numbers for offset in range(field.length)}
+    runs = groupby(place in places for place in range(1, max(places) + 1))
+    pattern = r"(?s)\A" + "".join(f"{'[0-9]' if digits else '.'}{{{len(list(run))}}}" for digits, run in runs)
+    return f"tp_mov = '{record_type}' AND resto RLIKE {literal(pattern)}"
+
+
 def _slot_texts() -> str:
     starts = (FIRST_SLOT_START + place * SLOT_LENGTH for place in range(SLOT_COUNT))
     return f"array({', '.join(_text_slice(start, SLOT_LENGTH) for start in starts)})"

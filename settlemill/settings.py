@@ -27,6 +27,8 @@ WIDE_ROWS = {"spark.sql.codegen.maxFields": 24}
 # A load generates a few hundred classes, and a stream needs the same ones for every increment.
 _AT_STARTUP = {"spark.sql.codegen.cache.maxEntries": "2000", "spark.ui.enabled": "false"}
 
+_OPEN_COST = "spark.sql.files.openCostInBytes"
+
 
 def new_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with ``settings``, and with the ``RECOMMENDED`` ones that these and ``spark-submit`` leave open."""
@@ -41,6 +43,11 @@ def few_listing_tasks(spark: SparkSession) -> dict[str, int]:
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
 
 
+def many_small_files(spark: SparkSession) -> dict[str, object]:
+    """``few_listing_tasks``, and unless the session says otherwise, hundreds of small files to a task instead of 32."""
+    return {**few_listing_tasks(spark), _OPEN_COST: spark.conf.get(_OPEN_COST, None) or "512k"}
+
+
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply settings for the length of a ``with`` block."""

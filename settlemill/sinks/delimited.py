@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from settlemill.functions.sql import derive
 from settlemill.settings import few_listing_tasks, overridden
+from settlemill.sinks.named_files import write_new_partitions
 from settlemill.sources.files import stored_name
 from settlemill.sources.schemas import ddl, typed
+from settlemill.storage import mounted_path, scratch_scope
 
 # Fields that hold a pipe, a quote or a line break are quoted, and quotes in them are doubled.
 _FORMAT = {"sep": "|", "quote": '"', "escape": '"', "lineSep": "\n"}
@@ -30,14 +32,22 @@ def write_reports(lines: DataFrame, folder: str, withdrawn: DataFrame) -> None:
     """Write a header-less report of codes and numbers per ``file_name``, sorted, in place of an earlier one.
 
     The earlier reports of the files in ``withdrawn`` are replaced even if no line is left, and are then empty: each
-    gets a null line, for which the writer opens the file and writes nothing.
+    gets a null line, for which the writer opens the file and writes nothing. On a mounted disk only the reports that
+    replace another go through Spark's writer, which takes far longer to make a file than a report takes to fill it.
     """
     others = [name for name in lines.columns if name != "file_name"]
     fields = ", ".join(f"coalesce(string({name}), '')" for name in others)
-    lines = derive(lines, line=f"concat_ws('|', {fields})")
-    lines = _gathered(lines.unionByName(withdrawn.select("file_name"), allowMissingColumns=True), "file_name")
-    ordered = lines.sortWithinPartitions("file_name", *others).select("file_name", "line")
-    _one_file_each(ordered, "file_name", partitions="dynamic").csv(folder, lineSep="\n")
+    spark, lines = lines.sparkSession, derive(lines, text=f"concat_ws('|', {fields})")
+
+    def ordered(rows: DataFrame) -> DataFrame:
+        return _gathered(rows, "file_name").sortWithinPartitions("file_name", *others).select("file_name", "text")
+
+    left = lines.unionByName(withdrawn.select("file_name"), allowMissingColumns=True)
+    with scratch_scope():
+        if mounted := mounted_path(spark, folder):
+            written = write_new_partitions(ordered(lines), mounted, "file_name", "part-00000.csv").toDF("_stored")
+            left = derive(left, _stored=stored_name(spark, "file_name")).join(written, "_stored", "left_anti")
+        _one_file_each(ordered(left), "file_name", partitions="dynamic").csv(folder, lineSep="\n")
 
 
 def _gathered(rows: DataFrame, folder_column: str) -> DataFrame:

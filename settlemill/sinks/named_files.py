@@ -7,6 +7,7 @@ folder ever meets half of one.
 """
 
 import itertools
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -26,6 +27,10 @@ from settlemill.sources.files import stored_name
 ship_with_tasks(__name__)
 
 _CALLS_AT_ONCE = 32
+_CONTENT = r"cast(concat(text, '\n') AS binary) AS content"
+
+# The characters that are percent-encoded in the name of a partition's folder.
+_RESERVED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
 
 def write_named_files(lines: DataFrame, folder: str) -> None:
@@ -39,12 +44,23 @@ def write_named_files(lines: DataFrame, folder: str) -> None:
 
     storage.make_folder(spark, folder)
     if mounted := storage.mounted_path(spark, folder):
-        content = files.selectExpr("path", r"cast(concat(text, '\n') AS binary) AS content")
+        content = files.selectExpr("path", _CONTENT)
         content.mapInArrow(partial(_write_files, mounted), "path string").write.format("noop").save(mode="append")
     else:
         _write_and_rename(files, folder)
 
 
+def write_new_partitions(lines: DataFrame, folder: Path, column: str, name: str) -> DataFrame:
+    """Give each value of ``column`` that has no partition in a mounted folder one, with its ``text`` in file ``name``.
+
+    The lines of a value must lie together and in order. Returns the values that were written. Without Hadoop's
+    native library, Spark's writer starts three processes for each such partition, only to set permissions.
+    """
+    content = lines.selectExpr(f"{column} AS path", _CONTENT)
+    written = content.mapInArrow(partial(_write_partitions, folder, column, name), "path string")
+    return storage.materialize(written).toDF(column)
+
+
 def write_empty_files(names: DataFrame, folder: str) -> None:
     """Make a file without content for each ``name`` that the folder does not have yet."""
     spark = names.sparkSession
@@ -87,6 +103,20 @@ def _write_files(folder: Path, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
             yield pa.record_batch({"path": [path]})
 
 
+def _write_partitions(
+    folder: Path, column: str, name: str, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for value, runs in itertools.groupby(_runs(batches), key=lambda run: run[0]):
+        escaped = _RESERVED.sub(lambda found: f"%{ord(found[0]):02X}", value)
+        target, in_transit = folder / f"{column}={escaped}", folder / f".{uuid.uuid4().hex}"
+        if not target.exists():
+            in_transit.mkdir(parents=True)
+            with (in_transit / name).open("wb") as file:
+                file.writelines(content for _, content in runs)
+            in_transit.rename(target)
+            yield pa.record_batch({"path": [value]})
+
+
 def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     """The content of each stretch of lines that have one path and lie in one batch."""
     for batch in batches:

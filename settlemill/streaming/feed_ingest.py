@@ -10,12 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 from settlemill import replay
 from settlemill.concurrency import concurrently
 from settlemill.functions.names import is_feed_name
-from settlemill.functions.sql import moment
+from settlemill.functions.sql import derive, literal, moment
 from settlemill.operators.carry import IS_ACCEPTED
+from settlemill.operators.joins import union_all
 from settlemill.plans.loading.outcomes import settle_outcomes, stored_outcomes, take_in_control
 from settlemill.plans.loading.run import load_files
 from settlemill.plans.loading.targets import figures_in_history, publish_targets
-from settlemill.settings import few_listing_tasks, overridden
+from settlemill.settings import many_small_files, overridden
 from settlemill.sinks.audit import AuditedWarehouse
 from settlemill.sinks.ledger import Ledger
 from settlemill.sinks.tables import Table, utc_now
@@ -29,7 +30,7 @@ from settlemill.sources.landing import (
 )
 from settlemill.sources.schemas import TABLES
 from settlemill.sources.tables import read_table
-from settlemill.storage import materialize, scratch_scope
+from settlemill.storage import Scratch, materialize, scratch_scope
 from settlemill.streaming.runner import start
 
 # Loads the files of a table of names from their lines, and returns them as ``load_files`` does.
@@ -40,7 +41,8 @@ def start_feed_ingest(lines: DataFrame, warehouse: Warehouse, every: str | None
     """Load the files of each increment into all targets and log them, skipping those that others have logged."""
 
     def ingest(arrived: DataFrame, load: Loader, run: AuditedWarehouse) -> None:
-        load(arrived.select("file_name").distinct(), arrived)
+        stored = materialize(arrived)
+        load(stored.select("file_name").distinct(), stored)
 
     return _start_loading(lines, ingest, "feed_ingest", warehouse, every)
 
@@ -63,23 +65,26 @@ def watch_landing_folder(
     control = watch_control_files(spark, f"{landing}/{CONTROL_FOLDER}", encoding)
 
     def reconcile(arrived: DataFrame, load: Loader, run: AuditedWarehouse) -> None:
-        def load_feed() -> DataFrame:
-            new_lines = arrived.where("file_name IS NOT NULL").select(*TABLES["feed_lines"])
+        def find_empty() -> DataFrame:
             empty = list_files(spark, feed_folder).where(f"size = 0 AND {is_feed_name('file_name')}")
-            unreported = empty.join(stored_outcomes(run), "file_name", "left_anti")
-            names = new_lines.select("file_name").union(unreported.select("file_name")).distinct()
-            return load(materialize(names), new_lines)
+            return materialize(empty.join(stored_outcomes(run), "file_name", "left_anti").select("file_name"))
+
+        def load_feed() -> DataFrame:
+            new_lines = stored.where(f"folder = '{FEED_FOLDER}'").select(*TABLES["feed_lines"])
+            return load(materialize(new_lines.select("file_name").union(unreported).distinct()), new_lines)
 
         def take_in() -> DataFrame:
-            new_lines = materialize(arrived.where("control_file IS NOT NULL").select(*TABLES["control_figures"]))
+            new_lines = stored.where(f"folder = '{CONTROL_FOLDER}'").select(*TABLES["control_figures"])
             take_in_control(new_lines, new_lines, run)
             return new_lines
 
+        # No filter reaches the source of an increment: each use would open and split all files of both folders again.
+        stored, unreported = concurrently(spark, partial(Scratch(run.spark).keep, arrived, "folder"), find_empty)
         settle_outcomes(*concurrently(spark, load_feed, take_in), run)
         if database:
             publish_targets(run, database)
 
-    arrivals = lines.unionByName(control, allowMissingColumns=True)
+    arrivals = union_all([derive(lines, folder=literal(FEED_FOLDER)), derive(control, folder=literal(CONTROL_FOLDER))])
     return _start_loading(arrivals, reconcile, "feed_reconcile", warehouse, every)
 
 
@@ -92,7 +97,7 @@ def stream_feed_ingest(
     folder = f"{warehouse.root}/inbox/{FEED_FOLDER}"
     for files in replay.in_any_order(read_table(spark, data_dir, "feed_lines"), "file_name", increments):
         replay.write_feed_files(files, folder)
-        with overridden(spark, few_listing_tasks(spark)):
+        with overridden(spark, many_small_files(spark)):
             start_feed_ingest(watch_feed_files(spark, folder), warehouse).awaitTermination()
     return figures_in_history(warehouse).select("file_name", "record_type", "transfer_date", "cases", "main", "pension")
 
@@ -113,7 +118,7 @@ def stream_feed_reconcile(
             partial(replay.write_feed_files, lines, f"{landing}/{FEED_FOLDER}"),
             partial(replay.write_control_files, control, f"{landing}/{CONTROL_FOLDER}"),
         )
-        with overridden(spark, few_listing_tasks(spark)):
+        with overridden(spark, many_small_files(spark)):
             watch_landing_folder(landing, warehouse).awaitTermination()
     accepted = stored_outcomes(warehouse).where(IS_ACCEPTED)
     return accepted.select(

@@ -8,7 +8,7 @@ from itertools import pairwise
 import pytest
 
 from settlemill import layouts
-from settlemill.operators.records import decode, fields, unpack_slots
+from settlemill.operators.records import all_digits, decode, fields, unpack_slots
 from tests.support import arrow_table, incidence, line, numbered
 
 EMPLOYER_PARTS = ("employer_key", "modality", "check_digit")
@@ -55,6 +55,18 @@ def test_encoded_values_come_back(spark, record_type):
     assert [row.asDict() for row in decoded] == [{name: pair[1] for name, pair in one.items()} for one in records]
 
 
+@pytest.mark.parametrize("record_type", ["03", "05", "07", "11"])
+def test_one_test_of_a_record_stands_for_those_of_its_numbers_only_if_all_are_digits(spark, record_type):
+    # Made up for the test: a sound record, then each place of it corrupted or cut off in turn.
+    sound, layout = "1" * layouts.RECORD_LENGTH, layouts.LAYOUTS[record_type]
+    spoiled = [sound[:place] + odd + sound[place + 1 :] for place in range(len(sound)) for odd in " -\n\U0001f600"]
+    texts = [sound, None, *spoiled, *(sound[:place] for place in range(len(sound)))]
+    table = spark.createDataFrame(arrow_table("feed_lines", numbered("a.csv", [(record_type, text) for text in texts])))
+    at_once = decode(table, {**fields([record_type]), "tested_once": all_digits(record_type)})
+    assert at_once.first().tested_once
+    assert at_once.drop("tested_once").collect() == decode(table, fields([record_type], *layout)).collect()
+
+
 def test_slots_keep_their_number_after_empty_ones(spark):
     slots = [{"nss": "ñ", "days": 1}, {}, {"nss": "???", "days": 3}, {}, {}, {}, {"nss": 7, "days": "2_"}]
     table = spark.createDataFrame(arrow_table("feed_lines", numbered("a.csv", [incidence("E", *slots), ("04", None)])))

@@ -14,7 +14,7 @@ from settlemill.concurrency import concurrently
 from settlemill.plans.reconciliation.figures import reconciliation_report
 from settlemill.settings import overridden
 from settlemill.sinks.audit import AuditedWarehouse
-from settlemill.sinks.delimited import export_per_file, read_export
+from settlemill.sinks.delimited import export_per_file, read_export, write_reports
 from settlemill.sinks.named_files import write_named_files
 from settlemill.sinks.warehouse import Warehouse
 from settlemill.sources.landing import read_feed_files
@@ -144,3 +144,16 @@ def test_overridden_settings_are_restored(spark):
     with overridden(spark, {"spark.sql.shuffle.partitions": 1, "spark.sql.files.openCostInBytes": 1}):
         assert spark.conf.get("spark.sql.shuffle.partitions") == "1"
     assert spark.conf.getAll == before
+
+
+def test_a_first_report_is_one_plain_file_that_a_later_one_replaces(spark, tmp_path):
+    names = ["a.csv", "_ñ:/.csv", *(f"b{chr(code)}.csv" for code in range(1, 128) if not chr(code).isalnum())]
+
+    def report(*counts):
+        lines = spark.createDataFrame([(name, count) for name in names for count in counts], "file_name string, n int")
+        write_reports(lines, str(tmp_path), lines.limit(0))
+        return [file.read_text() for file in tmp_path.glob("file_name=*/*") if file.suffix == ".csv"]
+
+    assert report(10, 9) == ["9\n10\n"] * len(names)
+    assert len(list(tmp_path.glob("*/*"))) == len(names)
+    assert report(3) == ["3\n"] * len(names)

@@ -12,9 +12,10 @@ from settlemill.cli import main
 from settlemill.sinks.tables import Table
 from settlemill.sinks.warehouse import Warehouse
 from settlemill.sources.tables import watch_table
+from settlemill.streaming import feed_ingest
 from settlemill.streaming.alerts import start_control_arrival, start_failure_bursts
 from settlemill.streaming.payments import start_payment_dedupe
-from tests.support import arrow_table, land, lot, stored
+from tests.support import arrow_table, control_text, land, land_control, lot, stored
 
 NOON = datetime(2024, 1, 1, 12)
 
@@ -58,6 +59,15 @@ def test_feed_files_are_loaded_and_logged_exactly_once(spark, tmp_path, monkeypa
     assert sorted(row["nom_archivo"] for row in stored(tmp_path / "history/load_log")) == ["a", "a", "b[1]"]
 
 
+def test_an_increment_reads_each_arriving_line_once(spark, tmp_path):
+    land(tmp_path, "a.csv", lot())
+    land_control(tmp_path, "FECHa.TXT", control_text())
+    query = feed_ingest.watch_landing_folder(str(tmp_path), Warehouse(spark, str(tmp_path)))
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == len(lot()) + control_text().count("\n")
+    assert [row["status"] for row in stored(tmp_path / "history/load_outcomes")] == ["ok"]
+
+
 def test_a_payment_is_passed_on_once_despite_a_second_attempt(arrive, tmp_path, monkeypatch):
     def payments(*employers):
         return [{"employer": employer, "file_name": str(employers)} for employer in employers]
