@@ -18,6 +18,9 @@ from settlemill.storage import materialize
 BLOCK_LINES_SETTING = "spark.settlemill.blockLines"
 DEFAULT_BLOCK_LINES = 16384
 
+BUNDLE_LINES_SETTING = "spark.settlemill.bundleLines"
+DEFAULT_BUNDLE_LINES = 131072
+
 BLOCK_KEY = ["file_name", "block"]
 EARLIER_BLOCKS = "(PARTITION BY file_name ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
 _IN_BLOCK = "(PARTITION BY file_name, block ORDER BY id)"
@@ -33,6 +36,19 @@ def in_blocks(lines: DataFrame) -> DataFrame:
     return derive(lines, block=f"id div {block_lines}")
 
 
+def in_bundles(blocks: DataFrame, lines: str, alike: Sequence[str]) -> DataFrame:
+    """A row per block of ``lines`` lines, with its ``bundle``: blocks that agree in ``alike``, enough for one task.
+
+    Small files share a bundle, and a large file is spread over many. None exceeds the set size by more than a block.
+    """
+    size = int(blocks.sparkSession.conf.get(BUNDLE_LINES_SETTING, str(DEFAULT_BUNDLE_LINES)))
+    if size < 1:
+        raise ValueError(f"{BUNDLE_LINES_SETTING} must be at least 1")
+    group = ", ".join(alike)
+    so_far = f"sum({lines}) OVER (PARTITION BY {group} ORDER BY file_name, block ROWS UNBOUNDED PRECEDING)"
+    return derive(blocks, bundle=f"xxhash64({group}, ({so_far} - ({lines})) div {size})")
+
+
 def with_file_values(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The lines of ``files``, with that table's columns. They are joined block by block, so no file is a hot key."""
     blocks = in_blocks(lines)

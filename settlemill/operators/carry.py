@@ -74,6 +74,7 @@ def carry_down(lines: DataFrame, openings: DataFrame, rejected_too: bool = False
 
     ``openings`` must stem from all lines. From ``lines``, any but the header types may have been filtered out
     beforehand, which keeps them out of the shuffle; only ``row_no``, the line's place in its file, needs all.
+    If the openings have a ``bundle``, the lines get that too.
     """
     blocks = in_blocks(lines)
     running = derive(
@@ -86,6 +87,7 @@ def carry_down(lines: DataFrame, openings: DataFrame, rejected_too: bool = False
     )
     return running.join(openings if rejected_too else openings.where(IS_ACCEPTED), BLOCK_KEY).selectExpr(
         *blocks.columns,
+        *(["bundle"] if "bundle" in openings.columns else []),
         "transfer_date",
         "day_seq",
         "lines_before + _lines AS row_no",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from settlemill.functions.names import is_feed_name
 from settlemill.functions.sql import derive, one_of
 from settlemill.layouts import HEADER_TYPES, RECORD_TYPES
-from settlemill.operators.blocks import BLOCK_KEY, in_blocks
+from settlemill.operators.blocks import BLOCK_KEY, in_blocks, in_bundles
 from settlemill.operators.carry import IS_ACCEPTED, block_openings, carry_down, file_headers
 from settlemill.operators.joins import attach
 from settlemill.operators.records import decode
@@ -20,14 +20,20 @@ class Feed:
     """Lazy views of feed lines (``file_name``, ``id``, ``tp_mov``, ``resto``).
 
     Every view scans the lines anew but shuffles only the record types and columns it is asked for, which suits
-    jobs that need one or two record types.
+    jobs that need one or two record types. The columns in ``place`` say where a carried line lies.
     """
 
     def __init__(self, lines: DataFrame, scratch: Scratch | None = None):
         self.lines = lines.where(is_feed_name("file_name"))
         self.scratch = scratch or Scratch(lines.sparkSession)
+        self.place = ["block"]
         self._openings: DataFrame | None = None
 
+    @property
+    def is_bundled(self) -> bool:
+        """Whether ``openings`` and carried lines have a ``bundle``."""
+        return "bundle" in self.place
+
     @cached_property
     def headers(self) -> DataFrame:
         """``file_name``, ``transfer_date`` and ``day_seq`` of every feed file, accepted or not."""
@@ -83,7 +89,8 @@ class StoredFeed(Feed):
 
     However many views are taken, the lines are scanned twice. ``choose`` narrows the accepted files to those
     that are to be loaded; the lines of the others are dropped before they are sorted. Only ``record_types``
-    are stored; by default all lines are, also those of no known type.
+    are stored; by default all lines are, also those of no known type. ``bundled_by`` is SQL over ``file_name`` and
+    ``transfer_date``; with it, records meet their payments in bundles of blocks that agree in those values.
     """
 
     def __init__(
@@ -92,8 +99,12 @@ class StoredFeed(Feed):
         scratch: Scratch | None = None,
         choose: Callable[[DataFrame], DataFrame] | None = None,
         record_types: Sequence[str] | None = None,
+        bundled_by: Sequence[str] = (),
     ):
         super().__init__(lines, scratch)
+        if bundled_by:
+            openings = in_bundles(block_openings(self.lines), "lines_so_far - lines_before", bundled_by)
+            self._openings, self.place = self.scratch.keep(openings), ["block", "bundle"]
         self.shared()
         wanted = "true" if record_types is None else one_of("tp_mov", record_types)
         blocks = in_blocks(self.lines.where(f"{wanted} OR {one_of('tp_mov', HEADER_TYPES)}"))

@@ -66,18 +66,24 @@ def payments_by_block(feed: Feed, record_types: Sequence[str]) -> tuple[DataFram
     """
     types = sorted({LOT_HEADER, EMPLOYER_HEADER, *PAYMENT_TYPES, *record_types} - set(TYPES_WITHOUT_FOLIO))
     heads = keyed_records(feed.shared(), types, only_on(PAYMENT_TYPES, fields(PAYMENT_TYPES, "pay_date")))
-    heads = feed.reusable(heads.select(*PAY_KEY_IN_BLOCK, "id", "tp_mov", "pay_date"))
+    heads = feed.reusable(heads.select(*PAY_KEY, *feed.place, "id", "tp_mov", "pay_date"))
     is_payment, settlement = one_of("tp_mov", PAYMENT_TYPES), ["file_name", "group_no", "folio_no"]
-    continued = feed.openings.selectExpr("file_name", "open_group", whole_number("open_folio", "0"), "block")
-    stretches = heads.where(f"NOT {is_payment}").select(*settlement, "block").union(continued).distinct()
+    continued = feed.openings.selectExpr("file_name", "open_group", whole_number("open_folio", "0"), *feed.place)
+    stretches = heads.where(f"NOT {is_payment}").select(*settlement, *feed.place).union(continued).distinct()
     payments = heads.where(f"{is_payment} AND {CAN_MATCH}").selectExpr(*PAY_KEY, "id AS payment_id", "pay_date")
     return heads.where(is_payment).select(PAY_KEY), payments.join(stretches, settlement)
 
 
 def per_payment(feed: Feed, record_types: Sequence[str]) -> DataFrame:
-    """Keyed records once per payment that pays them, with ``payment_id`` and ``pay_date``."""
+    """Keyed records once per payment that pays them, with ``payment_id`` and ``pay_date``.
+
+    Under ``settings.BY_BLOCK``, the rows of a bundled feed come out with each bundle in one task.
+    """
     _, sent = payments_by_block(feed, record_types)
-    return keyed_records(feed, record_types).join(sent, PAY_KEY_IN_BLOCK)
+    records = keyed_records(feed, record_types)
+    if feed.is_bundled:
+        return records.repartition("bundle").join(sent.repartition("bundle"), ["bundle", *PAY_KEY_IN_BLOCK])
+    return records.join(sent, PAY_KEY_IN_BLOCK)
 
 
 def paid_records(feed: Feed, record_types: Sequence[str], columns: Mapping[str, str]) -> DataFrame:

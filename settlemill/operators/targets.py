@@ -37,6 +37,11 @@ class Target:
         """Whether it has rows for every settlement, rather than a few for every file."""
         return self.record_types[0] in (*layouts.SETTLEMENT_TYPES, *layouts.PAYMENT_TYPES)
 
+    @property
+    def keeps_bundles(self) -> bool:
+        """Whether its rows stay in the tasks where they met their payments."""
+        return self.build is _settlement_rows
+
     def rows(self, feed: Feed) -> DataFrame:
         """The rows that ``feed`` gives this table."""
         return self.build(feed, self.record_types)

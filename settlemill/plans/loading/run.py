@@ -130,7 +130,7 @@ def load_files(
             concurrently(spark, lambda: log(figures), lambda: Ledger(warehouse).finish(feed.files))
 
     with warehouse.step("read", feed_names, lines_read, fails_if=f"NOT {IS_ACCEPTED}", fault=NOT_A_FEED):
-        feed = StoredFeed(lines, choose=choose)
+        feed = StoredFeed(lines, choose=choose, bundled_by=[*warehouse.shelves().values()])
     rejected = feed_names.join(feed.headers.where(IS_ACCEPTED), "file_name", "left_anti")
     concurrently(spark, load, lambda: warehouse.report_rejected(rejected))
     return names.join(feed.headers, "file_name", "left")

@@ -35,7 +35,8 @@ def load_target(
     """Put the feed's rows into a target's history, in place of the earlier rows of the ``replaced`` files.
 
     Rows are stamped with ``load_date``, the day they are booked on, which is their file's transfer date, and with
-    ``processed_at``. What the table cannot take goes to a quarantine table beside it.
+    ``processed_at``. What the table cannot take goes to a quarantine table beside it. A bundled feed must be bundled
+    by the warehouse's shelves: its settlement rows are then written as they lie, without another shuffle.
     """
 
     def load() -> HistoryTable:
@@ -44,6 +45,8 @@ def load_target(
 
         step = partial(warehouse.step, files=feed.files, outcome=counts, record_type=target.record_types[0])
         rows, history = _stamped_rows(target, feed, warehouse), history_of(target, warehouse)
+        if feed.is_bundled and target.keeps_bundles:
+            history.rebalance = False
         if staged and target.staged:
             with step("staging"):
                 rows = warehouse.stage(target.table, rows)
