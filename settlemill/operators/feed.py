@@ -113,7 +113,7 @@ class StoredFeed(Feed):
             blocks = blocks.join(self._openings.join(self.files, "file_name", "left_semi"), BLOCK_KEY, "left_semi")
         carried = carry_down(blocks, self._openings).where(wanted).drop("row_no")
         kind = f"if({one_of('tp_mov', RECORD_TYPES)}, tp_mov, 'other')"
-        self._stored = self.scratch.keep(derive(carried, kind=kind), "kind")
+        self._stored = self.scratch.keep(derive(carried, kind=kind), "kind", compact=True)
 
     def stored_lines(self) -> DataFrame:
         """All stored lines as they came, with their file's ``transfer_date``."""

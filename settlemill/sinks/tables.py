@@ -115,6 +115,7 @@ class Table:
         write, counter = Write(), Observation()
         try:
             writer = rows.observe(counter, *named(row_count="count(*)")).write.partitionBy(*self.partition)
+            writer = writer.options(**storage.compact_parquet(self.spark))
             writer.options(partitionOverwriteMode=partitions, **_own_work_folder()).parquet(self.path, mode)
             write.row_count = counter.get["row_count"]
             self.columns = dict(rows.dtypes)

@@ -14,6 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+CODEC_SETTING = "spark.sql.parquet.compression.codec"
 
 _SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
@@ -32,6 +33,13 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def compact_parquet(spark: SparkSession) -> dict[str, str]:
+    """Writer options under which fixed-width records take about half the room; none if the session names a codec."""
+    if spark.conf.get(CODEC_SETTING, None):
+        return {}
+    return {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
+
 class FileSystem:
     """The Hadoop file system of a path, configured as for Spark's own readers and writers. Threads may share it."""
 
@@ -151,10 +159,11 @@ class Scratch:
         """An unused path inside the folder."""
         return f"{self._open()}/{uuid.uuid4().hex}"
 
-    def keep(self, rows: DataFrame, *partition_by: str) -> DataFrame:
-        """Compute ``rows`` now and return them as read from storage."""
+    def keep(self, rows: DataFrame, *partition_by: str, compact: bool = False) -> DataFrame:
+        """Compute ``rows`` now and return them as read from storage. ``compact`` is for bulky text."""
         path = self.new_path()
-        rows.write.partitionBy(*partition_by).parquet(path)
+        options = compact_parquet(self._spark) if compact else {}
+        rows.write.options(**options).partitionBy(*partition_by).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def _open(self) -> str:

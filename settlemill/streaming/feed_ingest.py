@@ -41,7 +41,7 @@ def start_feed_ingest(lines: DataFrame, warehouse: Warehouse, every: str | None
     """Load the files of each increment into all targets and log them, skipping those that others have logged."""
 
     def ingest(arrived: DataFrame, load: Loader, run: AuditedWarehouse) -> None:
-        stored = materialize(arrived)
+        stored = Scratch(run.spark).keep(arrived, compact=True)
         load(stored.select("file_name").distinct(), stored)
 
     return _start_loading(lines, ingest, "feed_ingest", warehouse, every)
@@ -79,7 +79,8 @@ def watch_landing_folder(
             return new_lines
 
         # No filter reaches the source of an increment: each use would open and split all files of both folders again.
-        stored, unreported = concurrently(spark, partial(Scratch(run.spark).keep, arrived, "folder"), find_empty)
+        store = partial(Scratch(run.spark).keep, arrived, "folder", compact=True)
+        stored, unreported = concurrently(spark, store, find_empty)
         settle_outcomes(*concurrently(spark, load_feed, take_in), run)
         if database:
             publish_targets(run, database)

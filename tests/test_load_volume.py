@@ -3,21 +3,28 @@
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from settlemill.operators.blocks import BLOCK_LINES_SETTING, BUNDLE_LINES_SETTING
 from settlemill.operators.feed import Feed, StoredFeed
 from settlemill.operators.targets import WORKER_DETAILS
-from settlemill.plans.loading.run import load_step_audit
+from settlemill.plans.loading.run import load_step_audit, settlement_load_run
 from settlemill.settings import BY_BLOCK
 from settlemill.sinks.tables import Table
 from settlemill.sources.tables import read_table
+from settlemill.storage import CODEC_SETTING
 from tests.support import assert_as_defined, bag, lot, numbered, session_with, write_tables
 
 SETTLEMENT_TABLES = ("employer_headers", "worker_details", "employer_summaries", "validations")
 IN_MANY_TASKS = {BLOCK_LINES_SETTING: 50, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
+def codecs(files):
+    footers = [pq.read_metadata(str(file).removeprefix("file://")) for file in files]
+    return {footer.row_group(0).column(0).compression for footer in footers if footer.num_row_groups}
+
+
 @pytest.fixture
 def data(tmp_path):
     small = [line for n in range(12) for line in numbered(f"{n}.csv", lot(day=20240116 + n % 2 * 100))]
@@ -58,3 +65,15 @@ def test_settlements_reach_their_shelves_unshuffled_and_in_one_file_each(spark,
     assert reshuffled.isdisjoint(SETTLEMENT_TABLES)
     for table in SETTLEMENT_TABLES:
         assert set(Counter(file.parent for file in tmp_path.glob(f"history/{table}/*/*/*.parquet")).values()) == {1}
+
+
+def test_every_stored_copy_of_the_records_is_compact(spark, data, tmp_path):
+    assert_as_defined(settlement_load_run, data, settlement_load_run(spark, data, str(tmp_path)))
+    assert codecs(tmp_path.glob("staging/**/*.parquet")) == codecs(tmp_path.glob("history/**/*.parquet")) == {"ZSTD"}
+    assert codecs(StoredFeed(read_table(spark, data, "feed_lines")).stored_lines().inputFiles()) == {"ZSTD"}
+
+
+def test_a_codec_that_the_session_names_is_kept(spark, tmp_path):
+    session = session_with(spark, {CODEC_SETTING: "snappy"})
+    Table(session, str(tmp_path)).append(session.range(3))
+    assert codecs(tmp_path.glob("*.parquet")) == {"SNAPPY"}
