@@ -20,6 +20,8 @@ DEFAULT_BLOCK_LINES = 16384
 
 BUNDLE_LINES_SETTING = "spark.settlemill.bundleLines"
 DEFAULT_BUNDLE_LINES = 131072
+_SMALL_BUNDLE_LINES = 24576
+_BUNDLES_PER_GROUP = 8
 
 BLOCK_KEY = ["file_name", "block"]
 EARLIER_BLOCKS = "(PARTITION BY file_name ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
@@ -40,13 +42,15 @@ def in_bundles(blocks: DataFrame, lines: str, alike: Sequence[str]) -> DataFrame
     """A row per block of ``lines`` lines, with its ``bundle``: blocks that agree in ``alike``, enough for one task.
 
     Small files share a bundle, and a large file is spread over many. None exceeds the set size by more than a block.
+    A modest load gets smaller bundles, or a few tasks would be left with most of it.
     """
     size = int(blocks.sparkSession.conf.get(BUNDLE_LINES_SETTING, str(DEFAULT_BUNDLE_LINES)))
     if size < 1:
         raise ValueError(f"{BUNDLE_LINES_SETTING} must be at least 1")
     group = ", ".join(alike)
     so_far = f"sum({lines}) OVER (PARTITION BY {group} ORDER BY file_name, block ROWS UNBOUNDED PRECEDING)"
-    return derive(blocks, bundle=f"xxhash64({group}, ({so_far} - ({lines})) div {size})")
+    share = f"greatest(sum({lines}) OVER (PARTITION BY {group}) div {_BUNDLES_PER_GROUP}, {_SMALL_BUNDLE_LINES})"
+    return derive(blocks, bundle=f"xxhash64({group}, ({so_far} - ({lines})) div least({share}, {size}))")
 
 
 def with_file_values(lines: DataFrame, files: DataFrame) -> DataFrame:

@@ -178,7 +178,8 @@ def catalogue_incremental_load(
         files = lines.select("file_name").distinct().join(listing, "file_name", "left")
         files = scratch.keep(files.groupBy("file_name").agg(*named(run_no=f"min(1 + {missed})")))
         for run_no in range(1, len(days) + 2):
-            arriving = attach(lines, files.where(f"run_no = {run_no}"), ["file_name"], "left_semi")
+            # The names are fewer than the landing folder's listing, which the load holds in memory in any case.
+            arriving = attach(lines, files.where(f"run_no = {run_no}").hint("broadcast"), ["file_name"], "left_semi")
             replay.write_feed_files(arriving, f"{landing}/{FEED_FOLDER}")
             is_new = f"processed_at >= {moment(utc_now())}"
             load_landing_folder(spark, landing, output, database=database)

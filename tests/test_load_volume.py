@@ -6,10 +6,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from settlemill.operators.blocks import BLOCK_LINES_SETTING, BUNDLE_LINES_SETTING
+from settlemill import replay
+from settlemill.operators.blocks import BLOCK_LINES_SETTING, BUNDLE_LINES_SETTING, in_bundles
 from settlemill.operators.feed import Feed, StoredFeed
 from settlemill.operators.targets import WORKER_DETAILS
-from settlemill.plans.loading.run import load_step_audit, settlement_load_run
+from settlemill.plans.loading.run import catalogue_incremental_load, load_step_audit, settlement_load_run
 from settlemill.settings import BY_BLOCK
 from settlemill.sinks.tables import Table
 from settlemill.sources.tables import read_table
@@ -77,3 +78,21 @@ def test_a_codec_that_the_session_names_is_kept(spark, tmp_path):
     session = session_with(spark, {CODEC_SETTING: "snappy"})
     Table(session, str(tmp_path)).append(session.range(3))
     assert codecs(tmp_path.glob("*.parquet")) == {"SNAPPY"}
+
+
+def test_a_run_s_files_are_picked_without_shuffling_the_lines_of_all_runs(spark, data, monkeypatch, capsys):
+    def explain_and_stop(lines, folder):
+        lines.explain()
+        raise InterruptedError
+
+    monkeypatch.setattr(replay, "write_feed_files", explain_and_stop)
+    with pytest.raises(InterruptedError):
+        catalogue_incremental_load(session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), data)
+    plan = capsys.readouterr().out
+    assert "LeftSemi" in plan and "hashpartitioning" not in plan
+
+
+@pytest.mark.parametrize(("blocks", "bundles"), [(2, 1), (32, 8), (320, 20)])
+def test_a_modest_run_gets_smaller_bundles(spark, blocks, bundles):
+    rows = spark.range(blocks).selectExpr("'a.csv' AS file_name", "id AS block", "8192 AS lines")
+    assert in_bundles(rows, "lines", ["file_name"]).select("bundle").distinct().count() == bundles
