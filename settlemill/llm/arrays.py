@@ -1,5 +1,7 @@
 """Small conversions between Arrow and numpy for code that runs inside tasks."""
 
+from collections.abc import Iterator, Sequence
+
 import numpy as np
 import pyarrow as pa
 
@@ -37,6 +39,37 @@ def list_array(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row as a batch of its own."""
+    return (batch[row : row + 1] for batch in batches for row in range(len(batch)))
+
+
+def changes(*columns: np.ndarray) -> np.ndarray:
+    """Whether each row is the first, or differs from the one before."""
+    differs = np.zeros(len(columns[0]), bool)
+    differs[:1] = True
+    for values in columns:
+        differs[1:] |= values[1:] != values[:-1]
+    return differs
+
+
+def sorted_places(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """The places of rows of whole numbers from 0, in sorted order. Equal rows keep their order.
+
+    Numpy sorts numbers several times faster than it finds their order. So a row's place is put into the low bits of a
+    number, and as many of the row's bits as fit above it; longer rows are sorted in several steps, from their end.
+    """
+    place_bits = len(columns[0]).bit_length()
+    places, order = np.arange(len(columns[0]), dtype=np.uint64), None
+    for keys in _high_bits(columns, place_bits):
+        keys = keys if order is None else keys.take(order)
+        keys |= places
+        keys.sort()
+        keys &= (1 << place_bits) - 1
+        order = keys.view(np.int64) if order is None else order.take(keys.view(np.int64))
+    return order
+
+
 def mixed(*columns: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each row of some integer columns."""
     state = np.full(len(columns[0]), 0x9E3779B97F4A7C15, np.uint64)
@@ -45,3 +78,19 @@ def mixed(*columns: np.ndarray) -> np.ndarray:
         state *= np.uint64(0xBF58476D1CE4E5B9)
         state ^= state >> np.uint64(29)
     return state
+
+
+def _high_bits(columns: Sequence[np.ndarray], free_bits: int) -> Iterator[np.ndarray]:
+    """The bits of each row from its end, in 64-bit numbers whose lowest ``free_bits`` are 0."""
+    packed, used = np.zeros(len(columns[0]), np.uint64), free_bits
+    for values in reversed(columns):
+        width = int(values.max(initial=0)).bit_length()
+        while width:
+            if used == 64:
+                yield packed
+                packed, used = np.zeros_like(packed), free_bits
+            packed |= np.left_shift(values, used, dtype=np.uint64, casting="unsafe")
+            taken = min(width, 64 - used)
+            used, width = used + taken, width - taken
+            values = values >> taken if width else values
+    yield packed

@@ -20,14 +20,13 @@ def encode_sorted(name: str, values: np.ndarray) -> dict[str, np.ndarray]:
     """The arrays that hold one or more ascending numbers from 0 up to 2 ** 56, under names that begin with ``name``."""
     values = values.astype("<i8")
     width = max(int(values[-1] // len(values)).bit_length() - 1, 0)
-    low_bits = np.unpackbits(values.view(np.uint8).reshape(-1, 8), axis=1, count=width, bitorder="little")
     ones = (values >> width) + np.arange(1, len(values) + 1)
     high_bits = np.zeros((ones[-1] + 2) // 64 * 64 + 64, bool)
     high_bits[ones] = True
     high = np.packbits(high_bits, bitorder="little").view("<u8")
     return {
         f"{name}.shape": np.array([width, values[-1]]),
-        f"{name}.low": np.pad(np.packbits(low_bits, bitorder="little"), (0, 16)),
+        f"{name}.low": np.pad(_packed(values, width), (0, 16)),
         f"{name}.high": high,
         f"{name}.ones": offsets_of(np.bitwise_count(high)).astype(np.uint32),
     }
@@ -44,6 +43,22 @@ class EliasFano:
         self._ones_before = arrays[f"{name}.ones"].astype(np.int64)
         self._zeros_before = 64 * np.arange(len(self._ones_before)) - self._ones_before
 
+    def __len__(self) -> int:
+        return int(self._ones_before[-1])
+
+    def unpacked(self) -> "Unpacked":
+        """All numbers, read in one sweep. For each that costs a small part of what a search does."""
+        values = np.flatnonzero(np.unpackbits(self._high.view(np.uint8), bitorder="little").view(bool))
+        values -= np.arange(1, len(values) + 1)
+        if self._width:
+            values <<= self._width
+            # Every eighth number's low bits begin at the same bit of a byte.
+            for place in range(8):
+                byte, shift = divmod(place * self._width, 8)
+                eighth = values[place::8]
+                eighth |= self._word_from_byte[byte :: self._width][: len(eighth)] >> shift & (1 << self._width) - 1
+        return Unpacked(values)
+
     def at(self, places: np.ndarray) -> np.ndarray:
         """The numbers at some places."""
         word = np.searchsorted(self._ones_before, places, "right") - 1
@@ -75,6 +90,35 @@ class EliasFano:
         return 64 * word + _select(~self._high[word], buckets - self._zeros_before[word]) - buckets
 
 
+class Unpacked:
+    """The searches of ``EliasFano`` in its decoded numbers."""
+
+    def __init__(self, values: np.ndarray):
+        self._values = values
+
+    def at(self, places: np.ndarray) -> np.ndarray:
+        """The numbers at some places."""
+        return self._values.take(places)
+
+    def successor(self, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As ``EliasFano.successor``. It is fastest for targets that lie close together."""
+        start, stop = np.searchsorted(self._values, [targets.min(), targets.max()]) if len(targets) else (0, 0)
+        places = start + np.searchsorted(self._values[start:stop], targets)
+        return places, self._values.take(places, mode="clip") == targets
+
+
+def _packed(values: np.ndarray, width: int) -> np.ndarray:
+    """The lowest ``width`` bits of all values side by side. Every eight values fill ``width`` bytes."""
+    eights = np.pad(values & (1 << width) - 1, (0, -len(values) % 8)).view("<u8").reshape(-1, 8)
+    words = np.zeros((width // 8 + 1, len(eights)), "<u8")
+    for place in range(8):
+        word, shift = divmod(place * width, 64)
+        words[word] |= eights[:, place] << shift
+        if shift + width > 64:
+            words[word + 1] |= eights[:, place] >> 64 - shift
+    return words.T.copy().view(np.uint8)[:, :width].ravel()[: (len(values) * width + 7) // 8]
+
+
 def _select(words: np.ndarray, ranks: np.ndarray) -> np.ndarray:
     """The place of each word's set bit number ``rank``, from 0.
 

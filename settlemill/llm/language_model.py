@@ -8,47 +8,59 @@ down to add-k word probabilities. The model grows with the corpus, so it is neve
 vocabulary table and many Elias-Fano tries (``ngram_trie``) of bounded size. An n-gram lies in the shard of its first
 two words, so frequent words are spread over all shards, and one walk down one trie answers for all orders. To be
 scored, blocks of texts (``ngram_blocks``) send their distinct n-grams to the shards, whose tasks map the tries and
-send back the stored bytes.
+send back the stored bytes. The weights of single words come from the vocabulary, by their ids.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlemill.functions.sql import named
-from settlemill.llm.arrays import binary_array, bytes_of, mixed, offsets_of
+from settlemill.llm.arrays import binary_array, bytes_of, changes, mixed, offsets_of, single_rows, sorted_places
 from settlemill.llm.columns import column
 from settlemill.llm.files import map_arrays, write_arrays
 from settlemill.llm.ngram_blocks import (
     BlockNgrams,
+    Outgoing,
     message_schema,
     messages,
-    numbered_blocks,
     shard_of,
     token_blocks,
     word_columns,
-    word_counts,
+    word_messages,
+)
+from settlemill.llm.ngram_trie import (
+    CERTAIN,
+    build_trie,
+    code_names,
+    codebook,
+    distinct_rows,
+    look_up,
+    quantise,
+    ranks_of,
 )
-from settlemill.llm.ngram_trie import build_trie, code_names, codebook, distinct_rows, look_up, quantise
 from settlemill.llm.varint import decode_runs
+from settlemill.llm.vocabulary import bucket_count, numbered_blocks, vocabulary_parcels, word_counts
 from settlemill.operators.numbering import number_rows
 from settlemill.settings import overridden
 from settlemill.storage import Scratch, materialize, new_folder, qualified
 
 BLOCK_BYTES = 10 << 20
 _QUESTIONS_PER_TASK = 2_000_000
+_VOCABULARY_BATCHES_AT_ONCE = 100
 
 _SETTINGS = {
     # Every step here ends in a written table, so its shuffle files are of no use afterwards.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-    # Words are not sorted to meet the vocabulary, if its partitions turn out small enough to be hashed.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Blocks, messages and words never repeat, so Parquet need not look for repeats.
+    "parquet.enable.dictionary": "false",
 }
 
 
@@ -89,10 +101,19 @@ class _Layout:
         return [decode_runs(received[name], self.id_type) for name in word_columns(self.order)]
 
 
+@dataclass(frozen=True)
+class NumberedTexts:
+    """Texts as blocks of the word ids of the model in ``folder``."""
+
+    blocks: DataFrame
+    folder: str
+
+
 class LanguageModel:
-    """The model that ``fit_language_model`` left in ``folder``."""
+    """The model that ``fit_language_model`` left in ``folder``, and the ``texts`` that it read, if it kept them."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, texts: NumberedTexts | None = None):
+        self.texts = texts
         settings = spark.read.schema("order int, shard_tokens long").json(f"{folder}/settings").first()
         self.vocabulary = spark.read.parquet(f"{folder}/vocabulary")
         self._layout = _layout_of(self.vocabulary, qualified(spark, folder), *settings)
@@ -100,7 +121,7 @@ class LanguageModel:
 
     def score(
         self,
-        docs: DataFrame,
+        docs: DataFrame | NumberedTexts,
         id_column: str = "doc_id",
         text_column: str = "text",
         add_k: float = 0.1,
@@ -111,40 +132,56 @@ class LanguageModel:
 
         ``word_score`` takes the tokens one by one, each with (count + k) / (N + k (V + 1)); ``score`` is the whole
         model's. The texts are shared among up to ``passes`` jobs, which divides the disk that shuffles take at once.
+        ``docs`` is any table, or this model's ``texts``, whose words need not be found and numbered again.
 
         A null text is an empty one, and has only its end token. Rows are scored one by one and in full, whether ids
         repeat or are null. Other columns are ignored, and an empty table gives no rows.
         """
-        spark = docs.sparkSession
+        spark, layout = self.vocabulary.sparkSession, self._layout
+        is_numbered = isinstance(docs, NumberedTexts)
+        if is_numbered and docs.folder != layout.folder:
+            raise ValueError(f"these texts have the word ids of another model, {docs.folder}")
         with overridden(spark, _SETTINGS), Scratch(spark) as scratch:
-            blocks = scratch.keep(token_blocks(docs, column(id_column), text_column, block_bytes).drop("counts"))
+            if is_numbered:
+                blocks = docs.blocks
+            else:
+                blocks = scratch.keep(token_blocks(docs, column(id_column), text_column, F.lit(True), block_bytes))
             tokens = blocks.selectExpr("explode(lengths) AS tokens").agg(F.sum("tokens")).first()[0] or 0
             tasks = tokens / _QUESTIONS_PER_TASK
             passes = max(1, min(passes, int(tasks / spark.sparkContext.defaultParallelism)))
-            shares = (blocks.where(f"block % {passes} = {turn}") for turn in range(passes))
-            scores = [self._score_blocks(share, tasks / passes, add_k) for share in shares]
+            shares = [blocks.where(f"block % {passes} = {turn}") for turn in range(passes)]
+            buckets = bucket_count(_distinct_words(blocks) // passes + layout.words)
+            known = None if is_numbered else scratch.keep(vocabulary_parcels(self.vocabulary, buckets))
+            weights = scratch.keep(_weight_messages(self.vocabulary, buckets))
+            scores = []
+            for share in shares:
+                with Scratch(spark) as turn:
+                    numbered = share if is_numbered else turn.keep(numbered_blocks(share, known, buckets))
+                    word_weights = _word_weights(numbered, weights, buckets)
+                    scores.append(self._score_blocks(numbered, word_weights, buckets, tasks / passes, add_k))
         return reduce(DataFrame.union, scores).withColumnRenamed("id", id_column)
 
-    def _score_blocks(self, blocks: DataFrame, tasks: float, add_k: float) -> DataFrame:
+    def _score_blocks(
+        self, blocks: DataFrame, word_weights: DataFrame, buckets: int, tasks: float, add_k: float
+    ) -> DataFrame:
         layout = self._layout
         questions = f"{message_schema(layout.order)}, asker long, lane long"
         codes = ", ".join(f"{name} binary" for name in code_names(layout.order))
         id_type = blocks.schema["ids"].dataType.elementType.simpleString()
-        with Scratch(blocks.sparkSession) as scratch:
-            blocks = scratch.keep(numbered_blocks(blocks, self.vocabulary.select("word", "word_id", "weight")))
-            answers = (
-                blocks.mapInArrow(partial(_ask, layout, tasks), questions)
-                .groupBy("shard", "lane")
-                .applyInArrow(lambda asked: _answer(layout, asked), f"asker long, shard int, {codes}")
-            )
-            return materialize(
-                blocks.groupBy("block")
-                .cogroup(answers.groupBy("asker"))
-                .applyInArrow(
-                    lambda block, answered: _interpolate(layout, add_k, block, answered),
-                    f"id {id_type}, n_tokens long, n_known long, word_score double, score double",
-                )
+        answers = (
+            blocks.mapInArrow(partial(_ask, layout, tasks), questions)
+            .groupBy("shard", "lane")
+            .applyInArrow(lambda asked: _answer(layout, asked), f"asker long, shard int, {codes}")
+            .unionByName(word_weights, allowMissingColumns=True)
+        )
+        return materialize(
+            blocks.groupBy("block")
+            .cogroup(answers.groupBy("asker"))
+            .applyInArrow(
+                lambda block, answered: _interpolate(layout, buckets, add_k, block, answered),
+                f"id {id_type}, n_tokens long, n_known long, word_score double, score double",
             )
+        )
 
 
 def fit_language_model(
@@ -155,12 +192,18 @@ def fit_language_model(
     text_column: str = "text",
     shard_tokens: int = 1_500_000,
     block_bytes: int = BLOCK_BYTES,
+    held_out: Column | None = None,
+    keep_in: Scratch | None = None,
+    id_column: str = "doc_id",
 ) -> LanguageModel:
     """Count all n-grams of all texts up to ``order``, and store the model in ``folder``, which must be new or empty.
 
     There is a shard for every ``shard_tokens`` tokens. Without a ``discount``, each shard estimates one per order
     from its own n-grams. The distinct successors of one word pair must fit into one task.
 
+    Nothing is learnt from rows for which ``held_out`` is true. With ``keep_in``, all rows stay in that scratch folder
+    under their ``id_column``, as the model's ``texts``. A corpus that is then scored is so read only once.
+
     A null text is an empty one, and repeated rows count each time. Other columns are ignored. A model of no texts
     knows no word, and gives every text the probability 1.
     """
@@ -168,24 +211,26 @@ def fit_language_model(
         raise ValueError("the order must be 2 or more, and the discount from 0.01 to 0.99")
     spark = docs.sparkSession
     folder = new_folder(spark, folder)
+    doc_id, held_out = column(id_column) if keep_in else F.lit(0), F.lit(held_out).eqNullSafe(True)
     with overridden(spark, _SETTINGS), Scratch(spark) as scratch:
         with Scratch(spark) as spelled:
-            blocks = spelled.keep(token_blocks(docs, F.lit(0), text_column, block_bytes).drop("ids"))
-            counted = spelled.keep(word_counts(blocks))
-            vocabulary = scratch.keep(number_rows(counted, [F.desc("count"), "word"], "word_id", scratch=spelled))
-            blocks = scratch.keep(numbered_blocks(blocks, vocabulary.drop("count")))
+            blocks = spelled.keep(token_blocks(docs, doc_id, text_column, held_out, block_bytes))
+            buckets = bucket_count(_distinct_words(blocks))
+            with Scratch(spark) as ranking:
+                counted = ranking.keep(word_counts(blocks, buckets))
+                vocabulary = scratch.keep(number_rows(counted, [F.desc("count"), "word"], "word_id", scratch=ranking))
+            known = vocabulary_parcels(vocabulary, buckets)
+            blocks = (keep_in or scratch).keep(numbered_blocks(blocks, known, buckets))
         layout = _layout_of(vocabulary, folder, order, shard_tokens)
         spared = scratch.keep(_build_shards(blocks, layout, discount))
+        _weighted(vocabulary, spared, layout).write.parquet(f"{folder}/vocabulary")
+    spark.sql(f"SELECT {order} AS order, {shard_tokens} AS shard_tokens").write.json(f"{folder}/settings")
+    return LanguageModel(spark, folder, NumberedTexts(blocks, folder) if keep_in else None)
 
-        @F.arrow_udf("int")
-        def weight(shares: pa.Array) -> pa.Array:
-            return pa.array(quantise(shares.to_numpy(), layout.decades), pa.int32())
 
-        shares = vocabulary.join(spared.groupBy("word_id").agg(*named(spared="sum(thousandths) / 1000")), "word_id")
-        weighted = shares.select("word", "word_id", "count", weight(F.expr("spared / count")).alias("weight"))
-        weighted.write.parquet(f"{folder}/vocabulary")
-    spark.sql(f"SELECT {order} AS order, {shard_tokens} AS shard_tokens").write.json(f"{folder}/settings")
-    return LanguageModel(spark, folder)
+def _distinct_words(blocks: DataFrame) -> int:
+    """How many words the blocks send to the vocabulary."""
+    return blocks.agg(F.sum("distinct_words")).first()[0] or 0
 
 
 def _layout_of(vocabulary: DataFrame, folder: str, order: int, shard_tokens: int) -> _Layout:
@@ -196,7 +241,7 @@ def _layout_of(vocabulary: DataFrame, folder: str, order: int, shard_tokens: int
 
 
 def _build_shards(blocks: DataFrame, layout: _Layout, discount: float | None) -> DataFrame:
-    """Write every shard's trie, and give the ``thousandths`` of a count that it spared for each ``word_id``.
+    """Write every shard's trie, and give messages with the ``thousandths`` of a count that it spared for each word.
 
     A hot word pair would bring its successors from every block to one task. So whatever a block has too much of
     for one shard is first summed elsewhere, spread by the whole n-gram.
@@ -212,72 +257,124 @@ def _build_shards(blocks: DataFrame, layout: _Layout, discount: float | None) ->
         ngrams, counts = _summed(layout, received)
         trie, words, spared = build_trie(ngrams, counts, layout.counts_of(ngrams[0]), discount, layout.decades)
         write_arrays(layout.trie_path(received["shard"][0].as_py()), trie)
-        return pa.table({"word_id": words.astype(np.int64), "thousandths": np.rint(1000 * spared).astype(np.int64)})
+        return pa.table(word_messages(words, layout.shards, thousandths=np.rint(1000 * spared).astype(np.int64)))
 
     by_shard = direct.union(summed).union(every_shard).groupBy("shard")
-    return by_shard.applyInArrow(build, "word_id long, thousandths long")
+    return by_shard.applyInArrow(build, message_schema(1, "thousandths"))
+
+
+def _weighted(vocabulary: DataFrame, spared: DataFrame, layout: _Layout) -> DataFrame:
+    """``vocabulary`` with each word's ``weight`` as a context: the share of its count that all shards spared."""
+
+    def weigh(words: pa.Table, received: pa.Table) -> pa.Table:
+        sums = np.bincount(decode_runs(received["word0"]), decode_runs(received["thousandths"]))
+        shares = sums[words["word_id"].to_numpy() // layout.shards] / 1000 / words["count"].to_numpy()
+        weights = pa.array(quantise(shares, layout.decades), pa.int32())
+        return words.select(["word", "word_id", "count"]).append_column("weight", weights)
+
+    homes = vocabulary.withColumn("home", F.expr(f"int(word_id % {layout.shards})")).groupBy("home")
+    schema = "word string, word_id long, count long, weight int"
+    return homes.cogroup(spared.groupBy("shard")).applyInArrow(weigh, schema)
 
 
 def _count(layout: _Layout, crowded: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each block's n-gram counts, either for the shards of which it has unusually many n-grams, or for the others."""
-    for block in _single_rows(batches):
+    for block in single_rows(batches):
         ngrams = layout.ngrams_of_block(block)
-        is_crowded = np.bincount(ngrams.shards) > 2 * len(ngrams.shards) / layout.shards + 4
-        places = np.flatnonzero((is_crowded == crowded).take(ngrams.shards))
-        shards = shard_of(ngrams.at(places), layout.shards) if crowded else ngrams.shards.take(places)
-        rows, ranks = distinct_rows([shards, *(words.take(places) for words in ngrams.local)])
-        yield pa.record_batch(messages(shards[rows], ngrams.at(places[rows]), counts=np.bincount(ranks)))
+        shards, *words = (values[: block["train_tokens"][0].as_py()] for values in [ngrams.shards, *ngrams.words])
+        is_wanted = (np.bincount(shards) > 2 * len(shards) / layout.shards + 4) == crowded
+        if not is_wanted.any():
+            continue
+        if not is_wanted.all():
+            places = np.flatnonzero(is_wanted.take(shards))
+            shards, words = shards.take(places), [values.take(places) for values in words]
+        outgoing = Outgoing(shard_of(words, layout.shards) if crowded else shards, words)
+        yield pa.record_batch(outgoing.messages(counted=True))
 
 
 def _summed(layout: _Layout, received: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
     """The distinct n-grams of some messages in sorted order, and their counts."""
     ngrams = layout.ngrams_of_messages(received)
-    rows, ranks = distinct_rows(ngrams)
-    return [words[rows] for words in ngrams], np.bincount(ranks, decode_runs(received["counts"])).astype(np.int64)
+    order = sorted_places(ngrams)
+    ngrams = [words.take(order) for words in ngrams]
+    firsts = np.flatnonzero(changes(*ngrams))
+    running = offsets_of(decode_runs(received["counts"]).take(order))
+    return [words.take(firsts) for words in ngrams], np.diff(running.take(firsts), append=running[-1])
 
 
 def _pass_on(layout: _Layout, received: pa.Table) -> pa.Table:
-    ngrams, counts = _summed(layout, received)
+    ngrams = layout.ngrams_of_messages(received)
     shards = shard_of(ngrams[:2], layout.shards)
-    rows = np.argsort(shards, kind="stable")
-    return pa.table(messages(shards[rows], [words[rows] for words in ngrams], counts=counts[rows]))
+    rows, ranks = distinct_rows([shards, *ngrams])
+    counts = np.bincount(ranks, decode_runs(received["counts"])).astype(np.int64)
+    return pa.table(messages(shards[rows], [words[rows] for words in ngrams], counts=counts))
+
+
+def _weight_messages(vocabulary: DataFrame, buckets: int) -> DataFrame:
+    """The ``weight`` of every word id, in messages to so many buckets."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in map(pa.concat_batches, batched(batches, _VOCABULARY_BATCHES_AT_ONCE)):
+            word_ids, weights = words["word_id"].to_numpy(), words["weight"].to_numpy()
+            yield pa.record_batch(word_messages(word_ids, buckets, weight=weights))
 
+    return vocabulary.select("word_id", "weight").mapInArrow(send, message_schema(1, "weight"))
 
-def _questions(ngrams: BlockNgrams) -> tuple[np.ndarray, np.ndarray]:
-    """A place of each distinct n-gram, in the order in which they are asked, and which of them is at each place."""
-    return distinct_rows([ngrams.shards, *ngrams.local])
+
+def _word_weights(blocks: DataFrame, weights: DataFrame, buckets: int) -> DataFrame:
+    """What each bucket of some ``_weight_messages`` answers each block: a byte for each of its known words there."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in single_rows(batches):
+            word_ids = decode_runs(block["word_id"])
+            asked = word_messages(word_ids[word_ids > 0], buckets)
+            yield pa.record_batch(asked | {"asker": np.full(len(asked["shard"]), block["block"][0].as_py())})
+
+    def answer(asked: pa.Table, known: pa.Table) -> pa.Table:
+        words = decode_runs(known["word0"])
+        codes = np.zeros(words.max() + 1, np.uint8)
+        codes[words] = decode_runs(known["weight"])
+        found = binary_array(codes[decode_runs(asked["word0"])], offsets_of(asked["size"].to_numpy()))
+        return pa.table({"asker": asked["asker"], "shard": asked["shard"], "weights0": found})
+
+    asked = blocks.select("block", "word_id").mapInArrow(ask, f"{message_schema(1)}, asker long").groupBy("shard")
+    return asked.cogroup(weights.groupBy("shard")).applyInArrow(answer, "asker long, shard int, weights0 binary")
 
 
 def _ask(layout: _Layout, tasks: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Any task can map any trie, so a shard gets as many lanes as its share of the questions is of all ``tasks``."""
-    for block in _single_rows(batches):
+    for block in single_rows(batches):
         ngrams = layout.ngrams_of_block(block)
-        rows, ranks = _questions(ngrams)
-        asked = messages(ngrams.shards[rows], ngrams.at(rows))
-        lanes = np.ceil(tasks * asked["size"].to_numpy() / len(ranks)).astype(np.uint64)
+        asked = Outgoing(ngrams.shards, ngrams.words).messages()
+        lanes = np.ceil(tasks * asked["size"].to_numpy() / len(ngrams.shards)).astype(np.uint64)
         askers = np.full(len(lanes), block["block"][0].as_py())
         yield pa.record_batch(asked | {"asker": askers, "lane": (mixed(askers) % lanes).astype(np.int64)})
 
 
 def _answer(layout: _Layout, asked: pa.Table) -> pa.Table:
     ngrams = layout.ngrams_of_messages(asked)
-    rows, ranks = distinct_rows(ngrams)
+    rows = sorted_places(ngrams[:2])
     codes = look_up(map_arrays(layout.trie_path(asked["shard"][0].as_py())), [words[rows] for words in ngrams])
     offsets = offsets_of(asked["size"].to_numpy())
-    answers = {name: binary_array(values[ranks], offsets) for name, values in codes.items()}
+    for values in codes.values():
+        values[rows] = values.copy()
+    answers = {name: binary_array(values, offsets) for name, values in codes.items()}
     return pa.table({"asker": asked["asker"], "shard": asked["shard"], **answers})
 
 
-def _interpolate(layout: _Layout, add_k: float, block: pa.Table, answers: pa.Table) -> pa.Table:
+def _interpolate(layout: _Layout, buckets: int, add_k: float, block: pa.Table, answers: pa.Table) -> pa.Table:
     """Raise each token's probability order by order. The n-gram that begins k tokens earlier answers for level k."""
     ngrams = layout.ngrams_of_block(block)
-    ranks, answers = _questions(ngrams)[1], answers.sort_by("shard")
-    codes = {name: bytes_of(answers[name])[0][ranks] for name in code_names(layout.order)}
-    codes["weights0"] = decode_runs(block["weight"], np.uint8).take(ngrams.tokens)
-    counts = layout.counts_of(ngrams.word_ids).take(ngrams.tokens[1:])
+    asked = Outgoing(ngrams.shards, ngrams.words)
+    ranks, answers = ranks_of(asked.order, asked.is_new), answers.sort_by("shard")
+    codes = {name: bytes_of(answers[name].drop_null())[0].take(ranks) for name in code_names(layout.order)}
+    known, weights = np.flatnonzero(ngrams.word_ids), np.full(len(ngrams.word_ids), CERTAIN, np.uint8)
+    weights[known[sorted_places([ngrams.word_ids[known] % buckets])]] = bytes_of(answers["weights0"].drop_null())[0]
+    codes["weights0"] = weights.take(ngrams.tokens)
+    counts, predicted = layout.counts_of(ngrams.word_ids), ngrams.tokens[1:]
     starts = offsets_of(block["lengths"][0].values.to_numpy())[:-1]
 
-    probabilities = (counts + add_k) / (layout.tokens + add_k * (layout.words + 1))
+    probabilities = ((counts + add_k) / (layout.tokens + add_k * (layout.words + 1))).take(predicted)
     word_scores = np.add.reduceat(np.log10(probabilities), starts)
     value_of = codebook(layout.decades)
     for level in range(1, layout.order):
@@ -288,12 +385,8 @@ def _interpolate(layout: _Layout, add_k: float, block: pa.Table, answers: pa.Tab
         {
             "id": block["ids"][0].values,
             "n_tokens": block["lengths"][0].values,
-            "n_known": np.add.reduceat(counts > 0, starts, dtype=np.int64),
+            "n_known": np.add.reduceat((counts > 0).take(predicted), starts, dtype=np.int64),
             "word_score": word_scores,
             "score": np.add.reduceat(np.log10(np.minimum(probabilities, 1)), starts),
         }
     )
-
-
-def _single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[row : row + 1] for batch in batches for row in range(len(batch)))

@@ -2,7 +2,7 @@
 
 A block is one row that holds many whole texts as a stream of tokens, with a boundary token before the first text
 and after each. As a context the boundary means "start", as a prediction "end". Working on blocks pre-aggregates
-everything: a word or an n-gram leaves a block once, however often the block holds it.
+everything: a word, and nearly every n-gram, leaves a block once, however often the block holds it.
 """
 
 from collections.abc import Iterator, Sequence
@@ -13,105 +13,111 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 
-from settlemill.functions.sql import named
-from settlemill.llm.arrays import list_array, mixed, offsets_of
+from settlemill.llm.arrays import binary_array, bytes_of, changes, list_array, mixed, offsets_of, sorted_places
 from settlemill.llm.columns import type_of
 from settlemill.llm.varint import decode_runs, encode_runs
 from settlemill.llm.words import split_words, text_chunks, whole_text
 
-BOUNDARY = ""
-_WORDS = "split(words, ' ')"
-
 # A prime, so that the remainders of block numbers are even however few blocks a partition has.
 _BLOCKS_PER_PARTITION = 1_000_003
+_ROWS_IN_CACHE = 1 << 15
 
 
-def token_blocks(docs: DataFrame, doc_id: Column, text_column: str, block_bytes: int) -> DataFrame:
+def token_blocks(docs: DataFrame, doc_id: Column, text_column: str, held_out: Column, block_bytes: int) -> DataFrame:
     """A row per ``block``, with its texts' ``ids`` and ``lengths`` in tokens, and A-Z in lower case.
 
-    ``words`` are its ``distinct_words``, joined by spaces, ``counts`` their counts, and ``tokens`` places among them.
+    ``words`` are the bytes of its ``distinct_words`` end to end, which have ``word_sizes`` and ``counts``. The first is
+    the boundary, an empty word. ``tokens`` are places among them. Texts that are ``held_out`` come last, and only the
+    ``train_tokens`` before them are counted.
     """
-    texts = docs.select(doc_id.alias("id"), whole_text(text_column).alias("text"))
+    texts = docs.select(doc_id.alias("id"), whole_text(text_column).alias("text"), held_out.alias("held_out"))
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() * _BLOCKS_PER_PARTITION
         for block, chunk in enumerate(text_chunks(batches, block_bytes), first):
+            chunk = chunk.sort_by("held_out")
             words, offsets = split_words(pc.ascii_lower(chunk["text"]))
             words = words.dictionary_encode()
             tokens = np.insert(words.indices.to_numpy() + 1, offsets, 0)
-            lists = {"ids": chunk["id"], "lengths": np.diff(offsets) + 1, "counts": np.bincount(tokens[1:])}
-            lists["words"] = pa.concat_arrays([pa.array([BOUNDARY], words.dictionary.type), words.dictionary])
+            data, starts = bytes_of(words.dictionary)
+            lists = {"ids": chunk["id"], "lengths": np.diff(offsets) + 1}
+            train_tokens = lists["lengths"][: chunk["held_out"].false_count].sum()
+            counts = np.bincount(tokens[1 : train_tokens + 1], minlength=len(starts))
+            runs = {"word_sizes": np.diff(starts, prepend=0), "counts": counts, "tokens": tokens}
             row = {name: list_array(values, offsets_of([len(values)])) for name, values in lists.items()}
-            row["words"] = pc.binary_join(row["words"], " ")
-            row["tokens"] = encode_runs(tokens, offsets_of([len(tokens)]))
-            yield pa.record_batch({"block": [block], "distinct_words": [len(lists["words"])], **row})
+            row["words"] = binary_array(data, offsets_of([len(data)]))
+            row |= {name: encode_runs(values, offsets_of([len(values)])) for name, values in runs.items()}
+            head = {"block": [block], "distinct_words": [len(starts)], "train_tokens": [train_tokens]}
+            yield pa.record_batch(head | row)
 
     return texts.mapInArrow(
         tokenise,
-        f"block long, distinct_words long, ids array<{type_of(texts, 'id')}>, lengths array<long>, "
-        "counts array<long>, words string, tokens binary",
+        f"block long, distinct_words long, train_tokens long, ids array<{type_of(texts, 'id')}>, "
+        "lengths array<long>, words binary, word_sizes binary, counts binary, tokens binary",
     )
 
 
-def word_counts(blocks: DataFrame) -> DataFrame:
-    """Each ``word`` of any block, the boundary included, and its ``count`` in all."""
-    counted = blocks.selectExpr(f"inline(arrays_zip({_WORDS}, counts)) AS (word, count)")
-    return counted.groupBy("word").agg(*named(count="sum(count)"))
-
-
-def numbered_blocks(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """``blocks`` with each whole-number column of ``vocabulary`` in place of ``words``; 0 for an unknown ``word``.
-
-    The vocabulary grows with the corpus, so it is joined. No word is hot, since each block asks for it once.
-    """
-    facts = [name for name in vocabulary.columns if name != "word"]
-    known = blocks.selectExpr("block AS asker", f"posexplode({_WORDS}) AS (place, word)").join(vocabulary, "word")
-    streams = blocks.drop("words", "counts")
-
-    def number(block: pa.Table, answers: pa.Table) -> pa.Table:
-        size = block["distinct_words"][0].as_py()
-        for name in facts:
-            values = np.zeros(size, np.int64)
-            values[answers["place"].to_numpy()] = answers[name].to_numpy()
-            block = block.append_column(name, encode_runs(values, offsets_of([size])))
-        return block
+class BlockNgrams:
+    """The ``words`` of the n-grams that begin at each token of a numbered block but the last, and their ``shards``."""
 
-    schema = ", ".join([*map(" ".join, streams.dtypes), *(f"{name} binary" for name in facts)])
-    return streams.groupBy("block").cogroup(known.drop("word").groupBy("asker")).applyInArrow(number, schema)
+    def __init__(self, block: pa.Table | pa.RecordBatch, order: int, shards: int, id_type: type):
+        self.tokens = decode_runs(block["tokens"], np.int32).astype(np.intp)
+        self.word_ids = decode_runs(block["word_id"], id_type)
+        self.words = _windows(self.word_ids.take(self.tokens), block["lengths"][0].values.to_numpy(), order)
+        self.shards = shard_of(self.words[:2], shards)
 
 
-class BlockNgrams:
-    """The n-grams that begin at each token of a numbered block but the last, and the ``shards`` they belong to.
+class Outgoing:
+    """N-grams in the ``order`` of their ``shards``, where each that ``is_new`` stands for its repeats after it.
 
-    They are ``local``: a word is its place in the block, from 1. Such small numbers sort faster than word ids.
+    Within a shard they go by a hash that is short enough to be sorted in one step. The rare n-grams that share a hash
+    may take turns and so be sent more than once, but none is ever taken for another.
     """
 
-    def __init__(self, block: pa.Table | pa.RecordBatch, order: int, shards: int, id_type: type):
-        self.tokens = decode_runs(block["tokens"], np.int32)
-        self.word_ids = decode_runs(block["word_id"], id_type)
-        self.local = _windows(self.tokens + 1, block["lengths"][0].values.to_numpy(), order)
-        stream = self.word_ids.take(self.tokens)
-        self.shards = shard_of([stream[:-1], stream[1:]], shards)
-
-    def at(self, places: np.ndarray) -> list[np.ndarray]:
-        """The word ids of the n-grams that begin at some places."""
-        word_ids = np.pad(self.word_ids, (1, 0))
-        return [word_ids.take(words.take(places)) for words in self.local]
+    def __init__(self, shards: np.ndarray, ngrams: Sequence[np.ndarray]):
+        hashes = np.zeros(len(shards), np.uint32)
+        for words in ngrams:
+            hashes ^= words.astype(np.uint32)
+            hashes *= np.uint32(0x9E3779B1)
+        hashes >>= min(max(int(shards.max(initial=0)).bit_length() + len(shards).bit_length() - 32, 0), 16)
+        self.order = sorted_places([shards, hashes])
+        self._shards, self._ngrams = shards, [words.take(self.order) for words in ngrams]
+        self.is_new = changes(*self._ngrams)
+
+    def messages(self, counted: bool = False) -> dict[str, pa.Array]:
+        """The ``messages`` of the new n-grams; if ``counted``, with the ``counts`` that they stand for."""
+        firsts = np.flatnonzero(self.is_new)
+        more = {"counts": np.diff(firsts, append=len(self.order)).astype(np.int32)} if counted else {}
+        sizes = np.diff(np.searchsorted(firsts, offsets_of(np.bincount(self._shards))))
+        shards = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        return messages(shards, [words.take(firsts) for words in self._ngrams], **more)
 
 
 def shard_of(words: Sequence[np.ndarray], shards: int) -> np.ndarray:
     """The shard that each row of word ids hashes to."""
-    return (mixed(*words).astype(np.uint32) % np.uint32(shards)).view(np.int32)
+    found = np.empty(len(words[0]), np.int32)
+    for start in range(0, len(found), _ROWS_IN_CACHE):
+        hashes = mixed(*(values[start : start + _ROWS_IN_CACHE] for values in words)).astype(np.uint32)
+        found[start : start + _ROWS_IN_CACHE] = hashes - hashes // shards * shards
+    return found
 
 
 def messages(shards: np.ndarray, ngrams: Sequence[np.ndarray], **more: np.ndarray) -> dict[str, pa.Array]:
     """One message for each of the ascending ``shards``: its ``size`` in n-grams, and each of their columns."""
-    offsets = np.append(np.flatnonzero(np.diff(shards, prepend=-1)), len(shards))
+    offsets = np.append(np.flatnonzero(changes(shards)), len(shards))
     columns = dict(zip(word_columns(len(ngrams)), ngrams)) | more
     heads = {"shard": pa.array(shards[offsets[:-1]]), "size": pa.array(np.diff(offsets))}
     return heads | {name: encode_runs(values, offsets) for name, values in columns.items()}
 
 
+def word_messages(word_ids: np.ndarray, shards: int, **more: np.ndarray) -> dict[str, pa.Array]:
+    """``messages`` about single words. The remainder of an id by ``shards`` is its shard, and the quotient is sent."""
+    quotients, homes = np.divmod(word_ids, shards)
+    rows = sorted_places([homes])
+    more = {name: values[rows] for name, values in more.items()}
+    return messages(homes[rows].astype(np.int32), [quotients[rows]], **more)
+
+
 def message_schema(order: int, *more: str) -> str:
     """The schema of ``messages``."""
     return ", ".join(["shard int", "size long", *(f"{name} binary" for name in [*word_columns(order), *more])])

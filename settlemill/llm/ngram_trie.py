@@ -13,11 +13,12 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 
-from settlemill.llm.arrays import offsets_of
-from settlemill.llm.elias_fano import EliasFano, encode_sorted
+from settlemill.llm.arrays import changes, offsets_of, sorted_places
+from settlemill.llm.elias_fano import EliasFano, Unpacked, encode_sorted
 
 CERTAIN, IMPOSSIBLE = 0, 255
 _LOOKUPS_AT_ONCE = 1 << 14
+_MOST_UNPACKED_PER_LOOKUP = 8
 
 
 def quantise(probabilities: np.ndarray, decades: float) -> np.ndarray:
@@ -31,25 +32,17 @@ def codebook(decades: float) -> np.ndarray:
 
 
 def distinct_rows(columns: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """One place of each distinct row, in sorted order, and the rank of every row among those.
+    """One place of each distinct row, in sorted order, and the rank of every row among those."""
+    order = sorted_places(columns)
+    is_new = changes(*(values.take(order) for values in columns))
+    return order.take(np.flatnonzero(is_new)), ranks_of(order, is_new)
 
-    Columns are packed into one integer while they fit, because that sorts many times faster. To make room, the
-    first is replaced by its ranks where a table of its values can give those without sorting.
-    """
-    keys = columns[0].astype(np.int64)
-    if (size := keys.max(initial=0) + 1) < 8 * len(keys):
-        occurs = np.zeros(size, bool)
-        occurs[keys] = True
-        ranks = np.empty(size, np.int32)
-        ranks[np.flatnonzero(occurs)] = np.arange(np.count_nonzero(occurs))
-        keys[:] = ranks[keys]
-    for values in columns[1:]:
-        size = int(values.max(initial=0)) + 1
-        if (int(keys.max(initial=0)) + 1) * size >= 2**63:
-            keys = _ranked(keys)[1]
-        keys *= size
-        keys += values
-    return _ranked(keys)
+
+def ranks_of(order: np.ndarray, is_new: np.ndarray) -> np.ndarray:
+    """For each place, the number of the run in which ``order`` has it."""
+    ranks = np.empty(len(order), np.int32)
+    ranks[order] = np.cumsum(is_new, dtype=np.int32)
+    return np.subtract(ranks, 1, dtype=np.int64)
 
 
 def build_trie(
@@ -63,17 +56,18 @@ def build_trie(
     arrays = {}
     parents, parent_count = np.zeros(len(counts), np.int64), 1
     for level, words in enumerate(ngrams):
-        is_new = (words > 0) & (_changes(parents) | _changes(words))
+        is_new = (words > 0) & changes(parents, words)
         firsts, nodes = np.flatnonzero(is_new), np.cumsum(is_new) - 1
         parent_of = parents[firsts]
         successors = np.bincount(parent_of, minlength=parent_count)
-        steps = np.where(_changes(parent_of), words[firsts], np.diff(words[firsts], prepend=0))
+        steps = words[firsts]
+        steps[1:] -= steps[:-1] * (parent_of[1:] == parent_of[:-1])
         arrays |= encode_sorted(f"words{level}", offsets_of(steps))
         arrays |= encode_sorted(f"pointers{level}", offsets_of(successors))
         if level == 0:
             first_words, totals = words[firsts], first_counts[firsts]
         else:
-            node_counts = np.bincount(nodes[words > 0], counts[words > 0], len(firsts))
+            node_counts = np.diff(offsets_of(counts * (words > 0)).take(np.append(firsts, len(words))))
             taken = _estimated_discount(node_counts) if discount is None else discount
             if level == 1:
                 spared = taken * successors
@@ -90,11 +84,17 @@ def look_up(arrays: Mapping[str, np.ndarray], ngrams: Sequence[np.ndarray]) -> d
     """The bytes stored for every beginning of each n-gram, by the names in ``code_names``.
 
     An n-gram that is not there is impossible by itself, and as a context leaves all weight to the lower order.
-    Neighbours that begin alike share their way down, so sorted n-grams are found fastest.
+    Neighbours that begin alike share their way down, so sorted n-grams are found fastest. A sequence that
+    the n-grams would visit much of is decoded in one sweep, so memory goes by their number and not by the trie's size.
     """
     count, order = len(ngrams[0]), len(ngrams)
     codes = {name: np.full(count, CERTAIN if "weights" in name else IMPOSSIBLE, np.uint8) for name in code_names(order)}
-    levels = [(EliasFano(f"pointers{level}", arrays), EliasFano(f"words{level}", arrays)) for level in range(order)]
+
+    def sequence(name: str) -> EliasFano | Unpacked:
+        coded = EliasFano(name, arrays)
+        return coded.unpacked() if len(coded) <= _MOST_UNPACKED_PER_LOOKUP * count else coded
+
+    levels = [(sequence(f"pointers{level}"), sequence(f"words{level}")) for level in range(order)]
     for start in range(0, count, _LOOKUPS_AT_ONCE):
         rows = np.arange(start, min(start + _LOOKUPS_AT_ONCE, count))
         nodes = np.zeros(len(rows), np.int64)
@@ -112,30 +112,18 @@ def code_names(order: int) -> list[str]:
     return [*(f"probabilities{k}" for k in range(1, order)), *(f"weights{k}" for k in range(1, order - 1))]
 
 
-def _successors(pointers: EliasFano, words: EliasFano, contexts: np.ndarray, word_ids: np.ndarray) -> np.ndarray:
+def _successors(
+    pointers: EliasFano | Unpacked, words: EliasFano | Unpacked, contexts: np.ndarray, word_ids: np.ndarray
+) -> np.ndarray:
     """The node of each word among the successors of its context, or -1."""
-    is_new_context = _changes(contexts)
-    is_new = is_new_context | _changes(word_ids)
-    asked, contexts = np.flatnonzero(is_new), contexts[np.flatnonzero(is_new_context)]
-    begin, end, context = pointers.at(contexts), pointers.at(contexts + 1), np.cumsum(is_new_context[asked]) - 1
-    places, found = words.successor(words.at(begin)[context] + word_ids[asked])
-    found &= (begin[context] < places) & (places <= end[context])
-    return (places * found - 1)[np.cumsum(is_new) - 1]
-
-
-def _changes(values: np.ndarray) -> np.ndarray:
-    """Whether each value is the first, or differs from the one before."""
-    differs = np.ones(len(values), bool)
-    np.not_equal(values[1:], values[:-1], out=differs[1:])
-    return differs
-
-
-def _ranked(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    order = np.argsort(keys)
-    is_new = _changes(keys[order])
-    ranks = np.empty_like(order)
-    ranks[order] = np.cumsum(is_new) - 1
-    return order[np.flatnonzero(is_new)], ranks
+    is_new = changes(contexts, word_ids)
+    if 2 * np.count_nonzero(is_new) < len(is_new):
+        asked = np.flatnonzero(is_new)
+        nodes = _successors(pointers, words, contexts[asked], word_ids[asked])
+        return np.repeat(nodes, np.diff(asked, append=len(is_new)))
+    begin, end = pointers.at(contexts), pointers.at(contexts + 1)
+    places, found = words.successor(words.at(begin) + word_ids)
+    return places * (found & (begin < places) & (places <= end)) - 1
 
 
 def _estimated_discount(counts: np.ndarray) -> float:

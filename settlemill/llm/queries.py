@@ -67,8 +67,8 @@ def language_model_scores(spark: SparkSession, data_dir: str, output: str | None
     """
     docs, held_out = read_documents(spark, data_dir), _in_fold(0, of=10)
     with Scratch(spark) as scratch:
-        model = fit_language_model(docs.where(~held_out), output or scratch.new_path())
-        scores = model.score(docs)
+        model = fit_language_model(docs, output or scratch.new_path(), held_out=held_out, keep_in=scratch)
+        scores = model.score(model.texts)
     return scores.select(
         "doc_id",
         held_out.alias("held_out"),

@@ -6,34 +6,46 @@ Encoded runs can be put end to end and decoded together.
 import numpy as np
 import pyarrow as pa
 
-from settlemill.llm.arrays import binary_array, bytes_of, offsets_of
+from settlemill.llm.arrays import binary_array, bytes_of
+
+_VALUES_IN_CACHE = 1 << 15
 
 
 def encode_runs(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """One binary value for each run of ``values``, none of which may be negative."""
-    sizes = np.ones(len(values), np.uint8)
-    for shift in range(7, int(values.max(initial=0)).bit_length(), 7):
-        sizes += values >= 1 << shift
-    starts = offsets_of(sizes)
-    data = np.empty(starts[-1], np.uint8)
-    places = starts[:-1]
-    while len(values):
-        goes_on = values > 127
-        data[places] = values.astype(np.uint8) | goes_on.view(np.uint8) << 7
-        longer = np.flatnonzero(goes_on)
-        places, values = places[longer] + 1, values[longer] >> 7
-    return binary_array(data, starts[offsets])
+    longest = max((int(values.max(initial=0)).bit_length() + 6) // 7, 1)
+    data, starts, size = np.empty(len(values) * longest, np.uint8), np.zeros(len(offsets), np.int64), 0
+    for first in range(0, len(values), _VALUES_IN_CACHE):
+        padded, needed = _padded(values[first : first + _VALUES_IN_CACHE], longest)
+        runs = slice(*np.searchsorted(offsets, [first, first + _VALUES_IN_CACHE + 1]))
+        starts[runs] = size + np.searchsorted(needed, (offsets[runs] - first) * longest)
+        data[size : size + len(needed)] = padded.take(needed)
+        size += len(needed)
+    return binary_array(data[:size], starts)
 
 
 def decode_runs(runs: pa.Array | pa.ChunkedArray, dtype: type = np.int64) -> np.ndarray:
     """The numbers of all runs, one after the other."""
     data, _ = bytes_of(runs)
-    goes_on = data > 127
-    values = (data & 127).astype(dtype)
-    # Every byte takes on the bits of the bytes that continue it, from twice as far away each time.
-    reaches, distance = goes_on.copy(), 1
-    while reaches.any():
-        values[:-distance] |= values[distance:] * reaches[:-distance] << 7 * distance
-        reaches[:-distance] &= reaches[distance:]
-        distance *= 2
-    return values.take(np.flatnonzero(~np.roll(goes_on, 1)))
+    ends = np.flatnonzero(data < 128)
+    values, is_longer = data.take(ends).astype(dtype), np.ones(len(ends), bool)
+    # All numbers are read backwards at once, each until it meets the end of the one before.
+    while True:
+        data = np.roll(data, 1)
+        earlier = data.take(ends)
+        is_longer &= earlier > 127
+        if not is_longer.any():
+            return values
+        values <<= is_longer.view(np.uint8) * 7
+        values |= earlier & is_longer.view(np.uint8) * 127
+
+
+def _padded(values: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each value in as many bytes as the longest has, and the places of the bytes that are needed."""
+    padded, is_needed = np.empty((len(values), longest), np.uint8), np.ones((len(values), longest), bool)
+    for byte in range(longest - 1):
+        is_needed[:, byte + 1] = goes_on = values > 127
+        padded[:, byte] = values.astype(np.uint8) | goes_on.view(np.uint8) * 128
+        values = values >> 7
+    padded[:, -1] = values
+    return padded, np.flatnonzero(is_needed)

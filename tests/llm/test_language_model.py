@@ -4,12 +4,16 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from settlemill.llm import language_model
+from settlemill.llm import language_model, vocabulary
+from settlemill.llm.arrays import sorted_places
 from settlemill.llm.elias_fano import EliasFano, encode_sorted
 from settlemill.llm.language_model import LanguageModel, fit_language_model
-from settlemill.llm.ngram_trie import codebook, distinct_rows, quantise
+from settlemill.llm.ngram_blocks import Outgoing
+from settlemill.llm.ngram_trie import build_trie, codebook, distinct_rows, look_up, quantise
 from settlemill.llm.varint import decode_runs, encode_runs
+from settlemill.storage import Scratch
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table, with_clashing, words_of
 
 
@@ -118,3 +122,75 @@ def test_odd_rows_and_clashing_columns(spark, tmp_path):
         fit_language_model(docs, str(tmp_path / "model"))
     untrained = fit_language_model(docs.limit(0), str(tmp_path / "empty"))
     assert scored(untrained, spark, ["x y"]).tolist() == [[3, 0, 0, 0]]
+
+
+def test_a_corpus_is_read_once_to_be_learnt_and_scored(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(vocabulary, "_WORDS_PER_BUCKET", 200)
+    chance, reads = random.Random(15), spark.sparkContext.accumulator(0)
+    texts = ["only held out " * 300, *(prose(chance, chance.randrange(200), 300) for _ in range(40)), *ODD_TEXTS]
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    docs = documents(spark, texts)
+    held_out = F.when(F.col("doc_id") % 4 == 0, True)
+    plain = PlainModel([row.text for row in docs.where(held_out.isNull()).collect()], 3, 0.75, True)
+    with Scratch(spark) as scratch:
+        options = {"shard_tokens": 700, "block_bytes": 3000, "held_out": held_out, "keep_in": scratch}
+        model = fit_language_model(docs.mapInArrow(counted, docs.schema), str(tmp_path), 3, 0.75, **options)
+        scores = model.score(model.texts)
+        with pytest.raises(ValueError, match="another model"):
+            model.score(language_model.NumberedTexts(model.texts.blocks, "elsewhere"))
+    found = np.array([row[1:] for row in sorted(scores.collect())])
+    assert found == pytest.approx(np.array([plain.row(text) for text in texts]), rel=1e-9)
+    assert reads.value == len(texts) and model.train_tokens == plain.totals[()]
+
+
+def test_words_are_shuffled_in_a_few_even_parcels(spark):
+    words = spark.range(0, 20_000, 1, 1).selectExpr("concat('a-long-shared-start-', id) AS word", "id AS word_id")
+    sizes = [parcel.size for parcel in vocabulary.vocabulary_parcels(words, 8).collect()]
+    assert len(sizes) == 8 and sum(sizes) == 20_000 and max(sizes) < 2_800
+
+
+def test_many_questions_are_answered_in_one_sweep_as_few_are_by_searching(monkeypatch):
+    chance = np.random.default_rng(16)
+    ngrams = np.unique(chance.integers(1, 30, (3, 5000)), axis=1)
+    counts = chance.integers(1, 4, ngrams.shape[1])
+    trie = build_trie(list(ngrams), counts, np.full(len(counts), 1000), None, 7)[0]
+    asked = chance.integers(0, 32, (3, 1000))
+    singly = [look_up(trie, list(asked[:, [row]])) for row in range(300)]
+    monkeypatch.setattr(EliasFano, "successor", lambda *_: pytest.fail("searched the packed bits"))
+    for name, codes in look_up(trie, list(asked)).items():
+        assert codes[:300].tolist() == [found[name][0] for found in singly]
+
+
+@pytest.mark.parametrize("count", [1, 7, 1001])
+def test_elias_fano_unpacks_numbers_of_every_width(count):
+    for bits in range(1, 57):
+        values = np.sort(np.random.default_rng(bits).integers(0, 2**bits, count))
+        coded, targets = EliasFano("values", encode_sorted("values", values)), np.append(values, values + 1)
+        assert (coded.unpacked().at(np.arange(count)) == values).all()
+        assert np.array_equal(coded.unpacked().successor(targets), coded.successor(targets))
+
+
+def test_long_varint_runs_end_where_they_should():
+    values = np.random.default_rng(17).integers(0, 2**62, 2**17) >> np.arange(2**17) % 62
+    offsets = np.array([0, 0, 5, 2**15, 2**15, 2**15 + 1, 100_000, 2**17])
+    runs = encode_runs(values, offsets)
+    for run in range(len(runs)):
+        assert np.array_equal(decode_runs(runs[run : run + 1]), values[offsets[run] : offsets[run + 1]])
+
+
+@pytest.mark.parametrize("top", [1, 2**21, 2**62])
+def test_rows_of_any_width_are_sorted_and_equal_ones_keep_their_order(top):
+    chance = np.random.default_rng(18)
+    columns = chance.choice(chance.integers(0, top, 9), (3, 2000))
+    assert np.array_equal(sorted_places(list(columns)), np.lexsort(columns[::-1]))
+
+
+def test_ngrams_that_share_a_hash_keep_their_own_counts():
+    first = np.array([1, 1 + 2**32, 1, 1, 1 + 2**32])
+    sent = Outgoing(np.zeros(5, np.int32), [first, np.full(5, 7)]).messages(counted=True)
+    assert sorted(np.repeat(decode_runs(sent["word0"]), decode_runs(sent["counts"]))) == sorted(first)
